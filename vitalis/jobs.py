@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalis.plans import coaches as coaches_plans
 from vitalis.plans import customers as customers_plans
-from vitalis.plans import engagement, maintenance, quality, recency, scoring
+from vitalis.plans import analytics, engagement, maintenance, quality, recency, scoring
 from vitalis.operators.constraints import enforce
 from vitalis.session import new_run_dir
 from vitalis.sources.tables import read_table
@@ -324,3 +324,29 @@ def inventory_add_restock_threshold(spark: SparkSession, root: str) -> DataFrame
     inventory = maintenance.write_table(maintenance.product_inventory(_t(spark, root, "purchases")),
                                         f"{out}/inventory_v1")
     return maintenance.add_column(inventory, "restock_threshold", "int", 10, f"{out}/inventory_v2")
+
+
+# Numeric screens and window reports ------------------------------------------------------------------
+
+def overtraining(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.overtraining(_t(spark, root, "health_metrics"))
+
+
+def overtraining_approx(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.overtraining(_t(spark, root, "health_metrics"), approximate=True)
+
+
+def user_window_profile(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.user_window_profile(_t(spark, root, "health_metrics"))
+
+
+def user_window_profile_intended(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.user_window_profile_intended(_t(spark, root, "health_metrics"))
+
+
+def user_window_navigation(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.user_window_navigation(_t(spark, root, "health_metrics"))
+
+
+def user_window_navigation_intended(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.user_window_navigation_intended(_t(spark, root, "health_metrics"))

@@ -311,3 +311,10 @@ SELECT d.device_id, d.user_id, d.device_type, d.purchase_date,
        d.notification_enabled, d.device_status
 FROM devices d LEFT JOIN s USING (device_id)
 """
+
+
+CUSTOMERS_BACKUP_SQL = "SELECT * FROM customers"
+
+DEVICES_DROP_NOTIFICATION_SQL = "SELECT * EXCLUDE (notification_enabled) FROM devices"
+
+METRICS_CLUSTER_LAYOUT_SQL = "SELECT DISTINCT * FROM health_metrics"
