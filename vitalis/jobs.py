@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalis.plans import coaches as coaches_plans
 from vitalis.plans import customers as customers_plans
-from vitalis.plans import analytics, engagement, maintenance, quality, recency, scoring
+from vitalis.plans import analytics, engagement, maintenance, procedures, quality, recency, scoring
 from vitalis.operators.constraints import enforce
-from vitalis.session import new_run_dir
+from vitalis.session import ensure_checkpoint_dir, new_run_dir
 from vitalis.sources.tables import read_table
 
 
@@ -350,3 +350,45 @@ def user_window_navigation(spark: SparkSession, root: str) -> DataFrame:
 
 def user_window_navigation_intended(spark: SparkSession, root: str) -> DataFrame:
     return analytics.user_window_navigation_intended(_t(spark, root, "health_metrics"))
+
+
+# Request-driven routines ---------------------------------------------------------------------------------
+
+def summary_request_rejections(spark: SparkSession, root: str) -> DataFrame:
+    return procedures.summary_request_rejections(_t(spark, root, "summary_requests"), _t(spark, root, "customers"))
+
+
+def user_health_summary(spark: SparkSession, root: str) -> DataFrame:
+    return procedures.user_health_summary(_t(spark, root, "summary_requests"), _t(spark, root, "customers"),
+                                          _t(spark, root, "health_metrics"), _t(spark, root, "devices"))
+
+
+def _workout(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return procedures.workout_device_update(_t(spark, root, "workout_update_requests"),
+                                            _t(spark, root, "health_metrics"), _t(spark, root, "devices"))
+
+
+def workout_device_update(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Runs the update routine: writes the updated health_metrics and devices
+    as new tables and appends the failures to the error log under
+    ``out_dir``; returns each request's outcome."""
+    out = out_dir or new_run_dir(spark, "workout_device_update")
+    ensure_checkpoint_dir(spark)
+    metrics, devices = _t(spark, root, "health_metrics"), _t(spark, root, "devices")
+    folded = procedures.fold_workout_requests(_t(spark, root, "workout_update_requests"), metrics).checkpoint()
+    maintenance.write_table(procedures.apply_to_metrics(metrics, folded), f"{out}/health_metrics", mode="overwrite")
+    maintenance.write_table(procedures.apply_to_devices(devices, folded), f"{out}/devices", mode="overwrite")
+    maintenance.write_table(procedures.error_log_rows(folded), f"{out}/error_log", mode="append")
+    return procedures.workout_outcomes(folded)
+
+
+def workout_updated_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return _workout(spark, root)["metrics"].select("record_id", "user_id", "date", "workout_frequency")
+
+
+def workout_updated_devices(spark: SparkSession, root: str) -> DataFrame:
+    return _workout(spark, root)["devices"].select("device_id", "user_id", "device_status")
+
+
+def workout_error_log(spark: SparkSession, root: str) -> DataFrame:
+    return _workout(spark, root)["errors"]
