@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalis.plans import coaches as coaches_plans
 from vitalis.plans import customers as customers_plans
-from vitalis.plans import analytics, engagement, maintenance, procedures, quality, recency, scoring
+from vitalis.plans import analytics, engagement, lapse, maintenance, procedures, quality, recency, scoring
 from vitalis.operators.constraints import enforce
 from vitalis.session import ensure_checkpoint_dir, new_run_dir
 from vitalis.sources.tables import read_table
@@ -392,3 +392,10 @@ def workout_updated_devices(spark: SparkSession, root: str) -> DataFrame:
 
 def workout_error_log(spark: SparkSession, root: str) -> DataFrame:
     return _workout(spark, root)["errors"]
+
+
+# Lapse risk -------------------------------------------------------------------------------------------------
+
+def lapse_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    return lapse.lapse_risk_model(_t(spark, root, "customers"), _t(spark, root, "health_metrics"),
+                                  _t(spark, root, "device_sessions"), _t(spark, root, "purchases"))

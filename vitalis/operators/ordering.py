@@ -78,13 +78,15 @@ def global_row_number(df: DataFrame, order: Sequence[str | Column], name: str =
             .drop(_PART, _POS, _OFFSET))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner equi-join on ``keys`` where null matches null; the right side's
+    copies of the keys are dropped."""
+    renamed = right.select(*[F.col(c).alias(f"_rk_{c}") if c in keys else F.col(c) for c in right.columns])
     cond = None
     for k in keys:
-        c = left[k].eqNullSafe(right[k])
+        c = F.col(k).eqNullSafe(F.col(f"_rk_{k}"))
         cond = c if cond is None else cond & c
-    joined = left.join(right, cond, "inner")
-    return joined.select(*[left[c] for c in left.columns], *[right[c] for c in right.columns if c not in keys])
+    return left.join(renamed, cond, "inner").drop(*[f"_rk_{k}" for k in keys])
 
 
 def _prefix_before(keys_df: DataFrame, part: list[str], order: list[Column], order_names: list[str],
@@ -100,19 +102,20 @@ def _prefix_before(keys_df: DataFrame, part: list[str], order: list[Column], ord
     offsets = totals.withColumn(_OFFSET, F.coalesce(F.sum("_range_total").over(w_off), F.lit(0))).drop("_range_total")
     n = offsets.limit(BROADCAST_ROW_LIMIT + 1).count()
     off_side = F.broadcast(offsets) if n <= BROADCAST_ROW_LIMIT else offsets
-    joined = _null_safe_join(local, off_side, [_PART, *part])
+    joined = null_safe_join(local, off_side, [_PART, *part])
     return joined.withColumn("_before", F.col(_LOCAL) + F.col(_OFFSET)).select(*part, *order_names, "_before")
 
 
-def rank_within(df: DataFrame, partition: Sequence[str], order: Sequence[str], kind: str, name: str,
-                descending: bool = False, num_ranges: int | None = None) -> DataFrame:
+def rank_keys(df: DataFrame, partition: Sequence[str], order: Sequence[str], kind: str, name: str,
+              descending: bool = False, num_ranges: int | None = None) -> DataFrame:
     """``row_number``, ``rank`` or ``dense_rank`` over ``PARTITION BY partition
     ORDER BY order`` without a window, so a partition value held by a large
     share of the rows is still numbered in parallel.
 
-    Nulls in the partition columns form a partition of their own; the order is
-    ascending with nulls first, as in SQL.  For ``row_number`` the order must
-    be unique within each partition.
+    Returns one row per distinct (partition, order) key with the number in
+    ``name``.  Nulls in the partition columns form a partition of their own;
+    the order is ascending with nulls first, as in SQL.  For ``row_number``
+    the order must be unique within each partition.
     """
     part, order = list(partition), list(order)
     ocols = [F.col(o).desc_nulls_last() if descending else F.col(o).asc_nulls_first() for o in order]
@@ -126,22 +129,32 @@ def rank_within(df: DataFrame, partition: Sequence[str], order: Sequence[str], k
     else:
         raise ValueError(f"unknown ranking {kind!r}")
     before = _prefix_before(base, part, ocols, order, num_ranges)
-    ranked = before.withColumn(name, (F.col("_before") + 1).cast("long")).drop("_before")
-    if kind == "row_number":
-        ranked = ranked.dropDuplicates(keys)
-    return _null_safe_join(df, ranked, keys)
+    return before.withColumn(name, (F.col("_before") + 1).cast("long")).drop("_before")
 
 
-def ntile_within(df: DataFrame, tiles: int, partition: Sequence[str], order: Sequence[str], name: str,
-                 num_ranges: int | None = None) -> DataFrame:
-    """``ntile(tiles)`` over a partition in a unique order: the first
+def rank_within(df: DataFrame, partition: Sequence[str], order: Sequence[str], kind: str, name: str,
+                descending: bool = False, num_ranges: int | None = None) -> DataFrame:
+    """``df`` with the ranking of :func:`rank_keys` attached to each row."""
+    ranked = rank_keys(df, partition, order, kind, name, descending, num_ranges)
+    return null_safe_join(df, ranked, [*partition, *order])
+
+
+def ntile_keys(df: DataFrame, tiles: int, partition: Sequence[str], order: Sequence[str], name: str,
+               num_ranges: int | None = None) -> DataFrame:
+    """``ntile(tiles)`` over a partition in a unique order, per key: the first
     ``size mod tiles`` tiles hold one row more than the rest."""
-    numbered = rank_within(df, partition, order, "row_number", "_rn", num_ranges=num_ranges)
-    sizes = df.groupBy(*partition).agg(F.count(F.lit(1)).alias("_size"))
-    with_size = _null_safe_join(numbered, sizes, list(partition))
+    numbered = rank_keys(df, partition, order, "row_number", "_rn", num_ranges=num_ranges)
+    sizes = numbered.groupBy(*partition).agg(F.count(F.lit(1)).alias("_size"))
+    with_size = null_safe_join(numbered, sizes, list(partition))
     q = F.floor(F.col("_size") / tiles)
     rem = F.col("_size") - q * tiles
     big = rem * (q + 1)
     tile = F.when(F.col("_rn") <= big, F.floor((F.col("_rn") - 1) / (q + 1)) + 1).otherwise(
         rem + F.floor((F.col("_rn") - big - 1) / q) + 1)
     return with_size.withColumn(name, tile.cast("long")).drop("_rn", "_size")
+
+
+def ntile_within(df: DataFrame, tiles: int, partition: Sequence[str], order: Sequence[str], name: str,
+                 num_ranges: int | None = None) -> DataFrame:
+    """``df`` with the tile of :func:`ntile_keys` attached to each row."""
+    return null_safe_join(df, ntile_keys(df, tiles, partition, order, name, num_ranges), [*partition, *order])

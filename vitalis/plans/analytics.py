@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalis.functions.expressions import avg_decimal6, avg_int
-from vitalis.operators.ordering import ntile_within, rank_within
+from vitalis.operators.ordering import ntile_keys, null_safe_join, rank_keys
 from vitalis.plans.common import distinct_records
 
 OVERTRAINING_COLUMNS = ("record_id", "user_id", "avg_daily_steps", "avg_exercise_minutes", "avg_stress_level",
@@ -119,10 +119,14 @@ def user_window_profile(metrics: DataFrame) -> DataFrame:
     user) and quartile within steps (by user, record)."""
     records = distinct_records(metrics, _PROFILE_INPUT, by_user=True)
     prof = _user_aggregates(records)
-    prof = rank_within(prof, ["date"], ["user_id", "record_id"], "row_number", "RowNumByDate")
-    prof = rank_within(prof, ["workout_frequency"], ["user_id"], "rank", "RowNumByWorkoutFrequency")
-    prof = rank_within(prof, ["avg_sleep_hours"], ["user_id"], "dense_rank", "SleepRankByDate")
-    prof = ntile_within(prof, 4, ["avg_daily_steps"], ["user_id", "record_id"], "QuartileBySteps")
+    by_date = rank_keys(records, ["date"], ["user_id", "record_id"], "row_number", "RowNumByDate")
+    by_workouts = rank_keys(records, ["workout_frequency"], ["user_id"], "rank", "RowNumByWorkoutFrequency")
+    by_sleep = rank_keys(records, ["avg_sleep_hours"], ["user_id"], "dense_rank", "SleepRankByDate")
+    by_steps = ntile_keys(records, 4, ["avg_daily_steps"], ["user_id", "record_id"], "QuartileBySteps")
+    prof = null_safe_join(prof, by_date, ["date", "user_id", "record_id"])
+    prof = null_safe_join(prof, by_workouts, ["workout_frequency", "user_id"])
+    prof = null_safe_join(prof, by_sleep, ["avg_sleep_hours", "user_id"])
+    prof = null_safe_join(prof, by_steps, ["avg_daily_steps", "user_id", "record_id"])
     return prof.select("record_id", "user_id", *_AGG_COLUMNS, "RowNumByDate", "workout_frequency",
                        "RowNumByWorkoutFrequency", "avg_sleep_hours", "SleepRankByDate", "avg_daily_steps",
                        "QuartileBySteps")

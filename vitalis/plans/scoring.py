@@ -124,8 +124,9 @@ def health_score_report(metrics: DataFrame, spread_partitions: int | None = None
     record i and the rest from the records before it.
 
     The n-row per-record table is computed with one per-user window, then
-    spread over the cluster by record before the copies are generated, so a
-    user with a long history does not produce all n² rows in one task.
+    spread over ``spread_partitions`` tasks (default: the shuffle partition
+    count) by record before the copies are generated, so a user with a long
+    history does not produce all n² rows in one task.
     """
     records = distinct_records(metrics, _TREND_INPUT, by_user=True)
     figures = _per_user_figures(_trend(records))
@@ -135,8 +136,10 @@ def health_score_report(metrics: DataFrame, spread_partitions: int | None = None
     figures = figures.withColumnRenamed("avg_daily_steps", "_s0")
     keep = ["user_id", "record_id", "date", "latest_health_score", "avg_step_difference", "max_health_score",
             "_n", "_i"] + [f"_s{d}" for d in range(7)]
-    spread = figures.select(*keep)
-    spread = spread.repartition(spread_partitions, "record_id") if spread_partitions else spread.repartition("record_id")
+    # An explicit partition count: adaptive execution would otherwise coalesce
+    # this small n-row shuffle into a few tasks that then generate all n² rows.
+    n_parts = spread_partitions or int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = figures.select(*keep).repartition(n_parts, "record_id")
     copies = spread.withColumn("_k", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
     n, i, k = F.col("_n").cast("long"), F.col("_i").cast("long"), F.col("_k").cast("long")
     p = (i - 1) * n + k
