@@ -88,3 +88,9 @@ def test_previous_null_has_no_fallback(spark):
     ])
     rows = sorted(scoring.user_daily_trend(df).collect(), key=lambda r: r.date)
     assert [r.prev_day_steps for r in rows] == [5, 5, None]
+
+
+def test_report_comes_out_sorted(spark, sf001):
+    rows = jobs.health_score_report(spark, sf001).collect()
+    keys = [(-1 if r.latest_health_score is None else r.latest_health_score) for r in rows]
+    assert keys == sorted(keys, reverse=True)

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from vitalis.functions.expressions import avg_decimal6, avg_int, health_score
 from vitalis.plans.common import distinct_records
 
+# The rolling mean covers a row and this many rows before it.
+_WINDOW_ROWS = 7
+
 _TREND_INPUT = ("record_id", "user_id", "date", "avg_daily_steps", "avg_sleep_hours", "avg_heart_rate")
 
 
@@ -113,7 +116,7 @@ def health_score_report_per_user(metrics: DataFrame) -> DataFrame:
             .orderBy(F.col("latest_health_score").desc_nulls_last(), "user_id", "date", "record_id"))
 
 
-def health_score_report(metrics: DataFrame, spread_partitions: int | None = None) -> DataFrame:
+def health_score_report(metrics: DataFrame, num_partitions: int | None = None, chunk_rows: int = 64) -> DataFrame:
     """The health score report as the source system computes it.
 
     The per-user trend is applied once per record of the user, so a user with
@@ -123,43 +126,57 @@ def health_score_report(metrics: DataFrame, spread_partitions: int | None = None
     record's six predecessors: copy k of record i sees min(k, 7) copies of
     record i and the rest from the records before it.
 
-    The n-row per-record table is computed with one per-user window, then
-    spread over ``spread_partitions`` tasks (default: the shuffle partition
-    count) by record before the copies are generated, so a user with a long
-    history does not produce all n² rows in one task.
+    Plan: one per-user window over the n-row record table computes everything
+    a copy needs.  The copies of each record are then cut into chunks of at
+    most ``chunk_rows``, and the chunk table, whose rows stand for equal
+    amounts of output, is range-partitioned on the report order over
+    ``num_partitions`` tasks (default: the shuffle partition count).  Each
+    task generates its chunks' copies in place, so the n² rows are spread
+    evenly, come out in report order, and are never shuffled or sorted.
     """
     records = distinct_records(metrics, _TREND_INPUT, by_user=True)
     figures = _per_user_figures(_trend(records))
     w = _by_user()
-    for d in range(1, 7):
-        figures = figures.withColumn(f"_s{d}", F.lag("avg_daily_steps", d).over(w))
-    figures = figures.withColumnRenamed("avg_daily_steps", "_s0")
-    keep = ["user_id", "record_id", "date", "latest_health_score", "avg_step_difference", "max_health_score",
-            "_n", "_i"] + [f"_s{d}" for d in range(7)]
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    # Per record: its steps (0 when null), 1 when steps are present, and the
+    # sums of both over the user's earlier records.  The prefix sum of the
+    # expanded sequence at any position inside record j is then
+    # before_j * n + offset * value_j.
+    figures = (figures
+               .withColumn("_v", F.coalesce(F.col("avg_daily_steps").cast("long"), F.lit(0).cast("long")))
+               .withColumn("_c", F.col("avg_daily_steps").isNotNull().cast("long"))
+               .withColumn("_vb", F.coalesce(F.sum("_v").over(before), F.lit(0).cast("long")))
+               .withColumn("_cb", F.coalesce(F.sum("_c").over(before), F.lit(0).cast("long"))))
+    for name in ("_v", "_c", "_vb", "_cb"):
+        figures = figures.withColumn(f"{name}_lags", F.array(
+            F.col(name), *[F.lag(name, d).over(w) for d in range(1, _WINDOW_ROWS + 1)]))
+    keep = ["user_id", "latest_health_score", "avg_step_difference", "max_health_score", "_n", "_i",
+            "_v_lags", "_c_lags", "_vb_lags", "_cb_lags"]
+    chunk = int(chunk_rows)
+    chunks = figures.select(*keep).withColumn(
+        "_from", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"), F.lit(chunk))))
+    order = [F.col("latest_health_score").desc_nulls_last(), F.col("user_id"), F.col("_i"), F.col("_from")]
     # An explicit partition count: adaptive execution would otherwise coalesce
-    # this small n-row shuffle into a few tasks that then generate all n² rows.
-    n_parts = spread_partitions or int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = figures.select(*keep).repartition(n_parts, "record_id")
-    copies = spread.withColumn("_k", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
-    n, i, k = F.col("_n").cast("long"), F.col("_i").cast("long"), F.col("_k").cast("long")
-    p = (i - 1) * n + k
-    total, count = F.lit(0).cast("long"), F.lit(0).cast("long")
-    for d in range(7):
-        lo = F.greatest(p - 6, (i - d - 1) * n + 1, F.lit(1).cast("long"))
-        hi = F.least(p, (i - d) * n)
-        overlap = F.greatest(hi - lo + 1, F.lit(0).cast("long"))
-        s = F.col(f"_s{d}").cast("long")
-        total = total + F.when(s.isNotNull(), overlap * s).otherwise(0)
-        count = count + F.when(s.isNotNull(), overlap).otherwise(0)
-    copies = copies.withColumn("_tot", total).withColumn("_cnt", count)
-    rolling_mean = F.expr("CASE WHEN _cnt > 0 THEN _tot div _cnt END")
-    out = copies.select(
+    # this small shuffle into a few tasks that then generate all n² rows.
+    n_parts = num_partitions or int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = chunks.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+    copies = ordered.withColumn("_k", F.explode(F.sequence(
+        F.col("_from"), F.least(F.col("_from") + chunk - 1, F.col("_n").cast("int")))))
+    p = "((_i - 1) * _n + _k)"
+    q = f"({p} - {_WINDOW_ROWS})"
+    j = f"(({q} + _n - 1) div _n)"
+    d = f"CAST(_i - {j} + 1 AS INT)"
+    off = f"({q} - ({j} - 1) * _n)"
+    sum_p = "(element_at(_vb_lags, 1) * _n + _k * element_at(_v_lags, 1))"
+    cnt_p = "(element_at(_cb_lags, 1) * _n + _k * element_at(_c_lags, 1))"
+    sum_q = f"(CASE WHEN {q} <= 0 THEN 0 ELSE element_at(_vb_lags, {d}) * _n + {off} * element_at(_v_lags, {d}) END)"
+    cnt_q = f"(CASE WHEN {q} <= 0 THEN 0 ELSE element_at(_cb_lags, {d}) * _n + {off} * element_at(_c_lags, {d}) END)"
+    copies = copies.withColumn("_tot", F.expr(f"{sum_p} - {sum_q}")).withColumn("_cnt", F.expr(f"{cnt_p} - {cnt_q}"))
+    n = F.col("_n").cast("long")
+    return copies.select(
         "user_id", "latest_health_score", "avg_step_difference", "max_health_score",
-        rolling_mean.cast("int").alias("seven_day_rolling_steps"),
-        (n * n).alias("total_records_for_user"),
-        "date", "record_id", "_k")
-    return (out.orderBy(F.col("latest_health_score").desc_nulls_last(), "user_id", "date", "record_id", "_k")
-            .drop("date", "record_id", "_k"))
+        F.expr("CAST(CASE WHEN _cnt > 0 THEN _tot div _cnt END AS INT)").alias("seven_day_rolling_steps"),
+        (n * n).alias("total_records_for_user"))
 
 
 HEALTH_SCORE_REPORT_SQL = """
