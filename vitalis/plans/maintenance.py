@@ -150,6 +150,9 @@ def create_namespace(spark: SparkSession, name: str, location: str) -> str:
 def register_table(spark: SparkSession, namespace: str, name: str, path: str) -> None:
     """Register parquet files at ``path`` as an external catalog table."""
     spark.sql(f"CREATE TABLE `{namespace}`.`{name}` USING parquet LOCATION '{path}'")
+    columns = spark.catalog.listColumns(f"`{namespace}`.`{name}`")
+    if any(c.isPartition for c in columns):
+        spark.catalog.recoverPartitions(f"`{namespace}`.`{name}`")
 
 
 def rename_table(spark: SparkSession, namespace: str, old: str, new: str) -> DataFrame:
