@@ -83,3 +83,10 @@ def test_last_sync_stream_equals_upsert(spark, sf001, tmp_path):
     sy.start_device_last_sync_stream(sy.sync_log_stream(spark, landing, 1), devices, out, ck).awaitTermination()
     want = maintenance.device_last_sync_upsert(devices, log).select("device_id", "last_sync_date")
     _same(sy.read_devices(spark, out).select("device_id", "last_sync_date"), want)
+
+
+def test_sync_health_matches_sql(spark, sf001, odd):
+    from tests.oracle import assert_same
+    from vitalis import jobs
+    for root in (sf001, odd):
+        assert_same(jobs.device_sync_health(spark, root), root, sy.DEVICE_SYNC_HEALTH_SQL)

@@ -399,3 +399,17 @@ def workout_error_log(spark: SparkSession, root: str) -> DataFrame:
 def lapse_risk_model(spark: SparkSession, root: str) -> DataFrame:
     return lapse.lapse_risk_model(_t(spark, root, "customers"), _t(spark, root, "health_metrics"),
                                   _t(spark, root, "device_sessions"), _t(spark, root, "purchases"))
+
+
+# Further reports ------------------------------------------------------------------------------------------
+
+def device_sync_health(spark: SparkSession, root: str) -> DataFrame:
+    """Per device over the whole sync log: distinct attempts, successes,
+    failures and the latest attempt and success (the streaming job's batch form)."""
+    from vitalis.streaming.sync import sync_status
+    return sync_status(_t(spark, root, "device_sync_log"))
+
+
+def activity_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Rows the engagement job sets aside, each with the rule it breaks."""
+    return _activity(spark, root)[1]

@@ -130,3 +130,14 @@ def start_device_last_sync_stream(log: DataFrame, devices: DataFrame, out_dir: s
 
 def read_devices(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/devices").drop(BUCKET)
+
+
+DEVICE_SYNC_HEALTH_SQL = """
+WITH d AS (SELECT DISTINCT device_id, sync_date, sync_status FROM device_sync_log WHERE device_id IS NOT NULL)
+SELECT device_id, count(*)::BIGINT AS attempts,
+       count(*) FILTER (WHERE lower(rtrim(sync_status)) = 'success')::BIGINT AS successes,
+       count(*) FILTER (WHERE lower(rtrim(sync_status)) IN ('failed', 'timeout'))::BIGINT AS failures,
+       max(sync_date) AS last_attempt_at,
+       max(sync_date) FILTER (WHERE lower(rtrim(sync_status)) = 'success') AS last_success_at
+FROM d GROUP BY device_id
+"""
