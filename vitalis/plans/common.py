@@ -32,6 +32,10 @@ def distinct_records(metrics: DataFrame, columns: Sequence[str] = METRIC_COLUMNS
 
 
 def distinct_customers(customers: DataFrame, columns: Sequence[str] = CUSTOMER_COLUMNS) -> DataFrame:
-    """One row per user_id; rows that share a user_id are exact copies."""
+    """One row per user_id; rows that share a user_id are exact copies.
+
+    The DISTINCT runs on a hash partitioning by user_id (a customer is one
+    row, so no key is hot), which a later shuffle join on user_id reuses.
+    """
     cols = list(dict.fromkeys(["user_id", *columns]))
-    return customers.select(*cols).distinct()
+    return customers.select(*cols).repartition("user_id").distinct()
