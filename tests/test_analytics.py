@@ -73,3 +73,11 @@ def test_variance_example(spark):
            for r in analytics.user_window_profile_intended(df).collect()}
     assert got["U1"] == (decimal.Decimal("2.33"), decimal.Decimal("1.53"))
     assert got["U2"] == (None, None)
+
+
+def test_profile_range_path_matches_window_path(spark, odd):
+    from vitalis.sources.tables import read_table
+    m = read_table(spark, odd, "health_metrics")
+    a = analytics.user_window_profile(m)
+    b = analytics.user_window_profile(m, window_row_limit=10)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))

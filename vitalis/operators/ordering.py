@@ -146,15 +146,121 @@ def ntile_keys(df: DataFrame, tiles: int, partition: Sequence[str], order: Seque
     numbered = rank_keys(df, partition, order, "row_number", "_rn", num_ranges=num_ranges)
     sizes = numbered.groupBy(*partition).agg(F.count(F.lit(1)).alias("_size"))
     with_size = null_safe_join(numbered, sizes, list(partition))
-    q = F.floor(F.col("_size") / tiles)
-    rem = F.col("_size") - q * tiles
+    return with_size.withColumn(name, ntile_from_position("_rn", "_size", tiles)).drop("_rn", "_size")
+
+
+def ntile_from_position(position: str, size: str, tiles: int) -> Column:
+    """The ``ntile(tiles)`` bucket of 1-based ``position`` in a partition of
+    ``size`` rows: the first ``size mod tiles`` buckets hold one row more."""
+    rn, n = F.col(position).cast("long"), F.col(size).cast("long")
+    q = F.floor(n / tiles)
+    rem = n - q * tiles
     big = rem * (q + 1)
-    tile = F.when(F.col("_rn") <= big, F.floor((F.col("_rn") - 1) / (q + 1)) + 1).otherwise(
-        rem + F.floor((F.col("_rn") - big - 1) / q) + 1)
-    return with_size.withColumn(name, tile.cast("long")).drop("_rn", "_size")
+    tile = F.when(rn <= big, F.floor((rn - 1) / (q + 1)) + 1).otherwise(rem + F.floor((rn - big - 1) / q) + 1)
+    return tile.cast("long")
 
 
 def ntile_within(df: DataFrame, tiles: int, partition: Sequence[str], order: Sequence[str], name: str,
                  num_ranges: int | None = None) -> DataFrame:
     """``df`` with the tile of :func:`ntile_keys` attached to each row."""
     return null_safe_join(df, ntile_keys(df, tiles, partition, order, name, num_ranges), [*partition, *order])
+
+
+def rank_keys_multi(df: DataFrame, specs: Sequence[tuple[str, str, Sequence[str], str]],
+                    num_ranges: int | None = None) -> dict[str, DataFrame]:
+    """Several rankings of :func:`rank_keys` in one pass.
+
+    ``specs`` holds ``(name, partition_column, order_columns, kind)`` with one
+    partition column and one or two string order columns.  The rankings' key
+    tables are tagged and united, so one range partitioning, one checkpoint and
+    one offset table serve them all.  Returns ``{name: keys + name}`` where the
+    keys are the partition column and the order columns.
+    """
+    parts = []
+    for tag, (name, part, order, kind) in enumerate(specs):
+        order = list(order)
+        cols = [F.lit(tag).alias("_tag"), F.col(part).cast("string").alias("_p"),
+                F.col(order[0]).cast("string").alias("_u"),
+                (F.col(order[1]).cast("string") if len(order) > 1 else F.lit(None).cast("string")).alias("_r")]
+        keyed = df.select(*cols)
+        if kind == "row_number":
+            base = keyed.withColumn(_W, F.lit(1).cast("long"))
+        elif kind == "rank":
+            base = keyed.groupBy("_tag", "_p", "_u", "_r").agg(F.count(F.lit(1)).alias(_W))
+        elif kind == "dense_rank":
+            base = keyed.distinct().withColumn(_W, F.lit(1).cast("long"))
+        else:
+            raise ValueError(f"unknown ranking {kind!r}")
+        parts.append(base)
+    united = parts[0]
+    for p in parts[1:]:
+        united = united.unionByName(p)
+    order_cols = [F.col("_u").asc_nulls_first(), F.col("_r").asc_nulls_first()]
+    before = _prefix_before(united, ["_tag", "_p"], order_cols, ["_u", "_r"], num_ranges)
+    ranked = before.withColumn("_rank", (F.col("_before") + 1).cast("long")).drop("_before")
+    out = {}
+    for tag, (name, part, order, kind) in enumerate(specs):
+        order = list(order)
+        sel = [F.col("_p").alias(f"_key_{part}"), F.col("_u").alias(f"_key_{order[0]}")]
+        if len(order) > 1:
+            sel.append(F.col("_r").alias(f"_key_{order[1]}"))
+        out[name] = ranked.filter(F.col("_tag") == tag).select(*sel, F.col("_rank").alias(name))
+    return out
+
+
+def attach_ranks(df: DataFrame, ranks: dict[str, DataFrame], specs: Sequence[tuple[str, str, Sequence[str], str]],
+                 unique_key: str | None = None) -> DataFrame:
+    """Join the tables of :func:`rank_keys_multi` back onto ``df`` (keys
+    compared as text, null matching null)."""
+    out = df
+    for name, part, order, _ in specs:
+        keys = [part, *order]
+        table = ranks[name]
+        if unique_key and unique_key in order:
+            # The row is identified by its unique key alone: a plain equi-join.
+            slim = table.select(F.col(f"_key_{unique_key}").alias(unique_key), name)
+            out = out.join(slim, unique_key, "inner")
+            continue
+        cond = None
+        for k in keys:
+            c = F.col(k).cast("string").eqNullSafe(F.col(f"_key_{k}"))
+            cond = c if cond is None else cond & c
+        out = out.join(table, cond, "inner").drop(*[f"_key_{k}" for k in keys])
+    return out
+
+
+# A window partition with at most this many rows is ranked by one task.
+WINDOW_ROW_LIMIT = 5_000_000
+
+
+def largest_partitions(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
+    """Row count of the largest partition of each column, in one job (one
+    partial aggregate per column, united; the result has one row per column)."""
+    parts = [df.groupBy(c).agg(F.count(F.lit(1)).alias("_rows")).agg(F.max("_rows").alias("_max"))
+             .select(F.lit(c).alias("_col"), "_max") for c in columns]
+    united = parts[0]
+    for p in parts[1:]:
+        united = united.unionByName(p)
+    return {r["_col"]: int(r["_max"] or 0) for r in united.collect()}
+
+
+def rank_columns(df: DataFrame, specs: Sequence[tuple[str, str, Sequence[str], str]], unique_key: str | None = None,
+                 window_row_limit: int = WINDOW_ROW_LIMIT, num_ranges: int | None = None) -> DataFrame:
+    """Add each ranking of ``specs`` (see :func:`rank_keys_multi`) to ``df``.
+
+    The largest partition of each ranking is measured first.  Rankings whose
+    partitions all fit ``window_row_limit`` rows use Spark's window functions;
+    the others use the range-partitioned numbering, which has no per-task
+    limit.
+    """
+    sizes = largest_partitions(df, sorted({part for _, part, _, _ in specs}))
+    small = [s for s in specs if sizes[s[1]] <= window_row_limit]
+    large = [s for s in specs if sizes[s[1]] > window_row_limit]
+    out = df
+    functions = {"row_number": F.row_number, "rank": F.rank, "dense_rank": F.dense_rank}
+    for name, part, order, kind in small:
+        w = Window.partitionBy(part).orderBy(*[F.col(o).asc_nulls_first() for o in order])
+        out = out.withColumn(name, functions[kind]().over(w).cast("long"))
+    if large:
+        out = attach_ranks(out, rank_keys_multi(df, large, num_ranges), large, unique_key)
+    return out

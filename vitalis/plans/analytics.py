@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalis.functions.expressions import avg_decimal6, avg_int
-from vitalis.operators.ordering import ntile_keys, null_safe_join, rank_keys
+from vitalis.operators.ordering import WINDOW_ROW_LIMIT, ntile_from_position, null_safe_join, rank_columns
 from vitalis.plans.common import distinct_records
 
 OVERTRAINING_COLUMNS = ("record_id", "user_id", "avg_daily_steps", "avg_exercise_minutes", "avg_stress_level",
@@ -81,52 +81,58 @@ _PROFILE_INPUT = ("record_id", "user_id", "date", "avg_daily_steps", "avg_sleep_
 
 
 def _user_aggregates(records: DataFrame) -> DataFrame:
-    """Per-user aggregates attached to each record (one per-user window)."""
-    u = Window.partitionBy("user_id")
-    c = F.col("avg_daily_calories").cast("decimal(38,0)")
-    out = (records
-           .withColumn("TotalStepsPerUser", F.sum(F.col("avg_daily_steps").cast("long")).over(u))
-           .withColumn("_sleep_sum", F.sum("avg_sleep_hours").over(u))
-           .withColumn("_sleep_n", F.count("avg_sleep_hours").over(u))
-           .withColumn("MinHeartRatePerUser", F.min("avg_heart_rate").over(u))
-           .withColumn("MaxHeartRatePerUser", F.max("avg_heart_rate").over(u))
-           .withColumn("TotalRecordsPerUser", F.count(F.lit(1)).over(u))
-           .withColumn("_cn", F.count(c).over(u).cast("decimal(38,0)"))
-           .withColumn("_ct", F.sum(c).over(u))
-           .withColumn("_cq", F.sum(c * c).over(u)))
-    num = "(_cn * _cq - _ct * _ct)"
-    den = "(_cn * (_cn - 1))"
-    return (out
-            .withColumn("AvgSleepPerUser", F.expr(
-                "CAST(CAST((_sleep_sum * 1000000) div _sleep_n AS DECIMAL(38,0)) * 0.000001 AS DECIMAL(38,6))"))
-            .withColumn("CalorieVariancePerUser", F.expr(
-                f"CASE WHEN _cn >= 2 THEN CAST(CAST((200 * {num} + {den}) div (2 * {den}) AS DECIMAL(38,0)) * 0.01"
-                " AS DECIMAL(10,2)) END"))
-            .withColumn("CalorieStdDevPerUser", F.expr(
-                f"CASE WHEN _cn >= 2 THEN CAST(round(sqrt(CAST({num} AS DOUBLE) / CAST({den} AS DOUBLE)), 2)"
-                " AS DECIMAL(10,2)) END"))
-            .drop("_sleep_sum", "_sleep_n", "_cn", "_ct", "_cq"))
+    """Per-user aggregates attached to each record.
+
+    They are computed once per user with a grouped aggregate (partial
+    aggregation before the shuffle, so a user with many records is combined
+    map-side) and joined back on user_id.  The calorie variance is exact: with
+    count n, sum t and sum of squares q (as integers), the variance in
+    hundredths rounded half up is (200 (n q - t²) + n (n - 1)) div (2 n (n - 1)).
+    """
+    c = F.col("avg_daily_calories").cast("long")
+    per_user = records.groupBy("user_id").agg(
+        F.sum(F.col("avg_daily_steps").cast("long")).alias("TotalStepsPerUser"),
+        avg_decimal6("avg_sleep_hours").alias("AvgSleepPerUser"),
+        F.min("avg_heart_rate").alias("MinHeartRatePerUser"),
+        F.max("avg_heart_rate").alias("MaxHeartRatePerUser"),
+        F.count(F.lit(1)).alias("TotalRecordsPerUser"),
+        F.count(c).cast("decimal(38,0)").alias("_cn"),
+        F.sum(c).cast("decimal(38,0)").alias("_ct"),
+        F.sum(c * c).cast("decimal(38,0)").alias("_cq"))
+    num, den = "(_cn * _cq - _ct * _ct)", "(_cn * (_cn - 1))"
+    per_user = (per_user
+                .withColumn("CalorieVariancePerUser", F.expr(
+                    f"CASE WHEN _cn >= 2 THEN CAST(CAST((200 * {num} + {den}) div (2 * {den}) AS DECIMAL(38,0))"
+                    " * 0.01 AS DECIMAL(10,2)) END"))
+                .withColumn("CalorieStdDevPerUser", F.expr(
+                    f"CASE WHEN _cn >= 2 THEN CAST(round(sqrt(CAST({num} AS DOUBLE) / CAST({den} AS DOUBLE)), 2)"
+                    " AS DECIMAL(10,2)) END"))
+                .drop("_cn", "_ct", "_cq"))
+    return records.join(per_user, "user_id")
 
 
 _AGG_COLUMNS = ("TotalStepsPerUser", "AvgSleepPerUser", "MinHeartRatePerUser", "MaxHeartRatePerUser",
                 "TotalRecordsPerUser", "CalorieStdDevPerUser", "CalorieVariancePerUser")
 
 
-def user_window_profile(metrics: DataFrame) -> DataFrame:
+def user_window_profile(metrics: DataFrame, window_row_limit: int = WINDOW_ROW_LIMIT) -> DataFrame:
     """Per record: seven per-user aggregates and four rankings partitioned as
     the source report writes them: row number within date (by user, record),
     rank within workout frequency (by user), dense rank within sleep (by
-    user) and quartile within steps (by user, record)."""
+    user) and quartile within steps (by user, record).  Partitions larger
+    than ``window_row_limit`` rows are ranked with range partitioning."""
     records = distinct_records(metrics, _PROFILE_INPUT, by_user=True)
     prof = _user_aggregates(records)
-    by_date = rank_keys(records, ["date"], ["user_id", "record_id"], "row_number", "RowNumByDate")
-    by_workouts = rank_keys(records, ["workout_frequency"], ["user_id"], "rank", "RowNumByWorkoutFrequency")
-    by_sleep = rank_keys(records, ["avg_sleep_hours"], ["user_id"], "dense_rank", "SleepRankByDate")
-    by_steps = ntile_keys(records, 4, ["avg_daily_steps"], ["user_id", "record_id"], "QuartileBySteps")
-    prof = null_safe_join(prof, by_date, ["date", "user_id", "record_id"])
-    prof = null_safe_join(prof, by_workouts, ["workout_frequency", "user_id"])
-    prof = null_safe_join(prof, by_sleep, ["avg_sleep_hours", "user_id"])
-    prof = null_safe_join(prof, by_steps, ["avg_daily_steps", "user_id", "record_id"])
+    specs = [
+        ("RowNumByDate", "date", ["user_id", "record_id"], "row_number"),
+        ("RowNumByWorkoutFrequency", "workout_frequency", ["user_id"], "rank"),
+        ("SleepRankByDate", "avg_sleep_hours", ["user_id"], "dense_rank"),
+        ("_steps_rn", "avg_daily_steps", ["user_id", "record_id"], "row_number"),
+    ]
+    prof = rank_columns(prof, specs, unique_key="record_id", window_row_limit=window_row_limit)
+    sizes = records.groupBy("avg_daily_steps").agg(F.count(F.lit(1)).alias("_size"))
+    prof = null_safe_join(prof, sizes, ["avg_daily_steps"])
+    prof = prof.withColumn("QuartileBySteps", ntile_from_position("_steps_rn", "_size", 4))
     return prof.select("record_id", "user_id", *_AGG_COLUMNS, "RowNumByDate", "workout_frequency",
                        "RowNumByWorkoutFrequency", "avg_sleep_hours", "SleepRankByDate", "avg_daily_steps",
                        "QuartileBySteps")

@@ -235,8 +235,10 @@ FROM g
 def monthly_user_metrics(metrics: DataFrame) -> DataFrame:
     """Per user and stored month: record count and the mean steps, sleep,
     heart rate and health score of the month's distinct records."""
+    # De-duplicated on all columns (balanced even with a very active user),
+    # then grouped with map-side partial aggregation.
     records = distinct_records(metrics, ("record_id", "user_id", "month_date", "avg_daily_steps",
-                                         "avg_sleep_hours", "avg_heart_rate"), by_user=True)
+                                         "avg_sleep_hours", "avg_heart_rate"))
     scored = records.withColumn("_score", health_score())
     return scored.groupBy("user_id", "month_date").agg(
         F.count(F.lit(1)).alias("records"),
