@@ -102,3 +102,16 @@ def test_activity_rerun_replaces(spark, sf001, tmp_path):
     a = jobs.user_device_activity(spark, sf001, out_dir=out).count()
     b = jobs.user_device_activity(spark, sf001, out_dir=out).count()
     assert a == b > 0
+
+
+def test_quarantines_written(spark, odd, tmp_path):
+    out = str(tmp_path)
+    from vitalis.sources.tables import read_table
+    kept = jobs.clean_customers(spark, odd, out_dir=out).count()
+    set_aside = spark.read.parquet(f"{out}/customer_quarantine").select("user_id").distinct().count()
+    assert kept + set_aside == read_table(spark, odd, "customers").select("user_id").distinct().count()
+    jobs.clean_devices(spark, odd, out_dir=out)
+    assert spark.read.parquet(f"{out}/device_quarantine").count() > 0
+    jobs.enriched_sessions(spark, odd, out_dir=out)
+    wide = spark.read.parquet(f"{out}/enriched_quarantine")
+    assert set(wide.columns) == {"user_id", "device_id", "session_start", "column_name", "length"}

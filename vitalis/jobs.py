@@ -156,17 +156,33 @@ def active_sessions(spark: SparkSession, root: str) -> DataFrame:
     return engagement.active_sessions(_t(spark, root, "device_sessions"))
 
 
-def clean_customers(spark: SparkSession, root: str) -> DataFrame:
-    return engagement.clean_customers(_t(spark, root, "customers"))
-
-
-def clean_devices(spark: SparkSession, root: str) -> DataFrame:
-    return engagement.clean_devices(_t(spark, root, "devices"))
-
-
-def enriched_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return engagement.enriched_sessions(_t(spark, root, "device_sessions"), _t(spark, root, "customers"),
-                                        _t(spark, root, "devices"))
+def clean_customers(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the set-aside customers with their rules under ``out_dir`` and
+    returns the clean customers."""
+    customers = _t(spark, root, "customers")
+    out = out_dir or new_run_dir(spark, "clean_customers")
+    maintenance.write_table(engagement.customer_rule_violations(customers), f"{out}/customer_quarantine",
+                            mode="overwrite")
+    return engagement.clean_customers(customers)
+
+
+def clean_devices(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the set-aside devices with their rules under ``out_dir`` and
+    returns the clean devices."""
+    devices = _t(spark, root, "devices")
+    out = out_dir or new_run_dir(spark, "clean_devices")
+    maintenance.write_table(engagement.device_quarantine(devices), f"{out}/device_quarantine", mode="overwrite")
+    return engagement.clean_devices(devices)
+
+
+def enriched_sessions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the rows set aside for too-wide text under ``out_dir`` and
+    returns the enriched sessions."""
+    args = (_t(spark, root, "device_sessions"), _t(spark, root, "customers"), _t(spark, root, "devices"))
+    out = out_dir or new_run_dir(spark, "enriched_sessions")
+    maintenance.write_table(engagement.enriched_session_quarantine(*args), f"{out}/enriched_quarantine",
+                            mode="overwrite")
+    return engagement.enriched_sessions(*args)
 
 
 def _activity(spark: SparkSession, root: str):
@@ -178,7 +194,9 @@ def user_device_activity(spark: SparkSession, root: str, out_dir: str | None = N
     """Runs the engagement job and writes the activity table and its
     quarantine under ``out_dir`` (a fresh run folder by default); returns the
     written activity table."""
-    kept, quarantined = _activity(spark, root)
+    kept, quarantined = engagement.user_device_activity(
+        _t(spark, root, "device_sessions"), _t(spark, root, "customers"), _t(spark, root, "devices"),
+        _t(spark, root, "geo_location"), materialize=True)
     out = out_dir or new_run_dir(spark, "user_device_activity")
     return maintenance.write_validated(kept, quarantined, f"{out}/user_device_activity",
                                        f"{out}/user_device_activity_quarantine")

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from vitalis.functions.expressions import days_between, label, minutes_crossed, to_datetime, ts_lit, weekday_name
 from vitalis.operators.constraints import Rule, length_violations, passing, rule_violations, within_lengths
 from vitalis.operators.ordering import global_row_number, join_small
-from vitalis.plans.common import CUSTOMER_COLUMNS, distinct_customers
+from vitalis.plans.common import distinct_customers
+from vitalis.session import ensure_checkpoint_dir
 from vitalis.sources.tables import SCHEMAS
 
 DEVICE_COLUMNS = tuple(f.name for f in SCHEMAS["devices"].fields)
@@ -277,11 +278,16 @@ def activity_candidates(enriched: DataFrame, geo: DataFrame) -> DataFrame:
     return rows.select(*ACTIVITY_COLUMNS).repartition(*ACTIVITY_KEY).distinct()
 
 
-def validate_activity(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+def validate_activity(candidates: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split candidates into (kept, quarantined).  A row is quarantined when
     its key (user_id, device_id, session_start) occurs more than once or its
-    device age is negative; the quarantine carries the rule."""
+    device age is negative; the quarantine carries the rule.  With
+    ``materialize`` the labelled rows are checkpointed once, so writing both
+    results does not compute the pipeline twice."""
     counted = candidates.withColumn("_key_rows", F.count(F.lit(1)).over(Window.partitionBy(*ACTIVITY_KEY)))
+    if materialize:
+        ensure_checkpoint_dir(counted.sparkSession)
+        counted = counted.checkpoint()
     rules = [Rule("activity_key", F.col("_key_rows") > 1), Rule("device_age_days", F.col("device_age_days") < 0)]
     kept = passing(counted, rules).select(*ACTIVITY_COLUMNS)
     quarantined = rule_violations(counted, list(ACTIVITY_COLUMNS), rules)
@@ -289,10 +295,10 @@ def validate_activity(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def user_device_activity(sessions: DataFrame, customers: DataFrame, devices: DataFrame, geo: DataFrame,
-                         as_of=None, days: int = 30) -> tuple[DataFrame, DataFrame]:
+                         as_of=None, days: int = 30, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """The whole engagement job: (activity rows, quarantined rows)."""
     enriched = enriched_sessions(sessions, customers, devices, as_of, days)
-    return validate_activity(activity_candidates(enriched, geo))
+    return validate_activity(activity_candidates(enriched, geo), materialize)
 
 
 USER_DEVICE_ACTIVITY_SQL = "WITH " + _ENRICHED_SQL_BODY + """,
