@@ -81,3 +81,20 @@ def test_profile_range_path_matches_window_path(spark, odd):
     a = analytics.user_window_profile(m)
     b = analytics.user_window_profile(m, window_row_limit=10)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+@pytest.mark.parametrize("fn", ["user_window_navigation", "user_window_navigation_intended"])
+def test_navigation_spread_path_matches(spark, odd, fn):
+    from vitalis.sources.tables import read_table
+    m = read_table(spark, odd, "health_metrics")
+    a = getattr(analytics, fn)(m)
+    b = getattr(analytics, fn)(m, window_row_limit=5)
+    assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
+
+
+def test_intended_profile_range_path_matches(spark, odd):
+    from vitalis.sources.tables import read_table
+    m = read_table(spark, odd, "health_metrics")
+    a = analytics.user_window_profile_intended(m)
+    b = analytics.user_window_profile_intended(m, window_row_limit=5)
+    assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))

@@ -261,6 +261,15 @@ def rank_columns(df: DataFrame, specs: Sequence[tuple[str, str, Sequence[str], s
     for name, part, order, kind in small:
         w = Window.partitionBy(part).orderBy(*[F.col(o).asc_nulls_first() for o in order])
         out = out.withColumn(name, functions[kind]().over(w).cast("long"))
-    if large:
-        out = attach_ranks(out, rank_keys_multi(df, large, num_ranges), large, unique_key)
+    text = ("string", "date")
+    types = dict(df.dtypes)
+    united = [sp for sp in large if all(types[o] in text for o in sp[2]) and len(sp[2]) <= 2]
+    if united:
+        out = attach_ranks(out, rank_keys_multi(df, united, num_ranges), united, unique_key)
+    for name, part, order, kind in [sp for sp in large if sp not in united]:
+        ranked = rank_keys(df, [part], list(order), kind, name, num_ranges=num_ranges)
+        if unique_key and unique_key in order:
+            out = out.join(ranked.select(unique_key, name), unique_key)
+        else:
+            out = null_safe_join(out, ranked, [part, *order])
     return out

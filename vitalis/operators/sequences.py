@@ -1,0 +1,59 @@
+"""Per-key sequences without a per-key window.
+
+A window partitioned by a key sends all of that key's rows to one task.  When
+one key may hold a large share of a table, these operators give the same
+per-row results with work spread by hash of (key, position):
+
+* :func:`number_within` numbers each key's rows in order with range
+  partitioning (a hot key spans many ranges);
+* :func:`shifted_values` fetches the value ``d`` rows earlier or later by
+  emitting each row once per shift and joining on (key, position);
+* per-key totals, firsts and lasts are grouped aggregates with map-side
+  partial aggregation.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from vitalis.operators.ordering import rank_keys
+
+
+def largest_group(df: DataFrame, key: str) -> int:
+    """Rows in the largest group of ``key`` (one small aggregate job)."""
+    row = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).agg(F.max("_rows")).first()
+    return int(row[0] or 0)
+
+
+def number_within(df: DataFrame, key: str, order: Sequence[str], unique: str, name: str = "_pos",
+                  size_name: str = "_size") -> DataFrame:
+    """``df`` with each row's 1-based position within its key in ``order``
+    (``unique`` must identify a row) and the key's row count."""
+    keys = rank_keys(df, [key], list(order), "row_number", name)
+    numbered = df.join(keys.select(unique, name), unique)
+    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias(size_name))
+    return numbered.join(sizes, key)
+
+
+def shifted_values(df: DataFrame, key: str, position: str, value: str, shifts: Sequence[int],
+                   prefix: str) -> DataFrame:
+    """``df`` with ``{prefix}{d}`` = ``value`` of the row ``d`` positions
+    earlier (``d`` > 0), or ``{prefix}n{d}`` of the row ``d`` positions later,
+    within the same key; null where there is no such row or its value is null."""
+    src = df.select(key, position, value).withColumn("_shift", F.explode(F.array(*[F.lit(d) for d in shifts])))
+    moved = src.select(key, (F.col(position) + F.col("_shift")).alias(position), "_shift", value)
+    wide = moved.groupBy(key, position).agg(
+        *[F.max(F.when(F.col("_shift") == d, F.col(value))).alias(shift_name(prefix, d)) for d in shifts])
+    return df.join(wide, [key, position], "left")
+
+
+def shift_name(prefix: str, d: int) -> str:
+    return f"{prefix}{d}" if d >= 0 else f"{prefix}n{-d}"
+
+
+def ends_of(df: DataFrame, key: str, position: str, value: str, first: str, last: str) -> DataFrame:
+    """Per key: ``value`` at the first and at the last position."""
+    return df.groupBy(key).agg(F.min_by(value, position).alias(first), F.max_by(value, position).alias(last))

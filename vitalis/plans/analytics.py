@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from vitalis.functions.expressions import avg_decimal6, avg_int
 from vitalis.operators.ordering import WINDOW_ROW_LIMIT, ntile_from_position, null_safe_join, rank_columns
+from vitalis.operators.sequences import ends_of, largest_group, number_within, shift_name, shifted_values
 from vitalis.plans.common import distinct_records
 
 OVERTRAINING_COLUMNS = ("record_id", "user_id", "avg_daily_steps", "avg_exercise_minutes", "avg_stress_level",
@@ -138,19 +139,21 @@ def user_window_profile(metrics: DataFrame, window_row_limit: int = WINDOW_ROW_L
                        "QuartileBySteps")
 
 
-def user_window_profile_intended(metrics: DataFrame) -> DataFrame:
-    """The window report with all four rankings computed within each user."""
+def user_window_profile_intended(metrics: DataFrame, window_row_limit: int = WINDOW_ROW_LIMIT) -> DataFrame:
+    """The window report with all four rankings computed within each user
+    (ascending, nulls first; record_id breaks ties for the row number and the
+    quartile).  Users with more than ``window_row_limit`` records are ranked
+    with range partitioning."""
     records = distinct_records(metrics, _PROFILE_INPUT, by_user=True)
     prof = _user_aggregates(records)
-    u = Window.partitionBy("user_id")
-    prof = (prof
-            .withColumn("RowNumByDate", F.row_number().over(u.orderBy("date", "record_id")).cast("long"))
-            .withColumn("StepRankByDate", F.rank().over(u.orderBy(F.col("avg_daily_steps").asc_nulls_first()))
-                        .cast("long"))
-            .withColumn("SleepRankByDate", F.dense_rank().over(u.orderBy(F.col("avg_sleep_hours").asc_nulls_first()))
-                        .cast("long"))
-            .withColumn("QuartileBySteps", F.ntile(4).over(
-                u.orderBy(F.col("avg_daily_steps").asc_nulls_first(), "record_id")).cast("long")))
+    specs = [
+        ("RowNumByDate", "user_id", ["date", "record_id"], "row_number"),
+        ("StepRankByDate", "user_id", ["avg_daily_steps"], "rank"),
+        ("SleepRankByDate", "user_id", ["avg_sleep_hours"], "dense_rank"),
+        ("_steps_rn", "user_id", ["avg_daily_steps", "record_id"], "row_number"),
+    ]
+    prof = rank_columns(prof, specs, unique_key="record_id", window_row_limit=window_row_limit)
+    prof = prof.withColumn("QuartileBySteps", ntile_from_position("_steps_rn", "TotalRecordsPerUser", 4))
     return prof.select("record_id", "user_id", "date", *_AGG_COLUMNS, "RowNumByDate", "StepRankByDate",
                        "SleepRankByDate", "QuartileBySteps", "avg_sleep_hours", "avg_daily_steps")
 
@@ -196,33 +199,47 @@ FROM r JOIN a USING (user_id)
 """
 
 
-def _navigation(metrics: DataFrame) -> DataFrame:
-    records = distinct_records(metrics, ("record_id", "user_id", "date", "avg_daily_steps", "avg_sleep_hours"),
-                               by_user=True)
-    w = Window.partitionBy("user_id").orderBy("date", "record_id")
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (records
-            .withColumn("PrevDaySteps", F.lag("avg_daily_steps", 1, 0).over(w).cast("int"))
-            .withColumn("NextDaySteps", F.lead("avg_daily_steps", 1).over(w).cast("int"))
-            .withColumn("FirstSleepRecord", F.first("avg_sleep_hours").over(whole))
-            .withColumn("LastSleepRecord", F.last("avg_sleep_hours").over(whole))
-            .withColumn("SevenDayRollingSteps",
-                        F.sum("avg_daily_steps").over(w.rowsBetween(-6, 0)).cast("decimal(10,2)")))
-
-
-def user_window_navigation(metrics: DataFrame) -> DataFrame:
+def _navigation(metrics: DataFrame, window_row_limit: int = WINDOW_ROW_LIMIT) -> DataFrame:
+    cols = ("record_id", "user_id", "date", "avg_daily_steps", "avg_sleep_hours")
+    if largest_group(distinct_records(metrics, ("user_id",)), "user_id") <= window_row_limit:
+        records = distinct_records(metrics, cols, by_user=True)
+        w = Window.partitionBy("user_id").orderBy("date", "record_id")
+        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return (records
+                .withColumn("PrevDaySteps", F.lag("avg_daily_steps", 1, 0).over(w).cast("int"))
+                .withColumn("NextDaySteps", F.lead("avg_daily_steps", 1).over(w).cast("int"))
+                .withColumn("FirstSleepRecord", F.first("avg_sleep_hours").over(whole))
+                .withColumn("LastSleepRecord", F.last("avg_sleep_hours").over(whole))
+                .withColumn("SevenDayRollingSteps",
+                            F.sum("avg_daily_steps").over(w.rowsBetween(-6, 0)).cast("decimal(10,2)")))
+    # Users too large for one task: positions by range numbering, neighbours
+    # by shift joins, first and last by grouped aggregates.
+    numbered = number_within(distinct_records(metrics, cols), "user_id", ["date", "record_id"], "record_id",
+                             "_i", "_n")
+    shifted = shifted_values(numbered, "user_id", "_i", "avg_daily_steps", [1, 2, 3, 4, 5, 6, -1], "_s")
+    ends = ends_of(numbered, "user_id", "_i", "avg_sleep_hours", "FirstSleepRecord", "LastSleepRecord")
+    window = [F.col("avg_daily_steps")] + [F.col(f"_s{d}") for d in range(1, 7)]
+    total = sum((F.coalesce(c.cast("long"), F.lit(0)) for c in window[1:]), F.coalesce(window[0].cast("long"), F.lit(0)))
+    present = sum((c.isNotNull().cast("int") for c in window[1:]), window[0].isNotNull().cast("int"))
+    return (shifted.join(ends, "user_id")
+            .withColumn("PrevDaySteps", F.when(F.col("_i") == 1, F.lit(0)).otherwise(F.col("_s1")).cast("int"))
+            .withColumn("NextDaySteps", F.col(shift_name("_s", -1)).cast("int"))
+            .withColumn("SevenDayRollingSteps", F.when(present > 0, total).cast("decimal(10,2)")))
+
+
+def user_window_navigation(metrics: DataFrame, window_row_limit: int = WINDOW_ROW_LIMIT) -> DataFrame:
     """Per record: previous steps (0 first), the user's first and last sleep,
     and the seven-row rolling sum of steps; sorted by user."""
-    return (_navigation(metrics)
+    return (_navigation(metrics, window_row_limit)
             .select("record_id", "user_id", "date", "PrevDaySteps", "FirstSleepRecord", "LastSleepRecord",
                     "SevenDayRollingSteps")
             .orderBy("user_id"))
 
 
-def user_window_navigation_intended(metrics: DataFrame) -> DataFrame:
+def user_window_navigation_intended(metrics: DataFrame, window_row_limit: int = WINDOW_ROW_LIMIT) -> DataFrame:
     """The navigation report with the next record's steps, sorted by user,
     date and record."""
-    return (_navigation(metrics)
+    return (_navigation(metrics, window_row_limit)
             .select("record_id", "user_id", "date", "PrevDaySteps", "NextDaySteps", "FirstSleepRecord",
                     "LastSleepRecord", "SevenDayRollingSteps")
             .orderBy("user_id", "date", "record_id"))

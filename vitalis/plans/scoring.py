@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalis.functions.expressions import avg_decimal6, avg_int, health_score
+from vitalis.operators.ordering import WINDOW_ROW_LIMIT
+from vitalis.operators.sequences import largest_group, number_within, shifted_values
 from vitalis.plans.common import distinct_records
 
 # The rolling mean covers a row and this many rows before it.
@@ -56,11 +58,30 @@ def _trend(records: DataFrame) -> DataFrame:
             .withColumn("health_score", health_score()))
 
 
-def user_daily_trend(metrics: DataFrame) -> DataFrame:
+def _trend_spread(records: DataFrame) -> DataFrame:
+    """The trend without per-user windows, for users too large for one task."""
+    numbered = number_within(records, "user_id", ["date", "record_id"], "record_id", "_i", "_n")
+    shifted = shifted_values(numbered, "user_id", "_i", "avg_daily_steps", [1], "_prev")
+    prev = F.when(F.col("_i") == 1, F.col("avg_daily_steps")).otherwise(F.col("_prev1")).cast("int")
+    return (shifted.withColumn("prev_day_steps", prev)
+            .withColumn("step_difference", (F.col("avg_daily_steps") - F.col("prev_day_steps")).cast("int"))
+            .withColumn("health_score", health_score())
+            .drop("_prev1"))
+
+
+def _fits_windows(records: DataFrame, window_row_limit: int) -> bool:
+    return largest_group(records, "user_id") <= window_row_limit
+
+
+def user_daily_trend(metrics: DataFrame, window_row_limit: int = WINDOW_ROW_LIMIT) -> DataFrame:
     """For every record: the previous record's steps (the record's own on a
-    user's first record), the step difference and the health score."""
-    records = distinct_records(metrics, _TREND_INPUT, by_user=True)
-    return _trend(records).select(
+    user's first record), the step difference and the health score.  Users
+    with more than ``window_row_limit`` records are handled without windows."""
+    if _fits_windows(distinct_records(metrics, ("user_id",)), window_row_limit):
+        trend = _trend(distinct_records(metrics, _TREND_INPUT, by_user=True))
+    else:
+        trend = _trend_spread(distinct_records(metrics, _TREND_INPUT))
+    return trend.select(
         "user_id", "record_id", "date", "avg_daily_steps", "avg_sleep_hours", "avg_heart_rate",
         "prev_day_steps", "step_difference", "health_score")
 
@@ -99,24 +120,70 @@ def _per_user_figures(trend: DataFrame) -> DataFrame:
     return with_int_mean_over(figures, "step_difference", whole, "avg_step_difference")
 
 
-def health_score_report_per_user(metrics: DataFrame) -> DataFrame:
+def _figures_spread(trend: DataFrame) -> DataFrame:
+    """Per-user figures by grouped aggregates (for the spread path)."""
+    per_user = trend.groupBy("user_id").agg(
+        F.max_by("health_score", "_i").alias("latest_health_score"),
+        F.max("health_score").alias("max_health_score"),
+        F.sum("step_difference").alias("_mean_sum"),
+        F.count("step_difference").alias("_mean_cnt"))
+    per_user = per_user.withColumn("avg_step_difference", F.expr("CAST(_mean_sum div _mean_cnt AS INT)")).drop(
+        "_mean_sum", "_mean_cnt")
+    return trend.join(per_user, "user_id")
+
+
+def _report_inputs(metrics: DataFrame, window_row_limit: int) -> DataFrame:
+    """Per distinct record: the trend, the per-user figures, the record's
+    position ``_i`` among the user's ``_n`` records, and ``_s0`` .. ``_s7``,
+    the steps of the record and of the seven records before it (null where
+    there is no such record or its steps are null)."""
+    if _fits_windows(distinct_records(metrics, ("user_id",)), window_row_limit):
+        figures = _per_user_figures(_trend(distinct_records(metrics, _TREND_INPUT, by_user=True)))
+        w = _by_user()
+        for d in range(1, _WINDOW_ROWS + 1):
+            figures = figures.withColumn(f"_s{d}", F.lag("avg_daily_steps", d).over(w))
+    else:
+        figures = _figures_spread(_trend_spread(distinct_records(metrics, _TREND_INPUT)))
+        figures = shifted_values(figures, "user_id", "_i", "avg_daily_steps", list(range(1, _WINDOW_ROWS + 1)),
+                                 "_s")
+    return figures.withColumn("_s0", F.col("avg_daily_steps"))
+
+
+def _lag_arrays(df: DataFrame) -> DataFrame:
+    """Arrays over e = 0 .. 7: ``_lv`` steps e records back (0 when null or
+    missing), ``_lc`` 1 when those steps exist; ``_cv`` and ``_cc`` their
+    sums over e = 1 .. m at index m."""
+    rows = range(_WINDOW_ROWS + 1)
+    v = [F.coalesce(F.col(f"_s{e}").cast("long"), F.lit(0).cast("long")) for e in rows]
+    c = [F.col(f"_s{e}").isNotNull().cast("long") for e in rows]
+    cum_v, cum_c = [F.lit(0).cast("long")], [F.lit(0).cast("long")]
+    for e in range(1, _WINDOW_ROWS + 1):
+        cum_v.append(cum_v[-1] + v[e])
+        cum_c.append(cum_c[-1] + c[e])
+    return (df.withColumn("_lv", F.array(*v)).withColumn("_lc", F.array(*c))
+            .withColumn("_cv", F.array(*cum_v)).withColumn("_cc", F.array(*cum_c)))
+
+
+def health_score_report_per_user(metrics: DataFrame, window_row_limit: int = WINDOW_ROW_LIMIT) -> DataFrame:
     """The health score report with each record counted once.
 
     Per record: the user's latest score, mean step difference (integer),
     maximum score and record count, and the truncated mean of the non-null
     steps over the record and the six before it.
     """
-    records = distinct_records(metrics, _TREND_INPUT, by_user=True)
-    figures = _per_user_figures(_trend(records))
-    rolling = _by_user().rowsBetween(-6, 0)
-    out = with_int_mean_over(figures, "avg_daily_steps", rolling, "seven_day_rolling_steps")
+    rows = _lag_arrays(_report_inputs(metrics, window_row_limit))
+    last = _WINDOW_ROWS - 1
+    out = rows.withColumn("_tot", F.expr(f"element_at(_lv, 1) + element_at(_cv, {last + 1})")).withColumn(
+        "_cnt", F.expr(f"element_at(_lc, 1) + element_at(_cc, {last + 1})"))
+    rolling = F.expr("CAST(CASE WHEN _cnt > 0 THEN _tot div _cnt END AS INT)")
     return (out.select("record_id", "user_id", "date", "latest_health_score", "avg_step_difference",
-                       "max_health_score", "seven_day_rolling_steps",
+                       "max_health_score", rolling.alias("seven_day_rolling_steps"),
                        F.col("_n").cast("long").alias("total_records_for_user"))
             .orderBy(F.col("latest_health_score").desc_nulls_last(), "user_id", "date", "record_id"))
 
 
-def health_score_report(metrics: DataFrame, num_partitions: int | None = None, chunk_rows: int = 64) -> DataFrame:
+def health_score_report(metrics: DataFrame, num_partitions: int | None = None, chunk_rows: int = 64,
+                        window_row_limit: int = WINDOW_ROW_LIMIT) -> DataFrame:
     """The health score report as the source system computes it.
 
     The per-user trend is applied once per record of the user, so a user with
@@ -126,52 +193,42 @@ def health_score_report(metrics: DataFrame, num_partitions: int | None = None, c
     record's six predecessors: copy k of record i sees min(k, 7) copies of
     record i and the rest from the records before it.
 
-    Plan: one per-user window over the n-row record table computes everything
-    a copy needs.  The copies of each record are then cut into chunks of at
+    Plan: one per-user window over the n-row record table (or, for users with
+    more than ``window_row_limit`` records, range-partitioned numbering and
+    shift joins) computes everything a copy needs: its position, the user's
+    figures and the steps of the seven records before it.  The copies of each record are then cut into chunks of at
     most ``chunk_rows``, and the chunk table, whose rows stand for equal
     amounts of output, is range-partitioned on the report order over
     ``num_partitions`` tasks (default: the shuffle partition count).  Each
     task generates its chunks' copies in place, so the n² rows are spread
     evenly, come out in report order, and are never shuffled or sorted.
     """
-    records = distinct_records(metrics, _TREND_INPUT, by_user=True)
-    figures = _per_user_figures(_trend(records))
-    w = _by_user()
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    # Per record: its steps (0 when null), 1 when steps are present, and the
-    # sums of both over the user's earlier records.  The prefix sum of the
-    # expanded sequence at any position inside record j is then
-    # before_j * n + offset * value_j.
-    figures = (figures
-               .withColumn("_v", F.coalesce(F.col("avg_daily_steps").cast("long"), F.lit(0).cast("long")))
-               .withColumn("_c", F.col("avg_daily_steps").isNotNull().cast("long"))
-               .withColumn("_vb", F.coalesce(F.sum("_v").over(before), F.lit(0).cast("long")))
-               .withColumn("_cb", F.coalesce(F.sum("_c").over(before), F.lit(0).cast("long"))))
-    for name in ("_v", "_c", "_vb", "_cb"):
-        figures = figures.withColumn(f"{name}_lags", F.array(
-            F.col(name), *[F.lag(name, d).over(w) for d in range(1, _WINDOW_ROWS + 1)]))
+    figures = _lag_arrays(_report_inputs(metrics, window_row_limit))
     keep = ["user_id", "latest_health_score", "avg_step_difference", "max_health_score", "_n", "_i",
-            "_v_lags", "_c_lags", "_vb_lags", "_cb_lags"]
+            "_lv", "_lc", "_cv", "_cc"]
     chunk = int(chunk_rows)
     chunks = figures.select(*keep).withColumn(
         "_from", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"), F.lit(chunk))))
     order = [F.col("latest_health_score").desc_nulls_last(), F.col("user_id"), F.col("_i"), F.col("_from")]
     # An explicit partition count: adaptive execution would otherwise coalesce
     # this small shuffle into a few tasks that then generate all n² rows.
-    n_parts = num_partitions or int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = num_partitions or int(metrics.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = chunks.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
     copies = ordered.withColumn("_k", F.explode(F.sequence(
         F.col("_from"), F.least(F.col("_from") + chunk - 1, F.col("_n").cast("int")))))
+    # Copy k of record i sits at position p = (i - 1) n + k of the expanded
+    # sequence; the window ends at p and starts after q = p - 7.  Position q
+    # lies in record j = ceil(q / n), e = i - j records back, at offset
+    # q - (j - 1) n.  The window holds the copies of records j .. i - 1 (n
+    # each) and k copies of record i, minus the part of record j up to q.
     p = "((_i - 1) * _n + _k)"
     q = f"({p} - {_WINDOW_ROWS})"
     j = f"(({q} + _n - 1) div _n)"
-    d = f"CAST(_i - {j} + 1 AS INT)"
-    off = f"({q} - ({j} - 1) * _n)"
-    sum_p = "(element_at(_vb_lags, 1) * _n + _k * element_at(_v_lags, 1))"
-    cnt_p = "(element_at(_cb_lags, 1) * _n + _k * element_at(_c_lags, 1))"
-    sum_q = f"(CASE WHEN {q} <= 0 THEN 0 ELSE element_at(_vb_lags, {d}) * _n + {off} * element_at(_v_lags, {d}) END)"
-    cnt_q = f"(CASE WHEN {q} <= 0 THEN 0 ELSE element_at(_cb_lags, {d}) * _n + {off} * element_at(_c_lags, {d}) END)"
-    copies = copies.withColumn("_tot", F.expr(f"{sum_p} - {sum_q}")).withColumn("_cnt", F.expr(f"{cnt_p} - {cnt_q}"))
+    back = f"CAST(CASE WHEN {q} <= 0 THEN _i - 1 ELSE _i - {j} END AS INT)"
+    off = f"(CASE WHEN {q} <= 0 THEN 0 ELSE {q} - ({j} - 1) * _n END)"
+    total = f"_n * element_at(_cv, {back} + 1) + _k * element_at(_lv, 1) - {off} * element_at(_lv, {back} + 1)"
+    count = f"_n * element_at(_cc, {back} + 1) + _k * element_at(_lc, 1) - {off} * element_at(_lc, {back} + 1)"
+    copies = copies.withColumn("_tot", F.expr(total)).withColumn("_cnt", F.expr(count))
     n = F.col("_n").cast("long")
     return copies.select(
         "user_id", "latest_health_score", "avg_step_difference", "max_health_score",
