@@ -98,3 +98,10 @@ def test_intended_profile_range_path_matches(spark, odd):
     a = analytics.user_window_profile_intended(m)
     b = analytics.user_window_profile_intended(m, window_row_limit=5)
     assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
+
+
+def test_largest_partitions(spark):
+    from vitalis.operators.ordering import largest_partitions
+    rows = [(1, "x", None)] * 5 + [(2, "y", None)] * 2 + [(3, "y", 1.5)] * 4
+    df = spark.createDataFrame(rows, "a int, b string, c double")
+    assert largest_partitions(df, ["a", "b", "c"]) == {"a": 5, "b": 6, "c": 7}

@@ -234,26 +234,32 @@ WINDOW_ROW_LIMIT = 5_000_000
 
 
 def largest_partitions(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
-    """Row count of the largest partition of each column, in one job (one
-    partial aggregate per column, united; the result has one row per column)."""
-    parts = [df.groupBy(c).agg(F.count(F.lit(1)).alias("_rows")).agg(F.max("_rows").alias("_max"))
-             .select(F.lit(c).alias("_col"), "_max") for c in columns]
-    united = parts[0]
-    for p in parts[1:]:
-        united = united.unionByName(p)
-    return {r["_col"]: int(r["_max"] or 0) for r in united.collect()}
+    """Row count of the largest partition of each column: one scan with
+    GROUPING SETS and map-side partial aggregation; the driver receives one
+    row per column."""
+    cols = list(columns)
+    counts = df.select(*cols).groupingSets([[c] for c in cols], *cols).agg(
+        F.count(F.lit(1)).alias("_rows"), F.grouping_id().alias("_gid"))
+    maxima = {r["_gid"]: int(r["_max"] or 0)
+              for r in counts.groupBy("_gid").agg(F.max("_rows").alias("_max")).collect()}
+    # grouping_id sets the bit of every column left out of a set (first column = highest bit).
+    full = (1 << len(cols)) - 1
+    return {c: maxima.get(full ^ (1 << (len(cols) - 1 - i)), 0) for i, c in enumerate(cols)}
 
 
 def rank_columns(df: DataFrame, specs: Sequence[tuple[str, str, Sequence[str], str]], unique_key: str | None = None,
-                 window_row_limit: int = WINDOW_ROW_LIMIT, num_ranges: int | None = None) -> DataFrame:
+                 window_row_limit: int = WINDOW_ROW_LIMIT, num_ranges: int | None = None,
+                 size_source: DataFrame | None = None) -> DataFrame:
     """Add each ranking of ``specs`` (see :func:`rank_keys_multi`) to ``df``.
 
     The largest partition of each ranking is measured first.  Rankings whose
     partitions all fit ``window_row_limit`` rows use Spark's window functions;
     the others use the range-partitioned numbering, which has no per-task
-    limit.
+    limit.  ``size_source`` (default ``df``) may be a cheaper table whose
+    partitions are at least as large, such as the rows before de-duplication.
     """
-    sizes = largest_partitions(df, sorted({part for _, part, _, _ in specs}))
+    sizes = largest_partitions(size_source if size_source is not None else df,
+                               sorted({part for _, part, _, _ in specs}))
     small = [s for s in specs if sizes[s[1]] <= window_row_limit]
     large = [s for s in specs if sizes[s[1]] > window_row_limit]
     out = df

@@ -130,7 +130,7 @@ def user_window_profile(metrics: DataFrame, window_row_limit: int = WINDOW_ROW_L
         ("SleepRankByDate", "avg_sleep_hours", ["user_id"], "dense_rank"),
         ("_steps_rn", "avg_daily_steps", ["user_id", "record_id"], "row_number"),
     ]
-    prof = rank_columns(prof, specs, unique_key="record_id", window_row_limit=window_row_limit)
+    prof = rank_columns(prof, specs, unique_key="record_id", window_row_limit=window_row_limit, size_source=metrics)
     sizes = records.groupBy("avg_daily_steps").agg(F.count(F.lit(1)).alias("_size"))
     prof = null_safe_join(prof, sizes, ["avg_daily_steps"])
     prof = prof.withColumn("QuartileBySteps", ntile_from_position("_steps_rn", "_size", 4))
@@ -152,7 +152,7 @@ def user_window_profile_intended(metrics: DataFrame, window_row_limit: int = WIN
         ("SleepRankByDate", "user_id", ["avg_sleep_hours"], "dense_rank"),
         ("_steps_rn", "user_id", ["avg_daily_steps", "record_id"], "row_number"),
     ]
-    prof = rank_columns(prof, specs, unique_key="record_id", window_row_limit=window_row_limit)
+    prof = rank_columns(prof, specs, unique_key="record_id", window_row_limit=window_row_limit, size_source=metrics)
     prof = prof.withColumn("QuartileBySteps", ntile_from_position("_steps_rn", "TotalRecordsPerUser", 4))
     return prof.select("record_id", "user_id", "date", *_AGG_COLUMNS, "RowNumByDate", "StepRankByDate",
                        "SleepRankByDate", "QuartileBySteps", "avg_sleep_hours", "avg_daily_steps")
@@ -201,7 +201,7 @@ FROM r JOIN a USING (user_id)
 
 def _navigation(metrics: DataFrame, window_row_limit: int = WINDOW_ROW_LIMIT) -> DataFrame:
     cols = ("record_id", "user_id", "date", "avg_daily_steps", "avg_sleep_hours")
-    if largest_group(distinct_records(metrics, ("user_id",)), "user_id") <= window_row_limit:
+    if largest_group(metrics, "user_id") <= window_row_limit:
         records = distinct_records(metrics, cols, by_user=True)
         w = Window.partitionBy("user_id").orderBy("date", "record_id")
         whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -69,15 +69,17 @@ def _trend_spread(records: DataFrame) -> DataFrame:
             .drop("_prev1"))
 
 
-def _fits_windows(records: DataFrame, window_row_limit: int) -> bool:
-    return largest_group(records, "user_id") <= window_row_limit
+def _fits_windows(metrics: DataFrame, window_row_limit: int) -> bool:
+    """Whether every user's records fit one task.  Counted over the rows
+    before de-duplication (an upper bound), with map-side partial aggregation."""
+    return largest_group(metrics, "user_id") <= window_row_limit
 
 
 def user_daily_trend(metrics: DataFrame, window_row_limit: int = WINDOW_ROW_LIMIT) -> DataFrame:
     """For every record: the previous record's steps (the record's own on a
     user's first record), the step difference and the health score.  Users
     with more than ``window_row_limit`` records are handled without windows."""
-    if _fits_windows(distinct_records(metrics, ("user_id",)), window_row_limit):
+    if _fits_windows(metrics, window_row_limit):
         trend = _trend(distinct_records(metrics, _TREND_INPUT, by_user=True))
     else:
         trend = _trend_spread(distinct_records(metrics, _TREND_INPUT))
@@ -137,7 +139,7 @@ def _report_inputs(metrics: DataFrame, window_row_limit: int) -> DataFrame:
     position ``_i`` among the user's ``_n`` records, and ``_s0`` .. ``_s7``,
     the steps of the record and of the seven records before it (null where
     there is no such record or its steps are null)."""
-    if _fits_windows(distinct_records(metrics, ("user_id",)), window_row_limit):
+    if _fits_windows(metrics, window_row_limit):
         figures = _per_user_figures(_trend(distinct_records(metrics, _TREND_INPUT, by_user=True)))
         w = _by_user()
         for d in range(1, _WINDOW_ROWS + 1):
