@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_AS_OF = dt.datetime(2025, 12, 20, 12, 0, 0)
 
-# Fixed origin for counting whole minutes (the day-zero of the source system's clock).
+# Fixed origin for counting whole minutes; any origin at a whole minute gives the same differences.
 MINUTE_ORIGIN = "1900-01-01 00:00:00"
 
 

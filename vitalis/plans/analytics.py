@@ -7,7 +7,7 @@ filter reaches the parquet scan as pushed filters instead of a join.
 
 The window reports compute per-user aggregates and rankings.  Per-user windows
 share one hash partitioning on user_id (a user's history is bounded by its
-days).  The report as the source system writes it ranks records within
+days).  The original form of the report ranks records within
 partitions of date, workout frequency, sleep and steps, some of which have
 only a handful of values; those rankings use range-partitioned numbering
 (``vitalis.operators.ordering``) so that no single task holds a whole
@@ -118,7 +118,7 @@ _AGG_COLUMNS = ("TotalStepsPerUser", "AvgSleepPerUser", "MinHeartRatePerUser", "
 
 def user_window_profile(metrics: DataFrame, window_row_limit: int = WINDOW_ROW_LIMIT) -> DataFrame:
     """Per record: seven per-user aggregates and four rankings partitioned as
-    the source report writes them: row number within date (by user, record),
+    the report first defined them: row number within date (by user, record),
     rank within workout frequency (by user), dense rank within sleep (by
     user) and quartile within steps (by user, record).  Partitions larger
     than ``window_row_limit`` rows are ranked with range partitioning."""

@@ -186,7 +186,7 @@ def health_score_report_per_user(metrics: DataFrame, window_row_limit: int = WIN
 
 def health_score_report(metrics: DataFrame, num_partitions: int | None = None, chunk_rows: int = 64,
                         window_row_limit: int = WINDOW_ROW_LIMIT) -> DataFrame:
-    """The health score report as the source system computes it.
+    """The health score report in its original, fanned-out form.
 
     The per-user trend is applied once per record of the user, so a user with
     n records contributes n copies of each of their n records (n² rows) in
