@@ -7,16 +7,20 @@ qualifying records paired with each of their devices.
 frequency on all their records and optionally set the status of all their
 devices, all or nothing per request.  Requests of one user apply in order,
 each against the state the previous ones left, so the outcome of a request
-depends on the earlier ones.  That fold runs per user with Spark's
-``aggregate`` higher-order function over the user's sorted requests (a
-user's request list is small), against the minimum and maximum frequency of
-the user's records: a request fails exactly when the extreme records would
-leave the allowed range.  The records and devices are then updated with one
-join each, and failures are logged.
+depends on the earlier ones.  That fold is sequential by nature; it runs over
+requests hash-partitioned by user and sorted, streamed batch by batch
+(``mapInPandas``) with only the current user's running state in memory,
+against the minimum and maximum frequency of the user's records: a request
+fails exactly when the extreme records would leave the allowed range.  The
+records and devices are then updated with one join each, and failures are
+logged.
 """
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,64 +98,97 @@ WHERE r.avg_daily_steps >= a.mn
 
 # Workout and device updates ------------------------------------------------------------------------------------
 
-_OUT_TYPE = "array<struct<request_id:bigint,outcome:string,message:string,inc:int,status:string>>"
-
-
-def _fold_sql(max_frequency: int) -> str:
-    def entry(outcome: str, message: str) -> str:
-        return (f"array(named_struct('request_id', r.request_id, 'outcome', '{outcome}', 'message', {message}, "
-                f"'inc', r.inc, 'status', r.status))")
-
-    keep = "acc.s, 'nulled', acc.nulled"
-    fail_msg = (f"format_string('workout_frequency would leave 0..{max_frequency} for user %s: "
-                f"increment %d on records ranging %d..%d', user_id, r.inc, _min_f + acc.s, _max_f + acc.s)")
-    return f"""aggregate(
-      array_sort(_requests),
-      named_struct('s', CAST(0 AS BIGINT), 'nulled', false, 'out', CAST(array() AS {_OUT_TYPE})),
-      (acc, r) -> CASE
-        WHEN NOT _has_records THEN named_struct('s', {keep}, 'out', concat(acc.out, {entry('rejected', repr(NO_RECORDS))}))
-        WHEN r.inc < 0 THEN named_struct('s', {keep}, 'out', concat(acc.out, {entry('rejected', repr(NEGATIVE_INCREMENT))}))
-        WHEN r.inc IS NULL OR acc.nulled OR _max_f IS NULL
-             OR (_min_f + acc.s + r.inc >= 0 AND _max_f + acc.s + r.inc <= {max_frequency})
-          THEN named_struct('s', acc.s + coalesce(r.inc, 0), 'nulled', acc.nulled OR r.inc IS NULL,
-                            'out', concat(acc.out, {entry('applied', 'CAST(NULL AS STRING)')}))
-        ELSE named_struct('s', {keep}, 'out', concat(acc.out, {entry('failed', fail_msg)}))
-      END)"""
+FOLD_SCHEMA = ("kind string, request_id bigint, user_id string, outcome string, message string, "
+               "applied_sum bigint, nulled boolean, new_status string")
+_FOLD_COLUMNS = ["kind", "request_id", "user_id", "outcome", "message", "applied_sum", "nulled", "new_status"]
+
+
+def _missing(value) -> bool:
+    return value is None or (isinstance(value, float) and math.isnan(value)) or value is pd.NA
+
+
+def _fold_partition(batches, max_frequency: int):
+    """Apply one partition's requests, sorted by user, time and id, in order.
+
+    Only the current user's running state is kept: the sum of applied
+    increments, whether a null increment was applied, and the last status
+    set.  Emits one 'request' row per request and one 'user' row per user
+    with at least one applied request.
+    """
+    user, total, nulled, status, applied = None, 0, False, None, False
+
+    def summary():
+        return ("user", None, user, None, None, total, nulled, status)
+
+    for pdf in batches:
+        out = []
+        for r in pdf.itertuples(index=False):
+            if r.user_id != user:
+                if applied:
+                    out.append(summary())
+                user, total, nulled, status, applied = r.user_id, 0, False, None, False
+            inc = None if _missing(r.inc) else int(r.inc)
+            lo = None if _missing(r.min_f) else int(r.min_f)
+            hi = None if _missing(r.max_f) else int(r.max_f)
+            if not bool(r.has_records):
+                out.append(("request", r.request_id, user, "rejected", NO_RECORDS, None, None, None))
+                continue
+            if inc is not None and inc < 0:
+                out.append(("request", r.request_id, user, "rejected", NEGATIVE_INCREMENT, None, None, None))
+                continue
+            if inc is None or nulled or hi is None or (lo + total + inc >= 0 and hi + total + inc <= max_frequency):
+                total += inc or 0
+                nulled = nulled or inc is None
+                if not _missing(r.status):
+                    status = r.status
+                applied = True
+                out.append(("request", r.request_id, user, "applied", None, None, None, None))
+            else:
+                message = (f"workout_frequency would leave 0..{max_frequency} for user {user}: increment {inc} "
+                           f"on records ranging {lo + total}..{hi + total}")
+                out.append(("request", r.request_id, user, "failed", message, None, None, None))
+        if out:
+            yield pd.DataFrame(out, columns=_FOLD_COLUMNS)
+    if applied:
+        yield pd.DataFrame([summary()], columns=_FOLD_COLUMNS)
 
 
 def fold_workout_requests(requests: DataFrame, metrics: DataFrame, max_frequency: int = 7) -> DataFrame:
-    """One row per user with requests: ``_fold`` holds the applied sum, whether
-    a null increment was applied, and each request's outcome in order."""
+    """Apply the requests per user in order of requested_at, then request_id.
+
+    A request passes or fails against the lowest and highest frequency of the
+    user's records shifted by the increments applied before it, so each
+    user's records are reduced to one (min, max) row first.  The requests are
+    hash-partitioned by user, sorted, and streamed through the fold; no
+    user's requests are gathered into one value.  Returns the fold's
+    'request' rows (one per distinct request) and 'user' rows (per user with
+    an applied request: applied sum, null flag, last status set).
+    """
     reqs = requests.distinct()
     users = reqs.select("user_id").distinct()
     stats = (distinct_records(metrics, ("record_id", "user_id", "workout_frequency"))
              .join(users, "user_id", "left_semi")
-             .groupBy("user_id").agg(F.min("workout_frequency").alias("_min_f"),
-                                     F.max("workout_frequency").alias("_max_f"),
-                                     F.lit(True).alias("_has_records")))
-    per_user = reqs.groupBy("user_id").agg(F.collect_list(F.struct(
-        F.col("requested_at"), F.col("request_id"), F.col("workout_increment").alias("inc"),
-        F.col("new_device_status").alias("status"))).alias("_requests"))
-    joined = per_user.join(stats, "user_id", "left").withColumn(
-        "_has_records", F.coalesce(F.col("_has_records"), F.lit(False)))
-    return joined.select("user_id", F.expr(_fold_sql(max_frequency)).alias("_fold"))
+             .groupBy("user_id").agg(F.min("workout_frequency").alias("min_f"),
+                                     F.max("workout_frequency").alias("max_f"),
+                                     F.lit(True).alias("has_records")))
+    rows = (reqs.join(stats, "user_id", "left")
+            .select("user_id", "request_id", "requested_at", F.col("workout_increment").alias("inc"),
+                    F.col("new_device_status").alias("status"), "min_f", "max_f",
+                    F.coalesce(F.col("has_records"), F.lit(False)).alias("has_records")))
+    ordered = rows.repartition("user_id").sortWithinPartitions("user_id", "requested_at", "request_id")
+    limit = int(max_frequency)
+    return ordered.mapInPandas(lambda batches: _fold_partition(batches, limit), FOLD_SCHEMA)
 
 
 def workout_outcomes(folded: DataFrame) -> DataFrame:
     """One row per request: request_id, user_id, outcome, message."""
-    return (folded.select("user_id", F.explode("_fold.out").alias("o"))
-            .select(F.col("o.request_id").alias("request_id"), "user_id",
-                    F.col("o.outcome").alias("outcome"), F.col("o.message").alias("message")))
+    return folded.filter(F.col("kind") == "request").select("request_id", "user_id", "outcome", "message")
 
 
 def _user_changes(folded: DataFrame) -> DataFrame:
-    applied = "filter(_fold.out, x -> x.outcome = 'applied')"
-    return folded.select(
-        "user_id",
-        F.expr(f"size({applied}) > 0").alias("_any_applied"),
-        F.col("_fold.s").alias("_applied_sum"),
-        F.col("_fold.nulled").alias("_nulled"),
-        F.expr(f"try_element_at(filter({applied}, x -> x.status IS NOT NULL), -1).status").alias("_new_status"))
+    return folded.filter(F.col("kind") == "user").select(
+        "user_id", F.lit(True).alias("_any_applied"), F.col("applied_sum").alias("_applied_sum"),
+        F.col("nulled").alias("_nulled"), F.col("new_status").alias("_new_status"))
 
 
 def apply_to_metrics(metrics: DataFrame, folded: DataFrame) -> DataFrame:
