@@ -91,3 +91,27 @@ def test_inventory_column(spark, sf001):
     inv = jobs.inventory_add_restock_threshold(spark, sf001)
     assert inv.filter(F.col("restock_threshold") != 10).count() == 0
     assert inv.count() == read_table(spark, sf001, "purchases").select("product_name").distinct().count()
+
+
+def test_insert_by_position_sets_aside_bad_rows(spark):
+    import datetime as dt
+    from vitalis.sources.tables import SCHEMAS
+    # Made-up customer rows: one fits, one has a null NOT NULL column, one an over-long plan name.
+    rows = spark.createDataFrame(
+        [("U1", 30, "F", None, None, dt.date(2025, 1, 1), "Basic", 1),
+         ("U2", None, "M", None, None, dt.date(2025, 1, 1), "Basic", 1),
+         ("U3", 40, "M", None, None, dt.date(2025, 1, 1), "x" * 60, None)],
+        "a string, b int, c string, d string, e string, f date, g string, h int")
+    kept, rejected = maintenance.insert_by_position(rows, SCHEMAS["customers"])
+    assert kept.columns == [f.name for f in SCHEMAS["customers"].fields]
+    assert [r.user_id for r in kept.collect()] == ["U1"]
+    assert {(r.user_id, r.rule) for r in rejected.collect()} == {("U2", "not_null:age"),
+                                                                 ("U3", "length:subscription_type")}
+    with pytest.raises(ValueError):
+        maintenance.insert_by_position(rows.drop("h"), SCHEMAS["customers"])
+
+
+def test_truncate_keeps_schema(spark, sf001, tmp_path):
+    src = read_table(spark, sf001, "coaches")
+    empty = maintenance.truncate_table(src, str(tmp_path / "coaches_v2"))
+    assert empty.count() == 0 and empty.schema.simpleString() == src.schema.simpleString()

@@ -67,6 +67,35 @@ def write_validated(kept: DataFrame, quarantined: DataFrame, path: str, quaranti
     return write_table(kept, path, mode="overwrite")
 
 
+# Inserts by position and truncation ---------------------------------------------------------------------
+
+def declared_lengths(schema: T.StructType) -> dict[str, int]:
+    """Text-length limits declared in a schema's field metadata."""
+    return {f.name: int(f.metadata["max_length"]) for f in schema.fields if "max_length" in f.metadata}
+
+
+def insert_by_position(rows: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Shape a query result for a table: columns are matched by position,
+    renamed and cast to the declared types.  Returns (rows that fit, rows set
+    aside) where a row is set aside for a null in a NOT NULL column or text
+    longer than its declared length; the set-aside rows carry the rule."""
+    if len(rows.columns) != len(schema.fields):
+        raise ValueError(f"{len(rows.columns)} columns given for {len(schema.fields)} declared")
+    shaped = rows.select(*[F.col(src).cast(f.dataType).alias(f.name)
+                           for src, f in zip(rows.columns, schema.fields)])
+    rules = [Rule(f"not_null:{f.name}", F.col(f.name).isNull()) for f in schema.fields if not f.nullable]
+    rules += [Rule(f"length:{c}", F.length(F.rtrim(F.col(c))) > n, F.col(c))
+              for c, n in declared_lengths(schema).items()]
+    labelled = shaped.withColumn("_row", F.struct(*[F.col(f.name) for f in schema.fields]))
+    rejected = rule_violations(labelled, ["_row"], rules).select("_row.*", "rule", "value")
+    return passing(shaped, rules), rejected
+
+
+def truncate_table(df: DataFrame, out_path: str) -> DataFrame:
+    """A new, empty version of a table with the same schema."""
+    return write_table(df.limit(0), out_path)
+
+
 # Archive ----------------------------------------------------------------------------------------------
 
 ARCHIVE_SCHEMA = T.StructType([
