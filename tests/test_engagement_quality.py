@@ -115,3 +115,19 @@ def test_quarantines_written(spark, odd, tmp_path):
     jobs.enriched_sessions(spark, odd, out_dir=out)
     wide = spark.read.parquet(f"{out}/enriched_quarantine")
     assert set(wide.columns) == {"user_id", "device_id", "session_start", "column_name", "length"}
+
+
+def test_zone_free_time_parts(spark):
+    from pyspark.sql import functions as F
+    from vitalis.functions.expressions import hour_start, iso_text, weekday_name
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.sql("SELECT TIMESTAMP_NTZ'2025-03-09 02:30:00' AS t UNION ALL "
+                       "SELECT TIMESTAMP_NTZ'2025-12-20 23:59:59.000123'")
+        got = df.select(hour_start("t").alias("h"), iso_text("t").alias("s"), weekday_name("t").alias("d")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert [r.h for r in got] == [dt.datetime(2025, 3, 9, 2), dt.datetime(2025, 12, 20, 23)]
+    assert [r.s for r in got] == ["2025-03-09T02:30:00", "2025-12-20T23:59:59.000123"]
+    assert [r.d for r in got] == ["Sunday", "Saturday"]

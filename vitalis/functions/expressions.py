@@ -91,10 +91,31 @@ def minutes_crossed(start: str, end: str) -> Column:
     )
 
 
+# English weekday names in the order of dayofweek (1 = Sunday ... 7 = Saturday).
+WEEKDAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
+
+
 def weekday_name(col: str | Column) -> Column:
-    """Full English weekday name, such as 'Saturday'."""
+    """Full English weekday name, such as 'Saturday', of a date or a
+    TIMESTAMP_NTZ (taken from its calendar date, whatever the session zone)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), F.dayofweek(c))
+
+
+def hour_start(col: str | Column) -> Column:
+    """A TIMESTAMP_NTZ truncated to its hour, without passing through a time zone."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
+def iso_text(col: str | Column) -> Column:
+    """ISO 8601 text of a TIMESTAMP_NTZ: 'YYYY-MM-DDTHH:MM:SS', with
+    '.ffffff' when there are microseconds (built from the zone-free cast to text)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.date_format(c, "EEEE")
+    text = F.regexp_replace(c.cast("string"), " ", "T")
+    whole = F.substring_index(text, ".", 1)
+    fraction = F.rpad(F.substring_index(text, ".", -1), 6, "0")
+    return F.when(F.instr(text, ".") > 0, F.concat(whole, F.lit("."), fraction)).otherwise(text)
 
 
 def days_between(start: str | Column, end: str | Column) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalis.functions.expressions import iso_text
 from vitalis.operators.constraints import Rule, key_violations, null_violations, orphans, rule_violations
 from vitalis.plans.common import distinct_records
 from vitalis.plans.engagement import DEVICE_COLUMNS, clean_customer_length_violations, customer_rule_violations
@@ -102,12 +103,6 @@ WHERE NOT EXISTS (SELECT 1 FROM customers c WHERE c.user_id = m.user_id)
 """
 
 
-def _iso(ts: str):
-    col = F.col(ts)
-    return F.when(F.date_format(col, "SSSSSS") == "000000", F.date_format(col, "yyyy-MM-dd'T'HH:mm:ss")).otherwise(
-        F.date_format(col, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
-
-
 def quality_report(customers: DataFrame, devices: DataFrame, metrics: DataFrame, sessions: DataFrame) -> DataFrame:
     """Every violation of every declared constraint: table_name, row_key, rule."""
     def rows(df: DataFrame, table: str, key, rule) -> DataFrame:
@@ -122,7 +117,7 @@ def quality_report(customers: DataFrame, devices: DataFrame, metrics: DataFrame,
         rows(session_orphans(sessions, devices, customers), "device_sessions", "session_id",
              F.concat(F.lit("fk_"), "parent")),
         rows(session_key_violations(sessions), "device_sessions",
-             F.concat_ws("|", "user_id", "device_id", _iso("session_start")), F.lit("activity_key")),
+             F.concat_ws("|", "user_id", "device_id", iso_text("session_start")), F.lit("activity_key")),
         rows(metric_rule_violations(metrics), "health_metrics", "record_id", F.col("rule")),
         rows(metric_orphans(metrics, customers), "health_metrics", "record_id", F.lit("fk_user")),
         rows(clean_customer_length_violations(customers), "customers", "user_id",
