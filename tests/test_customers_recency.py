@@ -101,3 +101,8 @@ def test_randomize_dates_repeatable(spark, sf001):
     assert all(a[k] == orig[k] for k in a if k not in inside)
     with pytest.raises(ValueError):
         recency.randomize_dates(m, start=dt.date(2026, 1, 1))
+
+
+def test_randomize_dates_matches_sql(spark, sf001, odd):
+    for root in (sf001, odd):
+        assert_same(jobs.randomize_dates(spark, root), root, recency.RANDOMIZE_DATES_SQL)

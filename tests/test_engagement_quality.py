@@ -131,3 +131,8 @@ def test_zone_free_time_parts(spark):
     assert [r.h for r in got] == [dt.datetime(2025, 3, 9, 2), dt.datetime(2025, 12, 20, 23)]
     assert [r.s for r in got] == ["2025-03-09T02:30:00", "2025-12-20T23:59:59.000123"]
     assert [r.d for r in got] == ["Sunday", "Saturday"]
+
+
+def test_quality_report_matches_sql(spark, sf001, odd, tmp_path):
+    for i, root in enumerate((sf001, odd)):
+        assert_same(jobs.quality_report(spark, root, out_dir=str(tmp_path / str(i))), root, quality.QUALITY_REPORT_SQL)

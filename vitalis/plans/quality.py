@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from vitalis.functions.expressions import iso_text
 from vitalis.operators.constraints import Rule, key_violations, null_violations, orphans, rule_violations
 from vitalis.plans.common import distinct_records
-from vitalis.plans.engagement import DEVICE_COLUMNS, clean_customer_length_violations, customer_rule_violations
+from vitalis.plans.engagement import (CLEAN_CUSTOMER_LENGTH_VIOLATIONS_SQL, CUSTOMER_RULE_VIOLATIONS_SQL, DEVICE_COLUMNS,
+                                      clean_customer_length_violations, customer_rule_violations)
 
 
 def customer_key_violations(customers: DataFrame) -> DataFrame:
@@ -127,3 +128,19 @@ def quality_report(customers: DataFrame, devices: DataFrame, metrics: DataFrame,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+QUALITY_REPORT_SQL = f"""
+SELECT 'customers' AS table_name, user_id AS row_key, 'key' AS rule FROM ({CUSTOMER_KEY_VIOLATIONS_SQL})
+UNION ALL SELECT 'customers', user_id, rule FROM ({CUSTOMER_RULE_VIOLATIONS_SQL})
+UNION ALL SELECT 'devices', device_id, 'not_null:' || column_name FROM ({DEVICE_NULL_VIOLATIONS_SQL})
+UNION ALL SELECT 'devices', device_id, 'fk_user' FROM ({DEVICE_ORPHANS_SQL})
+UNION ALL SELECT 'device_sessions', CAST(session_id AS VARCHAR), 'fk_' || parent FROM ({SESSION_ORPHANS_SQL})
+UNION ALL SELECT 'device_sessions',
+       user_id || '|' || device_id || '|' || strftime(session_start, '%Y-%m-%dT%H:%M:%S')
+       || CASE WHEN strftime(session_start, '%f') = '000000' THEN '' ELSE '.' || strftime(session_start, '%f') END,
+       'activity_key' FROM ({SESSION_KEY_VIOLATIONS_SQL})
+UNION ALL SELECT 'health_metrics', record_id, rule FROM ({METRIC_RULE_VIOLATIONS_SQL})
+UNION ALL SELECT 'health_metrics', record_id, 'fk_user' FROM ({METRIC_ORPHANS_SQL})
+UNION ALL SELECT 'customers', user_id, 'length:' || column_name FROM ({CLEAN_CUSTOMER_LENGTH_VIOLATIONS_SQL})
+"""

@@ -180,3 +180,16 @@ def randomize_dates(metrics: DataFrame, id_lo: str = "M000000001", id_hi: str =
     new_date = F.date_add(date_lit(start), (row_random("record_id", seed) % span).cast("int"))
     records = distinct_records(metrics, METRIC_COLUMNS)
     return records.withColumn("date", F.when(in_range, new_date).otherwise(F.col("date"))).select(*METRIC_COLUMNS)
+
+
+# The job registered for the sample data uses seed 7 and the default range and dates;
+# 933 is the number of days from 2023-06-01 to 2025-12-20.
+RANDOMIZE_DATES_SQL = """
+SELECT record_id, user_id,
+       CASE WHEN record_id BETWEEN 'M000000001' AND 'M000000050'
+            THEN CAST(DATE '2023-06-01' + CAST((('0x' || substr(md5(record_id || ':7'), 1, 8))::BIGINT % 933) AS INTEGER) AS DATE)
+            ELSE date END AS date,
+       month_date, avg_heart_rate, avg_daily_steps, avg_sleep_hours, avg_daily_calories, avg_exercise_minutes,
+       avg_stress_level, workout_frequency, achievement_rate
+FROM (SELECT DISTINCT * FROM health_metrics)
+"""
