@@ -118,7 +118,6 @@ def test_quarantines_written(spark, odd, tmp_path):
 
 
 def test_zone_free_time_parts(spark):
-    from pyspark.sql import functions as F
     from vitalis.functions.expressions import hour_start, iso_text, weekday_name
     previous = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")

@@ -2,7 +2,6 @@ import datetime as dt
 import decimal
 
 import pytest
-from pyspark.sql import types as T
 
 from tests.oracle import assert_same
 from vitalis import jobs
