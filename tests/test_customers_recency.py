@@ -105,3 +105,12 @@ def test_randomize_dates_repeatable(spark, sf001):
 def test_randomize_dates_matches_sql(spark, sf001, odd):
     for root in (sf001, odd):
         assert_same(jobs.randomize_dates(spark, root), root, recency.RANDOMIZE_DATES_SQL)
+
+
+def test_deep_pages_use_numbering(spark, odd, monkeypatch):
+    from vitalis.sources.tables import read_table
+    cust = read_table(spark, odd, "customers")
+    shallow = [r.user_id for r in customers.customer_page(cust, 100, 50).collect()]
+    monkeypatch.setattr(customers, "TOP_K_ROW_LIMIT", 10)
+    deep = [r.user_id for r in customers.customer_page(cust, 100, 50).collect()]
+    assert shallow == deep and len(deep) == 50

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalis.functions.expressions import label
-from vitalis.operators.ordering import join_small
+from vitalis.operators.ordering import global_row_number, join_small
 from vitalis.plans.common import distinct_customers, distinct_records
 
 
@@ -138,12 +138,25 @@ WHERE c.user_id IS NULL OR g.city IS NULL
 """
 
 
+# Pages ending within this many rows are taken as a top-k per task, merged on the driver.
+TOP_K_ROW_LIMIT = 100_000
+
+
 def customer_page(customers: DataFrame, offset: int = 20, size: int = 20) -> DataFrame:
     """Rows ``offset + 1`` to ``offset + size`` of the customers ordered by age
-    (nulls first), then user_id.  Spark plans this as a top-k per task."""
-    return (distinct_customers(customers)
-            .orderBy(F.col("age").asc_nulls_first(), "user_id")
-            .offset(offset).limit(size))
+    (nulls first), then user_id.
+
+    A page near the start is a top-k per task (Spark's TakeOrderedAndProject);
+    a deep page, whose top-k would be large, numbers all rows with range
+    partitioning and keeps the page's numbers instead.
+    """
+    order = [F.col("age").asc_nulls_first(), F.col("user_id")]
+    people = distinct_customers(customers)
+    if offset + size <= TOP_K_ROW_LIMIT:
+        return people.orderBy(*order).offset(offset).limit(size)
+    numbered = global_row_number(people, order, name="_page_row")
+    return (numbered.filter(F.col("_page_row").between(offset + 1, offset + size))
+            .orderBy("_page_row").drop("_page_row"))
 
 
 CUSTOMER_PAGE_SQL = """
@@ -157,14 +170,15 @@ def young_customers_vs_coaches(customers: DataFrame, coaches: DataFrame, max_age
     of the coaches with at most ``max_experience`` years.
 
     ``>= ALL`` over a set without nulls is true for an empty set and otherwise
-    means ``>= max``; the set is reduced to that one-row aggregate first.
+    means ``>= max``; the set is reduced to its maximum first (one aggregate
+    whose single value comes back to the driver), and the comparison is a
+    literal filter that reaches the parquet scan.
     """
-    bound = coaches.filter(F.col("experience_years") <= max_experience).agg(
-        F.max("experience_years").alias("_bound"))
-    young = distinct_customers(customers, ("user_id", "age")).filter(F.col("age") < max_age)
-    return (young.crossJoin(F.broadcast(bound))
-            .filter(F.col("_bound").isNull() | (F.col("age") >= F.col("_bound")))
-            .select("user_id", "age"))
+    bound = coaches.filter(F.col("experience_years") <= max_experience).agg(F.max("experience_years")).first()[0]
+    cond = F.col("age") < max_age
+    if bound is not None:
+        cond = cond & (F.col("age") >= F.lit(int(bound)))
+    return distinct_customers(customers, ("user_id", "age")).filter(cond).select("user_id", "age")
 
 
 YOUNG_CUSTOMERS_VS_COACHES_SQL = """
