@@ -67,13 +67,17 @@ def global_row_number(df: DataFrame, order: Sequence[str | Column], name: str =
     """
     keys = _cols(order)
     ranged = _ranged(df, keys, num_ranges)
-    sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        _OFFSET,
-        F.coalesce(F.sum("_n").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select(_PART, _OFFSET)
+    # One row per range comes back to the driver; the running offsets are
+    # broadcast back (both bounded by the number of ranges).
+    sizes = sorted((r[0], r[1]) for r in ranged.groupBy(_PART).agg(F.count(F.lit(1))).collect())
+    offsets, total = [], 0
+    for part, n in sizes:
+        offsets.append((part, total))
+        total += n
+    spark = df.sparkSession
+    offset_df = spark.createDataFrame(offsets or [(0, 0)], f"{_PART} int, {_OFFSET} long")
     local = F.col(_POS) - F.shiftleft(F.col(_PART).cast("long"), 33)
-    return (join_small(ranged, offsets, _PART)
+    return (ranged.join(F.broadcast(offset_df), _PART)
             .withColumn(name, (F.col(_OFFSET) + local + F.lit(start)).cast("long"))
             .drop(_PART, _POS, _OFFSET))
 
