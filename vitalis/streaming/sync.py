@@ -70,11 +70,15 @@ def _status_agg(rows: DataFrame) -> DataFrame:
 
 
 def start_sync_status_stream(log: DataFrame, out_dir: str, checkpoint_dir: str, buckets: int = 16,
-                             available_now: bool = True) -> StreamingQuery:
+                             available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Keep ``out_dir/sync_status`` upserted by device_id with the running
     counts.  Repeated log rows are dropped by the stream's de-duplication
     state, and the per-device counts live in the aggregation state, so a
-    restart continues from the checkpoint without double counting."""
+    restart continues from the checkpoint without double counting.
+
+    ``state_partitions`` sets how many partitions the state is split into
+    when the query first starts (later restarts keep the checkpoint's count);
+    by default the session's shuffle partition count applies."""
     spark = log.sparkSession
     ensure_checkpoint_dir(spark)
     path = f"{out_dir}/sync_status"
@@ -89,7 +93,23 @@ def start_sync_status_stream(log: DataFrame, out_dir: str, checkpoint_dir: str,
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(process)
               .option("checkpointLocation", checkpoint_dir))
-    return writer.trigger(availableNow=True).start() if available_now else writer.start()
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return _start_with_partitions(spark, writer, state_partitions)
+
+
+def _start_with_partitions(spark: SparkSession, writer, partitions: int | None) -> StreamingQuery:
+    """Start a query with ``partitions`` shuffle partitions.  The query copies
+    the session's settings when it starts, so the session's own value is
+    restored right after."""
+    if not partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(int(partitions)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def read_sync_status(spark: SparkSession, out_dir: str) -> DataFrame:
