@@ -22,11 +22,14 @@ def distinct_records(metrics: DataFrame, columns: Sequence[str] = METRIC_COLUMNS
     Rows that share a record_id are exact copies, so a DISTINCT over any
     projection that keeps record_id leaves one row per record.  With
     ``by_user`` the rows are hash-partitioned on user_id first: the DISTINCT
-    and any later per-user window or aggregate then reuse that single shuffle.
+    and any later per-user window or aggregate then reuse that single shuffle;
+    without it the DISTINCT combines copies map-side before its shuffle.
     """
     cols = list(dict.fromkeys(["record_id", *columns]))
     projected = metrics.select(*cols)
     if by_user:
+        # Only for callers that have checked that no user's rows (copies
+        # included) exceed what one task holds.
         projected = projected.repartition("user_id")
     return projected.distinct()
 
@@ -34,8 +37,8 @@ def distinct_records(metrics: DataFrame, columns: Sequence[str] = METRIC_COLUMNS
 def distinct_customers(customers: DataFrame, columns: Sequence[str] = CUSTOMER_COLUMNS) -> DataFrame:
     """One row per user_id; rows that share a user_id are exact copies.
 
-    The DISTINCT runs on a hash partitioning by user_id (a customer is one
-    row, so no key is hot), which a later shuffle join on user_id reuses.
+    The DISTINCT combines copies map-side before its shuffle, so even a row
+    repeated a great many times costs no single task more than its share.
     """
     cols = list(dict.fromkeys(["user_id", *columns]))
-    return customers.select(*cols).repartition("user_id").distinct()
+    return customers.select(*cols).distinct()

@@ -165,10 +165,17 @@ WHERE length(rtrim(subscription_type)) > 20
 """
 
 
+def _with_copies(devices: DataFrame) -> DataFrame:
+    """Devices with ``_copies``, the number of rows sharing their device_id.
+    The counts are a grouped aggregate (combined map-side), joined back."""
+    copies = devices.groupBy("device_id").agg(F.count(F.lit(1)).alias("_copies"))
+    return devices.join(copies, devices["device_id"].eqNullSafe(copies["device_id"])).drop(copies["device_id"])
+
+
 def device_quarantine(devices: DataFrame) -> DataFrame:
     """Devices set aside by the clean stage: device_id and the rule
     ('not_null:<column>' or 'duplicate_key')."""
-    counted = devices.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy("device_id")))
+    counted = _with_copies(devices)
     rules = [Rule(f"not_null:{c}", F.col(c).isNull()) for c in DEVICE_COLUMNS]
     rules.append(Rule("duplicate_key", F.col("_copies") > 1))
     return rule_violations(counted, ["device_id"], rules).select("device_id", "rule")
@@ -178,7 +185,7 @@ def clean_devices(devices: DataFrame, as_of=None) -> DataFrame:
     """Devices with no null column and a unique id, with ``device_age_days``
     and ``days_since_last_sync`` counted in calendar days to as_of's date."""
     today = F.lit(to_datetime(as_of).date().isoformat()).cast("date")
-    counted = devices.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy("device_id")))
+    counted = _with_copies(devices)
     rules = [Rule(c, F.col(c).isNull()) for c in DEVICE_COLUMNS] + [Rule("dup", F.col("_copies") > 1)]
     return passing(counted, rules).select(
         *DEVICE_COLUMNS,
@@ -275,7 +282,7 @@ def activity_candidates(enriched: DataFrame, geo: DataFrame) -> DataFrame:
     city; rows equal in every column count once."""
     places = geo.select("location_id", "country", "city")
     rows = join_small(enriched.filter(F.col("session_duration") > 0), places, "location_id")
-    return rows.select(*ACTIVITY_COLUMNS).repartition(*ACTIVITY_KEY).distinct()
+    return rows.select(*ACTIVITY_COLUMNS).distinct()
 
 
 def validate_activity(candidates: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
