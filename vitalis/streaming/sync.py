@@ -69,8 +69,13 @@ def _status_agg(rows: DataFrame) -> DataFrame:
         F.max(F.when(success, F.col("sync_date"))).alias("last_success_at"))
 
 
+# Keeps large streaming state on local disk rather than in executor memory.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start_sync_status_stream(log: DataFrame, out_dir: str, checkpoint_dir: str, buckets: int = 16,
-                             available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
+                             available_now: bool = True, state_partitions: int | None = None,
+                             rocksdb_state: bool = True) -> StreamingQuery:
     """Keep ``out_dir/sync_status`` upserted by device_id with the running
     counts.  Repeated log rows are dropped by the stream's de-duplication
     state, and the per-device counts live in the aggregation state, so a
@@ -78,7 +83,10 @@ def start_sync_status_stream(log: DataFrame, out_dir: str, checkpoint_dir: str,
 
     ``state_partitions`` sets how many partitions the state is split into
     when the query first starts (later restarts keep the checkpoint's count);
-    by default the session's shuffle partition count applies."""
+    by default the session's shuffle partition count applies.  The
+    de-duplication state grows with the distinct log rows, so it is kept in
+    the RocksDB state store unless ``rocksdb_state`` is false; a checkpoint
+    must be restarted with the store it was created with."""
     spark = log.sparkSession
     ensure_checkpoint_dir(spark)
     path = f"{out_dir}/sync_status"
@@ -94,22 +102,29 @@ def start_sync_status_stream(log: DataFrame, out_dir: str, checkpoint_dir: str,
     writer = (counts.writeStream.outputMode("update").foreachBatch(process)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return _start_with_partitions(spark, writer, state_partitions)
-
-
-def _start_with_partitions(spark: SparkSession, writer, partitions: int | None) -> StreamingQuery:
-    """Start a query with ``partitions`` shuffle partitions.  The query copies
-    the session's settings when it starts, so the session's own value is
-    restored right after."""
-    if not partitions:
-        return writer.start()
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(int(partitions)))
+    settings = {}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(int(state_partitions))
+    if rocksdb_state:
+        settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_STATE_STORE
+    return _start_with(spark, writer, settings)
+
+
+def _start_with(spark: SparkSession, writer, settings: dict[str, str]) -> StreamingQuery:
+    """Start a query with ``settings``.  The query copies the session's
+    settings when it starts, so the session's own values are restored right
+    after."""
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         return writer.start()
     finally:
-        spark.conf.set(key, previous)
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def read_sync_status(spark: SparkSession, out_dir: str) -> DataFrame:
