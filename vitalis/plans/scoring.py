@@ -2,9 +2,14 @@
 
 The score of a daily record is ``steps div 200 + sleep * 5 - heart_rate div 3``
 truncated and clamped to 0..100.  The trend adds each record's previous steps
-within its user, and the report summarises the trend per user.  Every per-user
-step shares one hash partitioning on user_id, so a report costs one shuffle of
-the metrics plus the final sort.
+within its user, and the report summarises the trend per user.
+
+When the largest user's records fit one task, every per-user step shares one
+hash partitioning on user_id (one shuffle of the metrics).  Beyond that,
+positions come from range-partitioned numbering and neighbouring records from
+joins on (user, position), so no user is confined to one task.  The fanned-out
+report sorts only its n-row record table and generates the n² copies in
+report order.
 """
 
 from __future__ import annotations
