@@ -5,13 +5,14 @@ The statistics are one aggregate with map-side partial aggregation; its single
 row comes back to the driver and the thresholds become literals, so the final
 filter reaches the parquet scan as pushed filters instead of a join.
 
-The window reports compute per-user aggregates and rankings.  Per-user windows
-share one hash partitioning on user_id (a user's history is bounded by its
-days).  The original form of the report ranks records within
+The window reports compute per-user aggregates (grouped aggregates joined
+back) and rankings.  The original form of the report ranks records within
 partitions of date, workout frequency, sleep and steps, some of which have
-only a handful of values; those rankings use range-partitioned numbering
-(``vitalis.operators.ordering``) so that no single task holds a whole
-partition.
+only a handful of values.  Every ranking first measures its largest partition
+in one GROUPING SETS scan: partitions that fit one task use Spark's windows,
+larger ones use range-partitioned numbering (``vitalis.operators.ordering``),
+so no task ever holds a whole oversized partition.  The navigation report
+does the same per user, with shift joins for previous and next records.
 """
 
 from __future__ import annotations
