@@ -32,5 +32,5 @@ def sf001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return os.path.join(os.path.dirname(data_dir().rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_dir(), "odd")) else os.path.join(data_dir(), "odd")
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_dir(), "odd")
