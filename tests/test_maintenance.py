@@ -115,3 +115,16 @@ def test_truncate_keeps_schema(spark, sf001, tmp_path):
     src = read_table(spark, sf001, "coaches")
     empty = maintenance.truncate_table(src, str(tmp_path / "coaches_v2"))
     assert empty.count() == 0 and empty.schema.simpleString() == src.schema.simpleString()
+
+
+def test_archive_restart_after_stop(spark, sf001, tmp_path):
+    m, c = read_table(spark, sf001, "health_metrics"), read_table(spark, sf001, "customers")
+    path = str(tmp_path / "archive")
+    # A run that stopped after staging and marking its rows ready, before publishing them.
+    staged = maintenance.stage_archive_run(m, c, path)
+    assert staged and spark.read.schema(maintenance.ARCHIVE_SCHEMA).parquet(path).count() == 0
+    rows = maintenance.archive_metrics(m, c, path).collect()
+    ids = sorted(r.archive_id for r in rows)
+    assert ids == list(range(1, len(ids) + 1))
+    assert len({r.record_id for r in rows}) == len(rows)
+    assert sorted(maintenance.archive_metrics(m, c, path).collect()) == sorted(rows)

@@ -10,6 +10,7 @@ folders) through the Hadoop FileSystem of the target path.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,21 +125,52 @@ def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def archive_metrics(metrics: DataFrame, customers: DataFrame, archive_path: str, as_of=None, years: int = 2,
-                    quarantine_path: str | None = None) -> DataFrame:
-    """Copy records whose month (as midnight) is before as_of - ``years`` into
-    the archive at ``archive_path`` and return the archive after the run.
+def _touch(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.create(p, False).close()
 
-    Records already archived are skipped, so a rerun adds nothing.  New rows
-    get consecutive ``archive_id`` values in record_id order after the
-    archive's largest id.  Records with a negative metric or an unknown user
-    are set aside (written to ``quarantine_path`` with their rule when given).
-    The archive is partitioned by month_date with rows sorted by user_id.
-    Live records are never deleted.
-    """
+
+def _publish_run(spark: SparkSession, archive_path: str, run_dir: str) -> None:
+    """Move a ready run's staged files into the archive's month folders and
+    mark the run done.  Files already moved by an interrupted attempt are
+    simply no longer in the staging folder, so this can be repeated."""
+    fs, staged = _fs(spark, f"{run_dir}/staged")
+    jvm = spark.sparkContext._jvm
+    if fs.exists(staged):
+        for month in fs.listStatus(staged):
+            name = month.getPath().getName()
+            if not month.isDirectory() or not name.startswith("month_date="):
+                continue
+            target = jvm.org.apache.hadoop.fs.Path(f"{archive_path}/{name}")
+            fs.mkdirs(target)
+            for f in fs.listStatus(month.getPath()):
+                fname = f.getPath().getName()
+                if fname.startswith(("_", ".")):
+                    continue
+                fs.rename(f.getPath(), jvm.org.apache.hadoop.fs.Path(f"{archive_path}/{name}/{fname}"))
+    _touch(spark, f"{run_dir}/DONE")
+
+
+def _finish_ready_runs(spark: SparkSession, archive_path: str) -> None:
+    """Publish every run that was staged and marked ready but not finished."""
+    fs, runs = _fs(spark, f"{archive_path}/_runs")
+    if not fs.exists(runs):
+        return
+    for run in sorted(fs.listStatus(runs), key=lambda st: st.getPath().getName()):
+        run_dir = f"{archive_path}/_runs/{run.getPath().getName()}"
+        if path_exists(spark, f"{run_dir}/READY") and not path_exists(spark, f"{run_dir}/DONE"):
+            _publish_run(spark, archive_path, run_dir)
+
+
+def stage_archive_run(metrics: DataFrame, customers: DataFrame, archive_path: str, as_of=None, years: int = 2,
+                      quarantine_path: str | None = None) -> str | None:
+    """Number the records to archive and stage them in a hidden run folder of
+    the archive, marked ready; returns the run folder (None if nothing is new).
+    :func:`archive_metrics` publishes it."""
     spark = metrics.sparkSession
     if not path_exists(spark, archive_path):
         write_table(_empty(spark, ARCHIVE_SCHEMA), archive_path, partition_by=["month_date"])
+    _finish_ready_runs(spark, archive_path)
     existing = spark.read.schema(ARCHIVE_SCHEMA).parquet(archive_path)
     cutoff = last_date_before(add_years(to_datetime(as_of), -years))
     records = (distinct_records(metrics, ARCHIVE_COLUMNS[1:])
@@ -153,9 +185,37 @@ def archive_metrics(metrics: DataFrame, customers: DataFrame, archive_path: str,
     accepted = passing(flagged, rules).select(*ARCHIVE_COLUMNS[1:])
     top = existing.agg(F.max("archive_id")).first()[0] or 0
     numbered = global_row_number(accepted, [F.col("record_id")], name="archive_id", start=top + 1)
+    if numbered.limit(1).count() == 0:
+        return None
+    run_dir = f"{archive_path}/_runs/{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex}"
     laid_out = numbered.select(*ARCHIVE_COLUMNS).repartitionByRange("month_date", "user_id")
-    write_table(laid_out, archive_path, mode="append", partition_by=["month_date"],
-                sort_within=["month_date", "user_id"])
+    write_table(laid_out, f"{run_dir}/staged", partition_by=["month_date"], sort_within=["month_date", "user_id"])
+    _touch(spark, f"{run_dir}/READY")
+    return run_dir
+
+
+def archive_metrics(metrics: DataFrame, customers: DataFrame, archive_path: str, as_of=None, years: int = 2,
+                    quarantine_path: str | None = None) -> DataFrame:
+    """Copy records whose month (as midnight) is before as_of - ``years`` into
+    the archive at ``archive_path`` and return the archive after the run.
+
+    Records already archived are skipped, so a rerun adds nothing.  New rows
+    get consecutive ``archive_id`` values in record_id order after the
+    archive's largest id.  Records with a negative metric or an unknown user
+    are set aside (written to ``quarantine_path`` with their rule when given).
+    The archive is partitioned by month_date with rows sorted by user_id.
+    Live records are never deleted.
+
+    A run is staged in a hidden folder of the archive, marked ready, then
+    published by moving its files into place.  A run that stopped after it
+    was marked ready is published by the next run before anything else, so a
+    restart leaves neither gaps nor repeated ids; a run that stopped earlier
+    published nothing and is numbered afresh.
+    """
+    spark = metrics.sparkSession
+    run_dir = stage_archive_run(metrics, customers, archive_path, as_of, years, quarantine_path)
+    if run_dir:
+        _publish_run(spark, archive_path, run_dir)
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive_path).select(*ARCHIVE_COLUMNS)
 
 
