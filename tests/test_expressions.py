@@ -3,7 +3,6 @@
 import datetime as dt
 import decimal
 
-
 from vitalis.functions.expressions import avg_decimal6, avg_int, minutes_crossed
 from vitalis.plans import engagement, recency
 from vitalis.sources.tables import SCHEMAS
