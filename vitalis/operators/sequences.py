@@ -28,6 +28,14 @@ def largest_group(df: DataFrame, key: str) -> int:
     return int(row[0] or 0)
 
 
+def group_size_stats(df: DataFrame, key: str) -> tuple[int, int]:
+    """Rows in the largest group of ``key`` and the sum over groups of the
+    squared group sizes, from one grouped aggregate."""
+    sizes = df.groupBy(key).agg(F.count(F.lit(1)).cast("long").alias("_rows"))
+    row = sizes.agg(F.max("_rows"), F.sum(F.col("_rows") * F.col("_rows"))).first()
+    return int(row[0] or 0), int(row[1] or 0)
+
+
 def number_within(df: DataFrame, key: str, order: Sequence[str], unique: str, name: str = "_pos",
                   size_name: str = "_size") -> DataFrame:
     """``df`` with each row's 1-based position within its key in ``order``

@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 
 from vitalis.functions.expressions import avg_decimal6, avg_int, health_score
 from vitalis.operators.ordering import WINDOW_ROW_LIMIT
-from vitalis.operators.sequences import largest_group, number_within, shifted_values
+from vitalis.operators.sequences import group_size_stats, largest_group, number_within, shifted_values
 from vitalis.plans.common import distinct_records
 
 # The rolling mean covers a row and this many rows before it.
 _WINDOW_ROWS = 7
 
+# Output rows the fanned-out report generates per task, at most (about).
+FANOUT_ROWS_PER_TASK = 4_000_000
+
 _TREND_INPUT = ("record_id", "user_id", "date", "avg_daily_steps", "avg_sleep_hours", "avg_heart_rate")
 
 
@@ -139,12 +142,13 @@ def _figures_spread(trend: DataFrame) -> DataFrame:
     return trend.join(per_user, "user_id")
 
 
-def _report_inputs(metrics: DataFrame, window_row_limit: int) -> DataFrame:
+def _report_inputs(metrics: DataFrame, window_row_limit: int, largest_user: int | None = None) -> DataFrame:
     """Per distinct record: the trend, the per-user figures, the record's
     position ``_i`` among the user's ``_n`` records, and ``_s0`` .. ``_s7``,
     the steps of the record and of the seven records before it (null where
     there is no such record or its steps are null)."""
-    if _fits_windows(metrics, window_row_limit):
+    fits = (largest_user <= window_row_limit) if largest_user is not None else _fits_windows(metrics, window_row_limit)
+    if fits:
         figures = _per_user_figures(_trend(distinct_records(metrics, _TREND_INPUT, by_user=True)))
         w = _by_user()
         for d in range(1, _WINDOW_ROWS + 1):
@@ -206,11 +210,16 @@ def health_score_report(metrics: DataFrame, num_partitions: int | None = None, c
     figures and the steps of the seven records before it.  The copies of each record are then cut into chunks of at
     most ``chunk_rows``, and the chunk table, whose rows stand for equal
     amounts of output, is range-partitioned on the report order over
-    ``num_partitions`` tasks (default: the shuffle partition count).  Each
+    ``num_partitions`` tasks (default: enough for about
+    ``FANOUT_ROWS_PER_TASK`` output rows each, and at least the shuffle
+    partition count).  Each
     task generates its chunks' copies in place, so the n² rows are spread
     evenly, come out in report order, and are never shuffled or sorted.
     """
-    figures = _lag_arrays(_report_inputs(metrics, window_row_limit))
+    # One aggregate gives the largest user (window or spread path) and the
+    # output size, sum of n² (counted before de-duplication: an upper bound).
+    largest, output_rows = group_size_stats(metrics, "user_id")
+    figures = _lag_arrays(_report_inputs(metrics, window_row_limit, largest))
     keep = ["user_id", "latest_health_score", "avg_step_difference", "max_health_score", "_n", "_i",
             "_lv", "_lc", "_cv", "_cc"]
     chunk = int(chunk_rows)
@@ -219,7 +228,8 @@ def health_score_report(metrics: DataFrame, num_partitions: int | None = None, c
     order = [F.col("latest_health_score").desc_nulls_last(), F.col("user_id"), F.col("_i"), F.col("_from")]
     # An explicit partition count: adaptive execution would otherwise coalesce
     # this small shuffle into a few tasks that then generate all n² rows.
-    n_parts = num_partitions or int(metrics.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shuffle_partitions = int(metrics.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = num_partitions or max(shuffle_partitions, -(-output_rows // FANOUT_ROWS_PER_TASK))
     ordered = chunks.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
     copies = ordered.withColumn("_k", F.explode(F.sequence(
         F.col("_from"), F.least(F.col("_from") + chunk - 1, F.col("_n").cast("int")))))
