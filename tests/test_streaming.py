@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import rows_of_spark
@@ -60,8 +61,9 @@ def test_hourly_stream_restart(spark, sf001, tmp_path):
     assert ss.read_late(spark, out).count() == sessions.filter(ss.is_late()).count()
 
 
-def test_sync_status_stream_restart(spark, sf001, tmp_path):
-    log = read_table(spark, sf001, "device_sync_log")
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_sync_status_stream_restart(spark, request, tmp_path, which):
+    log = read_table(spark, request.getfixturevalue(which), "device_sync_log")
     ordered = log.withColumn("_pos", F.monotonically_increasing_id())
     staged, landing, later = _split_landing(spark, ordered, [F.col("_pos")], tmp_path)
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
@@ -72,9 +74,11 @@ def test_sync_status_stream_restart(spark, sf001, tmp_path):
     _same(sy.read_sync_status(spark, out), sy.sync_status(log))
 
 
-def test_last_sync_stream_equals_upsert(spark, sf001, tmp_path):
-    log = read_table(spark, sf001, "device_sync_log")
-    devices = read_table(spark, sf001, "devices")
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_last_sync_stream_equals_upsert(spark, request, tmp_path, which):
+    root = request.getfixturevalue(which)
+    log = read_table(spark, root, "device_sync_log")
+    devices = read_table(spark, root, "devices")
     staged, landing, later = _split_landing(spark, log.withColumn("_pos", F.monotonically_increasing_id()),
                                             [F.col("_pos")], tmp_path)
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
