@@ -37,7 +37,9 @@ def _same(a, b):
     assert sorted(map(repr, rows_of_spark(a))) == sorted(map(repr, rows_of_spark(b)))
 
 
-def test_engagement_stream_restart(spark, sf001, tmp_path):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_engagement_stream_restart(spark, request, tmp_path, which):
+    sf001 = request.getfixturevalue(which)
     sessions = read_table(spark, sf001, "device_sessions")
     staged, landing, later = _split_landing(spark, sessions, [F.col("uploaded_at"), F.col("session_id")], tmp_path)
     cust, dev, geo = (read_table(spark, sf001, t) for t in ("customers", "devices", "geo_location"))
@@ -49,8 +51,9 @@ def test_engagement_stream_restart(spark, sf001, tmp_path):
     _same(ss.read_activity(spark, out), want)
 
 
-def test_hourly_stream_restart(spark, sf001, tmp_path):
-    sessions = read_table(spark, sf001, "device_sessions")
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_hourly_stream_restart(spark, request, tmp_path, which):
+    sessions = read_table(spark, request.getfixturevalue(which), "device_sessions")
     staged, landing, later = _split_landing(spark, sessions, [F.col("uploaded_at"), F.col("session_id")], tmp_path)
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     ss.start_session_hourly_stream(ss.session_stream(spark, landing, 1), out, ck).awaitTermination()
