@@ -128,3 +128,15 @@ def test_archive_restart_after_stop(spark, sf001, tmp_path):
     assert ids == list(range(1, len(ids) + 1))
     assert len({r.record_id for r in rows}) == len(rows)
     assert sorted(maintenance.archive_metrics(m, c, path).collect()) == sorted(rows)
+
+
+def test_never_replaces_foreign_data(spark, sf001, tmp_path):
+    foreign = tmp_path / "someone_elses"
+    foreign.mkdir()
+    (foreign / "notes.txt").write_text("made up for the test")
+    with pytest.raises(ValueError):
+        maintenance.write_table(read_table(spark, sf001, "coaches"), str(foreign), mode="overwrite")
+    assert (foreign / "notes.txt").read_text() == "made up for the test"
+    ours = str(tmp_path / "ours")
+    maintenance.write_table(read_table(spark, sf001, "coaches"), ours)
+    assert maintenance.write_table(read_table(spark, sf001, "coaches"), ours, mode="overwrite").count() > 0

@@ -43,15 +43,36 @@ def _norm(path: str) -> str:
     return path.replace("file://", "").replace("file:", "").rstrip("/")
 
 
+# Every table this library writes carries this marker file (ignored by readers),
+# and only such tables are ever replaced.
+TABLE_MARKER = "_VITALIS_TABLE"
+
+
+def mark_table(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, f"{path}/{TABLE_MARKER}")
+    if not fs.exists(p):
+        fs.create(p, False).close()
+
+
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise unless ``path`` is absent or holds a table this library wrote."""
+    if path_exists(spark, path) and not path_exists(spark, f"{path}/{TABLE_MARKER}"):
+        raise ValueError(f"{path} exists and was not written by this library; refusing to replace it")
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None,
                 sort_within=None) -> DataFrame:
     """Write ``df`` as parquet at ``path`` and return the written table.
 
-    Refuses to overwrite a location that ``df`` itself reads from.
+    Replacing (``mode="overwrite"``) is allowed only for a table this library
+    wrote, and never for a location that ``df`` itself reads from.
     """
+    spark = df.sparkSession
     target = _norm(path)
-    if mode == "overwrite" and any(_norm(f).startswith(target + "/") for f in df.inputFiles()):
-        raise ValueError(f"{path} is read by the plan that would overwrite it; write a new location")
+    if mode == "overwrite":
+        check_replaceable(spark, path)
+        if any(_norm(f).startswith(target + "/") for f in df.inputFiles()):
+            raise ValueError(f"{path} is read by the plan that would overwrite it; write a new location")
     out = df
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
@@ -59,7 +80,8 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    mark_table(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def write_validated(kept: DataFrame, quarantined: DataFrame, path: str, quarantine_path: str) -> DataFrame:
