@@ -254,7 +254,8 @@ def largest_partitions(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
 def rank_columns(df: DataFrame, specs: Sequence[tuple[str, str, Sequence[str], str]], unique_key: str | None = None,
                  window_row_limit: int = WINDOW_ROW_LIMIT, num_ranges: int | None = None,
                  size_source: DataFrame | None = None) -> DataFrame:
-    """Add each ranking of ``specs`` (see :func:`rank_keys_multi`) to ``df``.
+    """Add each ranking of ``specs`` (see :func:`rank_keys_multi`) to ``df``;
+    a kind may also be ``"ntile:<n>"``.
 
     The largest partition of each ranking is measured first.  Rankings whose
     partitions all fit ``window_row_limit`` rows use Spark's window functions;
@@ -270,7 +271,16 @@ def rank_columns(df: DataFrame, specs: Sequence[tuple[str, str, Sequence[str], s
     functions = {"row_number": F.row_number, "rank": F.rank, "dense_rank": F.dense_rank}
     for name, part, order, kind in small:
         w = Window.partitionBy(part).orderBy(*[F.col(o).asc_nulls_first() for o in order])
-        out = out.withColumn(name, functions[kind]().over(w).cast("long"))
+        fn = F.ntile(int(kind.split(":")[1])) if kind.startswith("ntile:") else functions[kind]()
+        out = out.withColumn(name, fn.over(w).cast("long"))
+    tiles = [s for s in large if s[3].startswith("ntile:")]
+    large = [s for s in large if not s[3].startswith("ntile:")]
+    for name, part, order, kind in tiles:
+        keys = ntile_keys(df, int(kind.split(":")[1]), [part], list(order), name, num_ranges)
+        if unique_key and unique_key in order:
+            out = out.join(keys.select(unique_key, name), unique_key)
+        else:
+            out = null_safe_join(out, keys, [part, *order])
     text = ("string", "date")
     types = dict(df.dtypes)
     united = [sp for sp in large if all(types[o] in text for o in sp[2]) and len(sp[2]) <= 2]

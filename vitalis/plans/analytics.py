@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalis.functions.expressions import avg_decimal6, avg_int
-from vitalis.operators.ordering import WINDOW_ROW_LIMIT, ntile_from_position, null_safe_join, rank_columns
+from vitalis.operators.ordering import WINDOW_ROW_LIMIT, ntile_from_position, rank_columns
 from vitalis.operators.sequences import ends_of, largest_group, number_within, shift_name, shifted_values
 from vitalis.plans.common import distinct_records
 
@@ -129,12 +129,9 @@ def user_window_profile(metrics: DataFrame, window_row_limit: int = WINDOW_ROW_L
         ("RowNumByDate", "date", ["user_id", "record_id"], "row_number"),
         ("RowNumByWorkoutFrequency", "workout_frequency", ["user_id"], "rank"),
         ("SleepRankByDate", "avg_sleep_hours", ["user_id"], "dense_rank"),
-        ("_steps_rn", "avg_daily_steps", ["user_id", "record_id"], "row_number"),
+        ("QuartileBySteps", "avg_daily_steps", ["user_id", "record_id"], "ntile:4"),
     ]
     prof = rank_columns(prof, specs, unique_key="record_id", window_row_limit=window_row_limit, size_source=metrics)
-    sizes = records.groupBy("avg_daily_steps").agg(F.count(F.lit(1)).alias("_size"))
-    prof = null_safe_join(prof, sizes, ["avg_daily_steps"])
-    prof = prof.withColumn("QuartileBySteps", ntile_from_position("_steps_rn", "_size", 4))
     return prof.select("record_id", "user_id", *_AGG_COLUMNS, "RowNumByDate", "workout_frequency",
                        "RowNumByWorkoutFrequency", "avg_sleep_hours", "SleepRankByDate", "avg_daily_steps",
                        "QuartileBySteps")
