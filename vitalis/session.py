@@ -8,7 +8,6 @@ error, because a machine-local folder is not visible to every executor.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -70,9 +69,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh, never reused folder for one run of a job under the work folder."""
-    root = work_dir(spark)
-    path = f"{root}/vitalis/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """The path of a fresh, never reused folder for one run of a job under the work folder.
+
+    Spark's writers create the folder in whatever file system the path names.
+    """
+    return f"{work_dir(spark)}/vitalis/{job}/{uuid.uuid4().hex}"
