@@ -1,7 +1,7 @@
 """Vectorised text helpers for work inside tasks: Arrow text columns as byte arrays, word and shingle hashes.
 
 A *word* is a run of characters other than the six ASCII white-space characters
-(space and 0x09 to 0x0D); letters A to Z count as lower case when words are hashed.
+(space and 0x09 to 0x0D).
 """
 
 from __future__ import annotations
@@ -50,8 +50,11 @@ def byte_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words of a run of texts, and the offsets of each text's words in them."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words of a run of texts, and the offsets of each text's words in them.
+
+    With ``fold_case`` the letters A to Z count as a to z.
+    """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     inside = (data != 32) & ((data < 9) | (data > 13))
@@ -65,9 +68,10 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     kept = np.flatnonzero(inside)
     word = np.cumsum(begins)[kept] - 1
     place = kept - starts[word]
-    low = data[kept]
-    low = np.where((low >= 65) & (low <= 90), low + 32, low)
-    value = _RANDOM[place % _POSITIONS, low]
+    letters = data[kept]
+    if fold_case:
+        letters = np.where((letters >= 65) & (letters <= 90), letters + 32, letters)
+    value = _RANDOM[place % _POSITIONS, letters]
     if (far := place >= _POSITIONS).any():
         value[far] *= np.uint64(2) * (place[far] // _POSITIONS).astype(np.uint64) + np.uint64(1)
     first_byte = np.flatnonzero(begins[kept])
