@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from functools import cache
 
 import numpy as np
@@ -23,7 +24,7 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 
 _END = "\ue000"  # ends a word inside the automaton, in place of the vocabulary's suffix
 _NEVER = float("inf")
-_KNOWN_CHARS = 30_000_000  # size of what a worker remembers of words, at 100 characters each besides their own
+_KNOWN_CHARS = 60_000_000  # size of what a worker remembers of words, at 100 characters each besides their own
 
 
 class PrefixEncoder:
@@ -36,13 +37,17 @@ class PrefixEncoder:
         library = Tokenizer.from_file(path)  # its normalizer and word splitter are used as they are
         self._normalize = library.normalizer.normalize_str if library.normalizer else str
         self._split = library.pre_tokenizer.pre_tokenize_str
+        # Runs of common letters are one word; what becomes of each letter needs to be asked only once.
+        self._letters = {k: "".join(word for word, _ in self._split(self._normalize(chr(k))))
+                         for k in range(256) if chr(k).isalpha()}
         with open(path, encoding="utf-8") as file:
             description = json.load(file)
         model, added = description["model"], description["added_tokens"]
         if model["type"] != "BPE" or model.get("byte_fallback") or description.get("decoder"):
             raise ValueError("only BPE vocabularies without byte fallback and decoder are supported")
         self._special = {t["content"]: t["id"] for t in added}
-        self._cut = re.compile("(" + "|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) + ")")
+        self._cut = re.compile("(" + "|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) + ")"
+                               if self._special else r"(?!)")
         ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         self.tokens = {i: token for token, i in [*ids.items(), *self._special.items()]}
         self._halves: dict[int, tuple[int, int]] = {}
@@ -99,37 +104,47 @@ class PrefixEncoder:
         """Ids of one word in the byte-level alphabet."""
         word += self._end
         last: list[int | None] = [None] * (len(word) + 1)
-        size = [0] * (len(word) + 1)
+        back = [0] * (len(word) + 1)
         apart = self._apart
         for at, (token, length) in self._automaton.iter(word):
-            start = at + 1 - length
-            if last[at + 1] is None and (start == 0 or last[start] is not None):
-                if start:
-                    pair = last[start], token
-                    if (fits := apart.get(pair)) is None:
-                        fits = apart[pair] = self._crossing(*pair) is None
-                    if not fits:
-                        continue
-                last[at + 1], size[at + 1] = token, length
+            at += 1
+            if last[at] is not None:
+                continue
+            start = at - length
+            if start:
+                before = last[start]
+                if before is None:
+                    continue
+                pair = before << 32 | token
+                fits = apart.get(pair)
+                if fits is None:
+                    fits = apart[pair] = self._crossing(before, token) is None
+                if not fits:
+                    continue
+            last[at], back[at] = token, start
         ids, at = [], len(word)
         while at:
             ids.append(last[at])
-            at -= size[at]
+            at = back[at]
         return ids[::-1]
 
-    def _encode_part(self, part: str) -> bytes:
-        """Ids of a part without white space, as little-endian 32-bit integers."""
-        return np.array([i for word, _ in self._split(part) for i in self.encode_word(word)], "<u4").tobytes()
+    def _words(self, part: str) -> list[str]:
+        """The words of a part of a text, as the library normalizes and splits them."""
+        if part.isalpha() and max(part) <= "\xff":
+            return [part.translate(self._letters)]
+        return [word for word, _ in self._split(self._normalize(part))]
 
     def encode(self, text: str) -> bytes:
+        """Ids of a text as little-endian 32-bit integers.  Words don't reach across spaces and line ends."""
         known, out = self._known, []
-        for piece in self._cut.split(text) if self._special else [text]:
+        for piece in self._cut.split(text):
             if piece in self._special:
                 out.append(np.array([self._special[piece]], "<u4").tobytes())
                 continue
-            parts = self._normalize(piece).split(" ")
+            parts = piece.replace("\n", " ").split(" ")
             for part in set(parts).difference(known):
-                known[part] = self._encode_part(part)
+                ids = [i for word in self._words(part) for i in self.encode_word(word)]
+                known[part] = array("I", ids).tobytes()
                 self._room -= 100 + 5 * len(part)
             out += map(known.__getitem__, parts)
         if self._room < 0:
@@ -164,7 +179,8 @@ def encode(text: str | Column, vocabulary: str | None = None) -> Column:
         ends = np.cumsum([0, *map(len, rows)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
 
-    return encoded(F.col(text) if isinstance(text, str) else text)
+    # Otherwise Spark would encode once more for every use of the ids in a later Python function.
+    return encoded.asNondeterministic()(F.col(text) if isinstance(text, str) else text)
 
 
 def _rows(ids: pa.Array) -> list[np.ndarray]:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 ORDER = 4
 SAMPLE_DOCS = 2000  # documents per language that a model is fitted on, at most
 _HELD_BACK = 4  # one in so many of them calibrates the rejection instead
+_FULL_LENGTH = 400  # characters from which on a text's cross-entropy counts as settled; shorter ones get more room
 _SLICE_CHARS = 1 << 20
 _SPACE = 32
 
@@ -77,7 +78,8 @@ class LanguageModel:
     contexts: list[np.ndarray]
     weights: list[np.ndarray]
     floor: float
-    limits: np.ndarray | None = None
+    middles: np.ndarray | None = None  # usual cross-entropy of each language's own texts
+    limits: np.ndarray | None = None  # how far above it is too far, times the root of the text's length
 
     def log_probabilities(self, runs: np.ndarray) -> np.ndarray:
         out = np.zeros((len(runs), len(self.languages)), np.float32)
@@ -99,11 +101,12 @@ class LanguageModel:
         return out
 
     def cross_entropies(self, texts: list[str]) -> np.ndarray:
-        """Nats per character of each text under each language; infinite where a text has no letter."""
+        """Nats per character of each text under each language (infinite where a text has no letter), then its length."""
         runs, offsets = character_runs(texts)
         logs = np.add.reduceat(self.log_probabilities(runs), offsets[:-1], axis=0)
         bare = np.add.reduceat((runs & np.uint64(0xFFFF)) != _SPACE, offsets[:-1]) == 0
-        return np.where(bare[:, None], np.inf, -logs / np.diff(offsets)[:, None])
+        length = np.diff(offsets)[:, None]
+        return np.hstack([np.where(bare[:, None], np.inf, -logs / length), length])
 
 
 def _discount(counts: np.ndarray) -> float:
@@ -189,21 +192,24 @@ def train(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel
             order = np.argsort(runs)
             counts.append((runs[order], own.column("number").to_numpy()[order]))
         model = fit(counts, languages)
-        # Twice as far above the median as the worst of the held-back texts is too far.
-        seen = (sample.filter("held").select("lang", _scores(model)("text").alias("s"))
-                .groupBy("lang").agg(F.percentile("s.entropy", F.array(F.lit(0.5), F.lit(0.995))).alias("p")).collect())
-        spread = {row.lang: 3 * row.p[1] - 2 * row.p[0] for row in seen if row.p}
-        model.limits = np.array([spread.get(language, np.inf) for language in languages])
+        scored = sample.filter("held").select("lang", _scores(model)("text").alias("s"))
+        middle = scored.groupBy("lang").agg(F.median("s.entropy").alias("middle"))
+        excess = (F.col("s.entropy") - F.col("middle")) * F.sqrt(F.least("s.length", F.lit(_FULL_LENGTH)))
+        seen = {row.lang: (row.middle, row.worst) for row in scored.join(F.broadcast(middle), "lang").groupBy("lang").agg(
+            F.first("middle").alias("middle"), F.percentile(excess, F.lit(0.99)).alias("worst")).collect()}
+        model.middles = np.array([seen.get(language, (0.0, 0.0))[0] for language in languages])
+        # Three times as far above the median as all but one in a hundred of the held-back texts is too far.
+        model.limits = np.array([3 * seen[language][1] if language in seen else np.inf for language in languages])
         return model
     finally:
         sample.unpersist()
 
 
 def _scores(model: LanguageModel):
-    """Arrow function: language, its entropy, the score and whether the text is accepted."""
+    """Arrow function for ``identify``."""
     sent = [model]
 
-    @F.arrow_udf("struct<lang: string, entropy: double, score: double, accepted: boolean>")
+    @F.arrow_udf("struct<lang: string, entropy: double, length: long, score: double, accepted: boolean>")
     def scored(texts: pa.Array) -> pa.Array:
         own, held, size, found = sent[0], [], 0, []
         for text in texts:
@@ -214,24 +220,28 @@ def _scores(model: LanguageModel):
                 held, size = [], 0
         if held:
             found.append(own.cross_entropies(held))
-        entropies = np.concatenate([np.zeros((0, len(own.languages))), *found])
+        table = np.concatenate([np.zeros((0, len(own.languages) + 1)), *found])
+        entropies, length = table[:, :-1], table[:, -1]
         best = entropies.argmin(axis=1) if len(entropies) else np.zeros(0, np.int64)
         lowest = entropies[np.arange(len(best)), best]
         real = np.isfinite(lowest)
         with np.errstate(invalid="ignore"):
             # Ten characters' worth of evidence at the text's rate, so that the score doesn't follow the length.
             score = np.where(real, 1 / np.exp(10 * (lowest[:, None] - entropies)).sum(axis=1), 0.0)
-        limits = np.full(len(own.languages), np.inf) if own.limits is None else own.limits
+            accepted = real if own.limits is None else real & (
+                (lowest - own.middles[best]) * np.sqrt(np.minimum(length, _FULL_LENGTH)) <= own.limits[best])
         names = np.array([*own.languages, "und"], object)[np.where(real, best, len(own.languages))]
         return pa.StructArray.from_arrays(
             [pa.array(names, pa.string()), pa.array(np.where(real, lowest, np.nan), mask=~real),
-             pa.array(score), pa.array(real & (lowest <= limits[best]))], names=["lang", "entropy", "score", "accepted"])
+             pa.array(length, pa.float64()).cast(pa.int64()), pa.array(score), pa.array(accepted)],
+            names=["lang", "entropy", "length", "score", "accepted"])
 
     return scored
 
 
 def identify(text: str | Column, model: LanguageModel | None) -> Column:
-    """Struct ``lang``, ``entropy`` (nats per character), ``score`` (0 to 1) and ``accepted`` of a whole text.
+    """Struct ``lang``, ``entropy`` (nats per character), ``length`` (letters and the spaces between words),
+    ``score`` (0 to 1) and ``accepted`` of a whole text.
 
     A text that is null or has no letter is ``und``, with score 0 and not accepted; so is
     every text where there is no model.  Equal entropies go to the first language by name.
@@ -239,5 +249,5 @@ def identify(text: str | Column, model: LanguageModel | None) -> Column:
     text = F.col(text) if isinstance(text, str) else text
     if model is None:
         return F.struct(F.lit("und").alias("lang"), F.lit(None).cast("double").alias("entropy"),
-                        F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
+                        F.lit(0).cast("long").alias("length"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
     return _scores(model)(text)

@@ -1,13 +1,8 @@
 """Removal of lines that many documents repeat, with two Bloom filters in front of the exact count.
 
 A line's key is the line without white space at its ends and with A to Z lower-cased.
-The first filter holds keys seen once; a key that is already in it goes into the
-second, which therefore holds every key seen twice or more.  Only lines in the second
-filter are shuffled, to be counted exactly by their text.
-
-The first filter is spread over the tasks, so it grows with the cluster.  The second
-has a fixed size (``FILTER_BITS``) and is the only thing that the driver sees and
-broadcasts.  When it fills up, more lines are counted than need be; the result is the same.
+One filter holds keys seen once, the other those seen again (see ``repeats``).  Only lines
+in the second are shuffled, to be counted exactly by their text.
 """
 
 from __future__ import annotations
@@ -20,12 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalis.llm.text import mix64
-
-FILTER_BITS = 1 << 27  # 16 MB
-BLOCK_BITS = 1 << 16
-ONCE_BITS = 1 << 26  # 8 MB in each task that fills filters
-_PROBES = 3
+from vitalis.llm.repeats import repeated_hashes, seen_batch
 
 
 def line_key(line: bytes) -> bytes:
@@ -40,74 +30,11 @@ def _hashes(keys: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, keys), np.uint64, len(keys))
 
 
-def _probes(hashes: np.ndarray, bits: int) -> Iterator[np.ndarray]:
-    """Bit numbers below ``bits`` of each hash, one array per probe."""
-    for k in range(1, _PROBES + 1):
-        yield (mix64(hashes + np.uint64(k)) & np.uint64(bits - 1)).astype(np.int64)
-
-
-class BitFilter:
-    """A Bloom filter of blocks; the upper bits of a hash pick its block, so tasks can own separate blocks."""
-
-    def __init__(self, bits: int, block_bits: int | None = None, data: np.ndarray | None = None):
-        self.bits, self.block_bits = bits, block_bits or bits
-        self.data = np.zeros(bits >> 3, np.uint8) if data is None else data
-
-    def block(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> np.uint64(40)).astype(np.int64) % (self.bits // self.block_bits)
-
-    def _places(self, hashes: np.ndarray) -> Iterator[np.ndarray]:
-        base = self.block(hashes) * self.block_bits
-        for probe in _probes(hashes, self.block_bits):
-            yield base + probe
-
-    def add(self, hashes: np.ndarray) -> None:
-        for place in self._places(hashes):
-            np.bitwise_or.at(self.data, place >> 3, np.left_shift(1, place & 7).astype(np.uint8))
-
-    def has(self, hashes: np.ndarray) -> np.ndarray:
-        found = np.ones(len(hashes), bool)
-        for place in self._places(hashes):
-            found &= (self.data[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
-        return found
-
-
 def _seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct keys of each batch of documents as hashes, and whether two documents of the batch have them."""
-    blocks = BitFilter(FILTER_BITS, BLOCK_BITS, np.zeros(0, np.uint8))
+    """The keys of each batch of documents; each document has a key once."""
     for batch in batches:
         found = [_hashes([k for k in set(_keys(text)) if k]) for text in batch.column(0).cast(pa.binary()).to_pylist()]
-        hashes, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(blocks.block(hashes), pa.int32()), pa.array(hashes.view(np.int64)),
-                                          pa.array(times > 1)], names=["block", "hash", "again"])
-
-
-def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Run the keys of some blocks through both filters; returns those blocks of the second."""
-    once, twice, owned = BitFilter(ONCE_BITS), BitFilter(FILTER_BITS, BLOCK_BITS), set()
-    for batch in batches:
-        hashes = batch.column("hash").to_numpy().view(np.uint64)
-        again = hashes[batch.column("again").to_numpy(zero_copy_only=False)]
-        hashes, times = np.unique(hashes, return_counts=True)
-        repeats = np.union1d(again, hashes[(times > 1) | once.has(hashes)])
-        once.add(hashes)
-        twice.add(repeats)
-        owned.update(np.unique(twice.block(repeats)).tolist())
-    size = BLOCK_BITS >> 3
-    for block in sorted(owned):
-        yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()),
-                                          pa.array([twice.data[block * size:(block + 1) * size].tobytes()])],
-                                         names=["block", "bits"])
-
-
-def repeated_line_filter(docs: DataFrame) -> np.ndarray:
-    """The second filter's bits: every key found in two documents is in it, and few others."""
-    filled = (docs.select(F.col("text").cast("string")).mapInArrow(_seen, "block int, hash long, again boolean")
-              .repartition("block").mapInArrow(_fill, "block int, bits binary"))
-    data, size = np.zeros(FILTER_BITS >> 3, np.uint8), BLOCK_BITS >> 3
-    for row in filled.toLocalIterator():
-        data[row.block * size:(row.block + 1) * size] = np.frombuffer(row.bits, np.uint8)
-    return data
+        yield seen_batch(np.concatenate([np.zeros(0, np.uint64), *found]))
 
 
 def _without(text: str | None, lines: list[int] | None) -> str | None:
@@ -143,12 +70,13 @@ def dedup_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = False) -
     """
     if min_docs < 2:
         raise ValueError("min_docs must be at least 2")
-    sent = docs.sparkSession.sparkContext.broadcast(repeated_line_filter(docs))
+    seen = docs.select(F.col("text").cast("string")).mapInArrow(_seen, "hash long, again boolean")
+    sent = docs.sparkSession.sparkContext.broadcast(repeated_hashes(seen))
 
     def suspects(text: bytes | None) -> dict[bytes, list[int]]:
         keys = _keys(text)
         found: dict[bytes, list[int]] = {}
-        for k in np.flatnonzero(BitFilter(FILTER_BITS, BLOCK_BITS, sent.value).has(_hashes(keys))).tolist():
+        for k in np.flatnonzero(sent.value.has(_hashes(keys))).tolist():
             if keys[k]:
                 found.setdefault(keys[k], []).append(k)
         return found
