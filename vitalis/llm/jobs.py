@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vitalis.llm import bpe, language_id, line_dedup, mixing, nearest, personal_data, quality_rules, token_counts
 from vitalis.llm.near_duplicates import near_duplicates
+from vitalis.llm.repeated_passages import remove_repeated_passages
 
 TOKEN_LIMIT = 4096
 
@@ -80,3 +81,9 @@ def language_report(spark: SparkSession, root: str) -> DataFrame:
     model = language_id.train(docs.filter(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language_id.identify("text", model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted")
+
+
+def repeated_passages_report(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without passages of 100 bytes that occur earlier."""
+    return remove_repeated_passages(_documents(spark, root)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

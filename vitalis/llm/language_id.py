@@ -3,8 +3,8 @@
 One model per language gives the probability of each letter after the three before it.
 All models share sorted arrays of character runs: a run is found by one binary search and
 its row holds the log-probabilities under every language.  A text gets the language of the
-lowest cross-entropy per character, and is rejected where that is far above what
-held-back texts of the language show.
+lowest cross-entropy per character, and is rejected where that comes near what texts of
+other languages show under the model, measured on held-back texts.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 ORDER = 4
 SAMPLE_DOCS = 2000  # documents per language that a model is fitted on, at most
 _HELD_BACK = 4  # one in so many of them calibrates the rejection instead
+_ROOM = 0.75  # accepted share of the way from a language's own texts to the nearest other language's
 _FULL_LENGTH = 400  # characters from which on a text's cross-entropy counts as settled; shorter ones get more room
 _SLICE_CHARS = 1 << 20
 _SPACE = 32
@@ -78,8 +79,8 @@ class LanguageModel:
     contexts: list[np.ndarray]
     weights: list[np.ndarray]
     floor: float
-    middles: np.ndarray | None = None  # usual cross-entropy of each language's own texts
-    limits: np.ndarray | None = None  # how far above it is too far, times the root of the text's length
+    own: np.ndarray | None = None  # usual cross-entropy of each language's own texts
+    room: np.ndarray | None = None  # how far above it a text may be
 
     def log_probabilities(self, runs: np.ndarray) -> np.ndarray:
         out = np.zeros((len(runs), len(self.languages)), np.float32)
@@ -192,14 +193,15 @@ def train(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel
             order = np.argsort(runs)
             counts.append((runs[order], own.column("number").to_numpy()[order]))
         model = fit(counts, languages)
-        scored = sample.filter("held").select("lang", _scores(model)("text").alias("s"))
-        middle = scored.groupBy("lang").agg(F.median("s.entropy").alias("middle"))
-        excess = (F.col("s.entropy") - F.col("middle")) * F.sqrt(F.least("s.length", F.lit(_FULL_LENGTH)))
-        seen = {row.lang: (row.middle, row.worst) for row in scored.join(F.broadcast(middle), "lang").groupBy("lang").agg(
-            F.first("middle").alias("middle"), F.percentile(excess, F.lit(0.99)).alias("worst")).collect()}
-        model.middles = np.array([seen.get(language, (0.0, 0.0))[0] for language in languages])
-        # Three times as far above the median as all but one in a hundred of the held-back texts is too far.
-        model.limits = np.array([3 * seen[language][1] if language in seen else np.inf for language in languages])
+        # Usual cross-entropy of each language's held-back texts under each model.
+        usual = {(row.lang, row.pos): row.middle for row in (
+            sample.filter("held").select("lang", _scores(model)("text").alias("s"))
+            .select("lang", F.posexplode("s.entropies")).groupBy("lang", "pos").agg(F.median("col").alias("middle")).collect())}
+        own = np.array([usual.get((name, k), 0.0) for k, name in enumerate(languages)])
+        others = [[usual[name, k] for name in languages if (name, k) in usual and name != languages[k]]
+                  for k in range(len(languages))]
+        model.own = own
+        model.room = np.array([_ROOM * (min(far) - near) if far else np.inf for near, far in zip(own, others)])
         return model
     finally:
         sample.unpersist()
@@ -209,7 +211,7 @@ def _scores(model: LanguageModel):
     """Arrow function for ``identify``."""
     sent = [model]
 
-    @F.arrow_udf("struct<lang: string, entropy: double, length: long, score: double, accepted: boolean>")
+    @F.arrow_udf("struct<lang: string, entropy: double, length: long, score: double, accepted: boolean, entropies: array<double>>")
     def scored(texts: pa.Array) -> pa.Array:
         own, held, size, found = sent[0], [], 0, []
         for text in texts:
@@ -228,20 +230,22 @@ def _scores(model: LanguageModel):
         with np.errstate(invalid="ignore"):
             # Ten characters' worth of evidence at the text's rate, so that the score doesn't follow the length.
             score = np.where(real, 1 / np.exp(10 * (lowest[:, None] - entropies)).sum(axis=1), 0.0)
-            accepted = real if own.limits is None else real & (
-                (lowest - own.middles[best]) * np.sqrt(np.minimum(length, _FULL_LENGTH)) <= own.limits[best])
+            settled = np.sqrt(np.minimum(length, _FULL_LENGTH) / _FULL_LENGTH)
+            accepted = real if own.room is None else real & ((lowest - own.own[best]) * settled <= own.room[best])
         names = np.array([*own.languages, "und"], object)[np.where(real, best, len(own.languages))]
         return pa.StructArray.from_arrays(
             [pa.array(names, pa.string()), pa.array(np.where(real, lowest, np.nan), mask=~real),
-             pa.array(length, pa.float64()).cast(pa.int64()), pa.array(score), pa.array(accepted)],
-            names=["lang", "entropy", "length", "score", "accepted"])
+             pa.array(length, pa.float64()).cast(pa.int64()), pa.array(score), pa.array(accepted),
+             pa.ListArray.from_arrays(pa.array(np.arange(len(best) + 1) * len(own.languages), pa.int32()),
+                                      pa.array(np.where(real[:, None], entropies, np.nan).reshape(-1)))],
+            names=["lang", "entropy", "length", "score", "accepted", "entropies"])
 
-    return scored
+    return scored.asNondeterministic()  # so that Spark doesn't score anew for each use of the result
 
 
 def identify(text: str | Column, model: LanguageModel | None) -> Column:
     """Struct ``lang``, ``entropy`` (nats per character), ``length`` (letters and the spaces between words),
-    ``score`` (0 to 1) and ``accepted`` of a whole text.
+    ``score`` (0 to 1), ``accepted`` and ``entropies`` (under every model) of a whole text.
 
     A text that is null or has no letter is ``und``, with score 0 and not accepted; so is
     every text where there is no model.  Equal entropies go to the first language by name.
@@ -249,5 +253,6 @@ def identify(text: str | Column, model: LanguageModel | None) -> Column:
     text = F.col(text) if isinstance(text, str) else text
     if model is None:
         return F.struct(F.lit("und").alias("lang"), F.lit(None).cast("double").alias("entropy"),
-                        F.lit(0).cast("long").alias("length"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
+                        F.lit(0).cast("long").alias("length"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"),
+                        F.array().cast("array<double>").alias("entropies"))
     return _scores(model)(text)
