@@ -46,7 +46,7 @@ def _letters() -> np.ndarray:
 def character_runs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Every letter or space of the texts with the three before it, packed in 16 bits each, and each text's offsets.
 
-    Anything between letters is one space; a text starts and ends with one.
+    Anything between letters is one space; a text starts with one.
     """
     points = np.frombuffer(" ".join(["", *texts, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
     codes = _letters()[points].astype(np.uint64)

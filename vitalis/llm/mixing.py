@@ -22,7 +22,10 @@ BLOCK_ROWS = 64
 PERIOD = 1000  # blocks in a period, so weights hold to one in a thousand
 _BUCKET_ROWS = 50_000  # rows of a source that are numbered together
 
-_KEY = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("_key")  # null is a source too
+
+def _key() -> Column:
+    """The source as a key that is never null, for null is a source too."""
+    return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("_key")
 
 
 def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
@@ -30,23 +33,37 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
     return docs.groupBy("source").agg(F.pow(F.count("*").cast("double"), F.lit(exponent)).alias("weight"))
 
 
-def _earliest_deadline_order(blocks: Column) -> Column:
-    """The order of one period as numbers of sources (from 1), given each source's number of blocks in it."""
-    total = F.aggregate(blocks, F.lit(0).cast("long"), lambda a, b: a + b)
+def _earliest_deadline_order(shares: Column, blocks: Column) -> Column:
+    """The order of one period as numbers of sources (from 1).
+
+    ``shares`` are the sources' weights and ``blocks`` what they have left for the period,
+    up to their share.  Each source delivers at its weight until it has nothing left.
+    """
+    def delivered(time: Column) -> Column:
+        """Blocks of all sources together by a time between 0 and 1, in fractions."""
+        return F.aggregate(F.zip_with(shares, blocks, lambda share, n: F.least(time * share, n.cast("double"))),
+                           F.lit(0.0), lambda x, y: x + y)
+
+    def windows(share: Column, n: Column) -> Column:
+        """First slot and deadline of each of a source's blocks."""
+        return F.transform(F.slice(F.sequence(F.lit(0).cast("long"), n), 1, n.cast("int")), lambda i: F.struct(
+            F.floor(delivered(i / share) + 1e-9).alias("opens"), F.ceil(delivered((i + 1) / share) - 1e-9).alias("deadline")))
 
     def place(state: Column, slot: Column) -> Column:
-        def window(placed: Column, k: Column) -> Column:
-            own = F.element_at(blocks, k + 1)
-            is_open = (placed < own) & (F.floor(placed * total / own) <= slot)
-            return F.when(is_open, F.struct(F.ceil((placed + 1) * total / own).alias("deadline"), (k + 1).alias("source")))
+        def open_block(placed: Column, k: Column) -> Column:
+            window = F.get(F.get(state["windows"], k), placed)
+            return F.when(window["opens"] <= slot, F.struct(window["deadline"], (k + 1).alias("source")))
 
-        first = F.array_min(F.transform(state["placed"], window))["source"]
+        first = F.array_min(F.transform(state["placed"], open_block))["source"]
         return F.element_at(F.transform(F.array(first), lambda source: F.struct(
+            state["windows"].alias("windows"),
             F.transform(state["placed"], lambda n, k: n + F.when(k + 1 == source, 1).otherwise(0)).alias("placed"),
             F.concat(state["order"], F.array(source)).alias("order"))), 1)
 
-    start = F.struct(F.transform(blocks, lambda _: F.lit(0).cast("long")).alias("placed"),
-                     F.array().cast("array<int>").alias("order"))
+    total = F.aggregate(blocks, F.lit(0).cast("long"), lambda x, y: x + y)
+    # The windows travel in the state, so that they are worked out once.
+    start = F.struct(F.zip_with(shares, blocks, windows).alias("windows"),
+                     F.transform(blocks, lambda _: F.lit(0)).alias("placed"), F.array().cast("array<int>").alias("order"))
     return F.aggregate(F.sequence(F.lit(0).cast("long"), total - 1), start, place, lambda state: state["order"])
 
 
@@ -68,8 +85,8 @@ def _schedule(sources: DataFrame) -> DataFrame:
              .withColumn("_base", F.aggregate("all", F.lit(0).cast("long"), lambda a, s: a + F.least(
                  s["_blocks"], F.col("_from") * s["_share"])))
              .withColumn("_until", F.lead("_from").over(Window.orderBy("_kind"))).filter("_size > 0"))
-    slots = kinds.select("all", "_kind", "_from", "_until", "_base", "_size",
-                         F.posexplode(_earliest_deadline_order(F.col("blocks"))).alias("_slot", "_number"))
+    order = _earliest_deadline_order(F.transform("all", lambda s: s["_share"]), F.col("blocks"))
+    slots = kinds.select("all", "_kind", "_from", "_until", "_base", "_size", F.posexplode(order).alias("_slot", "_number"))
     nth = F.row_number().over(Window.partitionBy("_kind", "_number").orderBy("_slot")) - 1
     return slots.select(F.element_at("all", F.col("_number"))["_key"].alias("_key"), "_kind", nth.cast("long").alias("_nth"),
                         "_from", "_until", "_base", "_size", "_slot")
@@ -89,11 +106,11 @@ def mix_sources(docs: DataFrame, weights: DataFrame | dict[str, float], block_ro
     spark = docs.sparkSession
     if isinstance(weights, dict):
         weights = spark.createDataFrame([(k, float(v)) for k, v in weights.items()], "source string, weight double")
-    wanted = weights.groupBy(_KEY).agg(F.max("weight").alias("weight"))
+    wanted = weights.groupBy(_key()).agg(F.max("weight").alias("weight"))
     out = [c for c in docs.columns if c not in ("block", "block_row")]
     buckets = max(1, math.ceil(docs.count() / _BUCKET_ROWS))
     mark = F.xxhash64("doc_id")
-    rows = docs.select(*out, _KEY, mark.alias("_mark"), F.pmod(mark, F.lit(buckets)).alias("_bucket"))
+    rows = docs.select(*out, _key(), mark.alias("_mark"), F.pmod(mark, F.lit(buckets)).alias("_bucket"))
     cells = rows.groupBy("_key", "_bucket").agg(F.count("*").alias("_rows"))
     sizes = (cells.groupBy("_key").agg(F.ceil(F.sum("_rows") / block_rows).alias("_blocks")).join(wanted, "_key", "left")
              .withColumn("weight", F.when(F.col("weight") > 0, F.col("weight")).otherwise(0.0)))

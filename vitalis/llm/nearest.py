@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 SHARD_ROWS = 50_000
 LEAF_ROWS = 64
+_NOBODY = np.iinfo(np.int64).max
 _QUERY_ROWS = 256  # queries that go through a tree together
 
 
@@ -50,13 +51,14 @@ class VantagePointTree:
     def search(self, own_ids: np.ndarray, queries: np.ndarray, k: int, relax: float) -> tuple[np.ndarray, np.ndarray]:
         """Ids and distances of each query's ``k`` nearest rows other than its own; infinite distances fill up."""
         best = np.full((len(queries), k), np.inf)
-        names = np.full((len(queries), k), np.iinfo(np.int64).max)
+        names = np.full((len(queries), k), _NOBODY)
 
         def meet(rows: np.ndarray, first: int, last: int) -> np.ndarray:
             away = _distances(queries[rows], self.vectors[first:last])
             ids = np.broadcast_to(self.ids[first:last], away.shape)
-            every = np.hstack([best[rows], np.where(ids == own_ids[rows, None], np.inf, away)])
-            ids = np.hstack([names[rows], ids])
+            own = ids == own_ids[rows, None]
+            every = np.hstack([best[rows], np.where(own, np.inf, away)])
+            ids = np.hstack([names[rows], np.where(own, _NOBODY, ids)])
             order = np.lexsort((ids, every), axis=1)[:, :k]
             best[rows] = np.take_along_axis(every, order, 1)
             names[rows] = np.take_along_axis(ids, order, 1)
@@ -79,7 +81,7 @@ class VantagePointTree:
         # A first walk down to one leaf gives each query its first bounds.
         self._descend(queries, np.arange(len(queries)), self.root, meet)
         limit = best[:, -1].copy()
-        best[:], names[:] = np.inf, np.iinfo(np.int64).max
+        best[:], names[:] = np.inf, _NOBODY
         visit(self.root, np.arange(len(queries)))
         return names, best
 
@@ -122,7 +124,7 @@ def _search_shards(k: int, relax: float):
                 for a in range(0, len(ids) if tree else 0, _QUERY_ROWS):
                     own = ids[a:a + _QUERY_ROWS]
                     names, away = tree.search(own, vectors[a:a + _QUERY_ROWS], k, relax)
-                    found = names != np.iinfo(np.int64).max
+                    found = names != _NOBODY
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.repeat(own, found.sum(axis=1))), pa.array(names[found]), pa.array(away[found])],
                         names=["query_id", "vec_id", "score"])
