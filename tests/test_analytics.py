@@ -40,19 +40,17 @@ def test_overtraining_approx_is_exact_screen_at_its_threshold(spark, sf001, odd)
         assert_same(analytics.overtraining(m, approximate=True), root, sql)
 
 
-def test_rank_operators_match_windows(spark):
+def test_rank_columns_match_windows(spark):
     from pyspark.sql import Window, functions as F
-    from vitalis.operators.ordering import global_row_number, ntile_within, rank_within
-    rows = [(i, (i * 7) % 5 if i % 11 else None, f"u{(i * 13) % 17:02d}") for i in range(300)]
-    df = spark.createDataFrame(rows, "id int, p int, u string")
+    from vitalis.operators.ordering import global_row_number, rank_columns
+    rows = [(f"{i:03d}", (i * 7) % 5 if i % 11 else None, f"u{(i * 13) % 17:02d}") for i in range(300)]
+    df = spark.createDataFrame(rows, "id string, p int, u string")
     w = Window.partitionBy("p").orderBy("u")
     want = df.select("id", F.rank().over(w).alias("r"), F.dense_rank().over(w).alias("d"),
                      F.row_number().over(Window.partitionBy("p").orderBy("u", "id")).alias("n"),
                      F.ntile(4).over(Window.partitionBy("p").orderBy("u", "id")).alias("t"))
-    got = rank_within(df, ["p"], ["u"], "rank", "r", num_ranges=7)
-    got = rank_within(got, ["p"], ["u"], "dense_rank", "d", num_ranges=5)
-    got = rank_within(got, ["p"], ["u", "id"], "row_number", "n", num_ranges=3)
-    got = ntile_within(got, 4, ["p"], ["u", "id"], "t", num_ranges=4)
+    got = rank_columns(df, [("r", "p", ["u"], "rank"), ("d", "p", ["u"], "dense_rank"), ("n", "p", ["u", "id"], "row_number"),
+                            ("t", "p", ["u", "id"], "ntile:4")], unique_key="id", num_ranges=7)
     assert sorted(tuple(r) for r in got.select("id", "r", "d", "n", "t").collect()) == \
         sorted(tuple(r) for r in want.collect())
     numbered = global_row_number(df, [F.col("u"), F.col("id")], name="g", num_ranges=6)
@@ -75,33 +73,8 @@ def test_variance_example(spark):
     assert got["U2"] == (None, None)
 
 
-def test_profile_range_path_matches_window_path(spark, odd):
-    from vitalis.sources.tables import read_table
-    m = read_table(spark, odd, "health_metrics")
-    a = analytics.user_window_profile(m)
-    b = analytics.user_window_profile(m, window_row_limit=10)
-    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
-
-
-@pytest.mark.parametrize("fn", ["user_window_navigation", "user_window_navigation_intended"])
-def test_navigation_spread_path_matches(spark, odd, fn):
-    from vitalis.sources.tables import read_table
-    m = read_table(spark, odd, "health_metrics")
-    a = getattr(analytics, fn)(m)
-    b = getattr(analytics, fn)(m, window_row_limit=5)
-    assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
-
-
-def test_intended_profile_range_path_matches(spark, odd):
-    from vitalis.sources.tables import read_table
-    m = read_table(spark, odd, "health_metrics")
-    a = analytics.user_window_profile_intended(m)
-    b = analytics.user_window_profile_intended(m, window_row_limit=5)
-    assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
-
-
-def test_largest_partitions(spark):
-    from vitalis.operators.ordering import largest_partitions
-    rows = [(1, "x", None)] * 5 + [(2, "y", None)] * 2 + [(3, "y", 1.5)] * 4
-    df = spark.createDataFrame(rows, "a int, b string, c double")
-    assert largest_partitions(df, ["a", "b", "c"]) == {"a": 5, "b": 6, "c": 7}
+def test_approximate_percentile_takes_the_nearer_value(spark):
+    rows = [(f"M{k}", 10 if k < 74 else 20 if k < 95 else 30) for k in range(100)]
+    metrics = spark.createDataFrame(rows, "record_id string, avg_exercise_minutes int").selectExpr(
+        "*", "1000 AS avg_daily_steps", "CAST(7 AS decimal(3,1)) AS avg_sleep_hours")
+    assert analytics.overtraining_thresholds(metrics, approximate=True)["p75"] == 10

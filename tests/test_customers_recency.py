@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
 from vitalis import jobs
@@ -107,10 +108,14 @@ def test_randomize_dates_matches_sql(spark, sf001, odd):
         assert_same(jobs.randomize_dates(spark, root), root, recency.RANDOMIZE_DATES_SQL)
 
 
-def test_deep_pages_use_numbering(spark, odd, monkeypatch):
+def test_pages_follow_each_other(spark, odd):
     from vitalis.sources.tables import read_table
     cust = read_table(spark, odd, "customers")
-    shallow = [r.user_id for r in customers.customer_page(cust, 100, 50).collect()]
-    monkeypatch.setattr(customers, "TOP_K_ROW_LIMIT", 10)
-    deep = [r.user_id for r in customers.customer_page(cust, 100, 50).collect()]
-    assert shallow == deep and len(deep) == 50
+    pages = [[r.user_id for r in customers.customer_page(cust, k, 50).collect()] for k in (0, 50, 100)]
+    ordered = [r.user_id for r in cust.distinct().orderBy(F.col("age").asc_nulls_first(), "user_id").limit(150).collect()]
+    assert sum(pages, []) == ordered
+
+
+def test_full_location_join_is_split(spark, odd):
+    for job in (jobs.customer_locations_full, jobs.customer_locations_unmatched):
+        assert "FullOuter" not in job(spark, odd)._jdf.queryExecution().executedPlan().toString()

@@ -93,20 +93,3 @@ def test_report_comes_out_sorted(spark, sf001):
     rows = jobs.health_score_report(spark, sf001).collect()
     keys = [(-1 if r.latest_health_score is None else r.latest_health_score) for r in rows]
     assert keys == sorted(keys, reverse=True)
-
-
-def test_trend_spread_path_matches(spark, odd):
-    from vitalis.sources.tables import read_table
-    m = read_table(spark, odd, "health_metrics")
-    a = scoring.user_daily_trend(m)
-    b = scoring.user_daily_trend(m, window_row_limit=5)
-    assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
-
-
-@pytest.mark.parametrize("fn", ["health_score_report", "health_score_report_per_user"])
-def test_report_spread_path_matches(spark, odd, fn):
-    from vitalis.sources.tables import read_table
-    m = read_table(spark, odd, "health_metrics")
-    a = getattr(scoring, fn)(m)
-    b = getattr(scoring, fn)(m, window_row_limit=5)
-    assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))

@@ -73,9 +73,13 @@ def avg_int(col: str) -> Column:
     return F.expr(f"CAST(sum({col}) div count({col}) AS INT)")
 
 
+def mean_decimal6_sql(total: str, count: str) -> str:
+    """SQL text of ``total / count`` truncated to six decimals."""
+    return f"CAST(CAST(({total} * 1000000) div {count} AS DECIMAL(38,0)) * 0.000001 AS DECIMAL(38,6))"
+
+
 def avg_decimal6_sql(col: str) -> str:
-    return (f"CAST(CAST((sum({col}) * 1000000) div count({col}) AS DECIMAL(38,0)) "
-            f"* 0.000001 AS DECIMAL(38,6))")
+    return mean_decimal6_sql(f"sum({col})", f"count({col})")
 
 
 def avg_decimal6(col: str) -> Column:

@@ -18,6 +18,7 @@ broadcast is the per-range count table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -95,62 +96,21 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFr
 
 def _prefix_before(keys_df: DataFrame, part: list[str], order: list[Column], order_names: list[str],
                    num_ranges: int | None) -> DataFrame:
-    """For each row of ``keys_df`` (weight column ``_weight``): the sum of weights
-    of the rows of the same partition that sort before it."""
+    """For each row of ``keys_df`` (weight column ``_weight``): ``_before``, the sum of
+    weights of the rows of the same partition that sort before it, and ``_size``, the
+    partition's total."""
     pcols = [F.col(p) for p in part]
     ranged = _ranged(keys_df, pcols + order, num_ranges)
     w_local = Window.partitionBy(_PART, *part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn(_LOCAL, F.coalesce(F.sum(_W).over(w_local), F.lit(0)))
     totals = ranged.groupBy(_PART, *part).agg(F.sum(_W).alias("_range_total"))
     w_off = Window.partitionBy(*part).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn(_OFFSET, F.coalesce(F.sum("_range_total").over(w_off), F.lit(0))).drop("_range_total")
+    offsets = (totals.withColumn(_OFFSET, F.coalesce(F.sum("_range_total").over(w_off), F.lit(0)))
+               .withColumn("_size", F.sum("_range_total").over(Window.partitionBy(*part))).drop("_range_total"))
     n = offsets.limit(BROADCAST_ROW_LIMIT + 1).count()
     off_side = F.broadcast(offsets) if n <= BROADCAST_ROW_LIMIT else offsets
     joined = null_safe_join(local, off_side, [_PART, *part])
-    return joined.withColumn("_before", F.col(_LOCAL) + F.col(_OFFSET)).select(*part, *order_names, "_before")
-
-
-def rank_keys(df: DataFrame, partition: Sequence[str], order: Sequence[str], kind: str, name: str,
-              descending: bool = False, num_ranges: int | None = None) -> DataFrame:
-    """``row_number``, ``rank`` or ``dense_rank`` over ``PARTITION BY partition
-    ORDER BY order`` without a window, so a partition value held by a large
-    share of the rows is still numbered in parallel.
-
-    Returns one row per distinct (partition, order) key with the number in
-    ``name``.  Nulls in the partition columns form a partition of their own;
-    the order is ascending with nulls first, as in SQL.  For ``row_number``
-    the order must be unique within each partition.
-    """
-    part, order = list(partition), list(order)
-    ocols = [F.col(o).desc_nulls_last() if descending else F.col(o).asc_nulls_first() for o in order]
-    keys = part + order
-    if kind == "row_number":
-        base = df.select(*keys).withColumn(_W, F.lit(1).cast("long"))
-    elif kind == "rank":
-        base = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(_W))
-    elif kind == "dense_rank":
-        base = df.select(*keys).distinct().withColumn(_W, F.lit(1).cast("long"))
-    else:
-        raise ValueError(f"unknown ranking {kind!r}")
-    before = _prefix_before(base, part, ocols, order, num_ranges)
-    return before.withColumn(name, (F.col("_before") + 1).cast("long")).drop("_before")
-
-
-def rank_within(df: DataFrame, partition: Sequence[str], order: Sequence[str], kind: str, name: str,
-                descending: bool = False, num_ranges: int | None = None) -> DataFrame:
-    """``df`` with the ranking of :func:`rank_keys` attached to each row."""
-    ranked = rank_keys(df, partition, order, kind, name, descending, num_ranges)
-    return null_safe_join(df, ranked, [*partition, *order])
-
-
-def ntile_keys(df: DataFrame, tiles: int, partition: Sequence[str], order: Sequence[str], name: str,
-               num_ranges: int | None = None) -> DataFrame:
-    """``ntile(tiles)`` over a partition in a unique order, per key: the first
-    ``size mod tiles`` tiles hold one row more than the rest."""
-    numbered = rank_keys(df, partition, order, "row_number", "_rn", num_ranges=num_ranges)
-    sizes = numbered.groupBy(*partition).agg(F.count(F.lit(1)).alias("_size"))
-    with_size = null_safe_join(numbered, sizes, list(partition))
-    return with_size.withColumn(name, ntile_from_position("_rn", "_size", tiles)).drop("_rn", "_size")
+    return joined.withColumn("_before", F.col(_LOCAL) + F.col(_OFFSET)).select(*part, *order_names, "_before", "_size")
 
 
 def ntile_from_position(position: str, size: str, tiles: int) -> Column:
@@ -164,132 +124,39 @@ def ntile_from_position(position: str, size: str, tiles: int) -> Column:
     return tile.cast("long")
 
 
-def ntile_within(df: DataFrame, tiles: int, partition: Sequence[str], order: Sequence[str], name: str,
+def rank_columns(df: DataFrame, specs: Sequence[tuple[str, str, Sequence[str], str]], unique_key: str,
                  num_ranges: int | None = None) -> DataFrame:
-    """``df`` with the tile of :func:`ntile_keys` attached to each row."""
-    return null_safe_join(df, ntile_keys(df, tiles, partition, order, name, num_ranges), [*partition, *order])
-
-
-def rank_keys_multi(df: DataFrame, specs: Sequence[tuple[str, str, Sequence[str], str]],
-                    num_ranges: int | None = None) -> dict[str, DataFrame]:
-    """Several rankings of :func:`rank_keys` in one pass.
-
-    ``specs`` holds ``(name, partition_column, order_columns, kind)`` with one
-    partition column and one or two string order columns.  The rankings' key
-    tables are tagged and united, so one range partitioning, one checkpoint and
-    one offset table serve them all.  Returns ``{name: keys + name}`` where the
-    keys are the partition column and the order columns.
+    """Add several rankings to ``df`` in one pass, without windows over whole partitions.
+
+    ``specs`` holds ``(name, partition_column, order_columns, kind)`` with one partition
+    column, one or two string order columns and the kind ``row_number``, ``rank``,
+    ``dense_rank`` or ``ntile:<n>``.  The rankings' keys are tagged and united, so one range
+    partitioning, one checkpoint and one offset table serve them all, and a partition that
+    holds a large share of the rows is numbered in parallel.  Nulls in the partition column
+    form a partition of their own; the order is ascending with nulls first, as in SQL.  For
+    ``row_number`` and ``ntile`` the order must end with ``unique_key``, which names a row.
     """
     parts = []
-    for tag, (name, part, order, kind) in enumerate(specs):
-        order = list(order)
-        cols = [F.lit(tag).alias("_tag"), F.col(part).cast("string").alias("_p"),
-                F.col(order[0]).cast("string").alias("_u"),
-                (F.col(order[1]).cast("string") if len(order) > 1 else F.lit(None).cast("string")).alias("_r")]
-        keyed = df.select(*cols)
-        if kind == "row_number":
-            base = keyed.withColumn(_W, F.lit(1).cast("long"))
-        elif kind == "rank":
-            base = keyed.groupBy("_tag", "_p", "_u", "_r").agg(F.count(F.lit(1)).alias(_W))
-        elif kind == "dense_rank":
-            base = keyed.distinct().withColumn(_W, F.lit(1).cast("long"))
+    for tag, (_, part, order, kind) in enumerate(specs):
+        order = [F.col(o).cast("string") for o in order] + [F.lit(None).cast("string")] * (2 - len(order))
+        keyed = df.select(F.lit(tag).alias("_tag"), F.col(part).cast("string").alias("_p"), order[0].alias("_u"),
+                          order[1].alias("_r"))
+        if kind == "rank":
+            parts.append(keyed.groupBy("_tag", "_p", "_u", "_r").agg(F.count(F.lit(1)).alias(_W)))
         else:
-            raise ValueError(f"unknown ranking {kind!r}")
-        parts.append(base)
-    united = parts[0]
-    for p in parts[1:]:
-        united = united.unionByName(p)
+            parts.append((keyed.distinct() if kind == "dense_rank" else keyed).withColumn(_W, F.lit(1).cast("long")))
     order_cols = [F.col("_u").asc_nulls_first(), F.col("_r").asc_nulls_first()]
-    before = _prefix_before(united, ["_tag", "_p"], order_cols, ["_u", "_r"], num_ranges)
-    ranked = before.withColumn("_rank", (F.col("_before") + 1).cast("long")).drop("_before")
-    out = {}
-    for tag, (name, part, order, kind) in enumerate(specs):
-        order = list(order)
-        sel = [F.col("_p").alias(f"_key_{part}"), F.col("_u").alias(f"_key_{order[0]}")]
-        if len(order) > 1:
-            sel.append(F.col("_r").alias(f"_key_{order[1]}"))
-        out[name] = ranked.filter(F.col("_tag") == tag).select(*sel, F.col("_rank").alias(name))
-    return out
-
-
-def attach_ranks(df: DataFrame, ranks: dict[str, DataFrame], specs: Sequence[tuple[str, str, Sequence[str], str]],
-                 unique_key: str | None = None) -> DataFrame:
-    """Join the tables of :func:`rank_keys_multi` back onto ``df`` (keys
-    compared as text, null matching null)."""
-    out = df
-    for name, part, order, _ in specs:
-        keys = [part, *order]
-        table = ranks[name]
-        if unique_key and unique_key in order:
-            # The row is identified by its unique key alone: a plain equi-join.
-            slim = table.select(F.col(f"_key_{unique_key}").alias(unique_key), name)
-            out = out.join(slim, unique_key, "inner")
-            continue
-        cond = None
-        for k in keys:
-            c = F.col(k).cast("string").eqNullSafe(F.col(f"_key_{k}"))
-            cond = c if cond is None else cond & c
-        out = out.join(table, cond, "inner").drop(*[f"_key_{k}" for k in keys])
-    return out
-
-
-# A window partition with at most this many rows is ranked by one task.
-WINDOW_ROW_LIMIT = 5_000_000
-
-
-def largest_partitions(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
-    """Row count of the largest partition of each column: one scan with
-    GROUPING SETS and map-side partial aggregation; the driver receives one
-    row per column."""
-    cols = list(columns)
-    counts = df.select(*cols).groupingSets([[c] for c in cols], *cols).agg(
-        F.count(F.lit(1)).alias("_rows"), F.grouping_id().alias("_gid"))
-    maxima = {r["_gid"]: int(r["_max"] or 0)
-              for r in counts.groupBy("_gid").agg(F.max("_rows").alias("_max")).collect()}
-    # grouping_id sets the bit of every column left out of a set (first column = highest bit).
-    full = (1 << len(cols)) - 1
-    return {c: maxima.get(full ^ (1 << (len(cols) - 1 - i)), 0) for i, c in enumerate(cols)}
-
-
-def rank_columns(df: DataFrame, specs: Sequence[tuple[str, str, Sequence[str], str]], unique_key: str | None = None,
-                 window_row_limit: int = WINDOW_ROW_LIMIT, num_ranges: int | None = None,
-                 size_source: DataFrame | None = None) -> DataFrame:
-    """Add each ranking of ``specs`` (see :func:`rank_keys_multi`) to ``df``;
-    a kind may also be ``"ntile:<n>"``.
-
-    The largest partition of each ranking is measured first.  Rankings whose
-    partitions all fit ``window_row_limit`` rows use Spark's window functions;
-    the others use the range-partitioned numbering, which has no per-task
-    limit.  ``size_source`` (default ``df``) may be a cheaper table whose
-    partitions are at least as large, such as the rows before de-duplication.
-    """
-    sizes = largest_partitions(size_source if size_source is not None else df,
-                               sorted({part for _, part, _, _ in specs}))
-    small = [s for s in specs if sizes[s[1]] <= window_row_limit]
-    large = [s for s in specs if sizes[s[1]] > window_row_limit]
+    before = _prefix_before(reduce(DataFrame.unionByName, parts), ["_tag", "_p"], order_cols, ["_u", "_r"], num_ranges)
+    ranked = before.withColumn("_rank", (F.col("_before") + 1).cast("long"))
     out = df
-    functions = {"row_number": F.row_number, "rank": F.rank, "dense_rank": F.dense_rank}
-    for name, part, order, kind in small:
-        w = Window.partitionBy(part).orderBy(*[F.col(o).asc_nulls_first() for o in order])
-        fn = F.ntile(int(kind.split(":")[1])) if kind.startswith("ntile:") else functions[kind]()
-        out = out.withColumn(name, fn.over(w).cast("long"))
-    tiles = [s for s in large if s[3].startswith("ntile:")]
-    large = [s for s in large if not s[3].startswith("ntile:")]
-    for name, part, order, kind in tiles:
-        keys = ntile_keys(df, int(kind.split(":")[1]), [part], list(order), name, num_ranges)
-        if unique_key and unique_key in order:
-            out = out.join(keys.select(unique_key, name), unique_key)
-        else:
-            out = null_safe_join(out, keys, [part, *order])
-    text = ("string", "date")
-    types = dict(df.dtypes)
-    united = [sp for sp in large if all(types[o] in text for o in sp[2]) and len(sp[2]) <= 2]
-    if united:
-        out = attach_ranks(out, rank_keys_multi(df, united, num_ranges), united, unique_key)
-    for name, part, order, kind in [sp for sp in large if sp not in united]:
-        ranked = rank_keys(df, [part], list(order), kind, name, num_ranges=num_ranges)
-        if unique_key and unique_key in order:
-            out = out.join(ranked.select(unique_key, name), unique_key)
+    for tag, (name, part, order, kind) in enumerate(specs):
+        number = ntile_from_position("_rank", "_size", int(kind[6:])) if kind.startswith("ntile:") else F.col("_rank")
+        own = ranked.filter(F.col("_tag") == tag)
+        if unique_key in order:
+            out = out.join(own.select(F.col("_u" if order[0] == unique_key else "_r").alias(unique_key), number.alias(name)),
+                           unique_key)
         else:
-            out = null_safe_join(out, ranked, [part, *order])
+            matches = reduce(lambda x, y: x & y, (F.col(k).cast("string").eqNullSafe(F.col(own_key))
+                                                  for k, own_key in zip([part, *order], ["_p", "_u", "_r"])))
+            out = out.join(own.select("_p", "_u", "_r", number.alias(name)), matches).drop("_p", "_u", "_r")
     return out

@@ -5,14 +5,12 @@ The statistics are one aggregate with map-side partial aggregation; its single
 row comes back to the driver and the thresholds become literals, so the final
 filter reaches the parquet scan as pushed filters instead of a join.
 
-The window reports compute per-user aggregates (grouped aggregates joined
-back) and rankings.  The original form of the report ranks records within
-partitions of date, workout frequency, sleep and steps, some of which have
-only a handful of values.  Every ranking first measures its largest partition
-in one GROUPING SETS scan: partitions that fit one task use Spark's windows,
-larger ones use range-partitioned numbering (``vitalis.operators.ordering``),
-so no task ever holds a whole oversized partition.  The navigation report
-does the same per user, with shift joins for previous and next records.
+The window reports compute per-user figures with Spark's windows; a user has one
+record a day, so a user's records always fit a task.  The original form of the
+report also ranks records within partitions of date, workout frequency, sleep and
+steps, some of which have only a handful of values.  These rankings use
+range-partitioned numbering (``vitalis.operators.ordering``), all in one pass, so no
+task ever holds a whole partition.
 """
 
 from __future__ import annotations
@@ -22,9 +20,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalis.functions.expressions import avg_decimal6, avg_int
-from vitalis.operators.ordering import WINDOW_ROW_LIMIT, ntile_from_position, rank_columns
-from vitalis.operators.sequences import ends_of, largest_group, number_within, shift_name, shifted_values
+from vitalis.functions.expressions import avg_decimal6, avg_int, mean_decimal6_sql
+from vitalis.operators.ordering import rank_columns
 from vitalis.plans.common import distinct_records
 
 OVERTRAINING_COLUMNS = ("record_id", "user_id", "avg_daily_steps", "avg_exercise_minutes", "avg_stress_level",
@@ -34,15 +31,23 @@ OVERTRAINING_COLUMNS = ("record_id", "user_id", "avg_daily_steps", "avg_exercise
 def overtraining_thresholds(metrics: DataFrame, approximate: bool = False, accuracy: int = 10000) -> dict:
     """Mean steps (integer), mean sleep (6 decimals) and the 0.75 exercise
     percentile over distinct records, as Python values.  The exact percentile
-    interpolates between ranks; the approximate one is a value whose rank is
-    within 1/``accuracy`` of the share."""
+    interpolates between ranks; the approximate one is the value whose share of
+    smaller or equal records is nearest to 0.75, but for an error of 1/``accuracy``."""
     records = distinct_records(metrics, ("avg_daily_steps", "avg_sleep_hours", "avg_exercise_minutes"))
     p75 = (F.percentile_approx("avg_exercise_minutes", 0.75, accuracy) if approximate
            else F.percentile("avg_exercise_minutes", 0.75))
-    row = records.agg(avg_int("avg_daily_steps").alias("mean_steps"),
-                      avg_decimal6("avg_sleep_hours").alias("mean_sleep"),
-                      p75.alias("p75")).first()
-    return row.asDict()
+    found = records.agg(avg_int("avg_daily_steps").alias("mean_steps"),
+                        avg_decimal6("avg_sleep_hours").alias("mean_sleep"),
+                        p75.alias("p75")).first().asDict()
+    if approximate and found["p75"] is not None:
+        # Many records may share the value; the next smaller one is then nearer to the share.
+        minutes = F.col("avg_exercise_minutes")
+        below = records.agg(F.max(F.when(minutes < found["p75"], minutes)).alias("value"), F.count(minutes).alias("n"),
+                            F.count_if(minutes < found["p75"]).alias("less"),
+                            F.count_if(minutes <= found["p75"]).alias("up_to")).first()
+        if below.value is not None and abs(below.less / below.n - 0.75) < abs(below.up_to / below.n - 0.75):
+            found["p75"] = below.value
+    return found
 
 
 def overtraining(metrics: DataFrame, approximate: bool = False, stress_above: str = "7.0", workouts_above: int = 4,
@@ -83,24 +88,25 @@ _PROFILE_INPUT = ("record_id", "user_id", "date", "avg_daily_steps", "avg_sleep_
 
 
 def _user_aggregates(records: DataFrame) -> DataFrame:
-    """Per-user aggregates attached to each record.
+    """Per-user aggregates attached to each record, as windows over the user's rows.
 
-    They are computed once per user with a grouped aggregate (partial
-    aggregation before the shuffle, so a user with many records is combined
-    map-side) and joined back on user_id.  The calorie variance is exact: with
-    count n, sum t and sum of squares q (as integers), the variance in
-    hundredths rounded half up is (200 (n q - t²) + n (n - 1)) div (2 n (n - 1)).
+    The calorie variance is exact: with count n, sum t and sum of squares q (as
+    integers), the variance in hundredths rounded half up is
+    (200 (n q - t²) + n (n - 1)) div (2 n (n - 1)).
     """
+    user = Window.partitionBy("user_id")
     c = F.col("avg_daily_calories").cast("long")
-    per_user = records.groupBy("user_id").agg(
-        F.sum(F.col("avg_daily_steps").cast("long")).alias("TotalStepsPerUser"),
-        avg_decimal6("avg_sleep_hours").alias("AvgSleepPerUser"),
-        F.min("avg_heart_rate").alias("MinHeartRatePerUser"),
-        F.max("avg_heart_rate").alias("MaxHeartRatePerUser"),
-        F.count(F.lit(1)).alias("TotalRecordsPerUser"),
-        F.count(c).cast("decimal(38,0)").alias("_cn"),
-        F.sum(c).cast("decimal(38,0)").alias("_ct"),
-        F.sum(c * c).cast("decimal(38,0)").alias("_cq"))
+    per_user = records.withColumns({
+        "TotalStepsPerUser": F.sum(F.col("avg_daily_steps").cast("long")).over(user),
+        "_sleep": F.sum("avg_sleep_hours").over(user),
+        "_nights": F.count("avg_sleep_hours").over(user),
+        "MinHeartRatePerUser": F.min("avg_heart_rate").over(user),
+        "MaxHeartRatePerUser": F.max("avg_heart_rate").over(user),
+        "TotalRecordsPerUser": F.count(F.lit(1)).over(user),
+        "_cn": F.count(c).over(user).cast("decimal(38,0)"),
+        "_ct": F.sum(c).over(user).cast("decimal(38,0)"),
+        "_cq": F.sum(c * c).over(user).cast("decimal(38,0)"),
+    }).withColumn("AvgSleepPerUser", F.expr(mean_decimal6_sql("_sleep", "_nights")))
     num, den = "(_cn * _cq - _ct * _ct)", "(_cn * (_cn - 1))"
     per_user = (per_user
                 .withColumn("CalorieVariancePerUser", F.expr(
@@ -109,20 +115,19 @@ def _user_aggregates(records: DataFrame) -> DataFrame:
                 .withColumn("CalorieStdDevPerUser", F.expr(
                     f"CASE WHEN _cn >= 2 THEN CAST(round(sqrt(CAST({num} AS DOUBLE) / CAST({den} AS DOUBLE)), 2)"
                     " AS DECIMAL(10,2)) END"))
-                .drop("_cn", "_ct", "_cq"))
-    return records.join(per_user, "user_id")
+                .drop("_cn", "_ct", "_cq", "_sleep", "_nights"))
+    return per_user
 
 
 _AGG_COLUMNS = ("TotalStepsPerUser", "AvgSleepPerUser", "MinHeartRatePerUser", "MaxHeartRatePerUser",
                 "TotalRecordsPerUser", "CalorieStdDevPerUser", "CalorieVariancePerUser")
 
 
-def user_window_profile(metrics: DataFrame, window_row_limit: int = WINDOW_ROW_LIMIT) -> DataFrame:
+def user_window_profile(metrics: DataFrame) -> DataFrame:
     """Per record: seven per-user aggregates and four rankings partitioned as
     the report first defined them: row number within date (by user, record),
     rank within workout frequency (by user), dense rank within sleep (by
-    user) and quartile within steps (by user, record).  Partitions larger
-    than ``window_row_limit`` rows are ranked with range partitioning."""
+    user) and quartile within steps (by user, record)."""
     records = distinct_records(metrics, _PROFILE_INPUT, by_user=True)
     prof = _user_aggregates(records)
     specs = [
@@ -131,27 +136,27 @@ def user_window_profile(metrics: DataFrame, window_row_limit: int = WINDOW_ROW_L
         ("SleepRankByDate", "avg_sleep_hours", ["user_id"], "dense_rank"),
         ("QuartileBySteps", "avg_daily_steps", ["user_id", "record_id"], "ntile:4"),
     ]
-    prof = rank_columns(prof, specs, unique_key="record_id", window_row_limit=window_row_limit, size_source=metrics)
+    prof = rank_columns(prof, specs, unique_key="record_id")
     return prof.select("record_id", "user_id", *_AGG_COLUMNS, "RowNumByDate", "workout_frequency",
                        "RowNumByWorkoutFrequency", "avg_sleep_hours", "SleepRankByDate", "avg_daily_steps",
                        "QuartileBySteps")
 
 
-def user_window_profile_intended(metrics: DataFrame, window_row_limit: int = WINDOW_ROW_LIMIT) -> DataFrame:
+def user_window_profile_intended(metrics: DataFrame) -> DataFrame:
     """The window report with all four rankings computed within each user
     (ascending, nulls first; record_id breaks ties for the row number and the
-    quartile).  Users with more than ``window_row_limit`` records are ranked
-    with range partitioning."""
-    records = distinct_records(metrics, _PROFILE_INPUT, by_user=True)
-    prof = _user_aggregates(records)
-    specs = [
-        ("RowNumByDate", "user_id", ["date", "record_id"], "row_number"),
-        ("StepRankByDate", "user_id", ["avg_daily_steps"], "rank"),
-        ("SleepRankByDate", "user_id", ["avg_sleep_hours"], "dense_rank"),
-        ("_steps_rn", "user_id", ["avg_daily_steps", "record_id"], "row_number"),
-    ]
-    prof = rank_columns(prof, specs, unique_key="record_id", window_row_limit=window_row_limit, size_source=metrics)
-    prof = prof.withColumn("QuartileBySteps", ntile_from_position("_steps_rn", "TotalRecordsPerUser", 4))
+    quartile)."""
+    prof = _user_aggregates(distinct_records(metrics, _PROFILE_INPUT, by_user=True))
+
+    def user(*order: str):
+        return Window.partitionBy("user_id").orderBy(*[F.col(o).asc_nulls_first() for o in order])
+
+    prof = prof.withColumns({
+        "RowNumByDate": F.row_number().over(user("date", "record_id")).cast("long"),
+        "StepRankByDate": F.rank().over(user("avg_daily_steps")).cast("long"),
+        "SleepRankByDate": F.dense_rank().over(user("avg_sleep_hours")).cast("long"),
+        "QuartileBySteps": F.ntile(4).over(user("avg_daily_steps", "record_id")).cast("long"),
+    })
     return prof.select("record_id", "user_id", "date", *_AGG_COLUMNS, "RowNumByDate", "StepRankByDate",
                        "SleepRankByDate", "QuartileBySteps", "avg_sleep_hours", "avg_daily_steps")
 
@@ -197,47 +202,32 @@ FROM r JOIN a USING (user_id)
 """
 
 
-def _navigation(metrics: DataFrame, window_row_limit: int = WINDOW_ROW_LIMIT) -> DataFrame:
-    cols = ("record_id", "user_id", "date", "avg_daily_steps", "avg_sleep_hours")
-    if largest_group(metrics, "user_id") <= window_row_limit:
-        records = distinct_records(metrics, cols, by_user=True)
-        w = Window.partitionBy("user_id").orderBy("date", "record_id")
-        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return (records
-                .withColumn("PrevDaySteps", F.lag("avg_daily_steps", 1, 0).over(w).cast("int"))
-                .withColumn("NextDaySteps", F.lead("avg_daily_steps", 1).over(w).cast("int"))
-                .withColumn("FirstSleepRecord", F.first("avg_sleep_hours").over(whole))
-                .withColumn("LastSleepRecord", F.last("avg_sleep_hours").over(whole))
-                .withColumn("SevenDayRollingSteps",
-                            F.sum("avg_daily_steps").over(w.rowsBetween(-6, 0)).cast("decimal(10,2)")))
-    # Users too large for one task: positions by range numbering, neighbours
-    # by shift joins, first and last by grouped aggregates.
-    numbered = number_within(distinct_records(metrics, cols), "user_id", ["date", "record_id"], "record_id",
-                             "_i", "_n")
-    shifted = shifted_values(numbered, "user_id", "_i", "avg_daily_steps", [1, 2, 3, 4, 5, 6, -1], "_s")
-    ends = ends_of(numbered, "user_id", "_i", "avg_sleep_hours", "FirstSleepRecord", "LastSleepRecord")
-    window = [F.col("avg_daily_steps")] + [F.col(f"_s{d}") for d in range(1, 7)]
-    total = sum((F.coalesce(c.cast("long"), F.lit(0)) for c in window[1:]), F.coalesce(window[0].cast("long"), F.lit(0)))
-    present = sum((c.isNotNull().cast("int") for c in window[1:]), window[0].isNotNull().cast("int"))
-    return (shifted.join(ends, "user_id")
-            .withColumn("PrevDaySteps", F.when(F.col("_i") == 1, F.lit(0)).otherwise(F.col("_s1")).cast("int"))
-            .withColumn("NextDaySteps", F.col(shift_name("_s", -1)).cast("int"))
-            .withColumn("SevenDayRollingSteps", F.when(present > 0, total).cast("decimal(10,2)")))
-
-
-def user_window_navigation(metrics: DataFrame, window_row_limit: int = WINDOW_ROW_LIMIT) -> DataFrame:
+def _navigation(metrics: DataFrame) -> DataFrame:
+    records = distinct_records(metrics, ("record_id", "user_id", "date", "avg_daily_steps", "avg_sleep_hours"), by_user=True)
+    w = Window.partitionBy("user_id").orderBy("date", "record_id")
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (records
+            .withColumn("PrevDaySteps", F.lag("avg_daily_steps", 1, 0).over(w).cast("int"))
+            .withColumn("NextDaySteps", F.lead("avg_daily_steps", 1).over(w).cast("int"))
+            .withColumn("FirstSleepRecord", F.first("avg_sleep_hours").over(whole))
+            .withColumn("LastSleepRecord", F.last("avg_sleep_hours").over(whole))
+            .withColumn("SevenDayRollingSteps",
+                        F.sum("avg_daily_steps").over(w.rowsBetween(-6, 0)).cast("decimal(10,2)")))
+
+
+def user_window_navigation(metrics: DataFrame) -> DataFrame:
     """Per record: previous steps (0 first), the user's first and last sleep,
     and the seven-row rolling sum of steps; sorted by user."""
-    return (_navigation(metrics, window_row_limit)
+    return (_navigation(metrics)
             .select("record_id", "user_id", "date", "PrevDaySteps", "FirstSleepRecord", "LastSleepRecord",
                     "SevenDayRollingSteps")
             .orderBy("user_id"))
 
 
-def user_window_navigation_intended(metrics: DataFrame, window_row_limit: int = WINDOW_ROW_LIMIT) -> DataFrame:
+def user_window_navigation_intended(metrics: DataFrame) -> DataFrame:
     """The navigation report with the next record's steps, sorted by user,
     date and record."""
-    return (_navigation(metrics, window_row_limit)
+    return (_navigation(metrics)
             .select("record_id", "user_id", "date", "PrevDaySteps", "NextDaySteps", "FirstSleepRecord",
                     "LastSleepRecord", "SevenDayRollingSteps")
             .orderBy("user_id", "date", "record_id"))

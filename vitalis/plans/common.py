@@ -28,8 +28,7 @@ def distinct_records(metrics: DataFrame, columns: Sequence[str] = METRIC_COLUMNS
     cols = list(dict.fromkeys(["record_id", *columns]))
     projected = metrics.select(*cols)
     if by_user:
-        # Only for callers that have checked that no user's rows (copies
-        # included) exceed what one task holds.
+        # A user has one record a day and few copies, which always fit a task.
         projected = projected.repartition("user_id")
     return projected.distinct()
 

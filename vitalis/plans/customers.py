@@ -112,11 +112,19 @@ LEFT JOIN geo_location g ON c.location_id = g.location_id
 
 
 def customer_locations_full(customers: DataFrame, geo: DataFrame) -> DataFrame:
-    """Full join of customers and places on location."""
+    """Full join of customers and places on location.
+
+    Most customers share a few places, and Spark can't split a skewed full join.  The
+    customers are therefore left-joined with the small place table, and the places
+    that no customer names are added.
+    """
     people = distinct_customers(customers, ("user_id", "age", "gender", "location_id"))
     places = _places(geo)
-    joined = people.join(places, people["location_id"] == places["place_id"], "full")
-    return joined.select("user_id", "age", "gender", "city", "place_id")
+    joined = join_small(people, places, people["location_id"] == F.col("place_id"), "left")
+    used = people.select(F.col("location_id").alias("place_id")).distinct()
+    unused = places.join(used, "place_id", "left_anti")
+    columns = ("user_id", "age", "gender", "city", "place_id")
+    return joined.select(*columns).unionByName(unused, allowMissingColumns=True).select(*columns)
 
 
 def customer_locations_unmatched(customers: DataFrame, geo: DataFrame) -> DataFrame:
@@ -138,23 +146,15 @@ WHERE c.user_id IS NULL OR g.city IS NULL
 """
 
 
-# Pages ending within this many rows are taken as a top-k per task, merged on the driver.
-TOP_K_ROW_LIMIT = 100_000
-
-
 def customer_page(customers: DataFrame, offset: int = 20, size: int = 20) -> DataFrame:
     """Rows ``offset + 1`` to ``offset + size`` of the customers ordered by age
     (nulls first), then user_id.
 
-    A page near the start is a top-k per task (Spark's TakeOrderedAndProject);
-    a deep page, whose top-k would be large, numbers all rows with range
-    partitioning and keeps the page's numbers instead.
+    All rows are numbered with range partitioning and the page's numbers are kept,
+    so a page costs the same wherever it lies.
     """
     order = [F.col("age").asc_nulls_first(), F.col("user_id")]
-    people = distinct_customers(customers)
-    if offset + size <= TOP_K_ROW_LIMIT:
-        return people.orderBy(*order).offset(offset).limit(size)
-    numbered = global_row_number(people, order, name="_page_row")
+    numbered = global_row_number(distinct_customers(customers), order, name="_page_row")
     return (numbered.filter(F.col("_page_row").between(offset + 1, offset + size))
             .orderBy("_page_row").drop("_page_row"))
 

@@ -4,12 +4,9 @@ The score of a daily record is ``steps div 200 + sleep * 5 - heart_rate div 3``
 truncated and clamped to 0..100.  The trend adds each record's previous steps
 within its user, and the report summarises the trend per user.
 
-When the largest user's records fit one task, every per-user step shares one
-hash partitioning on user_id (one shuffle of the metrics).  Beyond that,
-positions come from range-partitioned numbering and neighbouring records from
-joins on (user, position), so no user is confined to one task.  The fanned-out
-report sorts only its n-row record table and generates the n² copies in
-report order.
+A user has one record a day, so every per-user step is a Spark window, and they all
+share one hash partitioning on user_id (one shuffle of the metrics).  The fanned-out
+report sorts only its n-row record table and generates the n² copies in report order.
 """
 
 from __future__ import annotations
@@ -18,8 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalis.functions.expressions import avg_decimal6, avg_int, health_score
-from vitalis.operators.ordering import WINDOW_ROW_LIMIT
-from vitalis.operators.sequences import group_size_stats, largest_group, number_within, shifted_values
 from vitalis.plans.common import distinct_records
 
 # The rolling mean covers a row and this many rows before it.
@@ -66,31 +61,10 @@ def _trend(records: DataFrame) -> DataFrame:
             .withColumn("health_score", health_score()))
 
 
-def _trend_spread(records: DataFrame) -> DataFrame:
-    """The trend without per-user windows, for users too large for one task."""
-    numbered = number_within(records, "user_id", ["date", "record_id"], "record_id", "_i", "_n")
-    shifted = shifted_values(numbered, "user_id", "_i", "avg_daily_steps", [1], "_prev")
-    prev = F.when(F.col("_i") == 1, F.col("avg_daily_steps")).otherwise(F.col("_prev1")).cast("int")
-    return (shifted.withColumn("prev_day_steps", prev)
-            .withColumn("step_difference", (F.col("avg_daily_steps") - F.col("prev_day_steps")).cast("int"))
-            .withColumn("health_score", health_score())
-            .drop("_prev1"))
-
-
-def _fits_windows(metrics: DataFrame, window_row_limit: int) -> bool:
-    """Whether every user's records fit one task.  Counted over the rows
-    before de-duplication (an upper bound), with map-side partial aggregation."""
-    return largest_group(metrics, "user_id") <= window_row_limit
-
-
-def user_daily_trend(metrics: DataFrame, window_row_limit: int = WINDOW_ROW_LIMIT) -> DataFrame:
+def user_daily_trend(metrics: DataFrame) -> DataFrame:
     """For every record: the previous record's steps (the record's own on a
-    user's first record), the step difference and the health score.  Users
-    with more than ``window_row_limit`` records are handled without windows."""
-    if _fits_windows(metrics, window_row_limit):
-        trend = _trend(distinct_records(metrics, _TREND_INPUT, by_user=True))
-    else:
-        trend = _trend_spread(distinct_records(metrics, _TREND_INPUT))
+    user's first record), the step difference and the health score."""
+    trend = _trend(distinct_records(metrics, _TREND_INPUT, by_user=True))
     return trend.select(
         "user_id", "record_id", "date", "avg_daily_steps", "avg_sleep_hours", "avg_heart_rate",
         "prev_day_steps", "step_difference", "health_score")
@@ -130,34 +104,14 @@ def _per_user_figures(trend: DataFrame) -> DataFrame:
     return with_int_mean_over(figures, "step_difference", whole, "avg_step_difference")
 
 
-def _figures_spread(trend: DataFrame) -> DataFrame:
-    """Per-user figures by grouped aggregates (for the spread path)."""
-    per_user = trend.groupBy("user_id").agg(
-        F.max_by("health_score", "_i").alias("latest_health_score"),
-        F.max("health_score").alias("max_health_score"),
-        F.sum("step_difference").alias("_mean_sum"),
-        F.count("step_difference").alias("_mean_cnt"))
-    per_user = per_user.withColumn("avg_step_difference", F.expr("CAST(_mean_sum div _mean_cnt AS INT)")).drop(
-        "_mean_sum", "_mean_cnt")
-    return trend.join(per_user, "user_id")
-
-
-def _report_inputs(metrics: DataFrame, window_row_limit: int, largest_user: int | None = None) -> DataFrame:
+def _report_inputs(metrics: DataFrame) -> DataFrame:
     """Per distinct record: the trend, the per-user figures, the record's
     position ``_i`` among the user's ``_n`` records, and ``_s0`` .. ``_s7``,
     the steps of the record and of the seven records before it (null where
     there is no such record or its steps are null)."""
-    fits = (largest_user <= window_row_limit) if largest_user is not None else _fits_windows(metrics, window_row_limit)
-    if fits:
-        figures = _per_user_figures(_trend(distinct_records(metrics, _TREND_INPUT, by_user=True)))
-        w = _by_user()
-        for d in range(1, _WINDOW_ROWS + 1):
-            figures = figures.withColumn(f"_s{d}", F.lag("avg_daily_steps", d).over(w))
-    else:
-        figures = _figures_spread(_trend_spread(distinct_records(metrics, _TREND_INPUT)))
-        figures = shifted_values(figures, "user_id", "_i", "avg_daily_steps", list(range(1, _WINDOW_ROWS + 1)),
-                                 "_s")
-    return figures.withColumn("_s0", F.col("avg_daily_steps"))
+    figures = _per_user_figures(_trend(distinct_records(metrics, _TREND_INPUT, by_user=True)))
+    return figures.withColumns({f"_s{d}": F.lag("avg_daily_steps", d).over(_by_user()) if d else F.col("avg_daily_steps")
+                                for d in range(_WINDOW_ROWS + 1)})
 
 
 def _lag_arrays(df: DataFrame) -> DataFrame:
@@ -175,14 +129,14 @@ def _lag_arrays(df: DataFrame) -> DataFrame:
             .withColumn("_cv", F.array(*cum_v)).withColumn("_cc", F.array(*cum_c)))
 
 
-def health_score_report_per_user(metrics: DataFrame, window_row_limit: int = WINDOW_ROW_LIMIT) -> DataFrame:
+def health_score_report_per_user(metrics: DataFrame) -> DataFrame:
     """The health score report with each record counted once.
 
     Per record: the user's latest score, mean step difference (integer),
     maximum score and record count, and the truncated mean of the non-null
     steps over the record and the six before it.
     """
-    rows = _lag_arrays(_report_inputs(metrics, window_row_limit))
+    rows = _lag_arrays(_report_inputs(metrics))
     last = _WINDOW_ROWS - 1
     out = rows.withColumn("_tot", F.expr(f"element_at(_lv, 1) + element_at(_cv, {last + 1})")).withColumn(
         "_cnt", F.expr(f"element_at(_lc, 1) + element_at(_cc, {last + 1})"))
@@ -193,8 +147,7 @@ def health_score_report_per_user(metrics: DataFrame, window_row_limit: int = WIN
             .orderBy(F.col("latest_health_score").desc_nulls_last(), "user_id", "date", "record_id"))
 
 
-def health_score_report(metrics: DataFrame, num_partitions: int | None = None, chunk_rows: int = 64,
-                        window_row_limit: int = WINDOW_ROW_LIMIT) -> DataFrame:
+def health_score_report(metrics: DataFrame, num_partitions: int | None = None, chunk_rows: int = 64) -> DataFrame:
     """The health score report in its original, fanned-out form.
 
     The per-user trend is applied once per record of the user, so a user with
@@ -204,11 +157,9 @@ def health_score_report(metrics: DataFrame, num_partitions: int | None = None, c
     record's six predecessors: copy k of record i sees min(k, 7) copies of
     record i and the rest from the records before it.
 
-    Plan: one per-user window over the n-row record table (or, for users with
-    more than ``window_row_limit`` records, range-partitioned numbering and
-    shift joins) computes everything a copy needs: its position, the user's
-    figures and the steps of the seven records before it.  The copies of each record are then cut into chunks of at
-    most ``chunk_rows``, and the chunk table, whose rows stand for equal
+    Plan: one per-user window over the n-row record table computes everything a
+    copy needs: its position, the user's figures and the steps of the seven records
+    before it.  The copies of each record are then cut into chunks of at most ``chunk_rows``, and the chunk table, whose rows stand for equal
     amounts of output, is range-partitioned on the report order over
     ``num_partitions`` tasks (default: enough for about
     ``FANOUT_ROWS_PER_TASK`` output rows each, and at least the shuffle
@@ -216,10 +167,9 @@ def health_score_report(metrics: DataFrame, num_partitions: int | None = None, c
     task generates its chunks' copies in place, so the n² rows are spread
     evenly, come out in report order, and are never shuffled or sorted.
     """
-    # One aggregate gives the largest user (window or spread path) and the
-    # output size, sum of n² (counted before de-duplication: an upper bound).
-    largest, output_rows = group_size_stats(metrics, "user_id")
-    figures = _lag_arrays(_report_inputs(metrics, window_row_limit, largest))
+    # The output size, sum of n² (counted before de-duplication: an upper bound), sets the number of tasks.
+    output_rows = metrics.groupBy("user_id").count().agg(F.sum(F.col("count") * F.col("count"))).first()[0] or 0
+    figures = _lag_arrays(_report_inputs(metrics))
     keep = ["user_id", "latest_health_score", "avg_step_difference", "max_health_score", "_n", "_i",
             "_lv", "_lc", "_cv", "_cc"]
     chunk = int(chunk_rows)
