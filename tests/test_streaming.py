@@ -97,3 +97,53 @@ def test_sync_health_matches_sql(spark, sf001, odd):
     from vitalis import jobs
     for root in (sf001, odd):
         assert_same(jobs.device_sync_health(spark, root), root, sy.DEVICE_SYNC_HEALTH_SQL)
+
+
+def _stream_in_batches(spark, tmp_path, batches, start):
+    """Land each batch of sessions as a file of its own and run the stream after each."""
+    landing = str(tmp_path / "landing")
+    for rows in batches:
+        rows.coalesce(1).write.mode("append").parquet(landing)
+        start(landing).awaitTermination()
+
+
+def test_a_later_clash_empties_the_day(spark, sf001, tmp_path):
+    cust, dev, geo = (read_table(spark, sf001, t) for t in ("customers", "devices", "geo_location"))
+    sessions = read_table(spark, sf001, "device_sessions")
+    kept, _ = engagement.user_device_activity(sessions, cust, dev, geo)
+    key = kept.orderBy("session_start").first()
+    one = sessions.filter((F.col("user_id") == key.user_id) & (F.col("device_id") == key.device_id)
+                          & (F.col("session_start") == F.lit(key.session_start).cast("timestamp_ntz"))).limit(1)
+    clash = one.withColumn("session_end", F.expr("session_end + INTERVAL 7 MINUTES"))
+    old = one.withColumns({c: F.expr(f"{c} - INTERVAL 900 DAYS") for c in ("session_start", "session_end")})
+    out, seen = str(tmp_path / "out"), []
+
+    def start(landing):
+        if seen:
+            seen.append(ss.read_activity(spark, out).count())
+        seen.append(None)
+        return ss.start_engagement_stream(ss.session_stream(spark, landing), cust, dev, geo, out, str(tmp_path / "ck"))
+
+    _stream_in_batches(spark, tmp_path, [old, one, clash], start)
+    assert [n for n in seen if n is not None] == [0, 1]
+    assert ss.read_activity(spark, out).count() == 0
+    want, _ = engagement.user_device_activity(old.unionByName(one).unionByName(clash), cust, dev, geo)
+    assert want.count() == 0
+
+
+def test_stopping_before_the_switch_loses_nothing(spark, tmp_path, monkeypatch):
+    from vitalis.streaming.versions import VersionedTable
+    table = VersionedTable(spark, str(tmp_path / "t"), sy.STATUS_SCHEMA, sy.BUCKET)
+    rows = lambda n, ids: spark.createDataFrame([(f"D{k}", n, 0, 0, None, None, k % 2) for k in ids], sy.STATUS_SCHEMA)
+    table.replace(rows(1, range(6)), [0, 1], 0)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(VersionedTable, "_publish", lambda *a: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            table.replace(rows(2, [0, 2, 4]), [0], 1)
+    assert {r.device_id: r.attempts for r in table.read().collect()} == {f"D{k}": 1 for k in range(6)}
+    for _ in range(2):  # the replayed batch may run again after its switch, too
+        old = table.read([0], before=1)
+        table.replace(old.withColumn("attempts", F.col("attempts") + 1), [0], 1)
+    assert {r.device_id: r.attempts for r in table.read().collect()} == {f"D{k}": 1 + (k % 2 == 0) for k in range(6)}
+    table.replace(rows(3, []), [0], 2)
+    assert table.read().count() == 3

@@ -18,6 +18,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vitalis.functions.expressions import days_between, label, minutes_crossed, to_datetime, ts_lit, weekday_name
 from vitalis.operators.constraints import Rule, length_violations, passing, rule_violations, within_lengths
@@ -271,9 +272,23 @@ ENRICHED_SESSIONS_SQL = "WITH " + _ENRICHED_SQL_BODY + "SELECT * FROM e"
 
 # Activity table --------------------------------------------------------------------------------------
 
-ACTIVITY_COLUMNS = ("user_id", "device_id", "device_type", "session_start", "session_end", "session_duration",
-                    "device_status", "country", "city", "device_age_days", "session_hour", "session_day",
-                    "is_weekend", "activity_level")
+ACTIVITY_SCHEMA = T.StructType([
+    T.StructField("user_id", T.StringType(), False, {"max_length": 10}),
+    T.StructField("device_id", T.StringType(), False, {"max_length": 10}),
+    T.StructField("device_type", T.StringType()),
+    T.StructField("session_start", T.TimestampNTZType(), False),
+    T.StructField("session_end", T.TimestampNTZType(), False),
+    T.StructField("session_duration", T.IntegerType()),
+    T.StructField("device_status", T.StringType()),
+    T.StructField("country", T.StringType()),
+    T.StructField("city", T.StringType()),
+    T.StructField("device_age_days", T.IntegerType()),
+    T.StructField("session_hour", T.IntegerType()),
+    T.StructField("session_day", T.StringType()),
+    T.StructField("is_weekend", T.BooleanType()),
+    T.StructField("activity_level", T.StringType()),
+])
+ACTIVITY_COLUMNS = tuple(ACTIVITY_SCHEMA.names)
 ACTIVITY_KEY = ("user_id", "device_id", "session_start")
 
 

@@ -1,10 +1,9 @@
 """Streaming jobs over the device sync log: per-device sync health and the
 last-sync merge into devices.
 
-State tables are bucketed by a hash of device_id.  A micro-batch rewrites
-only the buckets it touched: the bucket's current rows are read, merged with
-the batch, checkpointed (so the write never reads the files it replaces) and
-written back with dynamic partition overwrite.
+State tables are bucketed by a hash of device_id.  A micro-batch merges its rows into
+the buckets it touched and publishes them as a new version of the table, so a run may
+stop at any point without losing a device.
 """
 
 from __future__ import annotations
@@ -15,10 +14,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from vitalis.functions.expressions import label
-from vitalis.plans.maintenance import path_exists
 from vitalis.session import ensure_checkpoint_dir
 from vitalis.sources.tables import SCHEMAS
-from vitalis.streaming.common import bucket_of, overwrite_partitions, read_partitions, touched_values
+from vitalis.streaming.common import bucket_of, touched_values
+from vitalis.streaming.versions import VersionedTable
 
 BUCKET = "_bucket"
 STATUS_COLUMNS = ("device_id", "attempts", "successes", "failures", "last_attempt_at", "last_success_at")
@@ -33,6 +32,9 @@ STATUS_SCHEMA = T.StructType([
 ])
 
 
+_DEVICES_STORED = T.StructType([*SCHEMAS["devices"].fields, T.StructField(BUCKET, T.IntegerType())])
+
+
 def sync_log_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(SCHEMAS["device_sync_log"])
     if files_per_batch:
@@ -40,16 +42,12 @@ def sync_log_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
     return reader.parquet(landing_dir)
 
 
-def _upsert_buckets(batch: DataFrame, path: str, schema: T.StructType, key: str, buckets: int, merge) -> None:
-    """Merge ``batch`` into the bucketed table at ``path`` with ``merge(old, batch)``."""
-    spark = batch.sparkSession
+def _upsert_buckets(table: VersionedTable, batch: DataFrame, key: str, buckets: int, merge, batch_id: int) -> None:
+    """Merge ``batch`` into a bucketed table with ``merge(old, batch)``."""
     rows = batch.withColumn(BUCKET, bucket_of(key, buckets))
     touched = touched_values(rows, BUCKET)
-    if not touched:
-        return
-    old = read_partitions(spark, path, schema, BUCKET, touched) if path_exists(spark, path) else rows.limit(0)
-    merged = merge(old, rows).checkpoint()
-    overwrite_partitions(merged, path, [BUCKET])
+    if touched:
+        table.replace(merge(table.read(touched, before=batch_id), rows), touched, batch_id)
 
 
 def sync_status(log: DataFrame) -> DataFrame:
@@ -89,7 +87,7 @@ def start_sync_status_stream(log: DataFrame, out_dir: str, checkpoint_dir: str,
     must be restarted with the store it was created with."""
     spark = log.sparkSession
     ensure_checkpoint_dir(spark)
-    path = f"{out_dir}/sync_status"
+    table = VersionedTable(spark, f"{out_dir}/sync_status", STATUS_SCHEMA, BUCKET)
     counts = _status_agg(log.filter(F.col("device_id").isNotNull())
                          .dropDuplicates(["device_id", "sync_date", "sync_status"]))
 
@@ -97,7 +95,7 @@ def start_sync_status_stream(log: DataFrame, out_dir: str, checkpoint_dir: str,
         def merge(old: DataFrame, new: DataFrame) -> DataFrame:
             return old.join(new.select("device_id"), "device_id", "left_anti").unionByName(new)
 
-        _upsert_buckets(batch.select(*STATUS_COLUMNS), path, STATUS_SCHEMA, "device_id", buckets, merge)
+        _upsert_buckets(table, batch.select(*STATUS_COLUMNS), "device_id", buckets, merge, batch_id)
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(process)
               .option("checkpointLocation", checkpoint_dir))
@@ -128,7 +126,7 @@ def _start_with(spark: SparkSession, writer, settings: dict[str, str]) -> Stream
 
 
 def read_sync_status(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(STATUS_SCHEMA).parquet(f"{out_dir}/sync_status").select(*STATUS_COLUMNS)
+    return VersionedTable(spark, f"{out_dir}/sync_status", STATUS_SCHEMA, BUCKET).read().select(*STATUS_COLUMNS)
 
 
 def start_device_last_sync_stream(log: DataFrame, devices: DataFrame, out_dir: str, checkpoint_dir: str,
@@ -142,11 +140,10 @@ def start_device_last_sync_stream(log: DataFrame, devices: DataFrame, out_dir: s
     """
     spark = log.sparkSession
     ensure_checkpoint_dir(spark)
-    path = f"{out_dir}/devices"
     columns = devices.columns
-    schema = T.StructType([*devices.schema.fields, T.StructField(BUCKET, T.IntegerType())])
-    if not path_exists(spark, path):
-        overwrite_partitions(devices.withColumn(BUCKET, bucket_of("device_id", buckets)), path, [BUCKET])
+    table = VersionedTable(spark, f"{out_dir}/devices", _DEVICES_STORED, BUCKET)
+    if not table.exists():
+        table.replace(devices.withColumn(BUCKET, bucket_of("device_id", buckets)), [], -1)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         ok = (F.col("device_id").isNotNull() & F.col("sync_date").isNotNull() & (label("sync_status") == "success"))
@@ -157,14 +154,14 @@ def start_device_last_sync_stream(log: DataFrame, devices: DataFrame, out_dir: s
             return joined.withColumn("last_sync_date", F.greatest("last_sync_date", "_synced")).select(
                 *columns, BUCKET)
 
-        _upsert_buckets(latest, path, schema, "device_id", buckets, merge)
+        _upsert_buckets(table, latest, "device_id", buckets, merge, batch_id)
 
     writer = log.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     return writer.trigger(availableNow=True).start() if available_now else writer.start()
 
 
 def read_devices(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/devices").drop(BUCKET)
+    return VersionedTable(spark, f"{out_dir}/devices", _DEVICES_STORED, BUCKET).read().drop(BUCKET)
 
 
 DEVICE_SYNC_HEALTH_SQL = """
