@@ -5,7 +5,7 @@ from vitalis.sources.tables import read_table
 
 def test_held_out_auc(spark, sf001):
     tables = [read_table(spark, sf001, t) for t in ("customers", "health_metrics", "device_sessions", "purchases")]
-    _, auc = lapse.train_lapse_model(*tables)
+    _, auc = lapse.train_lapse_model(*tables, holdout_share=0.2)
     assert auc > 0.65
 
 

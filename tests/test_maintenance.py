@@ -140,3 +140,31 @@ def test_never_replaces_foreign_data(spark, sf001, tmp_path):
     ours = str(tmp_path / "ours")
     maintenance.write_table(read_table(spark, sf001, "coaches"), ours)
     assert maintenance.write_table(read_table(spark, sf001, "coaches"), ours, mode="overwrite").count() > 0
+
+
+def test_empty_archive_can_be_renamed(spark, sf001, tmp_path):
+    path, none = str(tmp_path / "archive"), read_table(spark, sf001, "health_metrics").limit(0)
+    maintenance.archive_metrics(none, read_table(spark, sf001, "customers"), path)
+    ns = maintenance.create_namespace(spark, "empty_archive_test", str(tmp_path / "catalog"))
+    maintenance.register_table(spark, ns, "archive", path, maintenance.ARCHIVE_SCHEMA, "month_date")
+    history = maintenance.rename_table(spark, ns, "archive", "history")
+    assert history.count() == 0 and set(history.columns) == set(maintenance.ARCHIVE_COLUMNS)
+
+
+def test_a_failed_move_is_finished_by_the_next_run(spark, odd, tmp_path, monkeypatch):
+    m, c = read_table(spark, odd, "health_metrics"), read_table(spark, odd, "customers")
+    path, real = str(tmp_path / "archive"), maintenance._fs
+
+    class Stuck:
+        def __init__(self, fs):
+            self._fs = fs
+
+        def __getattr__(self, name):
+            return (lambda *a: False) if name == "rename" else getattr(self._fs, name)
+
+    with monkeypatch.context() as broken:
+        broken.setattr(maintenance, "_fs", lambda s, p: (Stuck(real(s, p)[0]), real(s, p)[1]))
+        with pytest.raises(OSError):
+            maintenance.archive_metrics(m, c, path)
+    whole = maintenance.archive_metrics(m, c, str(tmp_path / "other"))
+    assert sorted(map(tuple, maintenance.archive_metrics(m, c, path).collect())) == sorted(map(tuple, whole.collect()))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalis.operators.constraints import enforce
-from vitalis.plans import analytics, engagement, lapse, maintenance, procedures, quality, recency, scoring
+from vitalis.plans import analytics, cohorts, engagement, lapse, maintenance, procedures, quality, recency, scoring
 from vitalis.plans import coaches as coaches_plans
 from vitalis.plans import customers as customers_plans
 from vitalis.session import ensure_checkpoint_dir, new_run_dir
@@ -166,6 +166,13 @@ def clean_customers(spark: SparkSession, root: str, out_dir: str | None = None)
     return engagement.clean_customers(customers)
 
 
+def customer_quarantine(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the customers that the clean stage sets aside, as stored, with each rule they break."""
+    out = out_dir or new_run_dir(spark, "customer_quarantine")
+    return maintenance.write_table(engagement.customer_quarantine(_t(spark, root, "customers")),
+                                   f"{out}/customer_quarantine", mode="overwrite")
+
+
 def clean_devices(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Writes the set-aside devices with their rules under ``out_dir`` and
     returns the clean devices."""
@@ -197,6 +204,8 @@ def user_device_activity(spark: SparkSession, root: str, out_dir: str | None = N
     kept, quarantined = engagement.user_device_activity(
         _t(spark, root, "device_sessions"), _t(spark, root, "customers"), _t(spark, root, "devices"),
         _t(spark, root, "geo_location"), materialize=True)
+    kept, misfits = maintenance.insert_by_position(kept, engagement.ACTIVITY_SCHEMA)
+    quarantined = quarantined.unionByName(misfits)
     out = out_dir or new_run_dir(spark, "user_device_activity")
     return maintenance.write_validated(kept, quarantined, f"{out}/user_device_activity",
                                        f"{out}/user_device_activity_quarantine")
@@ -295,7 +304,8 @@ def archive_rename_history(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_dir(spark, "archive_rename_history")
     archive_metrics(spark, root, out)
     ns = _namespace(spark, out)
-    maintenance.register_table(spark, ns, "health_metrics_archive", f"{out}/health_metrics_archive")
+    maintenance.register_table(spark, ns, "health_metrics_archive", f"{out}/health_metrics_archive",
+                               maintenance.ARCHIVE_SCHEMA, "month_date")
     history = maintenance.rename_table(spark, ns, "health_metrics_archive", "health_metrics_history")
     return history.select(*maintenance.ARCHIVE_COLUMNS)
 
@@ -396,10 +406,20 @@ def workout_device_update(spark: SparkSession, root: str, out_dir: str | None =
     folded = procedures.fold_workout_requests(_t(spark, root, "workout_update_requests"), metrics).checkpoint()
     maintenance.write_table(procedures.apply_to_metrics(metrics, folded), f"{out}/health_metrics", mode="overwrite")
     maintenance.write_table(procedures.apply_to_devices(devices, folded), f"{out}/devices", mode="overwrite")
-    maintenance.write_table(procedures.error_log_rows(folded), f"{out}/error_log", mode="append")
+    errors, log = procedures.error_log_rows(folded), f"{out}/error_log"
+    if maintenance.path_exists(spark, log):  # a rerun logs no request twice
+        errors = errors.join(spark.read.schema(errors.schema).parquet(log).select("request_id"), "request_id", "left_anti")
+    maintenance.write_table(errors, log, mode="append")
     return procedures.workout_outcomes(folded)
 
 
+def error_log_reset(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Runs the update routine, then empties its error log; returns the log's row counts before and after."""
+    out = out_dir or new_run_dir(spark, "error_log_reset")
+    workout_device_update(spark, root, out)
+    return spark.createDataFrame([maintenance.empty_in_place(spark, f"{out}/error_log")], "rows_removed long, rows_left long")
+
+
 def workout_updated_metrics(spark: SparkSession, root: str) -> DataFrame:
     return _workout(spark, root)["metrics"].select("record_id", "user_id", "date", "workout_frequency")
 
@@ -431,3 +451,24 @@ def device_sync_health(spark: SparkSession, root: str) -> DataFrame:
 def activity_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Rows the engagement job sets aside, each with the rule it breaks."""
     return _activity(spark, root)[1]
+
+
+def monthly_activity_current_only(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly activity report without the customers that have no record this month."""
+    return monthly_activity(spark, root).filter("records_this_month > 0")
+
+
+def retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return cohorts.retention_cohorts(_t(spark, root, "customers"), _t(spark, root, "health_metrics"))
+
+
+def purchase_effect(spark: SparkSession, root: str) -> DataFrame:
+    return cohorts.purchase_effect(_t(spark, root, "purchases"), _t(spark, root, "health_metrics"))
+
+
+def daily_wear_time(spark: SparkSession, root: str) -> DataFrame:
+    return cohorts.daily_wear_time(_t(spark, root, "device_sessions"))
+
+
+def shared_device_groups(spark: SparkSession, root: str) -> DataFrame:
+    return cohorts.shared_device_groups(_t(spark, root, "device_sessions"))

@@ -150,6 +150,28 @@ WHERE age IS NOT NULL AND gender IS NOT NULL AND registration_date IS NOT NULL A
 """
 
 
+def customer_quarantine(customers: DataFrame) -> DataFrame:
+    """The customers that break a rule of the clean stage, as stored: one row per customer and rule."""
+    gender = F.upper(F.rtrim("gender"))
+    rules = [Rule(f"{c}_null", F.col(c).isNull()) for c in ("age", "gender", "registration_date", "subscription_type")]
+    rules += [Rule("age_range", ~F.col("age").between(0, 120)), Rule("gender_value", ~gender.isin("M", "F"))]
+    people = distinct_customers(customers)
+    return rule_violations(people, people.columns, rules).select(
+        "user_id", "rule", *[c for c in people.columns if c != "user_id"])
+
+
+CUSTOMER_QUARANTINE_SQL = """
+WITH c AS (SELECT DISTINCT * FROM customers),
+r AS (SELECT *, unnest([CASE WHEN age IS NULL THEN 'age_null' END, CASE WHEN gender IS NULL THEN 'gender_null' END,
+        CASE WHEN registration_date IS NULL THEN 'registration_date_null' END,
+        CASE WHEN subscription_type IS NULL THEN 'subscription_type_null' END,
+        CASE WHEN age NOT BETWEEN 0 AND 120 THEN 'age_range' END,
+        CASE WHEN upper(rtrim(gender)) NOT IN ('M', 'F') THEN 'gender_value' END]) AS rule FROM c)
+SELECT user_id, rule, age, gender, occupation, income_bracket, registration_date, subscription_type, location_id
+FROM r WHERE rule IS NOT NULL
+"""
+
+
 def clean_customer_length_violations(customers: DataFrame) -> DataFrame:
     """Cleaned customers whose occupation or plan is too wide for the joined
     session table: user_id, column_name, length."""
@@ -167,10 +189,8 @@ WHERE length(rtrim(subscription_type)) > 20
 
 
 def _with_copies(devices: DataFrame) -> DataFrame:
-    """Devices with ``_copies``, the number of rows sharing their device_id.
-    The counts are a grouped aggregate (combined map-side), joined back."""
-    copies = devices.groupBy("device_id").agg(F.count(F.lit(1)).alias("_copies"))
-    return devices.join(copies, devices["device_id"].eqNullSafe(copies["device_id"])).drop(copies["device_id"])
+    """Devices with ``_copies``, the number of rows sharing their device_id, from one scan."""
+    return devices.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy("device_id")))
 
 
 def device_quarantine(devices: DataFrame) -> DataFrame:

@@ -82,21 +82,26 @@ def _pipeline() -> Pipeline:
 
 
 def train_lapse_model(customers: DataFrame, metrics: DataFrame, sessions: DataFrame, purchases: DataFrame,
-                      as_of=None, horizon_days: int = 30, holdout_share: float = 0.2
-                      ) -> tuple[PipelineModel, float]:
+                      as_of=None, horizon_days: int = 30, holdout_share: float = 0.0
+                      ) -> tuple[PipelineModel, float | None]:
     """Fit the model on customers with history before the training cut-off.
-    Returns the model and its area under the ROC curve on held-out customers
-    (a repeatable split by hashed user_id)."""
+
+    With a ``holdout_share``, that share of the customers (a repeatable split by
+    hashed user_id) is held out; the second value is then the model's area under
+    the ROC curve on them, and None otherwise."""
     cutoff = to_datetime(as_of) - dt.timedelta(days=horizon_days)
+    # The fitting steps pass over the rows many times; they are worked out once.
     data = (lapse_features(customers, metrics, sessions, purchases, cutoff)
-            .join(lapse_labels(metrics, cutoff, horizon_days), "user_id"))
-    bucket = F.pmod(F.xxhash64("user_id"), F.lit(100))
-    train = data.filter(bucket >= int(holdout_share * 100))
-    test = data.filter(bucket < int(holdout_share * 100))
-    model = _pipeline().fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="lapsed", rawPredictionCol="rawPrediction").evaluate(
-        model.transform(test))
-    return model, auc
+            .join(lapse_labels(metrics, cutoff, horizon_days), "user_id")).persist()
+    try:
+        bucket = F.pmod(F.xxhash64("user_id"), F.lit(100))
+        model = _pipeline().fit(data.filter(bucket >= int(holdout_share * 100)))
+        if not holdout_share:
+            return model, None
+        evaluator = BinaryClassificationEvaluator(labelCol="lapsed", rawPredictionCol="rawPrediction")
+        return model, evaluator.evaluate(model.transform(data.filter(bucket < int(holdout_share * 100))))
+    finally:
+        data.unpersist()
 
 
 def score_lapse_risk(model: PipelineModel, customers: DataFrame, metrics: DataFrame, sessions: DataFrame,

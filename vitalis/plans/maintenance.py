@@ -119,6 +119,15 @@ def truncate_table(df: DataFrame, out_path: str) -> DataFrame:
     return write_table(df.limit(0), out_path)
 
 
+def empty_in_place(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Remove every row of a table that this library wrote; the table keeps its
+    columns and can be appended to.  Returns the row counts before and after."""
+    table = spark.read.parquet(path)
+    before = table.count()
+    write_table(_empty(spark, table.schema), path, mode="overwrite")
+    return before, spark.read.schema(table.schema).parquet(path).count()
+
+
 # Archive ----------------------------------------------------------------------------------------------
 
 ARCHIVE_SCHEMA = T.StructType([
@@ -169,7 +178,8 @@ def _publish_run(spark: SparkSession, archive_path: str, run_dir: str) -> None:
                 fname = f.getPath().getName()
                 if fname.startswith(("_", ".")):
                     continue
-                fs.rename(f.getPath(), jvm.org.apache.hadoop.fs.Path(f"{archive_path}/{name}/{fname}"))
+                if not fs.rename(f.getPath(), jvm.org.apache.hadoop.fs.Path(f"{archive_path}/{name}/{fname}")):
+                    raise OSError(f"couldn't move {fname} into {archive_path}/{name}; the next run tries again")
     _touch(spark, f"{run_dir}/DONE")
 
 
@@ -258,11 +268,15 @@ def create_namespace(spark: SparkSession, name: str, location: str) -> str:
     return name
 
 
-def register_table(spark: SparkSession, namespace: str, name: str, path: str) -> None:
-    """Register parquet files at ``path`` as an external catalog table."""
-    spark.sql(f"CREATE TABLE `{namespace}`.`{name}` USING parquet LOCATION '{path}'")
-    columns = spark.catalog.listColumns(f"`{namespace}`.`{name}`")
-    if any(c.isPartition for c in columns):
+def register_table(spark: SparkSession, namespace: str, name: str, path: str, schema: T.StructType | None = None,
+                   partition_by: str | None = None) -> None:
+    """Register parquet files at ``path`` as an external catalog table.  Give the
+    declared ``schema`` where the table may be empty; else it is read from the files."""
+    schema = schema or spark.read.parquet(path).schema
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    partitioned = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+    spark.sql(f"CREATE TABLE `{namespace}`.`{name}` ({columns}) USING parquet {partitioned} LOCATION '{path}'")
+    if partition_by:
         spark.catalog.recoverPartitions(f"`{namespace}`.`{name}`")
 
 
@@ -370,10 +384,11 @@ CATALOG_SCHEMA = T.StructType([
 ])
 
 
-def column_catalog(spark: SparkSession, root: str, namespace: str = "default", tables=TABLES) -> DataFrame:
+def column_catalog(spark: SparkSession, root: str, tables=TABLES) -> DataFrame:
     """Every column of every table: stored type from the files, declared
-    length and nullability from the table's declared schema."""
-    rows = []
+    length and nullability from the table's declared schema.  Tables in a
+    folder are listed under the session's current namespace."""
+    rows, namespace = [], spark.catalog.currentDatabase()
     for name in sorted(tables):
         stored = spark.read.parquet(table_path(root, name)).schema
         declared = {f.name: f for f in SCHEMAS.get(name, T.StructType())}

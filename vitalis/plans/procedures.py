@@ -68,8 +68,10 @@ def user_health_summary(requests: DataFrame, customers: DataFrame, metrics: Data
                 .select("request_id", "user_id",
                         F.greatest(F.coalesce("min_steps", F.lit(0)), F.lit(0)).alias("_min"),
                         "start_date", "end_date"))
-    records = distinct_records(metrics, ("record_id", "user_id", "date", "avg_daily_steps", "avg_sleep_hours",
-                                         "avg_stress_level", "achievement_rate", "workout_frequency"))
+    # Only the requested users' records are de-duplicated.
+    wanted = metrics.join(accepted.select("user_id").distinct(), "user_id", "left_semi")
+    records = distinct_records(wanted, ("record_id", "user_id", "date", "avg_daily_steps", "avg_sleep_hours",
+                                        "avg_stress_level", "achievement_rate", "workout_frequency"))
     in_range = (F.col("start_date").isNull() | F.col("end_date").isNull()
                 | F.col("date").between(F.col("start_date"), F.col("end_date")))
     matched = accepted.join(records, "user_id").filter((F.col("avg_daily_steps") >= F.col("_min")) & in_range)
@@ -166,8 +168,8 @@ def fold_workout_requests(requests: DataFrame, metrics: DataFrame, max_frequency
     """
     reqs = requests.distinct()
     users = reqs.select("user_id").distinct()
-    stats = (distinct_records(metrics, ("record_id", "user_id", "workout_frequency"))
-             .join(users, "user_id", "left_semi")
+    # Copies of a record change neither the lowest nor the highest value.
+    stats = (metrics.select("user_id", "workout_frequency").join(users, "user_id", "left_semi")
              .groupBy("user_id").agg(F.min("workout_frequency").alias("min_f"),
                                      F.max("workout_frequency").alias("max_f"),
                                      F.lit(True).alias("has_records")))
