@@ -93,8 +93,8 @@ def test_minutes_and_levels(spark):
              dt.datetime(2025, 12, 10, 11))]
     from vitalis.sources.tables import SCHEMAS
     df = spark.createDataFrame(rows, SCHEMAS["device_sessions"])
-    got = {r.session_start.minute: r.session_duration for r in engagement.active_sessions(df).collect()}
-    assert got == {0: 0, 5: -5} or sorted(r.session_duration for r in engagement.active_sessions(df).collect()) == [-5, 0, 1]
+    got = {str(r.session_end.time()): r.session_duration for r in engagement.active_sessions(df).collect()}
+    assert got == {"10:01:00": 1, "10:00:59": 0, "10:00:00": -5}
 
 
 def test_activity_rerun_replaces(spark, sf001, tmp_path):
