@@ -11,7 +11,9 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from collections.abc import Iterator
 from functools import cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +26,14 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 
 _END = "\ue000"  # ends a word inside the automaton, in place of the vocabulary's suffix
 _NEVER = float("inf")
-_KNOWN_CHARS = 60_000_000  # size of what a worker remembers of words, at 100 characters each besides their own
+# What a worker remembers of words, at 100 characters each besides their own, before it drops those not met since
+# the last time that much came together; and how many tested pairs of neighbours.
+_KNOWN_CHARS = 40_000_000
+_KNOWN_PAIRS = 1_000_000
 
 
 class PrefixEncoder:
-    """Encodes and decodes as the tokenizers library does with the same file, without added special tokens."""
+    """Encodes as the tokenizers library does with the same file, without added special tokens."""
 
     def __init__(self, path: str):
         import ahocorasick
@@ -43,13 +48,12 @@ class PrefixEncoder:
         with open(path, encoding="utf-8") as file:
             description = json.load(file)
         model, added = description["model"], description["added_tokens"]
-        if model["type"] != "BPE" or model.get("byte_fallback") or description.get("decoder"):
-            raise ValueError("only BPE vocabularies without byte fallback and decoder are supported")
+        if model["type"] != "BPE" or model.get("byte_fallback"):
+            raise ValueError("only BPE vocabularies without byte fallback are supported")
         self._special = {t["content"]: t["id"] for t in added}
         self._cut = re.compile("(" + "|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) + ")"
                                if self._special else r"(?!)")
         ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
-        self.tokens = {i: token for token, i in [*ids.items(), *self._special.items()]}
         self._halves: dict[int, tuple[int, int]] = {}
         self._rank: dict[tuple[int, int], int] = {}
         for rank, pair in enumerate(model["merges"]):
@@ -59,6 +63,7 @@ class PrefixEncoder:
             self._halves.setdefault(ids[left + right], halves)
         self._apart: dict[tuple[int, int], bool] = {}
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._room = _KNOWN_CHARS
         self._automaton = ahocorasick.Automaton()
         for token, i in ids.items():
@@ -69,6 +74,10 @@ class PrefixEncoder:
         self._automaton.make_automaton()
         self._end = _END if suffix else ""
 
+    def forget(self) -> None:
+        """Give back the memory of what was encoded."""
+        self._known, self._older, self._apart, self._room = {}, {}, {}, _KNOWN_CHARS
+
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The symbols that stand at one edge (0 left, 1 right) of a token while it is merged, each with the rank
         of the merge that takes it up."""
@@ -143,19 +152,18 @@ class PrefixEncoder:
                 continue
             parts = piece.replace("\n", " ").split(" ")
             for part in set(parts).difference(known):
-                ids = [i for word in self._words(part) for i in self.encode_word(word)]
-                known[part] = array("I", ids).tobytes()
+                own = self._older.pop(part, None)
+                if own is None:
+                    own = array("I", [i for word in self._words(part) for i in self.encode_word(word)]).tobytes()
+                known[part] = own
                 self._room -= 100 + 5 * len(part)
             out += map(known.__getitem__, parts)
         if self._room < 0:
-            known.clear()
+            self._older, self._known, self._room = known, {}, _KNOWN_CHARS
+        if len(self._apart) > _KNOWN_PAIRS:
             self._apart.clear()
-            self._room = _KNOWN_CHARS
         return b"".join(out)
 
-    def decode(self, ids: np.ndarray) -> str:
-        return " ".join(map(self.tokens.__getitem__, ids.tolist()))
-
 
 @cache
 def _encoder(path: str) -> PrefixEncoder:
@@ -163,6 +171,20 @@ def _encoder(path: str) -> PrefixEncoder:
     return PrefixEncoder(path)
 
 
+@cache
+def _tokens(path: str) -> dict[int, str]:
+    with open(path, encoding="utf-8") as file:
+        description = json.load(file)
+    if description.get("decoder"):
+        raise ValueError("vocabularies with a decoder aren't supported")
+    tokens = {i: token for token, i in description["model"]["vocab"].items()}
+    return tokens | {t["id"]: t["content"] for t in description["added_tokens"]}
+
+
+def decode_ids(ids: np.ndarray, path: str) -> str:
+    return " ".join(map(_tokens(path).__getitem__, ids.tolist()))
+
+
 def encode(text: str | Column, vocabulary: str | None = None) -> Column:
     """Token ids (array of int) of a whole text, without added special tokens.
 
@@ -173,18 +195,23 @@ def encode(text: str | Column, vocabulary: str | None = None) -> Column:
     path = resolve(vocabulary, VOCABULARY_FILE)
 
     @F.arrow_udf("array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(path)
-        rows = [encoder.encode(text.as_py() or "") for text in texts]
-        ends = np.cumsum([0, *map(len, rows)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+        try:
+            for texts in batches:
+                rows = [encoder.encode(text.as_py() or "") for text in texts]
+                ends = np.cumsum([0, *map(len, rows)]) // 4
+                yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                               pa.array(np.frombuffer(b"".join(rows), np.int32)))
+        finally:
+            encoder.forget()  # the worker lives on and may do other work next
 
     # Otherwise Spark would encode once more for every use of the ids in a later Python function.
     return encoded.asNondeterministic()(F.col(text) if isinstance(text, str) else text)
 
 
-def _rows(ids: pa.Array) -> list[np.ndarray]:
-    return [np.zeros(0, np.int32) if row.values is None else row.values.to_numpy(zero_copy_only=False) for row in ids]
+def _rows(ids: pa.Array) -> Iterator[np.ndarray]:
+    return (np.zeros(0, np.int32) if row.values is None else row.values.to_numpy(zero_copy_only=False) for row in ids)
 
 
 def decode(ids: str | Column, vocabulary: str | None = None) -> Column:
@@ -193,15 +220,19 @@ def decode(ids: str | Column, vocabulary: str | None = None) -> Column:
 
     @F.arrow_udf("string")
     def decoded(rows: pa.Array) -> pa.Array:
-        return pa.array([_encoder(path).decode(row) for row in _rows(rows)], pa.string())
+        return pa.array((decode_ids(row, path) for row in _rows(rows)), pa.string())
 
     return decoded(F.col(ids) if isinstance(ids, str) else ids)
 
 
-def ids_as_bytes(ids: str | Column) -> Column:
-    """Token ids as one binary value of little-endian unsigned 32-bit integers."""
-    @F.arrow_udf("binary")
-    def packed(rows: pa.Array) -> pa.Array:
-        return pa.array([row.astype("<u4").tobytes() for row in _rows(rows)], pa.binary())
+def digests(ids: str | Column, vocabulary: str | None = None) -> Column:
+    """Struct of two SHA-256 values in hex: ``ids`` as little-endian unsigned 32-bit integers, and ``text``, decoded."""
+    path = resolve(vocabulary, VOCABULARY_FILE)
+
+    @F.arrow_udf("struct<ids: string, text: string>")
+    def digested(rows: pa.Array) -> pa.Array:
+        return pa.array([{"ids": sha256(row.astype("<u4")).hexdigest(),
+                          "text": sha256(decode_ids(row, path).encode()).hexdigest()} for row in _rows(rows)],
+                        pa.struct([("ids", pa.string()), ("text", pa.string())]))
 
-    return packed(F.col(ids) if isinstance(ids, str) else ids)
+    return digested(F.col(ids) if isinstance(ids, str) else ids)

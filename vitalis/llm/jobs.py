@@ -56,9 +56,8 @@ def token_count_report(spark: SparkSession, root: str) -> DataFrame:
 def encoding_report(spark: SparkSession, root: str) -> DataFrame:
     """Every document encoded to token ids and decoded again."""
     encoded = _documents(spark, root).select("doc_id", bpe.encode("text").alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(bpe.ids_as_bytes("ids"), 256).alias("ids_sha256"),
-                          F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), bpe.digests("ids").alias("sha256")).select(
+        "doc_id", "n_tokens", F.col("sha256.ids").alias("ids_sha256"), F.col("sha256.text").alias("decoded_sha256"))
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -64,6 +65,10 @@ class PieceCounter:
         self._known: dict[str, int] = {}
         self._room = _KNOWN_CHARS
 
+    def forget(self) -> None:
+        """Give back the memory of what was counted."""
+        self._known, self._room = {}, _KNOWN_CHARS
+
     def _pair(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and merged symbol of pairs; _NO_PAIR where they don't merge."""
         key = left.astype(np.int64) * self._base + right
@@ -150,9 +155,8 @@ def count_tokens(text: str | Column, vocabulary: str | None = None) -> Column:
     """
     path = resolve(vocabulary, VOCABULARY_FILE)
 
-    @F.arrow_udf("long")
-    def counted(texts: pa.Array) -> pa.Array:
-        counter, out, held, size = _counter(path), [], [], 0
+    def count(texts: pa.Array, counter: PieceCounter) -> pa.Array:
+        out, held, size = [], [], 0
         for text in texts:
             held.append(text.as_py() or "")
             size += len(held[-1])
@@ -161,4 +165,13 @@ def count_tokens(text: str | Column, vocabulary: str | None = None) -> Column:
                 held, size = [], 0
         return pa.array(out + counter.count(held), pa.int64())
 
+    @F.arrow_udf("long")
+    def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        counter = _counter(path)
+        try:
+            for texts in batches:
+                yield count(texts, counter)
+        finally:
+            counter.forget()  # the worker lives on and may do other work next
+
     return counted(F.col(text) if isinstance(text, str) else text)
