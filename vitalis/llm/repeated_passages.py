@@ -30,7 +30,8 @@ from vitalis.llm.text import byte_slices, mix64
 
 PASSAGE_BYTES = 100
 _PIECE = 32
-_BATCH_BYTES = 2 << 20  # text that a task sorts at a time; the stretches of one anchor stay together
+_SLICE_BYTES = 4 << 20  # text in which equal stretches are combined before they are sent
+_BATCH_BYTES = 1_900_000  # text that a task sorts at a time, three ranks to a number; one anchor's text stays together
 _BYTE_HASHES = np.random.default_rng(11).integers(0, 1 << 63, 256, dtype=np.uint64)
 _NONE = np.uint64(0)
 
@@ -38,13 +39,11 @@ _STRETCH = "anchor long, doc_id long, text_id long, start int, size int, bytes b
 
 
 def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
-    """``pick`` (minimum or maximum) over each value and the ``width - 1`` after it; the end is padded with zeros."""
+    """``pick`` (minimum or maximum) over each value and the ``width - 1`` after it, as far as there are so many."""
     reach = 1
     while reach < width:
         step = min(reach, width - reach)
-        ahead = np.zeros_like(values)
-        ahead[:-step] = values[step:]
-        values, reach = pick(values, ahead), reach + step
+        values, reach = pick(values[:-step], values[step:]), reach + step
     return values
 
 
@@ -52,26 +51,28 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarr
     """Each window's anchor (0 where no window starts) and the hashes of all 32-byte pieces."""
     pieces, reach = _BYTE_HASHES[data], 1
     while reach < _PIECE:
-        ahead = np.zeros_like(pieces)
-        ahead[:-reach] = pieces[reach:]
-        pieces = pieces * np.uint64(0x9E3779B97F4A7C15 + 2 * reach) + ahead
-        reach *= 2
+        longer = pieces[:-reach] * np.uint64(0x9E3779B97F4A7C15 + 2 * reach)
+        longer += pieces[reach:]
+        pieces, reach = longer, 2 * reach
     pieces = mix64(pieces) | np.uint64(1)
+    anchors = np.zeros(len(data), np.uint64)
     smallest = _slide(pieces, size - _PIECE + 1, np.minimum)
-    left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
-    return np.where(left >= size, smallest, _NONE), pieces
+    anchors[:len(smallest)] = smallest
+    for end in offsets[1:].tolist():  # windows don't cross texts
+        anchors[max(0, end - size + 1):end] = _NONE
+    return anchors, pieces
 
 
 def _seen(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Anchors by the places where they lie, so a repeat within one window counts too."""
         for batch in batches:
-            for _, data, offsets in byte_slices(batch.column("text")):
+            for _, data, offsets in byte_slices(batch.column("text"), _SLICE_BYTES):
                 if len(data) >= size:
                     windows, pieces = _anchors(data, offsets, size)
                     # A piece is an anchor where the largest choice of the windows around it is the piece itself.
-                    around = _slide(windows[::-1], size - _PIECE + 1, np.maximum)[::-1]
-                    yield seen_batch(pieces[(around == pieces) & (around != _NONE)])
+                    before = np.concatenate([np.zeros(size - _PIECE, np.uint64), windows[:len(pieces)]])
+                    yield seen_batch(pieces[_slide(before, size - _PIECE + 1, np.maximum) == pieces])
     return run
 
 
@@ -80,7 +81,7 @@ def _stretches(size: int, repeated: Broadcast):
         """Runs of windows with one repeated anchor: the earliest of equal ones with their bytes, others with none."""
         for batch in batches:
             ids, texts = (batch.column(c).fill_null(-1 << 63).to_numpy() for c in ("doc_id", "text_id"))
-            for row, data, offsets in byte_slices(batch.column("text")):
+            for row, data, offsets in byte_slices(batch.column("text"), _SLICE_BYTES):
                 if len(data) < size:
                     continue
                 windows, _ = _anchors(data, offsets, size)
@@ -114,18 +115,22 @@ def _stretches(size: int, repeated: Broadcast):
 def window_ranks(text: np.ndarray, size: int) -> np.ndarray:
     """The rank of each place of a text among all by the ``size`` bytes from there on; equal bytes, equal ranks.
 
-    Sorts by the first eight bytes and doubles the sorted length until it reaches ``size``.
+    Sorts by the first eight bytes, then by as many ranks at a time, one after the other, as fit into
+    a 63-bit number, until these cover ``size`` bytes.
     """
     padded = np.concatenate([text, np.zeros(size, np.uint8)])
     key = np.zeros(len(text), np.uint64)
     for k in range(8):
         key = key << np.uint64(8) | padded[k:k + len(text)]
     reach, ranks = 8, np.unique(key, return_inverse=True)[1]
+    bits = (len(text) + 1).bit_length()
     while reach < size:
-        step = min(reach, size - reach)
-        ahead = np.zeros_like(ranks)
-        ahead[:-step] = ranks[step:] + 1
-        ranks, reach = np.unique(ranks * (len(text) + 2) + ahead, return_inverse=True)[1], reach + step
+        steps = sorted({min(k * reach, size - reach) for k in range(63 // bits)})
+        key = np.zeros(len(text), np.int64)
+        for step in steps:
+            key <<= bits
+            key[:len(text) - step] += ranks[step:] + 1
+        reach, ranks = steps[-1] + reach, np.unique(key, return_inverse=True)[1]
     return ranks
 
 
