@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from vitalis.llm.mixing import PERIOD, in_mixed_order, mix_sources, tempered_weights
+from vitalis.llm.mixing import PERIOD, block_order, in_mixed_order, mix_sources, tempered_weights
 
 
 def mixed(spark, sizes: dict, weights, block_rows: int):
@@ -33,6 +33,28 @@ def test_sources_stay_within_a_block_of_their_targets(spark):
     assert placed == left
 
 
+def test_uneven_weights_hold_over_a_long_mix(spark):
+    sizes = {"hot": 9000, **{f"s{k}": 950 for k in range(19)}, "rare": 6}
+    weights = {name: n ** 0.5 for name, n in sizes.items()} | {"rare": 0.05}
+    order = mixed(spark, sizes, weights, 1)
+    total, placed = sum(weights.values()), Counter()
+    for slot, source in enumerate(order, 1):
+        placed[source] += 1
+        if any(placed[name] >= n - 1 for name, n in sizes.items()):
+            break
+        assert all(abs(placed[name] - slot * weight / total) < 1 for name, weight in weights.items())
+    assert slot > 10 * PERIOD
+
+
+def test_thousands_of_sources_keep_their_weights():
+    weights = [3000.0, *[0.5 + k % 7 for k in range(3000)]]
+    order, total = block_order([40_000, *[60] * 3000], weights), sum(weights)
+    placed = [0] * len(weights)
+    for slot, k in enumerate(order[:60_000].tolist(), 1):
+        placed[k] += 1
+        assert abs(placed[k] - slot * weights[k] / total) < 1
+
+
 def test_sources_that_run_out_leave_room_to_the_others(spark):
     order = mixed(spark, {"a": 40, "b": 400, "c": 410}, {"a": 1, "b": 1, "c": 1}, 1)
     assert set(order[:100]) == {"a", "b", "c"} and set(order[200:700]) == {"b", "c"}

@@ -1,26 +1,32 @@
-"""Mixing sources to target weights by Pfair scheduling, with DataFrame operations only.
+"""Mixing sources to target weights by Pfair scheduling.
 
 Each source is cut into blocks of equal row counts.  A source with weight w may place its
 i-th block from slot (i-1)/w on and must have placed it by slot i/w; taking the open block
 with the earliest deadline keeps every source within one block of its target at any point.
+A source that runs out leaves its slots to the others.
 
-Weights are whole numbers of blocks per period, so one period's order serves all periods
-with the same sources.  A source that runs out leaves its slots to the others: the order
-changes at most twice per source, and only these few orders are worked out.
+What comes next depends on all that came before, so the driver works out the order of the
+blocks, with a few bytes for each.  Rows are only touched by DataFrame operations.
 """
 
 from __future__ import annotations
 
 import math
+from array import array
+from bisect import bisect_right
+from heapq import heapify, heappop, heappush
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalis.operators.ordering import join_small
 
 BLOCK_ROWS = 64
-PERIOD = 1000  # blocks in a period, so weights hold to one in a thousand
+PERIOD = 1000  # a source without a weight places one block for so many of the sources with one
 _BUCKET_ROWS = 50_000  # rows of a source that are numbered together
+_ROUNDING = 1e-6  # of a slot: what floating-point sums may be off
 
 
 def _key() -> Column:
@@ -33,75 +39,65 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
     return docs.groupBy("source").agg(F.pow(F.count("*").cast("double"), F.lit(exponent)).alias("weight"))
 
 
-def _earliest_deadline_order(shares: Column, blocks: Column) -> Column:
-    """The order of one period as numbers of sources (from 1).
-
-    ``shares`` are the sources' weights and ``blocks`` what they have left for the period,
-    up to their share.  Each source delivers at its weight until it has nothing left.
-    """
-    def delivered(time: Column) -> Column:
-        """Blocks of all sources together by a time between 0 and 1, in fractions."""
-        return F.aggregate(F.zip_with(shares, blocks, lambda share, n: F.least(time * share, n.cast("double"))),
-                           F.lit(0.0), lambda x, y: x + y)
-
-    def windows(share: Column, n: Column) -> Column:
-        """First slot and deadline of each of a source's blocks."""
-        return F.transform(F.slice(F.sequence(F.lit(0).cast("long"), n), 1, n.cast("int")), lambda i: F.struct(
-            F.floor(delivered(i / share) + 1e-9).alias("opens"), F.ceil(delivered((i + 1) / share) - 1e-9).alias("deadline")))
-
-    def place(state: Column, slot: Column) -> Column:
-        def open_block(placed: Column, k: Column) -> Column:
-            window = F.get(F.get(state["windows"], k), placed)
-            return F.when(window["opens"] <= slot, F.struct(window["deadline"], (k + 1).alias("source")))
-
-        first = F.array_min(F.transform(state["placed"], open_block))["source"]
-        return F.element_at(F.transform(F.array(first), lambda source: F.struct(
-            state["windows"].alias("windows"),
-            F.transform(state["placed"], lambda n, k: n + F.when(k + 1 == source, 1).otherwise(0)).alias("placed"),
-            F.concat(state["order"], F.array(source)).alias("order"))), 1)
-
-    total = F.aggregate(blocks, F.lit(0).cast("long"), lambda x, y: x + y)
-    # The windows travel in the state, so that they are worked out once.
-    start = F.struct(F.zip_with(shares, blocks, windows).alias("windows"),
-                     F.transform(blocks, lambda _: F.lit(0)).alias("placed"), F.array().cast("array<int>").alias("order"))
-    return F.aggregate(F.sequence(F.lit(0).cast("long"), total - 1), start, place, lambda state: state["order"])
+def block_order(blocks: list[int], weights: list[float]) -> np.ndarray:
+    """The source (by its place in the lists) of every slot, for sources of so many blocks and such positive weights."""
+    # Over time every source delivers at its weight until it has nothing left.
+    ends = [n / weight for n, weight in zip(blocks, weights)]
+    by_end = np.argsort(ends, kind="stable")
+    times = np.array(ends)[by_end].tolist()
+    gone = np.concatenate([[0], np.cumsum(np.array(blocks, np.int64)[by_end])]).tolist()
+    rates = np.concatenate([np.cumsum(np.array(weights, float)[by_end][::-1])[::-1], [0.0]]).tolist()
+
+    def delivered(time: float) -> float:
+        """Blocks of all sources together."""
+        over = bisect_right(times, time)
+        return gone[over] + time * rates[over]
+
+    placed, order = [0] * len(blocks), array("i")
+    deadlines = [delivered(1 / weight) for weight in weights]
+    waiting = [(0, k) for k, n in enumerate(blocks) if n]  # by the slot from which on the next block may come
+    heapify(waiting)
+    ready: list[tuple[int, int]] = []  # by deadline
+    for slot in range(sum(blocks)):
+        while waiting and (waiting[0][0] <= slot or not ready):
+            k = heappop(waiting)[1]
+            heappush(ready, (math.ceil(deadlines[k] - _ROUNDING), k))
+        k = heappop(ready)[1]
+        order.append(k)
+        placed[k] += 1
+        if placed[k] < blocks[k]:
+            heappush(waiting, (math.floor(deadlines[k] + _ROUNDING), k))
+            deadlines[k] = delivered((placed[k] + 1) / weights[k])
+    return np.array(order, np.int32)
 
 
 def _schedule(sources: DataFrame) -> DataFrame:
-    """The slots of every kind of period: (_key, _kind, _nth block of the source in it, _from, _until, _base, _size, _slot).
+    """The slot of every block: (_key, _number of the block in its source, block).
 
-    ``sources`` has each source's blocks (``_blocks``) and weight (``_share``, blocks per period).
+    ``sources`` has each source's blocks (``_blocks``) and weight (``weight``, null or not positive for the least share).
     """
-    every = sources.agg(F.sort_array(F.collect_list(F.struct("_key", "_blocks", "_share"))).alias("all"))
-    changes = F.array_sort(F.array_distinct(F.flatten(F.transform("all", lambda s: F.array(
-        F.lit(0).cast("long"), F.floor(s["_blocks"] / s["_share"]), F.ceil(s["_blocks"] / s["_share"]))))))
-
-    def left(period: Column) -> Column:
-        return F.transform("all", lambda s: F.greatest(F.lit(0), F.least(s["_share"], s["_blocks"] - period * s["_share"])))
-
-    kinds = (every.select("all", F.posexplode(changes).alias("_kind", "_from"))
-             .withColumn("blocks", left(F.col("_from")))
-             .withColumn("_size", F.aggregate("blocks", F.lit(0).cast("long"), lambda a, b: a + b))
-             .withColumn("_base", F.aggregate("all", F.lit(0).cast("long"), lambda a, s: a + F.least(
-                 s["_blocks"], F.col("_from") * s["_share"])))
-             .withColumn("_until", F.lead("_from").over(Window.orderBy("_kind"))).filter("_size > 0"))
-    order = _earliest_deadline_order(F.transform("all", lambda s: s["_share"]), F.col("blocks"))
-    slots = kinds.select("all", "_kind", "_from", "_until", "_base", "_size", F.posexplode(order).alias("_slot", "_number"))
-    nth = F.row_number().over(Window.partitionBy("_kind", "_number").orderBy("_slot")) - 1
-    return slots.select(F.element_at("all", F.col("_number"))["_key"].alias("_key"), "_kind", nth.cast("long").alias("_nth"),
-                        "_from", "_until", "_base", "_size", "_slot")
+    rows = sorted(sources.select("_key", "_blocks", "weight").collect())
+    given = [row.weight if row.weight and 0 < row.weight < math.inf else 0.0 for row in rows]
+    least = sum(given) / PERIOD or 1.0
+    blocks = [row._blocks for row in rows]
+    order = block_order(blocks, [weight or least for weight in given])
+    slots = np.argsort(order, kind="stable")  # by source, then in order
+    first = np.cumsum([0, *blocks])[order[slots]]
+    table = pa.table({"_key": pa.array([row._key for row in rows], pa.string()).take(pa.array(order[slots])),
+                      "_number": pa.array(np.arange(len(slots)) - first, pa.int64()), "block": pa.array(slots, pa.int64())})
+    return sources.sparkSession.createDataFrame(table, "_key string, _number long, block long")
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame | dict[str, float], block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Give each row its place in a mix that follows target weights for as long as sources last.
 
     ``docs`` needs ``doc_id`` and ``source``.  ``weights`` has a positive weight per source;
-    one that is missing, null or not positive counts as the least share, a block per
-    period.  Returns every row with all its columns, ``block`` (the slot of its block in the
-    whole mix, from 0) and ``block_row`` (its place in the block, from 0), which replace
-    input columns of these names.  No row is dropped or repeated.  A null source is a source
-    of its own.  Rows of a source are taken in the order of a hash of their ids, so equal or
-    null ids may swap places.
+    one that is missing, null or not positive counts as the least share, a block for every
+    ``PERIOD`` of the others.  Returns every row with all its columns, ``block`` (the slot
+    of its block in the whole mix, from 0) and ``block_row`` (its place in the block, from
+    0), which replace input columns of these names.  No row is dropped or repeated.  A null
+    source is a source of its own.  Rows of a source are taken in the order of a hash of
+    their ids, so equal or null ids may swap places.
     """
     spark = docs.sparkSession
     if isinstance(weights, dict):
@@ -112,24 +108,14 @@ def mix_sources(docs: DataFrame, weights: DataFrame | dict[str, float], block_ro
     mark = F.xxhash64("doc_id")
     rows = docs.select(*out, _key(), mark.alias("_mark"), F.pmod(mark, F.lit(buckets)).alias("_bucket"))
     cells = rows.groupBy("_key", "_bucket").agg(F.count("*").alias("_rows"))
-    sizes = (cells.groupBy("_key").agg(F.ceil(F.sum("_rows") / block_rows).alias("_blocks")).join(wanted, "_key", "left")
-             .withColumn("weight", F.when(F.col("weight") > 0, F.col("weight")).otherwise(0.0)))
-    total = F.sum("weight").over(Window.partitionBy())
-    share = F.greatest(F.lit(1), F.round(F.coalesce(F.try_divide(F.col("weight"), total), F.lit(0.0)) * PERIOD).cast("long"))
-    sources = sizes.select("_key", "_blocks", share.alias("_share"))
+    sources = cells.groupBy("_key").agg(F.ceil(F.sum("_rows") / block_rows).alias("_blocks")).join(wanted, "_key", "left")
     before = F.sum("_rows").over(Window.partitionBy("_key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
-    cells = cells.withColumn("_before", F.coalesce(before, F.lit(0))).drop("_rows").join(sources.drop("_blocks"), "_key")
+    cells = cells.withColumn("_before", F.coalesce(before, F.lit(0))).drop("_rows")
     nth = F.col("_before") + F.row_number().over(Window.partitionBy("_key", "_bucket").orderBy("_mark", "doc_id")) - 1
     numbered = (rows.join(cells, ["_key", "_bucket"]).withColumn("_place", nth)
-                .withColumn("_number", F.floor(F.col("_place") / block_rows))
-                .withColumn("_period", F.floor(F.col("_number") / F.col("_share")))
-                .withColumn("_nth", F.col("_number") % F.col("_share")))
-    schedule = _schedule(sources)
-    slot = F.col("_base") + (F.col("_period") - F.col("_from")) * F.col("_size") + F.col("_slot")
-    # The schedule has at most PERIOD rows for each of two changes per source; its size is checked.
-    placed = join_small(numbered, schedule, ["_key", "_nth"])
-    return (placed.filter((F.col("_period") >= F.col("_from")) & (F.col("_until").isNull() | (F.col("_period") < F.col("_until"))))
-            .select(*out, slot.cast("long").alias("block"), (F.col("_place") % block_rows).cast("int").alias("block_row")))
+                .withColumn("_number", F.floor(F.col("_place") / block_rows)))
+    placed = join_small(numbered, _schedule(sources), ["_key", "_number"])
+    return placed.select(*out, "block", (F.col("_place") % block_rows).cast("int").alias("block_row"))
 
 
 def in_mixed_order(mixed: DataFrame) -> DataFrame:
