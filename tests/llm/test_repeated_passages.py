@@ -1,7 +1,10 @@
+import random
+
 import numpy as np
 import pytest
 
 from tests.llm.samples import by_id, documents, table
+from vitalis.llm import repeated_passages
 from vitalis.llm.repeated_passages import remove_repeated_passages, window_ranks
 
 
@@ -27,6 +30,20 @@ def test_matches_every_window(spark, size):
     assert {k: (*v[:3], bytes(v[3])) for k, v in got.items()} == expected(rows, size)
 
 
+def test_common_phrase_in_different_surroundings(spark, monkeypatch):
+    rng = random.Random(3)
+    phrase, ends = "Please read the terms of use before you go on to the next page of this site.", ["x" * 30, "y" * 30, "é" * 15]
+    rows = [(k, "".join(rng.choices("abcdef ", k=90)) + phrase + rng.choice([*ends, "".join(rng.choices("ghij ", k=60))]))
+            for k in range(900)] + [(900, phrase * 9), (901, "a" * 700)]
+    split = []
+    found = repeated_passages.crowded_anchors
+    monkeypatch.setattr(repeated_passages, "_BATCH_BYTES", 20_000)
+    monkeypatch.setattr(repeated_passages, "crowded_anchors", lambda *args: split.append(found(*args)) or split[-1])
+    got = by_id(remove_repeated_passages(table(spark, rows)), "n_bytes", "n_removed", "n_spans", "kept")
+    assert len(split[0])  # no task holds all text around the phrase
+    assert {k: (*v[:3], bytes(v[3])) for k, v in got.items()} == expected(rows, 100)
+
+
 def test_missing_and_repeated_ids(spark):
     text = " ".join(map(str, range(80)))
     assert remove_repeated_passages(table(spark, [])).count() == 0

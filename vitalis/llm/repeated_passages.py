@@ -13,6 +13,10 @@ anchor.  Anchors bring equal windows together without shuffling the corpus:
    third of all documents share costs one row per task.
 3. A suffix array over the stretches of an anchor, sorted to ``size`` bytes, ties by place,
    puts equal windows side by side, the earliest first.
+
+A common phrase shorter than ``size`` can be the anchor of more text than a task should
+hold, all of it different.  Such anchors are left out of the steps above: their windows are
+dealt out one by one, by a 128-bit hash of the whole window.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalis.llm.repeats import repeated_hashes, seen_batch
@@ -32,10 +36,13 @@ PASSAGE_BYTES = 100
 _PIECE = 32
 _SLICE_BYTES = 4 << 20  # text in which equal stretches are combined before they are sent
 _BATCH_BYTES = 1_900_000  # text that a task sorts at a time, three ranks to a number; one anchor's text stays together
-_BYTE_HASHES = np.random.default_rng(11).integers(0, 1 << 63, 256, dtype=np.uint64)
+_SAMPLE = 32  # one text in so many shows which anchors hold more than that
+_LONG_TEXT = 1 << 20  # characters from which on a text is always looked at for it
+_BYTE_HASHES = np.random.default_rng(11).integers(0, 1 << 63, (2, 256), dtype=np.uint64)
 _NONE = np.uint64(0)
 
 _STRETCH = "anchor long, doc_id long, text_id long, start int, size int, bytes binary"
+_WINDOW = "hash_a long, hash_b long, covered boolean, doc_id long, text_id long, start int, size int"
 
 
 def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -47,14 +54,19 @@ def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
     return values
 
 
-def _anchors(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each window's anchor (0 where no window starts) and the hashes of all 32-byte pieces."""
-    pieces, reach = _BYTE_HASHES[data], 1
+def _pieces(data: np.ndarray, kind: int = 0) -> np.ndarray:
+    """The hashes of all 32-byte pieces; there are two kinds."""
+    pieces, reach = _BYTE_HASHES[kind][data], 1
     while reach < _PIECE:
         longer = pieces[:-reach] * np.uint64(0x9E3779B97F4A7C15 + 2 * reach)
         longer += pieces[reach:]
         pieces, reach = longer, 2 * reach
-    pieces = mix64(pieces) | np.uint64(1)
+    return mix64(pieces) | np.uint64(1)
+
+
+def _anchors(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each window's anchor (0 where no window starts) and the hashes of all 32-byte pieces."""
+    pieces = _pieces(data)
     anchors = np.zeros(len(data), np.uint64)
     smallest = _slide(pieces, size - _PIECE + 1, np.minimum)
     anchors[:len(smallest)] = smallest
@@ -76,9 +88,10 @@ def _seen(size: int):
     return run
 
 
-def _stretches(size: int, repeated: Broadcast):
+def _stretches(size: int, repeated: Broadcast, crowded: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Runs of windows with one repeated anchor: the earliest of equal ones with their bytes, others with none."""
+        """Runs of windows with one repeated anchor, unless it is crowded: the earliest of equal ones with their bytes,
+        others with none."""
         for batch in batches:
             ids, texts = (batch.column(c).fill_null(-1 << 63).to_numpy() for c in ("doc_id", "text_id"))
             for row, data, offsets in byte_slices(batch.column("text"), _SLICE_BYTES):
@@ -91,7 +104,7 @@ def _stretches(size: int, repeated: Broadcast):
                 first, last = edges[:-1], edges[1:]
                 anchors = windows[first]
                 keep = anchors != _NONE
-                keep[keep] = repeated.value.has(anchors[keep])
+                keep[keep] = repeated.value.has(anchors[keep]) & ~np.isin(anchors[keep], crowded)
                 first, last, anchors = first[keep], last[keep] + size - 1, anchors[keep]
                 if not len(first):
                     continue
@@ -112,6 +125,65 @@ def _stretches(size: int, repeated: Broadcast):
     return run
 
 
+def crowded_anchors(texts: DataFrame, size: int, repeated: Broadcast) -> np.ndarray:
+    """The anchors whose different stretches outgrow a batch, as far as a sample of the texts can tell.
+
+    This only settles how windows are compared; a wrong guess near the limit changes no result.
+    """
+    sampled = F.pmod("text_id", F.lit(_SAMPLE)) == 0
+    found = (texts.filter(sampled | (F.length("text") >= _LONG_TEXT))
+             .mapInArrow(_stretches(size, repeated, np.zeros(0, np.uint64)), _STRETCH)
+             .groupBy("anchor").agg(F.sum(F.octet_length("bytes") * F.when(sampled, _SAMPLE).otherwise(1)).alias("amount"))
+             .filter(F.col("amount") > _BATCH_BYTES).select("anchor").toArrow())
+    return np.sort(found.column("anchor").to_numpy().view(np.uint64))
+
+
+def _crowded_windows(size: int, crowded: np.ndarray):
+    parts = [*range(0, size - _PIECE, _PIECE), size - _PIECE]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Windows with a crowded anchor: the earliest of equal ones; the others as ranges that are surely covered."""
+        for batch in batches:
+            ids, texts = (batch.column(c).fill_null(-1 << 63).to_numpy() for c in ("doc_id", "text_id"))
+            for row, data, offsets in byte_slices(batch.column("text"), _SLICE_BYTES):
+                if len(data) < size:
+                    continue
+                windows, pieces = _anchors(data, offsets, size)
+                at = np.flatnonzero(np.isin(windows, crowded))
+                if not len(at):
+                    continue
+                hashes = np.zeros((2, len(at)), np.uint64)
+                for kind, own in enumerate((pieces, _pieces(data, 1))):
+                    for part in parts:
+                        hashes[kind] = mix64(hashes[kind] + own[at + part])
+                owner = np.searchsorted(offsets, at, "right") - 1
+                order = np.lexsort((at - offsets[owner], texts[row + owner], ids[row + owner], hashes[1], hashes[0]))
+                later = np.zeros(len(at), bool)
+                later[order[1:]] = (hashes[:, order[1:]] == hashes[:, order[:-1]]).all(axis=0)
+                # Neighbouring covered windows make one range.
+                joined = np.zeros(len(at), bool)
+                joined[1:] = later[1:] & later[:-1] & (np.diff(at) == 1) & (np.diff(owner) == 0)
+                first = np.flatnonzero(~joined)
+                last = np.append(first[1:], len(at)) - 1
+                place = row + owner[first]
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(h[first].view(np.int64)) for h in hashes), pa.array(later[first]), pa.array(ids[place]),
+                     pa.array(texts[place]), pa.array(at[first] - offsets[owner[first]], pa.int32()),
+                     pa.array(at[last] - at[first] + size, pa.int32())],
+                    names=["hash_a", "hash_b", "covered", "doc_id", "text_id", "start", "size"])
+    return run
+
+
+def _crowded_spans(texts: DataFrame, size: int, crowded: np.ndarray) -> DataFrame:
+    """The covered ranges of windows with a crowded anchor."""
+    windows = texts.mapInArrow(_crowded_windows(size, crowded), _WINDOW)
+    # What is known to be covered needs no comparison, so it is dealt out by its place.
+    deal = F.when(F.col("covered"), F.xxhash64("doc_id", "text_id", "start")).otherwise(F.col("hash_a"))
+    rank = F.rank().over(Window.partitionBy("deal", "hash_b", "covered").orderBy("doc_id", "text_id", "start"))
+    return (windows.withColumn("deal", deal).withColumn("rank", rank).filter("covered OR rank > 1")
+            .select("doc_id", "text_id", "start", "size"))
+
+
 def window_ranks(text: np.ndarray, size: int) -> np.ndarray:
     """The rank of each place of a text among all by the ``size`` bytes from there on; equal bytes, equal ranks.
 
@@ -208,8 +280,11 @@ def remove_repeated_passages(docs: DataFrame, size: int = PASSAGE_BYTES) -> Data
     bits = min(1 << 31, max(1 << 24, 1 << (512 * docs.count()).bit_length()))
     repeated = session.sparkContext.broadcast(
         repeated_hashes(texts.select("text").mapInArrow(_seen(size), "hash long, again boolean"), bits))
-    spans = (texts.mapInArrow(_stretches(size, repeated), _STRETCH).repartition("anchor").sortWithinPartitions("anchor")
+    crowded = crowded_anchors(texts, size, repeated)
+    spans = (texts.mapInArrow(_stretches(size, repeated, crowded), _STRETCH).repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(_covered(size), "doc_id long, text_id long, start int, size int"))
+    if len(crowded):
+        spans = spans.unionByName(_crowded_spans(texts, size, crowded))
     found = spans.groupBy("doc_id", "text_id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
 
     @F.arrow_udf("struct<kept: binary, n_removed: long, n_spans: long>")
