@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from tests.llm.samples import by_id
-from vitalis.llm.language_id import character_runs, identify, train
+from vitalis.llm.language_id import character_runs, identify, smallest_places, train
 
 SYLLABLES = {"xx": ["ka", "to", "mi", "ra", "no"], "yy": ["sch", "ein", "ung", "ver", "ach"], "zz": ["ñe", "ció", "lla", "que", "os"]}
 
@@ -57,3 +57,13 @@ def test_runs_skip_everything_but_letters():
     last = "".join(chr(int(r) & 0xFFFF) for r in runs)
     assert [last[a:b] for a, b in zip(offsets[:-1], offsets[1:])] == [" ab c", " ", " é "]
     assert chr(int(runs[offsets[2] + 1]) >> 32 & 0xFFFF) == " "
+
+
+def test_sample_is_ranked_in_parts(spark):
+    rows = spark.range(20_000).selectExpr("if(id % 5 = 0, 'b', 'a') AS lang", "xxhash64(id) AS place")
+    every = rows.collect()
+    chosen = smallest_places(rows, 30)
+    assert sorted(map(tuple, chosen.collect())) == [
+        (lang, place) for lang in "ab" for place in sorted(r.place for r in every if r.lang == lang)[:30]]
+    plan = smallest_places(rows, 2000)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(lang") == 2  # by language and part, then by language

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 ORDER = 4
 SAMPLE_DOCS = 2000  # documents per language that a model is fitted on, at most
+_PARTS = 64  # of a language, each of which is ranked by itself first
 _HELD_BACK = 4  # one in so many of them calibrates the rejection instead
 _ROOM = 0.75  # accepted share of the way from a language's own texts to the nearest other language's
 _FULL_LENGTH = 400  # characters from which on a text's cross-entropy counts as settled; shorter ones get more room
@@ -168,6 +169,18 @@ def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["lang", "run", "number"])
 
 
+def smallest_places(rows: DataFrame, number: int) -> DataFrame:
+    """The ``number`` smallest places of each language (lang, place).
+
+    Each part of a language gives no more than that to the last ranking, whatever the size of the table.
+    """
+    part = F.pmod("place", F.lit(_PARTS))
+    for keys in (["lang", part], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy("place"))
+        rows = rows.select("lang", "place", rank.alias("n")).filter(F.col("n") <= number)
+    return rows.select("lang", "place")
+
+
 def train(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel | None:
     """Fit on up to ``sample_docs`` documents per language (those with the smallest hashes of id and text).
 
@@ -176,8 +189,7 @@ def train(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel
     """
     rows = labelled.filter("lang IS NOT NULL AND text IS NOT NULL AND text RLIKE '\\\\p{L}'").select(
         F.col("lang").cast("string"), "text", F.xxhash64("doc_id", "text").alias("place"))
-    chosen = (rows.select("lang", "place").withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("place")))
-              .filter(F.col("n") <= sample_docs).select("lang", "place").distinct())
+    chosen = smallest_places(rows, sample_docs).distinct()
     sample = rows.join(F.broadcast(chosen), ["lang", "place"]).withColumn("held", F.pmod("place", F.lit(_HELD_BACK)) == 0)
     sample = sample.select("lang", "text", "held").persist()
     try:
