@@ -49,7 +49,9 @@ def passes_mod97(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class Kind:
-    """``hint`` is a plain string without which a text can't match; ``context`` a pattern for the words before a span."""
+    """``hint`` is a plain string without which a text can't match; ``context`` a pattern for the words before a span.
+    ``tails`` are patterns of what may follow a value and look like its end: a match that fails the test is tried without.
+    """
 
     name: str
     pattern: str
@@ -58,6 +60,7 @@ class Kind:
     score: float = 1.0
     context: str | None = None
     base: bool = True
+    tails: tuple[str, ...] = ()
 
 
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
@@ -71,7 +74,8 @@ KINDS = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", hint="+",
          test=lambda v: F.length(_digits(v)).between(9, 15)),
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[A-Z0-9]{1,3})?+(?![A-Za-z0-9])",
-         test=passes_mod97, score=0.8, context=r"(?i)\b(iban|account|konto|compte|cuenta)\b", base=False),
+         test=passes_mod97, score=0.8, context=r"(?i)\b(iban|account|konto|compte|cuenta)\b", base=False,
+         tails=(r"\x20[A-Z0-9]{1,4}$", r"(?:\x20[A-Z]{1,4})+$")),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", hint="-", score=0.4,
          test=lambda v: ~v.rlike("^(000|666|9)|-00-|-0000$"), context=r"(?i)\b(ssn|social security|tax id)\b", base=False),
     Kind("secret", r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{16,256}+(?![A-Za-z0-9])", score=0.4,
@@ -95,7 +99,17 @@ def _spans(text: Column, kind: Kind) -> Column:
 
     found = F.aggregate(F.sequence(F.lit(1), F.size(values)), F.struct(F.lit(0).alias("at"), none.alias("found")),
                         step, lambda state: state["found"])
-    if kind.test:
+    if kind.tails:
+        def without_tail(span: Column) -> Column:
+            value = F.when(kind.test(span["value"]), span["value"])
+            for tail in kind.tails:
+                shorter = F.regexp_replace(span["value"], tail, "")
+                value = value.when(kind.test(shorter), shorter)
+            return span.withField("value", value)
+
+        found = F.filter(F.transform(found, without_tail), lambda span: span["value"].isNotNull())
+        found = F.transform(found, lambda span: span.withField("end", span["start"] + F.length(span["value"])))
+    elif kind.test:
         found = F.filter(found, lambda span: kind.test(span["value"]))
     if kind.context:
         def score(span: Column) -> Column:
