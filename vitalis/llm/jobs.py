@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalis.llm import bpe, language_id, line_dedup, mixing, nearest, personal_data, quality_rules, token_counts
+from vitalis.llm import bpe, language_id, line_dedup, mixing, nearest, personal_data, quality_rules, token_counts, whitening
 from vitalis.llm.near_duplicates import near_duplicates
 from vitalis.llm.repeated_passages import remove_repeated_passages
 
@@ -86,3 +86,15 @@ def repeated_passages_report(spark: SparkSession, root: str) -> DataFrame:
     """All documents without passages of 100 bytes that occur earlier."""
     return remove_repeated_passages(_documents(spark, root)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings along the eight leading components, decorrelated and of unit variance."""
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet").select("vec_id", "embedding")
+    model = whitening.fit(vectors)
+    explained, error, n = ([], None, 0) if model is None else (
+        model.explained.tolist(), whitening.identity_error(vectors, model), model.n)
+    shares = F.array(*map(F.lit, explained)).cast("array<double>")
+    return whitening.whiten(vectors, model).select(
+        "vec_id", "component", F.lit(n).cast("long").alias("n"), F.expr("try_cast(deviation AS long)").alias("deviation"), "whitened",
+        F.get(shares, F.col("component") - 1).alias("explained"), F.lit(error).cast("double").alias("identity_error"))
