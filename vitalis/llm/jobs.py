@@ -7,10 +7,13 @@ and id lists are returned as digests, to be compared between runs and systems.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalis.llm import bpe, language_id, line_dedup, mixing, nearest, personal_data, quality_rules, token_counts, whitening
+from vitalis.llm.manifest import fold, merkle_manifest, proof_hash, row_hash
 from vitalis.llm.near_duplicates import near_duplicates
 from vitalis.llm.repeated_passages import remove_repeated_passages
 
@@ -98,3 +101,14 @@ def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
     return whitening.whiten(vectors, model).select(
         "vec_id", "component", F.lit(n).cast("long").alias("n"), F.expr("try_cast(deviation AS long)").alias("deviation"), "whitened",
         F.get(shares, F.col("component") - 1).alias("explained"), F.lit(error).cast("double").alias("identity_error"))
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of all documents with proofs, and a trial: every third document, about, is altered and must be found out."""
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, row_hash(*fields, lowered))
+    rows = _documents(spark, root).select("doc_id", "lang", row_hash(*fields, "text").alias("leaf"), altered.alias("altered"))
+    manifest = merkle_manifest(rows, group="lang", key="doc_id").withColumn("folded_root", fold(F.coalesce("altered", "leaf"), F.col("proof")))
+    return manifest.select("doc_id", "leaf", "subroot", "root", proof_hash(F.col("proof")).alias("proof_sha256"), "folded_root",
+                           (F.col("folded_root") == F.col("root")).alias("verified"))
