@@ -12,7 +12,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalis.llm import bpe, language_id, line_dedup, mixing, nearest, personal_data, quality_rules, token_counts, whitening
+from vitalis.llm import bpe, language_id, line_dedup, mixing, nearest, personal_data, quality_rules, secrets, token_counts, whitening
 from vitalis.llm.manifest import fold, merkle_manifest, proof_hash, row_hash
 from vitalis.llm.near_duplicates import near_duplicates
 from vitalis.llm.repeated_passages import remove_repeated_passages
@@ -112,3 +112,13 @@ def document_manifest(spark: SparkSession, root: str) -> DataFrame:
     manifest = merkle_manifest(rows, group="lang", key="doc_id").withColumn("folded_root", fold(F.coalesce("altered", "leaf"), F.col("proof")))
     return manifest.select("doc_id", "leaf", "subroot", "root", proof_hash(F.col("proof")).alias("proof_sha256"), "folded_root",
                            (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def secrets_report(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in all documents: counts of the fixed patterns' matches and where every span lies."""
+    docs = _documents(spark, root).select("doc_id", "text")
+    found = docs.select("doc_id", secrets.find_secrets("text", secrets.learn_formats(docs)).alias("spans"))
+    matches = F.filter("spans", lambda span: span["kind"] != secrets.LEARNED)
+    counts = [personal_data.count_spans("spans", kind).alias(f"n_{kind}") for kind, *_ in secrets.PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(personal_data.span_list(matches), 256).alias("base_sha256"),
+                        personal_data.span_list("spans").alias("spans"))
