@@ -23,3 +23,10 @@ def test_shingles_of_short_texts():
     assert len(shingle_hashes(words, 5)) == 3
     assert len(shingle_hashes(words[:3], 5)) == 1
     assert len(shingle_hashes(words[:0], 5)) == 0
+
+
+def test_order_of_blocks_counts_in_long_words():
+    p, q = "p" * 64, "q" * 64
+    orders = [p + q + q + p, q + p + p + q, p + p + q + q, p + q + p + q]
+    _, data, offsets = next(byte_slices(pa.array([" ".join(orders)])))
+    assert len(set(word_hashes(data, offsets)[0].tolist())) == len(orders)

@@ -25,7 +25,7 @@ _PARTS = 64  # of a language, each of which is ranked by itself first
 _HELD_BACK = 4  # one in so many of them calibrates the rejection instead
 _ROOM = 0.75  # accepted share of the way from a language's own texts to the nearest other language's
 _FULL_LENGTH = 400  # characters from which on a text's cross-entropy counts as settled; shorter ones get more room
-_SLICE_CHARS = 1 << 20
+_SLICE_CHARS = 1 << 17
 _SPACE = 32
 
 

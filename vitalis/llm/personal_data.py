@@ -78,7 +78,7 @@ KINDS = (
          tails=(r"\x20[A-Z0-9]{1,4}$", r"(?:\x20[A-Z]{1,4})+$")),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", hint="-", score=0.4,
          test=lambda v: ~v.rlike("^(000|666|9)|-00-|-0000$"), context=r"(?i)\b(ssn|social security|tax id)\b", base=False),
-    Kind("secret", r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{16,256}+(?![A-Za-z0-9])", score=0.4,
+    Kind("secret", r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{16,}+(?![A-Za-z0-9])", score=0.4,
          context=r"(?i)(password|passwd|secret|token|api[ _-]?key)[\x20\"']*[:=][\x20\"']*$", base=False),
     Kind("access_key", r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])", hint="AKIA", score=0.8, base=False),
 )
@@ -90,15 +90,19 @@ def _spans(text: Column, kind: Kind) -> Column:
     gaps = F.split(text, kind.pattern, -1)
     none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string,score:double>>")
 
-    def step(state: Column, place: Column) -> Column:
-        start = state["at"] + F.length(F.element_at(gaps, place))
-        value = F.element_at(values, place)
-        return F.struct((start + F.length(value)).alias("at"), F.concat(state["found"], F.array(F.struct(
-            F.lit(kind.name).alias("kind"), start.alias("start"), (start + F.length(value)).alias("end"),
-            value.alias("value"), F.lit(kind.score).cast("double").alias("score")))).alias("found"))
+    def with_places(own: Column) -> Column:
+        def step(state: Column, place: Column) -> Column:
+            start = state["at"] + F.length(F.element_at(own["gaps"], place))
+            value = F.element_at(own["values"], place)
+            return F.struct((start + F.length(value)).alias("at"), F.concat(state["found"], F.array(F.struct(
+                F.lit(kind.name).alias("kind"), start.alias("start"), (start + F.length(value)).alias("end"),
+                value.alias("value"), F.lit(kind.score).cast("double").alias("score")))).alias("found"))
 
-    found = F.aggregate(F.sequence(F.lit(1), F.size(values)), F.struct(F.lit(0).alias("at"), none.alias("found")),
-                        step, lambda state: state["found"])
+        return F.aggregate(F.sequence(F.lit(1), F.size(own["values"])), F.struct(F.lit(0).alias("at"), none.alias("found")),
+                           step, lambda state: state["found"])
+
+    # As a lambda's argument, both lists are made once for a text, not once for every match.
+    found = F.element_at(F.transform(F.array(F.struct(values.alias("values"), gaps.alias("gaps"))), with_places), 1)
     if kind.tails:
         def without_tail(span: Column) -> Column:
             value = F.when(kind.test(span["value"]), span["value"])

@@ -73,7 +73,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -
         letters = np.where((letters >= 65) & (letters <= 90), letters + 32, letters)
     value = _RANDOM[place % _POSITIONS, letters]
     if (far := place >= _POSITIONS).any():
-        value[far] *= np.uint64(2) * (place[far] // _POSITIONS).astype(np.uint64) + np.uint64(1)
+        value[far] *= mix64((place[far] // _POSITIONS).astype(np.uint64)) | np.uint64(1)
     first_byte = np.flatnonzero(begins[kept])
     return mix64(np.add.reduceat(value, first_byte)), np.searchsorted(starts, offsets)
 
