@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are worked on in slices of about this many bytes, so memory doesn't follow the Arrow batch size.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _POSITIONS = 64  # positions of a word with their own row of random numbers
 _RANDOM = np.random.default_rng(20240229).integers(0, 1 << 64, (_POSITIONS, 256), dtype=np.uint64)
