@@ -2,11 +2,13 @@ import datetime as dt
 import decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck
 from vitalis import jobs
 from vitalis.plans import procedures
 from vitalis.sources.tables import SCHEMAS
+from vitalis.sources.warehouse import Warehouse
 
 ORACLES = {
     "summary_request_rejections": procedures.SUMMARY_REQUEST_REJECTIONS_SQL,
@@ -113,3 +115,50 @@ def test_summary_example(spark):
                                          spark.createDataFrame(m, SCHEMAS["health_metrics"]),
                                          spark.createDataFrame(d, SCHEMAS["devices"]))
     assert out.count() == 4
+
+
+def _stored(spark, tmp_path, users=12):
+    """A warehouse with one file of records and one of devices per user."""
+    _, metrics, devices = _tables(spark, [1, 2], [("U1", 1, None)])
+    users = spark.range(users).select(F.format_string("U%d", "id").alias("user_id"))
+    w = Warehouse(spark, str(tmp_path / "w"))
+    w.commit({name: w.write(name, rows.drop("user_id").crossJoin(users).withColumn(key, F.concat(key, "user_id"))
+                            .select(*rows.columns).repartitionByRange(12, "user_id"))
+              for name, rows, key in (("health_metrics", metrics, "record_id"), ("devices", devices, "device_id"))})
+    return w
+
+
+def test_updates_rewrite_only_the_users_files(spark, tmp_path):
+    w = _stored(spark, tmp_path)
+    requests, *_ = _tables(spark, [], [("U3", 2, "Active"), ("U5", 9, "Active"), ("U7", 1, None), ("U7", 0, None)])
+    before = {name: set(w.table(name).files) for name in ("health_metrics", "devices")}
+    outcomes = {r.request_id: r.outcome for r in procedures.update_workouts(w, requests).collect()}
+    assert outcomes == {1: "applied", 2: "failed", 3: "applied", 4: "applied"}
+    assert [len(before[name] - set(w.table(name).files)) for name in before] == [2, 1]
+    steps = w.read("health_metrics").groupBy("user_id").agg(F.sum("workout_frequency").alias("s"), F.count("*").alias("n")).collect()
+    assert {r.user_id: (r.s, r.n) for r in steps} == {f"U{k}": ({3: 7, 7: 5}.get(k, 3), 2) for k in range(12)}
+    assert [r.user_id for r in w.read("devices").filter("device_status = 'Active'").collect()] == ["U3"]
+    # The same requests again, with one more, apply only that one.
+    more, *_ = _tables(spark, [], [("U3", 2, "Active"), ("U5", 9, "Active"), ("U7", 1, None), ("U7", 0, None), ("U3", 1, None)])
+    assert procedures.update_workouts(w, more).count() == 5
+    assert w.read("health_metrics").filter("user_id = 'U3'").agg(F.sum("workout_frequency")).first()[0] == 9
+
+
+def test_stop_between_the_tables_changes_neither(spark, tmp_path, monkeypatch):
+    w = _stored(spark, tmp_path)
+    requests, *_ = _tables(spark, [], [("U3", 2, "Active")])
+    rewrite = Warehouse.rewrite
+
+    def stops(self, name, *args):
+        if name == "devices":
+            raise KeyboardInterrupt
+        return rewrite(self, name, *args)
+
+    monkeypatch.setattr(Warehouse, "rewrite", stops)
+    with pytest.raises(KeyboardInterrupt):
+        procedures.update_workouts(w, requests)
+    monkeypatch.undo()
+    assert w.version() == 1 and w.read("health_metrics").filter("workout_frequency > 2").isEmpty()
+    procedures.update_workouts(w, requests)
+    assert w.read("health_metrics").filter("workout_frequency > 2").count() == 2
+    assert w.read("devices").filter("device_status = 'Active'").count() == 1

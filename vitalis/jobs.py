@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalis.operators.constraints import enforce
-from vitalis.plans import analytics, cohorts, engagement, lapse, maintenance, procedures, quality, recency, scoring
+from vitalis.plans import analytics, cohorts, engagement, lapse, loading, maintenance, procedures, quality, recency, scoring
 from vitalis.plans import coaches as coaches_plans
 from vitalis.plans import customers as customers_plans
-from vitalis.session import ensure_checkpoint_dir, new_run_dir
-from vitalis.sources.tables import read_table
+from vitalis.session import new_run_dir
+from vitalis.sources.tables import read_table, table_files, table_path
+from vitalis.sources.warehouse import Warehouse
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -321,6 +322,13 @@ def snapshot_tables(spark: SparkSession, root: str, target_root: str | None = No
     return maintenance.snapshot_tables(spark, root, target, as_of)
 
 
+def database_load(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Loads customers, devices, sessions and health records into the warehouse folder ``out_dir``, parents first, and
+    returns how many rows of each were repeats, set aside and loaded."""
+    sources = [spark.read.parquet(table_path(root, name)) for name in ("customers", "devices", "device_sessions", "health_metrics")]
+    return loading.load_tables(Warehouse(spark, out_dir or new_run_dir(spark, "database_load")), *sources)
+
+
 def devices_drop_notification(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_dir(spark, "devices_drop_notification")
     return maintenance.drop_column(_t(spark, root, "devices"), "notification_enabled", f"{out}/devices")
@@ -397,20 +405,18 @@ def _workout(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def workout_device_update(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Runs the update routine: writes the updated health_metrics and devices
-    as new tables and appends the failures to the error log under
-    ``out_dir``; returns each request's outcome."""
+    """Runs the update routine on the warehouse folder ``out_dir``, which starts with the health_metrics and devices of
+    ``root``, and appends the failures to the error log there; returns each request's outcome."""
     out = out_dir or new_run_dir(spark, "workout_device_update")
-    ensure_checkpoint_dir(spark)
-    metrics, devices = _t(spark, root, "health_metrics"), _t(spark, root, "devices")
-    folded = procedures.fold_workout_requests(_t(spark, root, "workout_update_requests"), metrics).checkpoint()
-    maintenance.write_table(procedures.apply_to_metrics(metrics, folded), f"{out}/health_metrics", mode="overwrite")
-    maintenance.write_table(procedures.apply_to_devices(devices, folded), f"{out}/devices", mode="overwrite")
-    errors, log = procedures.error_log_rows(folded), f"{out}/error_log"
+    warehouse = Warehouse(spark, out)
+    if "health_metrics" not in warehouse.tables():
+        warehouse.commit({name: table_files(spark, root, name) for name in ("health_metrics", "devices")})
+    outcomes = procedures.update_workouts(warehouse, _t(spark, root, "workout_update_requests"))
+    errors, log = procedures.error_log_rows(outcomes), f"{out}/error_log"
     if maintenance.path_exists(spark, log):  # a rerun logs no request twice
         errors = errors.join(spark.read.schema(errors.schema).parquet(log).select("request_id"), "request_id", "left_anti")
     maintenance.write_table(errors, log, mode="append")
-    return procedures.workout_outcomes(folded)
+    return outcomes
 
 
 def error_log_reset(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -125,19 +125,22 @@ UNION ALL SELECT user_id, 'gender_value', gender FROM c WHERE lower(rtrim(gender
 """
 
 
+def standard_profile() -> dict[str, Column]:
+    """The columns that the clean stage changes: occupation and income
+    upper-cased or 'UNKNOWN', plan upper-cased and a missing location as -1."""
+    return {
+        "occupation": F.coalesce(F.upper("occupation"), F.lit("UNKNOWN")),
+        "income_bracket": F.coalesce(F.upper("income_bracket"), F.lit("UNKNOWN")),
+        "subscription_type": F.upper("subscription_type"),
+        "location_id": F.coalesce(F.col("location_id"), F.lit(-1)),
+    }
+
+
 def clean_customers(customers: DataFrame) -> DataFrame:
-    """Standardised profiles of the customers that pass every rule:
-    occupation and income upper-cased or 'UNKNOWN', plan upper-cased and a
-    missing location as -1.  The set-aside customers are
+    """Standardised profiles (:func:`standard_profile`) of the customers that
+    pass every rule.  The set-aside customers are
     :func:`customer_rule_violations`."""
-    kept = passing(distinct_customers(customers), customer_rules())
-    return kept.select(
-        "user_id", "age", "gender",
-        F.coalesce(F.upper("occupation"), F.lit("UNKNOWN")).alias("occupation"),
-        F.coalesce(F.upper("income_bracket"), F.lit("UNKNOWN")).alias("income_bracket"),
-        "registration_date",
-        F.upper("subscription_type").alias("subscription_type"),
-        F.coalesce(F.col("location_id"), F.lit(-1)).alias("location_id"))
+    return passing(distinct_customers(customers), customer_rules()).withColumns(standard_profile())
 
 
 CLEAN_CUSTOMERS_SQL = """
@@ -188,27 +191,27 @@ WHERE length(rtrim(subscription_type)) > 20
 """
 
 
-def _with_copies(devices: DataFrame) -> DataFrame:
+def with_copies(devices: DataFrame) -> DataFrame:
     """Devices with ``_copies``, the number of rows sharing their device_id, from one scan."""
     return devices.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy("device_id")))
 
 
+def device_rules() -> list[Rule]:
+    """Rules of the clean device table, over :func:`with_copies`."""
+    return [*[Rule(f"not_null:{c}", F.col(c).isNull()) for c in DEVICE_COLUMNS], Rule("duplicate_key", F.col("_copies") > 1)]
+
+
 def device_quarantine(devices: DataFrame) -> DataFrame:
     """Devices set aside by the clean stage: device_id and the rule
     ('not_null:<column>' or 'duplicate_key')."""
-    counted = _with_copies(devices)
-    rules = [Rule(f"not_null:{c}", F.col(c).isNull()) for c in DEVICE_COLUMNS]
-    rules.append(Rule("duplicate_key", F.col("_copies") > 1))
-    return rule_violations(counted, ["device_id"], rules).select("device_id", "rule")
+    return rule_violations(with_copies(devices), ["device_id"], device_rules()).select("device_id", "rule")
 
 
 def clean_devices(devices: DataFrame, as_of=None) -> DataFrame:
     """Devices with no null column and a unique id, with ``device_age_days``
     and ``days_since_last_sync`` counted in calendar days to as_of's date."""
     today = F.lit(to_datetime(as_of).date().isoformat()).cast("date")
-    counted = _with_copies(devices)
-    rules = [Rule(c, F.col(c).isNull()) for c in DEVICE_COLUMNS] + [Rule("dup", F.col("_copies") > 1)]
-    return passing(counted, rules).select(
+    return passing(with_copies(devices), device_rules()).select(
         *DEVICE_COLUMNS,
         days_between("purchase_date", today).alias("device_age_days"),
         days_between("last_sync_date", today).alias("days_since_last_sync"))

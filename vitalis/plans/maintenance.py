@@ -11,6 +11,7 @@ folders) through the Hadoop FileSystem of the target path.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,24 +22,16 @@ from vitalis.functions.expressions import add_years, label, last_date_before, to
 from vitalis.operators.constraints import Rule, passing, rule_violations
 from vitalis.operators.ordering import global_row_number
 from vitalis.plans.common import METRIC_COLUMNS, distinct_records
+from vitalis.sources.files import file_system as _fs
+from vitalis.sources.files import names_in, path_exists
 from vitalis.sources.tables import SCHEMAS, TABLES, table_path
+from vitalis.sources.warehouse import Warehouse
 
 
 class TableExists(Exception):
     """Raised when a job would replace a table or folder it must not touch."""
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def _norm(path: str) -> str:
     return path.replace("file://", "").replace("file:", "").rstrip("/")
 
@@ -336,6 +329,37 @@ def snapshot_tables(spark: SparkSession, source_root: str, target_root: str, as_
     return spark.createDataFrame(counts, SNAPSHOT_SCHEMA)
 
 
+class NoSnapshot(Exception):
+    """Raised when there is no complete snapshot to restore."""
+
+
+def restore_snapshot(spark: SparkSession, snapshot_root: str, target: str, restore_to=None, tables=TABLES) -> DataFrame:
+    """Bring back every table from the newest snapshot taken at or before ``restore_to``.
+
+    The tables are copied into the warehouse folder ``target`` and become visible together, in one commit, in place of what
+    its tables held.  A restore that fails or stops leaves the target as it was.  Read the result with
+    :func:`vitalis.sources.tables.read_table` or :class:`Warehouse`.  One row per table: ``table_name``, ``stamp``, ``rows``.
+    """
+    root, latest = snapshot_root.rstrip("/"), snapshot_stamp(restore_to)
+    stamps = [name for name in names_in(spark, root) if re.fullmatch(r"\d{8}T\d{6}", name) and name <= latest]
+    if not stamps:
+        raise NoSnapshot(f"{root} has no snapshot of {latest} or before")
+    stamp = max(stamps)
+    held = set(names_in(spark, f"{root}/{stamp}"))
+    if missing := [name for name in tables if name not in held]:
+        raise NoSnapshot(f"snapshot {stamp} lacks {', '.join(missing)}")
+    warehouse, copies, counts = Warehouse(spark, target), {}, []
+    for name in tables:
+        source = spark.read.parquet(f"{root}/{stamp}/{name}")
+        copies[name] = warehouse.write(name, source)
+        rows = warehouse.load(copies[name]).count()
+        if rows != (expected := source.count()):
+            raise OSError(f"{name}: {rows} of {expected} rows were copied; {target} stays as it was")
+        counts.append((name, stamp, rows))
+    warehouse.commit(copies)
+    return spark.createDataFrame(counts, SNAPSHOT_SCHEMA)
+
+
 # Column changes and layouts ---------------------------------------------------------------------------------
 
 def drop_column(df: DataFrame, column: str, out_path: str) -> DataFrame:

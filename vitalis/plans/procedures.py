@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 
 from vitalis.functions.expressions import to_datetime, ts_lit
 from vitalis.plans.common import distinct_customers, distinct_records
+from vitalis.session import ensure_checkpoint_dir
+from vitalis.sources.warehouse import TableFiles, Warehouse
 
 NO_CUSTOMER = "User does not exist in Customers table."
 BAD_RANGE = "Start date cannot be bigger than the end date."
@@ -195,8 +197,12 @@ def _user_changes(folded: DataFrame) -> DataFrame:
 
 def apply_to_metrics(metrics: DataFrame, folded: DataFrame) -> DataFrame:
     """Distinct records with the applied increments added to workout_frequency."""
+    return add_increments(distinct_records(metrics), folded)
+
+
+def add_increments(records: DataFrame, folded: DataFrame) -> DataFrame:
+    """The same rows with the applied increments added to workout_frequency."""
     changes = _user_changes(folded).filter("_any_applied")
-    records = distinct_records(metrics)
     wf = F.col("workout_frequency")
     updated = (F.when(F.col("_any_applied").isNull(), wf)
                .when(F.col("_nulled"), F.lit(None))
@@ -213,9 +219,9 @@ def apply_to_devices(devices: DataFrame, folded: DataFrame) -> DataFrame:
             .select(*devices.columns))
 
 
-def error_log_rows(folded: DataFrame, as_of=None) -> DataFrame:
+def error_log_rows(outcomes: DataFrame, as_of=None) -> DataFrame:
     """The error-log rows of the failed requests."""
-    return (workout_outcomes(folded).filter(F.col("outcome") == "failed")
+    return (outcomes.filter(F.col("outcome") == "failed")
             .select("request_id", F.col("message").alias("error_message"),
                     ts_lit(to_datetime(as_of)).alias("error_date"), "user_id"))
 
@@ -229,5 +235,36 @@ def workout_device_update(requests: DataFrame, metrics: DataFrame, devices: Data
         "outcomes": workout_outcomes(folded),
         "metrics": apply_to_metrics(metrics, folded),
         "devices": apply_to_devices(devices, folded),
-        "errors": error_log_rows(folded, as_of),
+        "errors": error_log_rows(workout_outcomes(folded), as_of),
     }
+
+
+OUTCOMES = "workout_outcomes"
+
+
+def update_workouts(warehouse: Warehouse, requests: DataFrame, max_frequency: int = 7) -> DataFrame:
+    """Run the update routine on a warehouse's ``health_metrics`` and ``devices``.
+
+    Both tables and the outcomes change in one commit, so a run that stops anywhere has changed nothing, and one that is
+    repeated skips the requests that have an outcome.  Only files with records or devices of the users concerned are
+    rewritten.  If another writer changes one of the tables meanwhile, the requests are applied anew to what it left.
+    Returns the outcomes of all requests so far.
+    """
+    ensure_checkpoint_dir(warehouse.spark)
+
+    def work(base: int) -> dict[str, TableFiles]:
+        fresh = requests
+        if OUTCOMES in warehouse.tables(base):
+            fresh = requests.join(warehouse.read(OUTCOMES, base), "request_id", "left_anti")
+        folded = fold_workout_requests(fresh, warehouse.read("health_metrics", base), max_frequency).checkpoint()
+        changes = _user_changes(folded)
+        moved = changes.filter("_nulled OR _applied_sum <> 0").select("user_id")
+        switched = changes.filter("_new_status IS NOT NULL").select("user_id")
+        return {
+            "health_metrics": warehouse.rewrite("health_metrics", moved, lambda rows: add_increments(rows, folded), base),
+            "devices": warehouse.rewrite("devices", switched, lambda rows: apply_to_devices(rows, folded), base),
+            OUTCOMES: warehouse.append(OUTCOMES, workout_outcomes(folded), base),
+        }
+
+    warehouse.change(work)
+    return warehouse.read(OUTCOMES)

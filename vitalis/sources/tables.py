@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from vitalis.sources.warehouse import TableFiles, Warehouse, is_warehouse
+
 
 def _text(name: str, length: int, nullable: bool = True) -> T.StructField:
     return T.StructField(name, T.StringType(), nullable, {"max_length": length})
@@ -146,9 +148,21 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table with its declared schema (every column comes back nullable)."""
+    """Read one table with its declared schema (every column comes back nullable).
+
+    In a folder with a commit log (see ``vitalis.sources.warehouse``), that is the table's newest version.
+    """
+    if is_warehouse(spark, root) and name in (warehouse := Warehouse(spark, root)).tables():
+        return warehouse.read(name).select(*SCHEMAS[name].names)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def table_files(spark: SparkSession, root: str, name: str) -> TableFiles:
+    """The data files of a table, for a warehouse to start from without a copy."""
+    if is_warehouse(spark, root) and name in (warehouse := Warehouse(spark, root)).tables():
+        return warehouse.table(name)
+    return Warehouse(spark, root).adopt(table_path(root, name), SCHEMAS[name])
+
+
 def read_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
     return {n: read_table(spark, root, n) for n in names}
