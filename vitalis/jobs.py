@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalis.operators.constraints import enforce
-from vitalis.plans import analytics, cohorts, engagement, lapse, loading, maintenance, procedures, quality, recency, scoring
+from vitalis.plans import analytics, cohorts, engagement, lapse, loading, maintenance, places, procedures, quality, recency, scoring
 from vitalis.plans import coaches as coaches_plans
 from vitalis.plans import customers as customers_plans
 from vitalis.session import new_run_dir
@@ -478,3 +478,7 @@ def daily_wear_time(spark: SparkSession, root: str) -> DataFrame:
 
 def shared_device_groups(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.shared_device_groups(_t(spark, root, "device_sessions"))
+
+
+def location_health(spark: SparkSession, root: str) -> DataFrame:
+    return places.location_health(_t(spark, root, "customers"), _t(spark, root, "health_metrics"), _t(spark, root, "geo_location"))
