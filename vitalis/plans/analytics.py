@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from vitalis.functions.expressions import avg_decimal6, avg_int, mean_decimal6_sql
 from vitalis.operators.ordering import rank_columns
+from vitalis.operators.selection import percentile
 from vitalis.plans.common import distinct_records
 
 OVERTRAINING_COLUMNS = ("record_id", "user_id", "avg_daily_steps", "avg_exercise_minutes", "avg_stress_level",
@@ -34,12 +35,12 @@ def overtraining_thresholds(metrics: DataFrame, approximate: bool = False, accur
     interpolates between ranks; the approximate one is the value whose share of
     smaller or equal records is nearest to 0.75, but for an error of 1/``accuracy``."""
     records = distinct_records(metrics, ("avg_daily_steps", "avg_sleep_hours", "avg_exercise_minutes"))
-    p75 = (F.percentile_approx("avg_exercise_minutes", 0.75, accuracy) if approximate
-           else F.percentile("avg_exercise_minutes", 0.75))
-    found = records.agg(avg_int("avg_daily_steps").alias("mean_steps"),
-                        avg_decimal6("avg_sleep_hours").alias("mean_sleep"),
-                        p75.alias("p75")).first().asDict()
-    if approximate and found["p75"] is not None:
+    means = [avg_int("avg_daily_steps").alias("mean_steps"), avg_decimal6("avg_sleep_hours").alias("mean_sleep")]
+    if not approximate:
+        return records.agg(*means).first().asDict() | {"p75": percentile(records, "avg_exercise_minutes", 0.75)}
+    p75 = F.percentile_approx("avg_exercise_minutes", 0.75, accuracy)
+    found = records.agg(*means, p75.alias("p75")).first().asDict()
+    if found["p75"] is not None:
         # Many records may share the value; the next smaller one is then nearer to the share.
         minutes = F.col("avg_exercise_minutes")
         below = records.agg(F.max(F.when(minutes < found["p75"], minutes)).alias("value"), F.count(minutes).alias("n"),

@@ -150,13 +150,11 @@ def customer_page(customers: DataFrame, offset: int = 20, size: int = 20) -> Dat
     """Rows ``offset + 1`` to ``offset + size`` of the customers ordered by age
     (nulls first), then user_id.
 
-    All rows are numbered with range partitioning and the page's numbers are kept,
-    so a page costs the same wherever it lies.
+    The keys of the page's first and last row are found by counting, and only the
+    rows between them are read whole, so a page costs the same wherever it lies.
     """
-    order = [F.col("age").asc_nulls_first(), F.col("user_id")]
-    numbered = global_row_number(distinct_customers(customers), order, name="_page_row")
-    return (numbered.filter(F.col("_page_row").between(offset + 1, offset + size))
-            .orderBy("_page_row").drop("_page_row"))
+    found = page(distinct_customers(customers, ("age",)), customers, ["age", "user_id"], offset, size)
+    return distinct_customers(found).orderBy(F.col("age").asc_nulls_first(), "user_id")
 
 
 CUSTOMER_PAGE_SQL = """
