@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitalis.llm.hot_groups import join_groups
 from vitalis.llm.repeats import repeated_hashes, seen_batch
 
 
@@ -100,7 +101,7 @@ def dedup_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = False) -
     gone = F.col("lines")
     if keep_first:
         gone = F.when(place.eqNullSafe(F.col("_first")), F.slice("lines", 2, F.size("lines"))).otherwise(gone)
-    dropped = (found.join(often, "key").select("_row_id", "_row_text", gone.alias("_lines"))
+    dropped = (join_groups(found, often, ["key"], "_docs", ["_row_id", "_row_text"]).select("_row_id", "_row_text", gone.alias("_lines"))
                .groupBy("_row_id", "_row_text").agg(F.array_distinct(F.flatten(F.collect_list("_lines"))).alias("_lines")))
     out = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     clean = (docs.filter(~is_suspect("text"))

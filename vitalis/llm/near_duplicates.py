@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalis.llm.hot_groups import join_groups
 from vitalis.llm.text import byte_slices, mix64, shingle_hashes, word_hashes
 from vitalis.operators.graph import connected_components
 from vitalis.session import new_run_dir
@@ -104,8 +105,8 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, sets in _shingle_sets(batch.column("text")):
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(first, len(sets)), pa.array([s.tobytes() for s in sets], pa.binary())],
-                names=["doc_id", "shingles"])
+                [batch.column("doc_id").slice(first, len(sets)), batch.column("cells").slice(first, len(sets)),
+                 pa.array([s.tobytes() for s in sets], pa.binary())], names=["doc_id", "cells", "shingles"])
 
 
 def similar_components(sets: list[np.ndarray], percent: int = MIN_SIMILARITY_PERCENT) -> np.ndarray:
@@ -164,22 +165,20 @@ def similar_links(docs: DataFrame, signed: DataFrame) -> DataFrame:
     """Links (a, b) that connect all documents of ``signed`` with similar sets, directly or through others."""
     keys = signed.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
     crowded = keys.groupBy("band").agg(F.count("*").alias("members")).filter("members > 1")
-    met = keys.join(crowded, "band")
+    met = join_groups(keys, crowded, ["band"], "members", ["doc_id"]).checkpoint()
     central = met.groupBy("doc_id").agg(F.sum("members").alias("meets"))
-    met = met.join(central, "doc_id")
-    hubs = met.groupBy("band").agg(F.max_by("doc_id", F.struct("meets", -F.col("doc_id"))).alias("hub"))
-    around = met.join(hubs, "band").select("hub", "doc_id", "n_shingles").distinct()
-    around = around.join(around.groupBy("hub").agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")), "hub")
+    hubs = met.join(central, "doc_id").groupBy("band").agg(
+        F.max_by("doc_id", F.struct("meets", -F.col("doc_id"))).alias("hub"), F.count("*").alias("size"))
+    around = join_groups(met, hubs, ["band"], "size", ["doc_id"]).select("hub", "doc_id", "n_shingles").distinct().checkpoint()
+    sizes = around.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"), F.count("*").alias("size"))
     # Each member meets every block once: in the cell of its own and the other block, smaller number first.
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    cells = (around.withColumn("own", own)
+    cells = (join_groups(around, sizes, ["hub"], "size", ["doc_id"]).withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("hub", "doc_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
-    wanted = cells.select("doc_id").distinct()
-    sets = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary"))
-    return (cells.join(sets, "doc_id").groupBy("hub", "i", "j")
+             .groupBy("doc_id").agg(F.collect_list(F.struct("hub", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))).alias("cells")))
+    sets = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(cells, "doc_id")
+            .mapInArrow(_sets, "doc_id long, cells array<struct<hub: long, i: int, j: int>>, shingles binary"))
+    return (sets.select("doc_id", "shingles", F.inline("cells")).groupBy("hub", "i", "j")
             .applyInArrow(lambda table: _links_in_block(table), "a long, b long"))
 
 
@@ -199,9 +198,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signed = spark.read.schema(_SIGNATURE).parquet(path)
     named = signed.filter("doc_id IS NOT NULL AND n_shingles > 0")
     fingerprint = ["n_shingles", "set_a", "set_b"]
-    copies = (named.groupBy(*fingerprint).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    copies = (named.groupBy(*fingerprint).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.count("*").alias("size"))
               .filter("first_id < last_id").drop("last_id"))
-    first = named.join(copies, fingerprint, "left")
+    first = join_groups(named, copies, fingerprint, "size", ["doc_id"], "left")
     same = first.filter("first_id < doc_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     single = first.filter("first_id IS NULL OR first_id = doc_id").select("doc_id", "n_shingles", "bands")
     links = similar_links(docs, single)
