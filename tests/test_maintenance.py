@@ -1,3 +1,5 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,6 +132,19 @@ def test_archive_restart_after_stop(spark, sf001, tmp_path):
     assert sorted(maintenance.archive_metrics(m, c, path).collect()) == sorted(rows)
 
 
+def test_two_archive_runs_at_once(spark, sf001, tmp_path):
+    m, c = read_table(spark, sf001, "health_metrics"), read_table(spark, sf001, "customers")
+    path = str(tmp_path / "archive")
+    # They share most records; each also has some that the other lacks.
+    halves = [m.filter(F.crc32("record_id") % 5 != k) for k in (0, 1)]
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(lambda records: maintenance.archive_metrics(records, c, path), halves))
+    rows = spark.read.schema(maintenance.ARCHIVE_SCHEMA).parquet(path).collect()
+    whole = maintenance.archive_metrics(m, c, str(tmp_path / "other")).collect()
+    assert sorted(r.archive_id for r in rows) == list(range(1, len(rows) + 1))
+    assert sorted(r.record_id for r in rows) == sorted(r.record_id for r in whole)
+
+
 def test_never_replaces_foreign_data(spark, sf001, tmp_path):
     foreign = tmp_path / "someone_elses"
     foreign.mkdir()

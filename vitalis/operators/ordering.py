@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from vitalis.session import ensure_checkpoint_dir
 
-_PART, _POS, _W, _LOCAL, _OFFSET = "_range_id", "_range_pos", "_weight", "_local_before", "_range_offset"
+_PART, _POS, _OFFSET = "_range_id", "_range_pos", "_range_offset"
 
 # A broadcast side must have at most this many rows; larger sides are joined by shuffle.
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -83,36 +83,6 @@ def global_row_number(df: DataFrame, order: Sequence[str | Column], name: str =
             .drop(_PART, _POS, _OFFSET))
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner equi-join on ``keys`` where null matches null; the right side's
-    copies of the keys are dropped."""
-    renamed = right.select(*[F.col(c).alias(f"_rk_{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_rk_{k}"))
-        cond = c if cond is None else cond & c
-    return left.join(renamed, cond, "inner").drop(*[f"_rk_{k}" for k in keys])
-
-
-def _prefix_before(keys_df: DataFrame, part: list[str], order: list[Column], order_names: list[str],
-                   num_ranges: int | None) -> DataFrame:
-    """For each row of ``keys_df`` (weight column ``_weight``): ``_before``, the sum of
-    weights of the rows of the same partition that sort before it, and ``_size``, the
-    partition's total."""
-    pcols = [F.col(p) for p in part]
-    ranged = _ranged(keys_df, pcols + order, num_ranges)
-    w_local = Window.partitionBy(_PART, *part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn(_LOCAL, F.coalesce(F.sum(_W).over(w_local), F.lit(0)))
-    totals = ranged.groupBy(_PART, *part).agg(F.sum(_W).alias("_range_total"))
-    w_off = Window.partitionBy(*part).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (totals.withColumn(_OFFSET, F.coalesce(F.sum("_range_total").over(w_off), F.lit(0)))
-               .withColumn("_size", F.sum("_range_total").over(Window.partitionBy(*part))).drop("_range_total"))
-    n = offsets.limit(BROADCAST_ROW_LIMIT + 1).count()
-    off_side = F.broadcast(offsets) if n <= BROADCAST_ROW_LIMIT else offsets
-    joined = null_safe_join(local, off_side, [_PART, *part])
-    return joined.withColumn("_before", F.col(_LOCAL) + F.col(_OFFSET)).select(*part, *order_names, "_before", "_size")
-
-
 def ntile_from_position(position: str, size: str, tiles: int) -> Column:
     """The ``ntile(tiles)`` bucket of 1-based ``position`` in a partition of
     ``size`` rows: the first ``size mod tiles`` buckets hold one row more."""
@@ -126,37 +96,46 @@ def ntile_from_position(position: str, size: str, tiles: int) -> Column:
 
 def rank_columns(df: DataFrame, specs: Sequence[tuple[str, str, Sequence[str], str]], unique_key: str,
                  num_ranges: int | None = None) -> DataFrame:
-    """Add several rankings to ``df`` in one pass, without windows over whole partitions.
-
-    ``specs`` holds ``(name, partition_column, order_columns, kind)`` with one partition
-    column, one or two string order columns and the kind ``row_number``, ``rank``,
-    ``dense_rank`` or ``ntile:<n>``.  The rankings' keys are tagged and united, so one range
-    partitioning, one checkpoint and one offset table serve them all, and a partition that
-    holds a large share of the rows is numbered in parallel.  Nulls in the partition column
-    form a partition of their own; the order is ascending with nulls first, as in SQL.  For
-    ``row_number`` and ``ntile`` the order must end with ``unique_key``, which names a row.
+    """Add several rankings to ``df`` with one shuffle of its rows, without windows over whole partitions.
+
+    ``specs`` holds ``(name, partition_column, order_columns, kind)`` with the kind ``row_number``,
+    ``rank``, ``dense_rank`` or ``ntile:<n>``.  All rankings order by the same first column, of which
+    one value's rows must fit a task; ranges of it are numbered in parallel, so a partition may hold
+    any share of the rows.  ``row_number`` and ``ntile`` order by ``unique_key`` next, which names a
+    row; the two others by nothing else.  Nulls in the partition column form a partition of their
+    own; the order is ascending with nulls first.
     """
-    parts = []
+    by = specs[0][2][0]
+    for _, _, order, kind in specs:
+        if list(order) != ([by] if kind in ("rank", "dense_rank") else [by, unique_key]):
+            raise ValueError(f"can't order by {', '.join(order)} for {kind}")
+    ensure_checkpoint_dir(df.sparkSession)
+    placed = (df.repartitionByRange(_num_ranges(df, num_ranges), F.col(by).asc_nulls_first())
+              .withColumn(_PART, F.spark_partition_id()))
     for tag, (_, part, order, kind) in enumerate(specs):
-        order = [F.col(o).cast("string") for o in order] + [F.lit(None).cast("string")] * (2 - len(order))
-        keyed = df.select(F.lit(tag).alias("_tag"), F.col(part).cast("string").alias("_p"), order[0].alias("_u"),
-                          order[1].alias("_r"))
-        if kind == "rank":
-            parts.append(keyed.groupBy("_tag", "_p", "_u", "_r").agg(F.count(F.lit(1)).alias(_W)))
-        else:
-            parts.append((keyed.distinct() if kind == "dense_rank" else keyed).withColumn(_W, F.lit(1).cast("long")))
-    order_cols = [F.col("_u").asc_nulls_first(), F.col("_r").asc_nulls_first()]
-    before = _prefix_before(reduce(DataFrame.unionByName, parts), ["_tag", "_p"], order_cols, ["_u", "_r"], num_ranges)
-    ranked = before.withColumn("_rank", (F.col("_before") + 1).cast("long"))
-    out = df
-    for tag, (name, part, order, kind) in enumerate(specs):
+        ties, again, place = Window.partitionBy(by, part), f"_again{tag}", f"_place{tag}"
+        # A dense rank counts one row of each value, so the others are placed behind all of these.
+        repeated = F.row_number().over(ties.orderBy(unique_key)) > 1 if kind == "dense_rank" else F.lit(False)
+        placed = (placed.withColumn(again, repeated)
+                  .sortWithinPartitions(again, *[F.col(c).asc_nulls_first() for c in (part, *order)])
+                  .withColumn(place, F.monotonically_increasing_id()))
+        if kind in ("rank", "dense_rank"):
+            placed = placed.withColumn(place, F.min(place).over(ties))
+    placed = placed.checkpoint()
+    # Where each range's rows of a partition begin, and how many rows the earlier ranges hold.
+    parts = reduce(DataFrame.unionByName, [
+        placed.groupBy(_PART, F.col(part).cast("string").alias("_p")).agg(
+            F.min(f"_place{tag}").alias("_first"), F.count_if(~F.col(f"_again{tag}")).alias("_n")).withColumn("_tag", F.lit(tag))
+        for tag, (_, part, _, _) in enumerate(specs)])
+    whole = Window.partitionBy("_tag", "_p")
+    earlier = F.sum("_n").over(whole.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1))
+    parts = parts.select("_tag", "_p", F.col(_PART).alias("_range"), F.sum("_n").over(whole).alias("_size"),
+                         (F.coalesce(earlier, F.lit(0)) - F.col("_first") + 1).alias("_shift")).checkpoint()
+    few = parts.count() <= BROADCAST_ROW_LIMIT
+    for tag, (name, part, _, kind) in enumerate(specs):
+        own = parts.filter(F.col("_tag") == tag).drop("_tag")
+        same = (F.col(_PART) == F.col("_range")) & F.col(part).cast("string").eqNullSafe(F.col("_p"))
+        placed = placed.join(F.broadcast(own) if few else own, same).withColumn("_rank", F.col(f"_place{tag}") + F.col("_shift"))
         number = ntile_from_position("_rank", "_size", int(kind[6:])) if kind.startswith("ntile:") else F.col("_rank")
-        own = ranked.filter(F.col("_tag") == tag)
-        if unique_key in order:
-            out = out.join(own.select(F.col("_u" if order[0] == unique_key else "_r").alias(unique_key), number.alias(name)),
-                           unique_key)
-        else:
-            matches = reduce(lambda x, y: x & y, (F.col(k).cast("string").eqNullSafe(F.col(own_key))
-                                                  for k, own_key in zip([part, *order], ["_p", "_u", "_r"])))
-            out = out.join(own.select("_p", "_u", "_r", number.alias(name)), matches).drop("_p", "_u", "_r")
-    return out
+        placed = placed.withColumn(name, number).drop("_p", "_range", "_size", "_shift", "_rank", f"_place{tag}", f"_again{tag}")
+    return placed.drop(_PART)

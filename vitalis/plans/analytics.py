@@ -129,15 +129,14 @@ def user_window_profile(metrics: DataFrame) -> DataFrame:
     the report first defined them: row number within date (by user, record),
     rank within workout frequency (by user), dense rank within sleep (by
     user) and quartile within steps (by user, record)."""
-    records = distinct_records(metrics, _PROFILE_INPUT, by_user=True)
-    prof = _user_aggregates(records)
     specs = [
         ("RowNumByDate", "date", ["user_id", "record_id"], "row_number"),
         ("RowNumByWorkoutFrequency", "workout_frequency", ["user_id"], "rank"),
         ("SleepRankByDate", "avg_sleep_hours", ["user_id"], "dense_rank"),
         ("QuartileBySteps", "avg_daily_steps", ["user_id", "record_id"], "ntile:4"),
     ]
-    prof = rank_columns(prof, specs, unique_key="record_id")
+    # The rankings leave each user's records together, as the aggregates need them.
+    prof = _user_aggregates(rank_columns(distinct_records(metrics, _PROFILE_INPUT), specs, unique_key="record_id"))
     return prof.select("record_id", "user_id", *_AGG_COLUMNS, "RowNumByDate", "workout_frequency",
                        "RowNumByWorkoutFrequency", "avg_sleep_hours", "SleepRankByDate", "avg_daily_steps",
                        "QuartileBySteps")

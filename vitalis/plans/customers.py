@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalis.functions.expressions import label
-from vitalis.operators.ordering import global_row_number, join_small
+from vitalis.operators.ordering import join_small
+from vitalis.operators.selection import page
 from vitalis.plans.common import distinct_customers, distinct_records
 
 

@@ -10,7 +10,6 @@ folders) through the Hadoop FileSystem of the target path.
 
 from __future__ import annotations
 
-import datetime as dt
 import re
 import uuid
 
@@ -22,8 +21,8 @@ from vitalis.functions.expressions import add_years, label, last_date_before, to
 from vitalis.operators.constraints import Rule, passing, rule_violations
 from vitalis.operators.ordering import global_row_number
 from vitalis.plans.common import METRIC_COLUMNS, distinct_records
+from vitalis.sources.files import create_once, names_in, path_exists, read_text
 from vitalis.sources.files import file_system as _fs
-from vitalis.sources.files import names_in, path_exists
 from vitalis.sources.tables import SCHEMAS, TABLES, table_path
 from vitalis.sources.warehouse import Warehouse
 
@@ -149,54 +148,76 @@ def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def _touch(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
-    fs.create(p, False).close()
+def _move(fs, source, target) -> None:
+    """Move a file; one that another run has moved already is where it belongs."""
+    try:
+        moved = fs.rename(source, target)
+    except Exception:
+        if fs.exists(source):
+            raise
+        return
+    if not moved and fs.exists(source):
+        raise OSError(f"couldn't move {source.getName()} to {target.toString()}; the next run tries again")
+
 
+def _publish_run(spark: SparkSession, archive_path: str, number: str) -> None:
+    """Move the staged files of a numbered run into the archive's month folders and mark the run done.
 
-def _publish_run(spark: SparkSession, archive_path: str, run_dir: str) -> None:
-    """Move a ready run's staged files into the archive's month folders and
-    mark the run done.  Files already moved by an interrupted attempt are
-    simply no longer in the staging folder, so this can be repeated."""
-    fs, staged = _fs(spark, f"{run_dir}/staged")
+    Files that an interrupted attempt or another run has moved are no longer in the staging
+    folder, so this can be repeated."""
+    fs, staged = _fs(spark, f"{archive_path}/_runs/{read_text(spark, f'{archive_path}/_runs/{number}')}")
     jvm = spark.sparkContext._jvm
-    if fs.exists(staged):
-        for month in fs.listStatus(staged):
-            name = month.getPath().getName()
-            if not month.isDirectory() or not name.startswith("month_date="):
-                continue
-            target = jvm.org.apache.hadoop.fs.Path(f"{archive_path}/{name}")
-            fs.mkdirs(target)
-            for f in fs.listStatus(month.getPath()):
-                fname = f.getPath().getName()
-                if fname.startswith(("_", ".")):
-                    continue
-                if not fs.rename(f.getPath(), jvm.org.apache.hadoop.fs.Path(f"{archive_path}/{name}/{fname}")):
-                    raise OSError(f"couldn't move {fname} into {archive_path}/{name}; the next run tries again")
-    _touch(spark, f"{run_dir}/DONE")
-
-
-def _finish_ready_runs(spark: SparkSession, archive_path: str) -> None:
-    """Publish every run that was staged and marked ready but not finished."""
-    fs, runs = _fs(spark, f"{archive_path}/_runs")
-    if not fs.exists(runs):
-        return
-    for run in sorted(fs.listStatus(runs), key=lambda st: st.getPath().getName()):
-        run_dir = f"{archive_path}/_runs/{run.getPath().getName()}"
-        if path_exists(spark, f"{run_dir}/READY") and not path_exists(spark, f"{run_dir}/DONE"):
-            _publish_run(spark, archive_path, run_dir)
+    for month in fs.listStatus(staged):
+        name = month.getPath().getName()
+        if not month.isDirectory() or not name.startswith("month_date="):
+            continue
+        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(f"{archive_path}/{name}"))
+        for f in fs.listStatus(month.getPath()):
+            fname = f.getPath().getName()
+            if not fname.startswith(("_", ".")):
+                _move(fs, f.getPath(), jvm.org.apache.hadoop.fs.Path(f"{archive_path}/{name}/{fname}"))
+    create_once(spark, f"{archive_path}/_runs/{number}.done", "")
+
+
+def _finish_runs(spark: SparkSession, archive_path: str) -> int:
+    """Publish every numbered run that was not finished; returns how many runs have a number."""
+    names = names_in(spark, f"{archive_path}/_runs")
+    numbers = [name for name in names if name.isdigit()]
+    for number in sorted(set(numbers) - {name.removesuffix(".done") for name in names if name.endswith(".done")}):
+        _publish_run(spark, archive_path, number)
+    return len(numbers)
 
 
 def stage_archive_run(metrics: DataFrame, customers: DataFrame, archive_path: str, as_of=None, years: int = 2,
                       quarantine_path: str | None = None) -> str | None:
-    """Number the records to archive and stage them in a hidden run folder of
-    the archive, marked ready; returns the run folder (None if nothing is new).
-    :func:`archive_metrics` publishes it."""
+    """Give ids to the records to archive, stage them in a hidden folder of the archive and take the
+    next run number; returns that number (None if nothing is new).  :func:`archive_metrics` publishes it.
+
+    Only one run can take a number.  If another one was faster, its records and ids are in the
+    archive first, and this run looks again at what is left to archive.
+    """
     spark = metrics.sparkSession
-    if not path_exists(spark, archive_path):
-        write_table(_empty(spark, ARCHIVE_SCHEMA), archive_path, partition_by=["month_date"])
-    _finish_ready_runs(spark, archive_path)
-    existing = spark.read.schema(ARCHIVE_SCHEMA).parquet(archive_path)
+    fs, folder = _fs(spark, archive_path)
+    fs.mkdirs(folder)
+    create_once(spark, f"{archive_path}/{TABLE_MARKER}", "")
+    while True:
+        runs = _finish_runs(spark, archive_path)
+        existing = spark.read.schema(ARCHIVE_SCHEMA).parquet(archive_path)
+        accepted = _to_archive(metrics, customers, existing, as_of, years, quarantine_path)
+        top = existing.agg(F.max("archive_id")).first()[0] or 0
+        numbered = global_row_number(accepted, [F.col("record_id")], name="archive_id", start=top + 1)
+        if numbered.isEmpty():
+            return None
+        staged = uuid.uuid4().hex
+        laid_out = numbered.select(*ARCHIVE_COLUMNS).repartitionByRange("month_date", "user_id")
+        write_table(laid_out, f"{archive_path}/_runs/{staged}", partition_by=["month_date"], sort_within=["month_date", "user_id"])
+        number = f"{runs + 1:012d}"
+        if create_once(spark, f"{archive_path}/_runs/{number}", staged):
+            return number
+
+
+def _to_archive(metrics: DataFrame, customers: DataFrame, existing: DataFrame, as_of, years: int, quarantine_path: str | None) -> DataFrame:
+    """Records old enough for the archive that are not in it and keep its rules."""
     cutoff = last_date_before(add_years(to_datetime(as_of), -years))
     records = (distinct_records(metrics, ARCHIVE_COLUMNS[1:])
                .filter(F.col("month_date") <= F.lit(cutoff.isoformat()).cast("date"))
@@ -207,16 +228,7 @@ def stage_archive_run(metrics: DataFrame, customers: DataFrame, archive_path: st
     rules = archive_rules()
     if quarantine_path:
         write_table(rule_violations(flagged, ["record_id", "user_id"], rules), quarantine_path, mode="overwrite")
-    accepted = passing(flagged, rules).select(*ARCHIVE_COLUMNS[1:])
-    top = existing.agg(F.max("archive_id")).first()[0] or 0
-    numbered = global_row_number(accepted, [F.col("record_id")], name="archive_id", start=top + 1)
-    if numbered.limit(1).count() == 0:
-        return None
-    run_dir = f"{archive_path}/_runs/{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex}"
-    laid_out = numbered.select(*ARCHIVE_COLUMNS).repartitionByRange("month_date", "user_id")
-    write_table(laid_out, f"{run_dir}/staged", partition_by=["month_date"], sort_within=["month_date", "user_id"])
-    _touch(spark, f"{run_dir}/READY")
-    return run_dir
+    return passing(flagged, rules).select(*ARCHIVE_COLUMNS[1:])
 
 
 def archive_metrics(metrics: DataFrame, customers: DataFrame, archive_path: str, as_of=None, years: int = 2,
@@ -231,16 +243,17 @@ def archive_metrics(metrics: DataFrame, customers: DataFrame, archive_path: str,
     The archive is partitioned by month_date with rows sorted by user_id.
     Live records are never deleted.
 
-    A run is staged in a hidden folder of the archive, marked ready, then
-    published by moving its files into place.  A run that stopped after it
-    was marked ready is published by the next run before anything else, so a
+    A run is staged in a hidden folder of the archive, takes the next run number,
+    then is published by moving its files into place.  A run that stopped after it
+    took its number is published by the next run before anything else, so a
     restart leaves neither gaps nor repeated ids; a run that stopped earlier
-    published nothing and is numbered afresh.
+    published nothing.  Several runs may work at once: each archives what the
+    others have left and goes on from their ids.
     """
     spark = metrics.sparkSession
-    run_dir = stage_archive_run(metrics, customers, archive_path, as_of, years, quarantine_path)
-    if run_dir:
-        _publish_run(spark, archive_path, run_dir)
+    number = stage_archive_run(metrics, customers, archive_path, as_of, years, quarantine_path)
+    if number:
+        _publish_run(spark, archive_path, number)
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive_path).select(*ARCHIVE_COLUMNS)
 
 
