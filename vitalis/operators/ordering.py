@@ -5,8 +5,8 @@ of values, runs in one task or a few.  These operators compute the same
 numbers with range partitioning instead:
 
 1. range-partition the rows on (partition keys, order keys) and sort each
-   range; the result is checkpointed so that every later step sees the same
-   range boundaries, even when a task is retried;
+   range; the result is written, so that every later step sees the same range
+   boundaries, even when a task is retried;
 2. number the rows inside each range;
 3. add the sizes of the earlier ranges of the same partition, taken from a
    per-range count table whose size is bounded by the number of ranges.
@@ -17,13 +17,13 @@ broadcast is the per-range count table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalis.session import ensure_checkpoint_dir
+from vitalis.session import written
 
 _PART, _POS, _OFFSET = "_range_id", "_range_pos", "_range_offset"
 
@@ -50,13 +50,12 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
 
 
 def _ranged(df: DataFrame, keys: list[Column], num_ranges: int | None) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
     n = _num_ranges(df, num_ranges)
     ranged = (df.repartitionByRange(n, *keys)
               .sortWithinPartitions(*keys)
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_POS, F.monotonically_increasing_id()))
-    return ranged.checkpoint(eager=True)
+    return written(ranged, "ranges")
 
 
 def global_row_number(df: DataFrame, order: Sequence[str | Column], name: str = "row_number",
@@ -95,7 +94,7 @@ def ntile_from_position(position: str, size: str, tiles: int) -> Column:
 
 
 def rank_columns(df: DataFrame, specs: Sequence[tuple[str, str, Sequence[str], str]], unique_key: str,
-                 num_ranges: int | None = None) -> DataFrame:
+                 num_ranges: int | None = None, first: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Add several rankings to ``df`` with one shuffle of its rows, without windows over whole partitions.
 
     ``specs`` holds ``(name, partition_column, order_columns, kind)`` with the kind ``row_number``,
@@ -104,14 +103,15 @@ def rank_columns(df: DataFrame, specs: Sequence[tuple[str, str, Sequence[str], s
     any share of the rows.  ``row_number`` and ``ntile`` order by ``unique_key`` next, which names a
     row; the two others by nothing else.  Nulls in the partition column form a partition of their
     own; the order is ascending with nulls first.
+
+    ``first`` may add columns to the rows when those with one value of the first order column lie
+    together, so windows over them need no shuffle of their own.
     """
     by = specs[0][2][0]
     for _, _, order, kind in specs:
         if list(order) != ([by] if kind in ("rank", "dense_rank") else [by, unique_key]):
             raise ValueError(f"can't order by {', '.join(order)} for {kind}")
-    ensure_checkpoint_dir(df.sparkSession)
-    placed = (df.repartitionByRange(_num_ranges(df, num_ranges), F.col(by).asc_nulls_first())
-              .withColumn(_PART, F.spark_partition_id()))
+    placed = first(df.repartitionByRange(_num_ranges(df, num_ranges), F.col(by).asc_nulls_first())).withColumn(_PART, F.spark_partition_id())
     for tag, (_, part, order, kind) in enumerate(specs):
         ties, again, place = Window.partitionBy(by, part), f"_again{tag}", f"_place{tag}"
         # A dense rank counts one row of each value, so the others are placed behind all of these.
@@ -121,7 +121,7 @@ def rank_columns(df: DataFrame, specs: Sequence[tuple[str, str, Sequence[str], s
                   .withColumn(place, F.monotonically_increasing_id()))
         if kind in ("rank", "dense_rank"):
             placed = placed.withColumn(place, F.min(place).over(ties))
-    placed = placed.checkpoint()
+    placed = written(placed, "ranges")
     # Where each range's rows of a partition begin, and how many rows the earlier ranges hold.
     parts = reduce(DataFrame.unionByName, [
         placed.groupBy(_PART, F.col(part).cast("string").alias("_p")).agg(
@@ -130,7 +130,8 @@ def rank_columns(df: DataFrame, specs: Sequence[tuple[str, str, Sequence[str], s
     whole = Window.partitionBy("_tag", "_p")
     earlier = F.sum("_n").over(whole.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1))
     parts = parts.select("_tag", "_p", F.col(_PART).alias("_range"), F.sum("_n").over(whole).alias("_size"),
-                         (F.coalesce(earlier, F.lit(0)) - F.col("_first") + 1).alias("_shift")).checkpoint()
+                         (F.coalesce(earlier, F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    parts = written(parts, "range_sizes")
     few = parts.count() <= BROADCAST_ROW_LIMIT
     for tag, (name, part, _, kind) in enumerate(specs):
         own = parts.filter(F.col("_tag") == tag).drop("_tag")

@@ -33,16 +33,20 @@ def _at_rank(rows: list[Row], rank: int) -> Row | None:
     return None
 
 
+def _all_if_few(keys: DataFrame, order: Sequence[str], small: int) -> list[Row] | None:
+    """All keys in order (nulls first, not-a-number last), or None if there are more than ``small``."""
+    few = keys.limit(small + 1).collect()
+    return sorted(few, key=lambda row: [(row[c] is not None, row[c] != row[c], row[c]) for c in order]) if len(few) <= small else None
+
+
 def keys_at(keys: DataFrame, order: Sequence[str], ranks: Sequence[int], small: int = SMALL) -> list[Row | None]:
     """The keys at some ranks (from 0) in ascending order of the columns ``order``, nulls first.
 
     ``keys`` has these columns and ``n``, the number of rows with the key.  A rank beyond the last row gives None.
     """
-    ascending = [F.col(c).asc_nulls_first() for c in order]
-    few = keys.limit(small + 1).collect()
-    if len(few) <= small:
-        few = keys.sparkSession.createDataFrame(few, keys.schema).orderBy(*ascending).collect()
+    if (few := _all_if_few(keys, order, small)) is not None:
         return [_at_rank(few, rank) for rank in ranks]
+    ascending = [F.col(c).asc_nulls_first() for c in order]
     ensure_checkpoint_dir(keys.sparkSession)
     keys = keys.checkpoint()
     return [_search(keys, order, ascending, rank, small) for rank in ranks]
@@ -74,10 +78,13 @@ def _search(keys: DataFrame, order: Sequence[str], ascending: list[Column], rank
 def percentile(rows: DataFrame, column: str, share: float, small: int = SMALL) -> float | None:
     """The exact percentile of the non-null values, interpolated between ranks as Spark's ``percentile`` does."""
     counts = rows.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    place = share * ((counts.agg(F.sum("n")).first()[0] or 0) - 1)
-    if place < 0:
+    few = _all_if_few(counts, [column], small)
+    total = counts.agg(F.sum("n")).first()[0] if few is None else sum(row["n"] for row in few)
+    if not total:
         return None
-    low, high = keys_at(counts, [column], [math.floor(place), math.ceil(place)], small)
+    place = share * (total - 1)
+    ranks = [math.floor(place), math.ceil(place)]
+    low, high = keys_at(counts, [column], ranks, small) if few is None else [_at_rank(few, rank) for rank in ranks]
     if low == high:
         return float(low[column])
     return (math.ceil(place) - place) * float(low[column]) + (place - math.floor(place)) * float(high[column])

@@ -135,8 +135,7 @@ def user_window_profile(metrics: DataFrame) -> DataFrame:
         ("SleepRankByDate", "avg_sleep_hours", ["user_id"], "dense_rank"),
         ("QuartileBySteps", "avg_daily_steps", ["user_id", "record_id"], "ntile:4"),
     ]
-    # The rankings leave each user's records together, as the aggregates need them.
-    prof = _user_aggregates(rank_columns(distinct_records(metrics, _PROFILE_INPUT), specs, unique_key="record_id"))
+    prof = rank_columns(distinct_records(metrics, _PROFILE_INPUT), specs, unique_key="record_id", first=_user_aggregates)
     return prof.select("record_id", "user_id", *_AGG_COLUMNS, "RowNumByDate", "workout_frequency",
                        "RowNumByWorkoutFrequency", "avg_sleep_hours", "SleepRankByDate", "avg_daily_steps",
                        "QuartileBySteps")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -74,3 +74,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     Spark's writers create the folder in whatever file system the path names.
     """
     return f"{work_dir(spark)}/vitalis/{job}/{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` as a table of its own under the work folder, so that its plan ends here.
+
+    A checkpoint would do the same, but works everything out twice.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
