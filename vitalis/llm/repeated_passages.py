@@ -5,10 +5,12 @@ document with a smaller id or before it in the same one.  Every byte that such a
 covers is removed.
 
 Equal windows of ``size`` bytes hold the same smallest hash of 32-byte pieces, their
-anchor.  Anchors bring equal windows together without shuffling the corpus:
+anchor, and the same smallest hash of 64-byte pieces, their witness.  These bring equal
+windows together without shuffling the corpus:
 
-1. Two filters find the anchors that occur twice or more (see ``repeats``).
-2. Only the text around those anchors is dealt out by anchor.  Each task sends equal
+1. Two filters find the witnesses that occur twice or more (see ``repeats``).  Few texts
+   share 64 bytes without sharing a whole window, so little else passes.
+2. Only the windows with such a witness are dealt out, by anchor.  Each task sends equal
    stretches once, the earliest; later copies are marked on the spot, so a passage that a
    third of all documents share costs one row per task.
 3. A suffix array over the stretches of an anchor, sorted to ``size`` bytes, ties by place,
@@ -29,11 +31,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalis.llm.repeats import repeated_hashes, seen_batch
+from vitalis.llm.repeats import BitFilter, repeated_hashes, seen_batch
 from vitalis.llm.text import byte_slices, mix64
 
 PASSAGE_BYTES = 100
 _PIECE = 32
+_WITNESS = 64
 _SLICE_BYTES = 4 << 20  # text in which equal stretches are combined before they are sent
 _BATCH_BYTES = 1_900_000  # text that a task sorts at a time, three ranks to a number; one anchor's text stays together
 _SAMPLE = 32  # one text in so many shows which anchors hold more than that
@@ -64,47 +67,64 @@ def _pieces(data: np.ndarray, kind: int = 0) -> np.ndarray:
     return mix64(pieces) | np.uint64(1)
 
 
-def _anchors(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each window's anchor (0 where no window starts) and the hashes of all 32-byte pieces."""
-    pieces = _pieces(data)
-    anchors = np.zeros(len(data), np.uint64)
-    smallest = _slide(pieces, size - _PIECE + 1, np.minimum)
-    anchors[:len(smallest)] = smallest
+def _witnesses(pieces: np.ndarray) -> np.ndarray:
+    """The hashes of all 64-byte pieces, from those of the 32-byte ones."""
+    return mix64(pieces[:-_PIECE] * np.uint64(0x9E3779B97F4A7C15) + pieces[_PIECE:]) | np.uint64(1)
+
+
+def _smallest(hashes: np.ndarray, width: int, offsets: np.ndarray, size: int) -> np.ndarray:
+    """The smallest hash of the ``width``-byte pieces of each window; 0 where no window starts."""
+    smallest = np.zeros(len(hashes) + width - 1, np.uint64)
+    inner = _slide(hashes, size - width + 1, np.minimum)
+    smallest[:len(inner)] = inner
     for end in offsets[1:].tolist():  # windows don't cross texts
-        anchors[max(0, end - size + 1):end] = _NONE
-    return anchors, pieces
+        smallest[max(0, end - size + 1):end] = _NONE
+    return smallest
 
 
 def _seen(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Anchors by the places where they lie, so a repeat within one window counts too."""
+        """Witnesses by the places where they lie, so a repeat within one window counts too."""
         for batch in batches:
             for _, data, offsets in byte_slices(batch.column("text"), _SLICE_BYTES):
                 if len(data) >= size:
-                    windows, pieces = _anchors(data, offsets, size)
-                    # A piece is an anchor where the largest choice of the windows around it is the piece itself.
-                    before = np.concatenate([np.zeros(size - _PIECE, np.uint64), windows[:len(pieces)]])
-                    yield seen_batch(pieces[_slide(before, size - _PIECE + 1, np.maximum) == pieces])
+                    hashes = _witnesses(_pieces(data))
+                    windows = _smallest(hashes, _WITNESS, offsets, size)
+                    # A piece is a witness where the largest choice of the windows around it is the piece itself.
+                    before = np.concatenate([np.zeros(size - _WITNESS, np.uint64), windows[:len(hashes)]])
+                    yield seen_batch(hashes[_slide(before, size - _WITNESS + 1, np.maximum) == hashes])
     return run
 
 
+def _anchors(data: np.ndarray, offsets: np.ndarray, size: int, repeated: BitFilter) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor of each window whose witness is repeated (0 for all others) and the hashes of all 32-byte pieces."""
+    pieces = _pieces(data)
+    witness = _smallest(_witnesses(pieces), _WITNESS, offsets, size)
+    edges = np.flatnonzero(np.concatenate([[True], witness[1:] != witness[:-1]]))
+    own = witness[edges]
+    suspected = own != _NONE
+    suspected[suspected] = repeated.has(own[suspected])
+    anchors = _smallest(pieces, _PIECE, offsets, size)
+    anchors[~np.repeat(suspected, np.diff(np.append(edges, len(data))))] = _NONE
+    return anchors, pieces
+
+
 def _stretches(size: int, repeated: Broadcast, crowded: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Runs of windows with one repeated anchor, unless it is crowded: the earliest of equal ones with their bytes,
+        """Runs of suspected windows with one anchor, unless it is crowded: the earliest of equal ones with their bytes,
         others with none."""
         for batch in batches:
             ids, texts = (batch.column(c).fill_null(-1 << 63).to_numpy() for c in ("doc_id", "text_id"))
             for row, data, offsets in byte_slices(batch.column("text"), _SLICE_BYTES):
                 if len(data) < size:
                     continue
-                windows, _ = _anchors(data, offsets, size)
+                windows, _ = _anchors(data, offsets, size, repeated.value)
                 cut = np.concatenate([[True], windows[1:] != windows[:-1], [True]])
                 cut[offsets[:-1][offsets[:-1] < len(data)]] = True
                 edges = np.flatnonzero(cut)
                 first, last = edges[:-1], edges[1:]
                 anchors = windows[first]
-                keep = anchors != _NONE
-                keep[keep] = repeated.value.has(anchors[keep]) & ~np.isin(anchors[keep], crowded)
+                keep = (anchors != _NONE) & ~np.isin(anchors, crowded)
                 first, last, anchors = first[keep], last[keep] + size - 1, anchors[keep]
                 if not len(first):
                     continue
@@ -138,17 +158,17 @@ def crowded_anchors(texts: DataFrame, size: int, repeated: Broadcast) -> np.ndar
     return np.sort(found.column("anchor").to_numpy().view(np.uint64))
 
 
-def _crowded_windows(size: int, crowded: np.ndarray):
+def _crowded_windows(size: int, repeated: Broadcast, crowded: np.ndarray):
     parts = [*range(0, size - _PIECE, _PIECE), size - _PIECE]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Windows with a crowded anchor: the earliest of equal ones; the others as ranges that are surely covered."""
+        """Suspected windows with a crowded anchor: the earliest of equal ones; the others as ranges that are surely covered."""
         for batch in batches:
             ids, texts = (batch.column(c).fill_null(-1 << 63).to_numpy() for c in ("doc_id", "text_id"))
             for row, data, offsets in byte_slices(batch.column("text"), _SLICE_BYTES):
                 if len(data) < size:
                     continue
-                windows, pieces = _anchors(data, offsets, size)
+                windows, pieces = _anchors(data, offsets, size, repeated.value)
                 at = np.flatnonzero(np.isin(windows, crowded))
                 if not len(at):
                     continue
@@ -174,9 +194,9 @@ def _crowded_windows(size: int, crowded: np.ndarray):
     return run
 
 
-def _crowded_spans(texts: DataFrame, size: int, crowded: np.ndarray) -> DataFrame:
+def _crowded_spans(texts: DataFrame, size: int, repeated: Broadcast, crowded: np.ndarray) -> DataFrame:
     """The covered ranges of windows with a crowded anchor."""
-    windows = texts.mapInArrow(_crowded_windows(size, crowded), _WINDOW)
+    windows = texts.mapInArrow(_crowded_windows(size, repeated, crowded), _WINDOW)
     # What is known to be covered needs no comparison, so it is dealt out by its place.
     deal = F.when(F.col("covered"), F.xxhash64("doc_id", "text_id", "start")).otherwise(F.col("hash_a"))
     rank = F.rank().over(Window.partitionBy("deal", "hash_b", "covered").orderBy("doc_id", "text_id", "start"))
@@ -272,8 +292,8 @@ def remove_repeated_passages(docs: DataFrame, size: int = PASSAGE_BYTES) -> Data
     cross documents, and may overlap.  A null text counts as empty.  Rows without an id come
     first; rows of one id are ordered by a hash of their texts, and equal ones count as one.
     """
-    if size < 2 * _PIECE:
-        raise ValueError(f"passages must have at least {2 * _PIECE} bytes")
+    if size < _WITNESS:
+        raise ValueError(f"passages must have at least {_WITNESS} bytes")
     session = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_id"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
@@ -284,7 +304,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = PASSAGE_BYTES) -> Data
     spans = (texts.mapInArrow(_stretches(size, repeated, crowded), _STRETCH).repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(_covered(size), "doc_id long, text_id long, start int, size int"))
     if len(crowded):
-        spans = spans.unionByName(_crowded_spans(texts, size, crowded))
+        spans = spans.unionByName(_crowded_spans(texts, size, repeated, crowded))
     found = spans.groupBy("doc_id", "text_id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
 
     @F.arrow_udf("struct<kept: binary, n_removed: long, n_spans: long>")
