@@ -184,25 +184,42 @@ def _crowded_spans(texts: DataFrame, size: int, crowded: np.ndarray) -> DataFram
             .select("doc_id", "text_id", "start", "size"))
 
 
+def _ranks(keys: np.ndarray, width: int) -> np.ndarray:
+    """The rank of each key of ``width`` bits among the distinct ones.
+
+    Where a key leaves room for its place, both are sorted as one number, which is several times faster than an argsort.
+    """
+    room = len(keys).bit_length()
+    if width + room > 64:
+        return np.unique(keys, return_inverse=True)[1]
+    ordered = np.sort(keys.astype(np.uint64) << np.uint64(room) | np.arange(len(keys), dtype=np.uint64))
+    places = (ordered & np.uint64((1 << room) - 1)).astype(np.int64)
+    ordered >>= np.uint64(room)
+    ranks = np.zeros(len(keys), np.int64)
+    ranks[places[1:]] = np.cumsum(ordered[1:] != ordered[:-1])
+    return ranks
+
+
 def window_ranks(text: np.ndarray, size: int) -> np.ndarray:
     """The rank of each place of a text among all by the ``size`` bytes from there on; equal bytes, equal ranks.
 
-    Sorts by the first eight bytes, then by as many ranks at a time, one after the other, as fit into
-    a 63-bit number, until these cover ``size`` bytes.
+    Sorts by the first bytes, then by as many ranks at a time, one after the other, as fit into a number beside
+    their place, until these cover ``size`` bytes.
     """
     padded = np.concatenate([text, np.zeros(size, np.uint8)])
+    bits = (len(text) + 1).bit_length()
+    reach = min(size, (64 - bits) // 8)
     key = np.zeros(len(text), np.uint64)
-    for k in range(8):
+    for k in range(reach):
         key = key << np.uint64(8) | padded[k:k + len(text)]
-    reach, ranks = 8, np.unique(key, return_inverse=True)[1]
-    bits = (len(text) + 1).bit_length()
+    ranks = _ranks(key, 8 * reach)
     while reach < size:
-        steps = sorted({min(k * reach, size - reach) for k in range(63 // bits)})
+        steps = sorted({min(k * reach, size - reach) for k in range(max(2, 64 // bits - 1))})
         key = np.zeros(len(text), np.int64)
         for step in steps:
             key <<= bits
             key[:len(text) - step] += ranks[step:] + 1
-        reach, ranks = steps[-1] + reach, np.unique(key, return_inverse=True)[1]
+        reach, ranks = steps[-1] + reach, _ranks(key, bits * len(steps))
     return ranks
 
 
@@ -215,9 +232,9 @@ def _repeats(stretches: list[tuple], size: int) -> Iterator[tuple]:
     owner = np.repeat(np.arange(len(stretches)), ends - starts)
     windows = np.flatnonzero(ends[owner] - np.arange(len(text)) >= size)
     ranks = window_ranks(text, size)[windows]
-    suffixes = np.argsort(ranks, kind="stable")
-    later = suffixes[1:][ranks[suffixes[1:]] == ranks[suffixes[:-1]]]
-    places = np.sort(windows[later])
+    earliest = np.full(len(text), len(text))
+    np.minimum.at(earliest, ranks, windows)
+    places = windows[earliest[ranks] < windows]
     if not len(places):
         return
     fresh = np.flatnonzero(np.concatenate([[True], (np.diff(places) > 1) | (np.diff(owner[places]) > 0)]))
