@@ -10,9 +10,10 @@ and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitalis.operators.constraints import enforce
-from vitalis.plans import analytics, cohorts, engagement, lapse, loading, maintenance, places, procedures, quality, recency, scoring
+from vitalis.plans import analytics, appending, cohorts, engagement, lapse, loading, maintenance, places, procedures, quality, recency, scoring
 from vitalis.plans import coaches as coaches_plans
 from vitalis.plans import customers as customers_plans
 from vitalis.session import new_run_dir
@@ -329,6 +330,17 @@ def database_load(spark: SparkSession, root: str, out_dir: str | None = None) ->
     return loading.load_tables(Warehouse(spark, out_dir or new_run_dir(spark, "database_load")), *sources)
 
 
+def metrics_append(spark: SparkSession, root: str, out_dir: str | None = None, since: str = "2025-01-01") -> DataFrame:
+    """Loads the tables with the health records dated before ``since``, then adds the later records and those without a
+    date as a second delivery, which is checked through key filters; returns the counts of that delivery."""
+    warehouse = Warehouse(spark, out_dir or new_run_dir(spark, "metrics_append"))
+    customers, devices, sessions, metrics = (
+        spark.read.parquet(table_path(root, name)) for name in ("customers", "devices", "device_sessions", "health_metrics"))
+    early = F.coalesce(F.col("date") < F.lit(since).cast("date"), F.lit(False))
+    loading.load_tables(warehouse, customers, devices, sessions, metrics.filter(early))
+    return appending.append_rows(warehouse, "health_metrics", metrics.filter(~early))
+
+
 def devices_drop_notification(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_dir(spark, "devices_drop_notification")
     return maintenance.drop_column(_t(spark, root, "devices"), "notification_enabled", f"{out}/devices")

@@ -50,7 +50,7 @@ def _broken(rules: list[Rule]) -> Column:
     return F.when(F.size(names) > 0, names)
 
 
-class _Load:
+class Load:
     """Writes checked rows once, those to load and those set aside in folders of their own."""
 
     def __init__(self, warehouse: Warehouse):
@@ -90,7 +90,7 @@ def load_tables(warehouse: Warehouse, customers: DataFrame, devices: DataFrame,
     """
     customers, devices, sessions, metrics = (by_position(rows, SCHEMAS[name]) for name, rows in (
         ("customers", customers), ("devices", devices), ("device_sessions", sessions), ("health_metrics", metrics)))
-    load = _Load(warehouse)
+    load = Load(warehouse)
     known = [Rule("user_id_null", F.col("user_id").isNull()), *customer_rules()]
     load.add("customers", customers, one_per_key(customers, "user_id"), known, standard_profile())
     owned, owner = load.orphans(with_copies(devices), "customers", "user_id")
