@@ -53,18 +53,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in an order that evens out the sources (weights: square roots of their sizes)."""
-    return in_mixed_order(mix_sources(docs, tempered_weights(docs))).select(*docs.columns)
+    """Give the documents an order that evens out the sources (weights: square roots of their sizes).
+
+    Files are not read in the order in which they were written, so each document keeps its place (``block``, ``block_row``).
+    """
+    return in_mixed_order(mix_sources(docs, tempered_weights(docs)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document and its place in the mix (``block``, ``block_row``), in that order.
 
-    ``decoded_sha256`` is the digest of the text that the ids give back.
-    Files are not read in the order in which they were written, so the places are worked out again.
+    ``decoded_sha256`` is the digest of the text that the ids give back.  Documents that have no place stay as they come.
     """
-    mixed = in_mixed_order(mix_sources(docs, tempered_weights(docs)))
-    ids = mixed.select("doc_id", "lang", "source", "block", "block_row", encode("text").alias("ids"))
+    places = [c for c in ("block", "block_row") if c in docs.columns]
+    ordered = in_mixed_order(docs) if places else docs
+    ids = ordered.select("doc_id", "lang", "source", *places, encode("text").alias("ids"))
     return ids.withColumns({"n_tokens": F.size("ids").cast("long"), "decoded_sha256": digests("ids")["text"]})
 
 

@@ -18,6 +18,13 @@ def test_tokens_keep_the_order_of_the_mix(spark, tmp_path):
     assert places == sorted(set(places)) and {r.doc_id: (r.block, r.block_row) for r in rows} == want
 
 
+def test_tokens_follow_the_places_that_documents_have(spark):
+    docs = spark.range(300).selectExpr("id AS doc_id", "concat('text ', id) AS text", "'en' AS lang", "'s' AS source",
+                                       "(299 - id) div 10 AS block", "int((299 - id) % 10) AS block_row")
+    out = corpus_pipeline.tokenize(spark, docs, "").select("doc_id", "block", "block_row").collect()
+    assert [(r.doc_id, r.block, r.block_row) for r in out] == [(299 - k, k // 10, k % 10) for k in range(300)]
+
+
 def test_near_duplicates_with_repeated_and_missing_ids(spark):
     long, other, third = (" ".join(f"{word}{k}" for k in range(200)) for word in ("a", "b", "c"))
     rows = [(1, long), (2, long + " more"), (2, other), (3, third), (3, third), (None, other + " more"), (None, "one"), (None, "one")]
