@@ -8,8 +8,7 @@ materialised between them, so column pruning reaches every scan and the
 as a separate quarantine DataFrame with the rule they break.
 
 The shared kiosk device holds a large share of all sessions; its rows are
-spread by the session start in every keyed shuffle, and joins on device_id
-rely on adaptive execution to split its partition.
+spread by the session start in every keyed shuffle, joins included.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from pyspark.sql import types as T
 from vitalis.functions.expressions import days_between, label, minutes_crossed, to_datetime, ts_lit, weekday_name
 from vitalis.operators.constraints import Rule, length_violations, passing, rule_violations, within_lengths
 from vitalis.operators.ordering import global_row_number, join_small
+from vitalis.operators.tasks import frequent_keys, join_lookup, task_count
 from vitalis.plans.common import distinct_customers
 from vitalis.session import ensure_checkpoint_dir
 from vitalis.sources.tables import SCHEMAS
@@ -238,14 +238,18 @@ ENRICHED_COLUMNS = ("user_id", "device_id", "device_type", "session_start", "ses
                     "location_id", "device_age_days", "session_hour", "session_day", "is_weekend", "activity_level")
 
 
-def _enrich(sessions: DataFrame, clean_cust: DataFrame, clean_dev: DataFrame, as_of, days: int) -> DataFrame:
+def _enrich(sessions: DataFrame, clean_cust: DataFrame, clean_dev: DataFrame, as_of, days: int,
+            split_frequent: bool = True) -> DataFrame:
+    """``split_frequent`` deals the sessions of a much used device or account over several tasks; small batches need none of it."""
     recent = _recent(sessions, as_of, days).select(
         "user_id", "device_id", "session_start", "session_end",
         minutes_crossed("session_start", "session_end").alias("session_duration"))
     dev = clean_dev.select("device_id", "device_type", "device_status", "device_age_days")
     cust = clean_cust.select("user_id", "age", "gender", "occupation", "income_bracket", "subscription_type",
                              "location_id")
-    joined = recent.join(cust, "user_id").join(dev, "device_id")
+    joined = recent
+    for table, key in ((cust, "user_id"), (dev, "device_id")):
+        joined = join_lookup(joined, table, key, frequent_keys(recent, key) if split_frequent else [], deal="session_start")
     minutes = F.col("session_duration")
     return joined.select(
         *[c for c in ENRICHED_COLUMNS[:13]], "device_age_days",
@@ -323,12 +327,15 @@ def activity_candidates(enriched: DataFrame, geo: DataFrame) -> DataFrame:
     return rows.select(*ACTIVITY_COLUMNS).distinct()
 
 
-def validate_activity(candidates: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
+def validate_activity(candidates: DataFrame, materialize: bool = False, tasks: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Split candidates into (kept, quarantined).  A row is quarantined when
     its key (user_id, device_id, session_start) occurs more than once or its
     device age is negative; the quarantine carries the rule.  With
     ``materialize`` the labelled rows are checkpointed once, so writing both
-    results does not compute the pipeline twice."""
+    results does not compute the pipeline twice.  ``tasks`` is the number of
+    tasks that share the rows (default: as adaptive execution has it)."""
+    if tasks:
+        candidates = candidates.repartition(tasks, *ACTIVITY_KEY)
     counted = candidates.withColumn("_key_rows", F.count(F.lit(1)).over(Window.partitionBy(*ACTIVITY_KEY)))
     if materialize:
         ensure_checkpoint_dir(counted.sparkSession)
@@ -343,7 +350,7 @@ def user_device_activity(sessions: DataFrame, customers: DataFrame, devices: Dat
                          as_of=None, days: int = 30, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """The whole engagement job: (activity rows, quarantined rows)."""
     enriched = enriched_sessions(sessions, customers, devices, as_of, days)
-    return validate_activity(activity_candidates(enriched, geo), materialize)
+    return validate_activity(activity_candidates(enriched, geo), materialize, task_count(_recent(sessions, as_of, days)))
 
 
 USER_DEVICE_ACTIVITY_SQL = "WITH " + _ENRICHED_SQL_BODY + """,
