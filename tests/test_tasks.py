@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitalis.operators import tasks
-from vitalis.plans import engagement
+from vitalis.plans import cohorts, engagement
 from vitalis.sources.tables import SCHEMAS
 
 
@@ -25,6 +25,11 @@ def _sessions(spark, rows):
                   session_start=start, session_end=f"{start} + INTERVAL 5 MINUTES")
 
 
+def test_wear_time_gets_more_tasks_with_more_rows(spark, small_tasks):
+    worn = cohorts.daily_wear_time(_sessions(spark, 1000))
+    assert worn.rdd.getNumPartitions() == 20 and worn.count() == 40
+
+
 def test_activity_of_one_device_is_shared_by_tasks(spark, small_tasks):
     customers = _table(spark, "customers", 40, user_id="concat('U', id)", age="30", gender="'F'", location_id="1")
     devices = _table(spark, "devices", 3, device_id="concat('D', id)")

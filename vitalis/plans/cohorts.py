@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitalis.functions.expressions import date_lit, to_datetime
 from vitalis.operators.graph import connected_components
+from vitalis.operators.tasks import task_count
 from vitalis.plans.common import distinct_customers
 
 
@@ -79,7 +80,8 @@ def daily_wear_time(sessions: DataFrame) -> DataFrame:
     parts = (sessions.filter(end > start).select("user_id", "device_id", "session_start", "session_end").distinct()
              .withColumn("day", F.explode(F.sequence(F.to_date(start), F.to_date(end - F.expr("INTERVAL 0.000001 SECOND")))))
              .withColumn("start", F.greatest(start, F.col("day").cast("timestamp_ntz")))
-             .withColumn("end", F.least(end, F.date_add("day", 1).cast("timestamp_ntz"))))
+             .withColumn("end", F.least(end, F.date_add("day", 1).cast("timestamp_ntz")))
+             .repartition(task_count(sessions), "user_id", "day"))
     earlier = (Window.partitionBy("user_id", "day").orderBy("start", "end")
                .rowsBetween(Window.unboundedPreceding, -1))
     fresh = (parts.withColumn("start", F.greatest("start", F.max("end").over(earlier)))
