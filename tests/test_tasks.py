@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitalis.operators import tasks
-from vitalis.plans import cohorts, engagement
+from vitalis.plans import analytics, cohorts, engagement
 from vitalis.sources.tables import SCHEMAS
 
 
@@ -25,6 +25,12 @@ def _sessions(spark, rows):
                   session_start=start, session_end=f"{start} + INTERVAL 5 MINUTES")
 
 
+def test_user_reports_get_more_tasks_with_more_rows(spark, small_tasks):
+    metrics = _table(spark, "health_metrics", 1000, record_id="concat('M', id)", user_id="concat('U', id % 100)")
+    profile = analytics.user_window_profile_intended(metrics)
+    assert profile.rdd.getNumPartitions() == 20 and profile.count() == 1000
+
+
 def test_wear_time_gets_more_tasks_with_more_rows(spark, small_tasks):
     worn = cohorts.daily_wear_time(_sessions(spark, 1000))
     assert worn.rdd.getNumPartitions() == 20 and worn.count() == 40

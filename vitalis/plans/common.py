@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from vitalis.operators.tasks import task_count
+
 METRIC_COLUMNS = (
     "record_id", "user_id", "date", "month_date", "avg_heart_rate", "avg_daily_steps", "avg_sleep_hours",
     "avg_daily_calories", "avg_exercise_minutes", "avg_stress_level", "workout_frequency", "achievement_rate",
@@ -29,7 +31,7 @@ def distinct_records(metrics: DataFrame, columns: Sequence[str] = METRIC_COLUMNS
     projected = metrics.select(*cols)
     if by_user:
         # A user has one record a day and few copies, which always fit a task.
-        projected = projected.repartition("user_id")
+        projected = projected.repartition(task_count(metrics), "user_id")
     return projected.distinct()
 
 
