@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -67,3 +68,25 @@ def test_components_in_a_task():
             if 100 * len(np.intersect1d(sets[a], sets[b])) >= 60 * len(np.union1d(sets[a], sets[b])):
                 assert labels[a] == labels[b]
     assert all(label == min(members) for label, members in groups.items())
+
+
+def test_memory_does_not_follow_the_number_of_pairs():
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 1 << 62, 20, dtype=np.uint64)
+    sets = [np.unique(np.append(base, rng.integers(0, 1 << 62, 2, dtype=np.uint64))) for _ in range(9000)]
+    tracemalloc.start()
+    try:
+        labels = nd.similar_components(sets)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert not labels.any() and peak < 150 << 20
+
+
+def test_components_over_several_tiles(monkeypatch):
+    rng = random.Random(5)
+    sets = [np.unique(np.array(rng.sample(range(60), 40), np.uint64)) for _ in range(50)]
+    whole = nd.similar_components(sets, 60)
+    monkeypatch.setattr(nd, "TILE_SETS", 7)
+    monkeypatch.setattr(nd, "TILE_COLUMNS", 16)
+    assert nd.similar_components(sets, 60).tolist() == whole.tolist()

@@ -27,11 +27,15 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: s
     groups = groups.checkpoint()
     total = groups.agg(F.sum(size)).first()[0] or 1
     parts = F.ceil(F.col(size) * PARTS / F.lit(total)).cast("int")
-    large = groups.filter(parts > 1).groupBy(F.xxhash64(*keys).alias("_group")).agg(F.max(parts).alias("_parts"))
+    # Rounded up to powers of two, the numbers of parts are so few that a row's is found without a join.
+    rounded = F.pow(F.lit(2), F.ceil(F.log2(parts))).cast("int")
+    large = groups.filter(parts > 1).groupBy(rounded.alias("parts")).agg(F.collect_set(F.xxhash64(*keys)).alias("hashes")).collect()
 
     def split(table: DataFrame) -> DataFrame:
-        found = table.withColumn("_group", F.xxhash64(*keys)).join(F.broadcast(large), "_group", "left")
-        return found.withColumn("_parts", F.coalesce("_parts", F.lit(1))).drop("_group")
+        own = F.lit(1)
+        for row in sorted(large, key=lambda row: row["parts"]):
+            own = F.when(F.xxhash64(*keys).isin(row["hashes"]), row["parts"]).otherwise(own)
+        return table.withColumn("_parts", own)
 
     dealt = split(rows).withColumn("_part", F.pmod(F.xxhash64(*deal), F.col("_parts")).cast("int")).drop("_parts")
     copied = split(groups).withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).drop("_parts")

@@ -38,6 +38,8 @@ MIN_SIMILARITY_PERCENT = 75
 BANDS, BAND_ROWS = 32, 5
 # Shingles of one block around a hub: 8 bytes each in a task's memory.
 BLOCK_SHINGLES = 2_000_000
+# Sets and shingles that one matrix holds; a few of these are in memory at a time.
+TILE_SETS, TILE_COLUMNS = 1024, 4096
 
 _SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
 
@@ -110,32 +112,43 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def similar_components(sets: list[np.ndarray], percent: int = MIN_SIMILARITY_PERCENT) -> np.ndarray:
-    """Label each set with the first set that similar pairs lead to, comparing every pair exactly.
+    """Label each set with the first set that similar pairs lead to, comparing sets exactly.
 
     Shingles in one set only can't be shared; the others become columns of 0/1
-    matrices whose products count the shared shingles of all pairs at once.
+    matrices whose products count the shared shingles of many pairs at once.  Sets
+    are compared a tile with a tile, so memory doesn't follow the number of pairs,
+    and two tiles that are one component already have nothing to add.
     """
     n, sizes = len(sets), np.array([len(s) for s in sets], np.int64)
-    values, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    _, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     owner = np.repeat(np.arange(n), sizes)
     shared = counts[column] > 1
     number = np.cumsum(counts > 1) - 1
     owner, column = owner[shared], number[column[shared]]
-    order = np.argsort(column, kind="stable")
+    order = np.lexsort((column, owner // TILE_SETS))
     owner, column = owner[order], column[order]
-    width = max(64, min(4096, (64 << 20) // (4 * n)))
+    ends = np.searchsorted(owner // TILE_SETS, np.arange(-(-n // TILE_SETS) + 1))
+    width = int(number[-1]) + 1
+
+    def cells(tile: int, left: int) -> np.ndarray:
+        """Which sets of a tile hold which of the columns from ``left`` on."""
+        own = slice(ends[tile], ends[tile + 1])
+        a, b = ends[tile] + np.searchsorted(column[own], (left, left + TILE_COLUMNS))
+        part = np.zeros((min(TILE_SETS, n - tile * TILE_SETS), min(TILE_COLUMNS, width - left)), np.float32)
+        part[owner[a:b] - tile * TILE_SETS, column[a:b] - left] = 1
+        return part
+
     labels = np.arange(n)
-    for top in range(0, n, 1024):
-        rows = slice(top, min(n, top + 1024))
-        common = np.zeros((rows.stop - top, n), np.float32)
-        for left in range(0, int(column[-1]) + 1 if len(column) else 0, width):
-            a, b = np.searchsorted(column, (left, left + width))
-            part = np.zeros((n, width), np.float32)
-            part[owner[a:b], column[a:b] - left] = 1
-            common += part[rows] @ part.T
-        linked = 100 * common >= percent * (sizes[rows, None] + sizes[None, :] - common)
-        x, y = np.nonzero(linked)
-        labels = _merge(labels, x + top, y)
+    for one in range(len(ends) - 1):
+        for other in range(one, len(ends) - 1):
+            x, y = (slice(t * TILE_SETS, (t + 1) * TILE_SETS) for t in (one, other))
+            if (labels[x] == labels[x.start]).all() and (labels[y] == labels[x.start]).all():
+                continue
+            common = np.zeros((len(labels[x]), len(labels[y])), np.float32)
+            for left in range(0, width, TILE_COLUMNS):
+                common += cells(one, left) @ cells(other, left).T
+            a, b = np.nonzero(100 * common >= percent * (sizes[x, None] + sizes[None, y] - common))
+            labels = _merge(labels, a + x.start, b + y.start)
     return labels
 
 
