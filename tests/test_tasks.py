@@ -59,3 +59,15 @@ def test_rows_of_a_frequent_key_are_dealt_over_tasks(spark, small_tasks):
     finally:
         for name, value in zip(names, before):
             spark.conf.set(name, value)
+
+
+def test_joins_get_more_tasks_with_more_sessions(spark, small_tasks):
+    customers = _table(spark, "customers", 40, user_id="concat('U', id)", age="30", gender="'F'", location_id="1")
+    devices = _table(spark, "devices", 3, device_id="concat('D', id)")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        enriched = engagement.enriched_sessions(_sessions(spark, 1000), customers, devices)
+        assert enriched.rdd.getNumPartitions() == 20 and enriched.count() == 1000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

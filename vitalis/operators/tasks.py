@@ -25,16 +25,21 @@ def frequent_keys(rows: DataFrame, key: str) -> list[tuple]:
     return [(row[key], -(-row["n"] // TASK_ROWS)) for row in counts.collect()]
 
 
-def join_lookup(rows: DataFrame, table: DataFrame, key: str, frequent: list[tuple], deal: str) -> DataFrame:
+def join_lookup(rows: DataFrame, table: DataFrame, key: str, frequent: list[tuple], deal: str,
+                tasks: int | None = None) -> DataFrame:
     """The inner join of ``rows`` with ``table`` on ``key``, where one key may have any share of ``rows``.
 
     The rows of a key in ``frequent`` (see :func:`frequent_keys`) are dealt over several tasks by the
     column ``deal``, and each of these gets its own copy of the key's rows in ``table``.
+    ``tasks`` is the number of tasks that share the rows (default: as adaptive execution has it).
     """
+    def shared(table: DataFrame, *keys: str) -> DataFrame:
+        return table.repartition(tasks, *keys) if tasks else table
+
     if not frequent:
-        return rows.join(table, key)
+        return shared(rows, key).join(table, key)
     parts = F.broadcast(rows.sparkSession.createDataFrame(frequent, f"{key} {rows.schema[key].dataType.simpleString()}, _parts int"))
     one = F.coalesce("_parts", F.lit(1))
     dealt = rows.join(parts, key, "left").withColumn("_part", F.pmod(F.xxhash64(deal), one).cast("int")).drop("_parts")
     copied = table.join(parts, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), one - 1))).drop("_parts")
-    return dealt.join(copied, [key, "_part"]).drop("_part")
+    return shared(dealt, key, "_part").join(copied, [key, "_part"]).drop("_part")

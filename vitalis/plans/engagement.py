@@ -247,9 +247,9 @@ def _enrich(sessions: DataFrame, clean_cust: DataFrame, clean_dev: DataFrame, as
     dev = clean_dev.select("device_id", "device_type", "device_status", "device_age_days")
     cust = clean_cust.select("user_id", "age", "gender", "occupation", "income_bracket", "subscription_type",
                              "location_id")
-    joined = recent
+    joined, tasks = recent, task_count(recent) if split_frequent else None
     for table, key in ((cust, "user_id"), (dev, "device_id")):
-        joined = join_lookup(joined, table, key, frequent_keys(recent, key) if split_frequent else [], deal="session_start")
+        joined = join_lookup(joined, table, key, frequent_keys(recent, key) if split_frequent else [], "session_start", tasks)
     minutes = F.col("session_duration")
     return joined.select(
         *[c for c in ENRICHED_COLUMNS[:13]], "device_age_days",
@@ -319,23 +319,21 @@ ACTIVITY_COLUMNS = tuple(ACTIVITY_SCHEMA.names)
 ACTIVITY_KEY = ("user_id", "device_id", "session_start")
 
 
-def activity_candidates(enriched: DataFrame, geo: DataFrame) -> DataFrame:
+def activity_candidates(enriched: DataFrame, geo: DataFrame, tasks: int) -> DataFrame:
     """Enriched rows with positive length and a known place, with country and
-    city; rows equal in every column count once."""
+    city; rows equal in every column count once.  ``tasks`` tasks share the
+    rows by their key, so later steps by key need no other shuffle."""
     places = geo.select("location_id", "country", "city")
     rows = join_small(enriched.filter(F.col("session_duration") > 0), places, "location_id")
-    return rows.select(*ACTIVITY_COLUMNS).distinct()
+    return rows.select(*ACTIVITY_COLUMNS).repartition(tasks, *ACTIVITY_KEY).distinct()
 
 
-def validate_activity(candidates: DataFrame, materialize: bool = False, tasks: int | None = None) -> tuple[DataFrame, DataFrame]:
+def validate_activity(candidates: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split candidates into (kept, quarantined).  A row is quarantined when
     its key (user_id, device_id, session_start) occurs more than once or its
     device age is negative; the quarantine carries the rule.  With
     ``materialize`` the labelled rows are checkpointed once, so writing both
-    results does not compute the pipeline twice.  ``tasks`` is the number of
-    tasks that share the rows (default: as adaptive execution has it)."""
-    if tasks:
-        candidates = candidates.repartition(tasks, *ACTIVITY_KEY)
+    results does not compute the pipeline twice."""
     counted = candidates.withColumn("_key_rows", F.count(F.lit(1)).over(Window.partitionBy(*ACTIVITY_KEY)))
     if materialize:
         ensure_checkpoint_dir(counted.sparkSession)
@@ -350,7 +348,7 @@ def user_device_activity(sessions: DataFrame, customers: DataFrame, devices: Dat
                          as_of=None, days: int = 30, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """The whole engagement job: (activity rows, quarantined rows)."""
     enriched = enriched_sessions(sessions, customers, devices, as_of, days)
-    return validate_activity(activity_candidates(enriched, geo), materialize, task_count(_recent(sessions, as_of, days)))
+    return validate_activity(activity_candidates(enriched, geo, task_count(_recent(sessions, as_of, days))), materialize)
 
 
 USER_DEVICE_ACTIVITY_SQL = "WITH " + _ENRICHED_SQL_BODY + """,
