@@ -147,3 +147,18 @@ def test_stopping_before_the_switch_loses_nothing(spark, tmp_path, monkeypatch):
     assert {r.device_id: r.attempts for r in table.read().collect()} == {f"D{k}": 1 + (k % 2 == 0) for k in range(6)}
     table.replace(rows(3, []), [0], 2)
     assert table.read().count() == 3
+
+
+def test_activity_is_worked_out_when_batches_have_doubled(spark, sf001, tmp_path, monkeypatch):
+    cust, dev, geo = (read_table(spark, sf001, t) for t in ("customers", "devices", "geo_location"))
+    sessions = read_table(spark, sf001, "device_sessions")
+    landing, out, runs = str(tmp_path / "landing"), str(tmp_path / "out"), []
+    _land(sessions, [F.col("uploaded_at"), F.col("session_id")], landing, 7)
+    validate = ss.validate_activity
+    monkeypatch.setattr(ss, "validate_activity", lambda *a, **k: runs.append(1) or validate(*a, **k))
+    ss.start_engagement_stream(ss.session_stream(spark, landing, 1), cust, dev, geo, out, str(tmp_path / "ck")).awaitTermination()
+    assert len(runs) <= 3
+    kept, aside = engagement.user_device_activity(sessions, cust, dev, geo)
+    _same(ss.read_activity(spark, out), kept)
+    _same(ss.read_activity_quarantine(spark, out), aside)
+    assert len(runs) <= 4

@@ -24,7 +24,7 @@ from vitalis.operators.constraints import Rule, length_violations, passing, rule
 from vitalis.operators.ordering import global_row_number, join_small
 from vitalis.operators.tasks import frequent_keys, join_lookup, task_count
 from vitalis.plans.common import distinct_customers
-from vitalis.session import ensure_checkpoint_dir
+from vitalis.session import written
 from vitalis.sources.tables import SCHEMAS
 
 DEVICE_COLUMNS = tuple(f.name for f in SCHEMAS["devices"].fields)
@@ -70,7 +70,10 @@ SELECT session_id, device_id, user_id, session_start, session_end, uploaded_at,
 """
 
 
-def _recent(sessions: DataFrame, as_of, days: int) -> DataFrame:
+def _recent(sessions: DataFrame, as_of, days: int | None) -> DataFrame:
+    """Sessions started at or after as_of - ``days``; all of them if ``days`` is None."""
+    if days is None:
+        return sessions
     cutoff = to_datetime(as_of) - dt.timedelta(days=days)
     return sessions.filter(F.col("session_start") >= ts_lit(cutoff))
 
@@ -238,18 +241,16 @@ ENRICHED_COLUMNS = ("user_id", "device_id", "device_type", "session_start", "ses
                     "location_id", "device_age_days", "session_hour", "session_day", "is_weekend", "activity_level")
 
 
-def _enrich(sessions: DataFrame, clean_cust: DataFrame, clean_dev: DataFrame, as_of, days: int,
-            split_frequent: bool = True) -> DataFrame:
-    """``split_frequent`` deals the sessions of a much used device or account over several tasks; small batches need none of it."""
+def _enrich(sessions: DataFrame, clean_cust: DataFrame, clean_dev: DataFrame, as_of, days: int | None) -> DataFrame:
     recent = _recent(sessions, as_of, days).select(
         "user_id", "device_id", "session_start", "session_end",
         minutes_crossed("session_start", "session_end").alias("session_duration"))
     dev = clean_dev.select("device_id", "device_type", "device_status", "device_age_days")
     cust = clean_cust.select("user_id", "age", "gender", "occupation", "income_bracket", "subscription_type",
                              "location_id")
-    joined, tasks = recent, task_count(recent) if split_frequent else None
+    joined, tasks = recent, task_count(recent)
     for table, key in ((cust, "user_id"), (dev, "device_id")):
-        joined = join_lookup(joined, table, key, frequent_keys(recent, key) if split_frequent else [], "session_start", tasks)
+        joined = join_lookup(joined, table, key, frequent_keys(recent, key), "session_start", tasks)
     minutes = F.col("session_duration")
     return joined.select(
         *[c for c in ENRICHED_COLUMNS[:13]], "device_age_days",
@@ -332,12 +333,11 @@ def validate_activity(candidates: DataFrame, materialize: bool = False) -> tuple
     """Split candidates into (kept, quarantined).  A row is quarantined when
     its key (user_id, device_id, session_start) occurs more than once or its
     device age is negative; the quarantine carries the rule.  With
-    ``materialize`` the labelled rows are checkpointed once, so writing both
+    ``materialize`` the labelled rows are written once, so writing both
     results does not compute the pipeline twice."""
     counted = candidates.withColumn("_key_rows", F.count(F.lit(1)).over(Window.partitionBy(*ACTIVITY_KEY)))
     if materialize:
-        ensure_checkpoint_dir(counted.sparkSession)
-        counted = counted.checkpoint()
+        counted = written(counted, "labelled_activity")
     rules = [Rule("activity_key", F.col("_key_rows") > 1), Rule("device_age_days", F.col("device_age_days") < 0)]
     kept = passing(counted, rules).select(*ACTIVITY_COLUMNS)
     quarantined = rule_violations(counted, list(ACTIVITY_COLUMNS), rules)
