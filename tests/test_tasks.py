@@ -71,3 +71,11 @@ def test_joins_get_more_tasks_with_more_sessions(spark, small_tasks):
         assert enriched.rdd.getNumPartitions() == 20 and enriched.count() == 1000
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_clean_tables_get_more_tasks_with_more_rows(spark, small_tasks):
+    customers = _table(spark, "customers", 1000, user_id="concat('U', id div 2)", age="30", gender="'F'", location_id="1")
+    people = engagement.clean_customers(customers.localCheckpoint())  # else the plan knows that most columns are constant
+    assert people.rdd.getNumPartitions() == 20 and people.count() == 500
+    devices = engagement.clean_devices(_table(spark, "devices", 1000, device_id="concat('D', id)"))
+    assert devices.rdd.getNumPartitions() == 20 and devices.count() == 1000

@@ -35,11 +35,15 @@ def distinct_records(metrics: DataFrame, columns: Sequence[str] = METRIC_COLUMNS
     return projected.distinct()
 
 
-def distinct_customers(customers: DataFrame, columns: Sequence[str] = CUSTOMER_COLUMNS) -> DataFrame:
+def distinct_customers(customers: DataFrame, columns: Sequence[str] = CUSTOMER_COLUMNS, shared: bool = False) -> DataFrame:
     """One row per user_id; rows that share a user_id are exact copies.
 
     The DISTINCT combines copies map-side before its shuffle, so even a row
     repeated a great many times costs no single task more than its share.
+    A task that reads the table then holds all different rows of its part of a
+    file.  With ``shared`` the rows are first dealt over as many tasks as they
+    need, so none holds more than its share of a large table.
     """
     cols = list(dict.fromkeys(["user_id", *columns]))
-    return customers.select(*cols).distinct()
+    rows = customers.select(*cols)
+    return (rows.repartition(task_count(customers), *cols) if shared else rows).distinct()

@@ -114,7 +114,7 @@ def customer_rules() -> list[Rule]:
 
 def customer_rule_violations(customers: DataFrame) -> DataFrame:
     """One row per (distinct customer, broken rule): user_id, rule, value."""
-    return rule_violations(distinct_customers(customers), ["user_id"], customer_rules())
+    return rule_violations(distinct_customers(customers, shared=True), ["user_id"], customer_rules())
 
 
 CUSTOMER_RULE_VIOLATIONS_SQL = """
@@ -143,7 +143,7 @@ def clean_customers(customers: DataFrame) -> DataFrame:
     """Standardised profiles (:func:`standard_profile`) of the customers that
     pass every rule.  The set-aside customers are
     :func:`customer_rule_violations`."""
-    return passing(distinct_customers(customers), customer_rules()).withColumns(standard_profile())
+    return passing(distinct_customers(customers, shared=True), customer_rules()).withColumns(standard_profile())
 
 
 CLEAN_CUSTOMERS_SQL = """
@@ -161,7 +161,7 @@ def customer_quarantine(customers: DataFrame) -> DataFrame:
     gender = F.upper(F.rtrim("gender"))
     rules = [Rule(f"{c}_null", F.col(c).isNull()) for c in ("age", "gender", "registration_date", "subscription_type")]
     rules += [Rule("age_range", ~F.col("age").between(0, 120)), Rule("gender_value", ~gender.isin("M", "F"))]
-    people = distinct_customers(customers)
+    people = distinct_customers(customers, shared=True)
     return rule_violations(people, people.columns, rules).select(
         "user_id", "rule", *[c for c in people.columns if c != "user_id"])
 
@@ -214,7 +214,8 @@ def clean_devices(devices: DataFrame, as_of=None) -> DataFrame:
     """Devices with no null column and a unique id, with ``device_age_days``
     and ``days_since_last_sync`` counted in calendar days to as_of's date."""
     today = F.lit(to_datetime(as_of).date().isoformat()).cast("date")
-    return passing(with_copies(devices), device_rules()).select(
+    shared = devices.repartition(task_count(devices), "device_id")
+    return passing(with_copies(shared), device_rules()).select(
         *DEVICE_COLUMNS,
         days_between("purchase_date", today).alias("device_age_days"),
         days_between("last_sync_date", today).alias("days_since_last_sync"))
