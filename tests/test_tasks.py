@@ -79,3 +79,14 @@ def test_clean_tables_get_more_tasks_with_more_rows(spark, small_tasks):
     assert people.rdd.getNumPartitions() == 20 and people.count() == 500
     devices = engagement.clean_devices(_table(spark, "devices", 1000, device_id="concat('D', id)"))
     assert devices.rdd.getNumPartitions() == 20 and devices.count() == 1000
+
+
+def test_users_of_a_profile_are_told_apart_by_tasks_that_follow_the_rows(spark, small_tasks, capsys):
+    rows = spark.range(1000).selectExpr("if(id < 0, 'Sunday', 'Monday') AS session_day", "int(10 + id div 1000) AS session_hour",
+                                        "if(id < 0, 'HIGH', 'LOW') AS activity_level", "id < 0 AS is_weekend",
+                                        "concat('U', id % 400) AS user_id", "5 AS session_duration")
+    profile = engagement.session_activity_profile(rows, tasks.task_count(rows))
+    profile.explain()
+    by_user = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line and "user_id" in line]
+    assert len(by_user) == 1 and ", 20), REPARTITION_BY_NUM" in by_user[0]
+    assert profile.collect() == [("Monday", 10, "LOW", False, 1000, 400, 5000)]

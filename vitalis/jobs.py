@@ -218,7 +218,7 @@ def engagement_by_location(spark: SparkSession, root: str) -> DataFrame:
 
 
 def session_activity_profile(spark: SparkSession, root: str) -> DataFrame:
-    return engagement.session_activity_profile(_activity(spark, root)[0])
+    return engagement.session_activity_profile(_activity(spark, root)[0], engagement.activity_tasks(_t(spark, root, "device_sessions")))
 
 
 def device_daily_usage(spark: SparkSession, root: str) -> DataFrame:

@@ -345,11 +345,16 @@ def validate_activity(candidates: DataFrame, materialize: bool = False) -> tuple
     return kept, quarantined
 
 
+def activity_tasks(sessions: DataFrame, as_of=None, days: int = 30) -> int:
+    """Tasks that the activity table's rows need."""
+    return task_count(_recent(sessions, as_of, days))
+
+
 def user_device_activity(sessions: DataFrame, customers: DataFrame, devices: DataFrame, geo: DataFrame,
                          as_of=None, days: int = 30, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """The whole engagement job: (activity rows, quarantined rows)."""
     enriched = enriched_sessions(sessions, customers, devices, as_of, days)
-    return validate_activity(activity_candidates(enriched, geo, task_count(_recent(sessions, as_of, days))), materialize)
+    return validate_activity(activity_candidates(enriched, geo, activity_tasks(sessions, as_of, days)), materialize)
 
 
 USER_DEVICE_ACTIVITY_SQL = "WITH " + _ENRICHED_SQL_BODY + """,
@@ -388,9 +393,15 @@ FROM v GROUP BY country, city
 """
 
 
-def session_activity_profile(activity: DataFrame) -> DataFrame:
-    """Sessions, users and minutes per (weekday, hour, activity level)."""
-    return activity.groupBy("session_day", "session_hour", "activity_level").agg(
+def session_activity_profile(activity: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Sessions, users and minutes per (weekday, hour, activity level).
+
+    Nearly every session is the only one of its user in its group, so telling
+    users apart takes memory for each; ``tasks`` is the number of tasks that
+    share this (default: as adaptive execution has it)."""
+    group = ["session_day", "session_hour", "activity_level"]
+    rows = activity.repartition(tasks, *group, "user_id") if tasks else activity
+    return rows.groupBy(*group).agg(
         F.max("is_weekend").alias("weekend"),
         F.count(F.lit(1)).alias("sessions"),
         F.countDistinct("user_id").alias("users"),
