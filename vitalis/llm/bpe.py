@@ -21,6 +21,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vitalis.llm.token_counts import resolve
+from vitalis.llm.worker_memory import releasing
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 
@@ -195,6 +196,7 @@ def encode(text: str | Column, vocabulary: str | None = None) -> Column:
     path = resolve(vocabulary, VOCABULARY_FILE)
 
     @F.arrow_udf("array<int>")
+    @releasing
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(path)
         try:
@@ -219,6 +221,7 @@ def decode(ids: str | Column, vocabulary: str | None = None) -> Column:
     path = resolve(vocabulary, VOCABULARY_FILE)
 
     @F.arrow_udf("string")
+    @releasing
     def decoded(rows: pa.Array) -> pa.Array:
         return pa.array((decode_ids(row, path) for row in _rows(rows)), pa.string())
 
@@ -230,6 +233,7 @@ def digests(ids: str | Column, vocabulary: str | None = None) -> Column:
     path = resolve(vocabulary, VOCABULARY_FILE)
 
     @F.arrow_udf("struct<ids: string, text: string>")
+    @releasing
     def digested(rows: pa.Array) -> pa.Array:
         return pa.array([{"ids": sha256(row.astype("<u4")).hexdigest(),
                           "text": sha256(decode_ids(row, path).encode()).hexdigest()} for row in _rows(rows)],

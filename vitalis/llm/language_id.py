@@ -19,6 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalis.llm.worker_memory import releasing
+
 ORDER = 4
 SAMPLE_DOCS = 2000  # documents per language that a model is fitted on, at most
 _PARTS = 64  # of a language, each of which is ranked by itself first
@@ -157,6 +159,7 @@ def fit(counts: list[tuple[np.ndarray, np.ndarray]], languages: list[str]) -> La
     return model
 
 
+@releasing
 def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         by_language: dict[str, list[str]] = {}
@@ -224,6 +227,7 @@ def _scores(model: LanguageModel):
     sent = [model]
 
     @F.arrow_udf("struct<lang: string, entropy: double, length: long, score: double, accepted: boolean, entropies: array<double>>")
+    @releasing
     def scored(texts: pa.Array) -> pa.Array:
         own, held, size, found = sent[0], [], 0, []
         for text in texts:

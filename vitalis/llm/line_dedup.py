@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from vitalis.llm.hot_groups import join_groups
 from vitalis.llm.repeats import repeated_hashes, seen_batch
+from vitalis.llm.worker_memory import releasing
 
 
 def line_key(line: bytes) -> bytes:
@@ -31,6 +32,7 @@ def _hashes(keys: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, keys), np.uint64, len(keys))
 
 
+@releasing
 def _seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The keys of each batch of documents; each document has a key once."""
     for batch in batches:
@@ -48,6 +50,7 @@ def _without(text: str | None, lines: list[int] | None) -> str | None:
 def drop_lines(text: str, lines: str) -> Column:
     """The text column without the lines whose numbers (from 0) the other column lists."""
     @F.arrow_udf("string")
+    @releasing
     def dropped(texts: pa.Array, numbers: pa.Array) -> pa.Array:
         return pa.array(map(_without, texts.to_pylist(), numbers.to_pylist()), pa.string())
 
@@ -83,12 +86,14 @@ def dedup_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = False) -
         return found
 
     @F.arrow_udf("array<struct<key: binary, lines: array<int>>>")
+    @releasing
     def suspected(texts: pa.Array) -> pa.Array:
         rows = [[{"key": k, "lines": v} for k, v in suspects(text).items()]
                 for text in texts.cast(pa.binary()).to_pylist()]
         return pa.array(rows, pa.list_(pa.struct([("key", pa.binary()), ("lines", pa.list_(pa.int32()))])))
 
     @F.arrow_udf("boolean")
+    @releasing
     def is_suspect(texts: pa.Array) -> pa.Array:
         return pa.array([bool(suspects(text)) for text in texts.cast(pa.binary()).to_pylist()], pa.bool_())
 

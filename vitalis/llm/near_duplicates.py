@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from vitalis.llm.hot_groups import join_groups
 from vitalis.llm.text import byte_slices, mix64, shingle_hashes, word_hashes
+from vitalis.llm.worker_memory import releasing
 from vitalis.operators.graph import connected_components
 from vitalis.session import new_run_dir
 
@@ -69,6 +70,7 @@ def _shingle_sets(texts: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
         yield first, [np.unique(shingle_hashes(words[a:b], SHINGLE_WORDS)) for a, b in zip(at[:-1], at[1:])]
 
 
+@releasing
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()),
                         ("set_b", pa.int64()), ("bands", pa.list_(pa.int64()))])
@@ -103,6 +105,7 @@ def signatures(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_sign, _SIGNATURE)
 
 
+@releasing
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, sets in _shingle_sets(batch.column("text")):

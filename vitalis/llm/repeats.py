@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalis.llm.text import mix64
+from vitalis.llm.worker_memory import releasing
 
 FILTER_BITS = 1 << 27  # 16 MB
 BLOCK_BITS = 1 << 16
@@ -64,6 +65,7 @@ def seen_batch(hashes: np.ndarray) -> pa.RecordBatch:
 
 def repeated_hashes(seen: DataFrame, bits: int = FILTER_BITS) -> BitFilter:
     """The filter of all hashes that ``seen`` (from ``seen_batch``) has twice or more."""
+    @releasing
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Run the hashes of some blocks through both filters; returns those blocks of the second."""
         once, twice, owned = BitFilter(ONCE_BITS), BitFilter(bits, BLOCK_BITS), set()
