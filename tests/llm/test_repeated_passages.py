@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.samples import by_id, documents, table
@@ -51,6 +52,19 @@ def test_missing_and_repeated_ids(spark):
     assert sorted(r.n_removed for r in rows) == [0, 0, len(text), len(text)]
 
 
+def test_sorts_only_stretches_that_may_hold_new_repeats(monkeypatch):
+    rng = random.Random(5)
+    copied, alone, text = (bytes(rng.choices(b"abcdefgh", k=k)) for k in (130, 140, 150))
+    rows = [*((1, k, copied) for k in range(40)), (2, 50, alone), (3, 51, text[:120]), (3, 52, text[10:]), (4, 53, b"q" * 103)]
+    batch = pa.RecordBatch.from_pylist([
+        {"anchor": anchor, "doc_id": doc_id, "text_id": 7, "start": 5, "size": len(data), "bytes": data} for anchor, doc_id, data in rows])
+    ranks, sizes = repeated_passages.window_ranks, []
+    monkeypatch.setattr(repeated_passages, "window_ranks", lambda text, size: sizes.append(len(text)) or ranks(text, size))
+    found = [tuple(r.values()) for part in repeated_passages._covered(100)(iter([batch])) for r in part.to_pylist()]
+    assert sorted(found) == [*((k, 7, 5, 130) for k in range(1, 40)), (52, 7, 5, 110), (53, 7, 6, 102)]
+    assert sum(sizes) == 120 + 140 + 103
+
+
 def test_ranks_sort_windows():
     text = np.frombuffer(b"abracadabra" * 30 + b"abc", np.uint8)
     raw = text.tobytes() + bytes(40)

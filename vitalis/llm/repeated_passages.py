@@ -11,8 +11,9 @@ anchor.  Anchors bring equal windows together without shuffling the corpus:
 2. Only the text around those anchors is dealt out by anchor.  Each task sends equal
    stretches once, the earliest; later copies are marked on the spot, so a passage that a
    third of all documents share costs one row per task.
-3. A suffix array over the stretches of an anchor, sorted to ``size`` bytes, ties by place,
-   puts equal windows side by side, the earliest first.
+3. Equal stretches of an anchor are combined again, now those of all tasks.  Where different
+   ones are left, a suffix array over them, sorted to ``size`` bytes, ties by place, puts
+   equal windows side by side, the earliest first.
 
 A common phrase shorter than ``size`` can be the anchor of more text than a task should
 hold, all of it different.  Such anchors are left out of the steps above: their windows are
@@ -35,7 +36,8 @@ from vitalis.llm.text import byte_slices, mix64
 PASSAGE_BYTES = 100
 _PIECE = 32
 _SLICE_BYTES = 4 << 20  # text in which equal stretches are combined before they are sent
-_BATCH_BYTES = 1_900_000  # text that a task sorts at a time, three ranks to a number; one anchor's text stays together
+_BATCH_BYTES = 1_900_000  # text of one anchor that a task should hold; it is sorted together
+_SORT_BYTES = 1 << 15  # text of several anchors sorted at a time: small enough for a processor's cache
 _SAMPLE = 32  # one text in so many shows which anchors hold more than that
 _LONG_TEXT = 1 << 20  # characters from which on a text is always looked at for it
 _BYTE_HASHES = np.random.default_rng(11).integers(0, 1 << 63, (2, 256), dtype=np.uint64)
@@ -224,8 +226,10 @@ def window_ranks(text: np.ndarray, size: int) -> np.ndarray:
 
 
 def _repeats(stretches: list[tuple], size: int) -> Iterator[tuple]:
-    """The covered parts of stretches (doc_id, text_id, start, bytes), as (doc_id, text_id, start, size)."""
-    stretches.sort(key=lambda s: s[:3])
+    """The covered parts of stretches (doc_id, text_id, start, bytes), as (doc_id, text_id, start, size).
+
+    The stretches of an anchor must come in the order of their places.
+    """
     text = np.frombuffer(b"".join(s[3] for s in stretches), np.uint8)
     ends = np.cumsum([len(s[3]) for s in stretches])
     starts = np.concatenate([[0], ends[:-1]])
@@ -243,24 +247,49 @@ def _repeats(stretches: list[tuple], size: int) -> Iterator[tuple]:
         yield doc_id, text_id, start + a - int(starts[owner[a]]), b - a + size
 
 
+def _may_repeat(stretch: bytes, size: int) -> bool:
+    """Whether some windows of a stretch may be equal.
+
+    All windows of a stretch share its middle, unless there are very many, so equal ones put it in two places.
+    """
+    windows = len(stretch) - size + 1
+    return windows > size - _PIECE + 1 or stretch.find(stretch[windows - 1:size], windows) >= 0
+
+
 def _covered(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Covered ranges; rows come sorted by anchor."""
+        """Covered ranges; rows come sorted by anchor and place."""
         names = ["doc_id", "text_id", "start", "size"]
         schema = pa.schema([("doc_id", pa.int64()), ("text_id", pa.int64()), ("start", pa.int32()), ("size", pa.int32())])
-        held, amount, current = [], 0, None
+
+        def ranges(found: list[tuple]) -> pa.RecordBatch:
+            columns = zip(*found) if found else [()] * len(names)
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+        held, amount = [], 0  # what is to be sorted
+        current, own = None, {}  # the different stretches of the current anchor, with their earliest places
         for batch in batches:
             whole = batch.column("bytes")
             yield batch.filter(whole.is_null()).select(names).cast(schema)
-            for anchor, *stretch in zip(*(batch.filter(whole.is_valid()).column(c).to_pylist()
-                                          for c in ("anchor", "doc_id", "text_id", "start", "bytes"))):
-                if amount > _BATCH_BYTES and anchor != current:
-                    yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in _repeats(held, size)], schema=schema)
-                    held, amount = [], 0
-                held.append(tuple(stretch))
-                amount, current = amount + len(stretch[-1]), anchor
+            sent, found = batch.filter(whole.is_valid()), []
+            for anchor, doc_id, text_id, start, stretch in zip(*(sent.column(c).to_pylist() for c in (
+                    "anchor", "doc_id", "text_id", "start", "bytes"))):
+                if anchor != current:
+                    if len(own) > 1 or any(_may_repeat(s, size) for s in own):
+                        held += [(*place, s) for s, place in own.items()]
+                        amount += sum(map(len, own))
+                        if amount > _SORT_BYTES:
+                            found += _repeats(held, size)
+                            held, amount = [], 0
+                    current, own = anchor, {}
+                if stretch in own:
+                    found.append((doc_id, text_id, start, len(stretch)))
+                else:
+                    own[stretch] = doc_id, text_id, start
+            yield ranges(found)
+        held += [(*place, s) for s, place in own.items()]
         if held:
-            yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in _repeats(held, size)], schema=schema)
+            yield ranges(list(_repeats(held, size)))
     return run
 
 
@@ -298,7 +327,8 @@ def remove_repeated_passages(docs: DataFrame, size: int = PASSAGE_BYTES) -> Data
     repeated = session.sparkContext.broadcast(
         repeated_hashes(texts.select("text").mapInArrow(_seen(size), "hash long, again boolean"), bits))
     crowded = crowded_anchors(texts, size, repeated)
-    spans = (texts.mapInArrow(_stretches(size, repeated, crowded), _STRETCH).repartition("anchor").sortWithinPartitions("anchor")
+    spans = (texts.mapInArrow(_stretches(size, repeated, crowded), _STRETCH)
+             .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "text_id", "start")
              .mapInArrow(_covered(size), "doc_id long, text_id long, start int, size int"))
     if len(crowded):
         spans = spans.unionByName(_crowded_spans(texts, size, crowded))
