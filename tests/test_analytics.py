@@ -78,3 +78,32 @@ def test_approximate_percentile_takes_the_nearer_value(spark):
     metrics = spark.createDataFrame(rows, "record_id string, avg_exercise_minutes int").selectExpr(
         "*", "1000 AS avg_daily_steps", "CAST(7 AS decimal(3,1)) AS avg_sleep_hours")
     assert analytics.overtraining_thresholds(metrics, approximate=True)["p75"] == 10
+
+
+def test_window_profile_shuffles_the_records_once(spark, sf001, monkeypatch):
+    from vitalis.operators import ordering
+    write, plans = ordering.written, {}
+
+    def written(df, job):
+        plans[job] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, job)
+
+    monkeypatch.setattr(ordering, "written", written)
+    jobs.user_window_profile(spark, sf001)
+    assert plans["ranges"].count("Exchange ") == 1
+
+
+def test_window_profile_with_copies_and_nulls(spark, tmp_path):
+    import datetime as dt
+    import decimal
+    from vitalis.sources.tables import SCHEMAS
+    rows = []
+    for i in range(60):
+        day = dt.date(2025, 1, 1 + i % 7)
+        row = (f"M{i:02d}", f"U{i % 9}", day, day.replace(day=1), None if i % 5 == 0 else 60 + i, None if i % 4 == 0 else i % 3 * 1000,
+               None if i % 6 == 0 else decimal.Decimal(i % 3 + 6), None if i % 9 == 0 else 2000 + i, 10, decimal.Decimal("5.0"),
+               None if i % 8 == 0 else i % 2, decimal.Decimal("90.00"))
+        rows += [row] * (1 + i % 3)
+    spark.createDataFrame(rows, SCHEMAS["health_metrics"]).coalesce(1).write.parquet(str(tmp_path / "rows"))
+    next((tmp_path / "rows").glob("part-*.parquet")).rename(tmp_path / "health_metrics.parquet")
+    assert_same(jobs.user_window_profile(spark, str(tmp_path)), str(tmp_path), analytics.USER_WINDOW_PROFILE_SQL)

user_window_profile: shuffle the health records once instead of twice

Symptom: user_window_profile wrote and read several times its input in shuffles.
Evidence: the plan shuffled all records by every column to drop copies, then again by ranges of users to rank them, and read the first shuffle once more to find those ranges.
Fix: copies are dropped after the records are placed by user, where they already lie together; the per-user figures are worked out after the ranking sorts, which no longer carry them, and one sort is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1034 -> 1018 s, shuffle 3.63 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.19 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 285 -> 318 MB; at 6 GB of input CPU 3740 -> 3424 s, shuffle 21.01 -> 9.89 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 6.52 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 973 -> 856 MB; with hot keys, at 1 GB of input CPU 913 -> 1030 s, shuffle 3.35 -> 1.64 GB, spill 0.10 -> 0.00 GB, read 1.11 -> 1.15 GB, longest task 52 -> 60 s, peak JVM execution memory of a task 4396 -> 3792 MB.

@@ -94,7 +94,8 @@ def ntile_from_position(position: str, size: str, tiles: int) -> Column:
 
 
 def rank_columns(df: DataFrame, specs: Sequence[tuple[str, str, Sequence[str], str]], unique_key: str,
-                 num_ranges: int | None = None, first: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+                 num_ranges: int | None = None, first: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+                 last: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Add several rankings to ``df`` with one shuffle of its rows, without windows over whole partitions.
 
     ``specs`` holds ``(name, partition_column, order_columns, kind)`` with the kind ``row_number``,
@@ -104,8 +105,9 @@ def rank_columns(df: DataFrame, specs: Sequence[tuple[str, str, Sequence[str], s
     row; the two others by nothing else.  Nulls in the partition column form a partition of their
     own; the order is ascending with nulls first.
 
-    ``first`` may add columns to the rows when those with one value of the first order column lie
-    together, so windows over them need no shuffle of their own.
+    ``first`` may drop or change rows when those with one value of the first order column lie together,
+    and ``last`` may add columns to them once they are sorted for ranking, so a DISTINCT or windows over
+    such rows need no shuffle of their own.  What only ``last`` adds is not carried through the sorts.
     """
     by = specs[0][2][0]
     for _, _, order, kind in specs:
@@ -113,7 +115,7 @@ def rank_columns(df: DataFrame, specs: Sequence[tuple[str, str, Sequence[str], s
             raise ValueError(f"can't order by {', '.join(order)} for {kind}")
     placed = first(df.repartitionByRange(_num_ranges(df, num_ranges), F.col(by).asc_nulls_first())).withColumn(_PART, F.spark_partition_id())
     for tag, (_, part, order, kind) in enumerate(specs):
-        ties, again, place = Window.partitionBy(by, part), f"_again{tag}", f"_place{tag}"
+        ties, again, place = Window.partitionBy(part, by), f"_again{tag}", f"_place{tag}"
         # A dense rank counts one row of each value, so the others are placed behind all of these.
         repeated = F.row_number().over(ties.orderBy(unique_key)) > 1 if kind == "dense_rank" else F.lit(False)
         placed = (placed.withColumn(again, repeated)
@@ -121,7 +123,7 @@ def rank_columns(df: DataFrame, specs: Sequence[tuple[str, str, Sequence[str], s
                   .withColumn(place, F.monotonically_increasing_id()))
         if kind in ("rank", "dense_rank"):
             placed = placed.withColumn(place, F.min(place).over(ties))
-    placed = written(placed, "ranges")
+    placed = written(last(placed), "ranges")
     # Where each range's rows of a partition begin, and how many rows the earlier ranges hold.
     parts = reduce(DataFrame.unionByName, [
         placed.groupBy(_PART, F.col(part).cast("string").alias("_p")).agg(

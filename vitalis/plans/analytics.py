@@ -135,7 +135,9 @@ def user_window_profile(metrics: DataFrame) -> DataFrame:
         ("SleepRankByDate", "avg_sleep_hours", ["user_id"], "dense_rank"),
         ("QuartileBySteps", "avg_daily_steps", ["user_id", "record_id"], "ntile:4"),
     ]
-    prof = rank_columns(distinct_records(metrics, _PROFILE_INPUT), specs, unique_key="record_id", first=_user_aggregates)
+    # A user's copies lie together once the rows are placed for ranking, so telling them apart takes no shuffle of its own.
+    prof = rank_columns(metrics.select(*_PROFILE_INPUT), specs, unique_key="record_id",
+                        first=lambda rows: distinct_records(rows, _PROFILE_INPUT), last=_user_aggregates)
     return prof.select("record_id", "user_id", *_AGG_COLUMNS, "RowNumByDate", "workout_frequency",
                        "RowNumByWorkoutFrequency", "avg_sleep_hours", "SleepRankByDate", "avg_daily_steps",
                        "QuartileBySteps")
