@@ -107,3 +107,24 @@ def test_window_profile_with_copies_and_nulls(spark, tmp_path):
     spark.createDataFrame(rows, SCHEMAS["health_metrics"]).coalesce(1).write.parquet(str(tmp_path / "rows"))
     next((tmp_path / "rows").glob("part-*.parquet")).rename(tmp_path / "health_metrics.parquet")
     assert_same(jobs.user_window_profile(spark, str(tmp_path)), str(tmp_path), analytics.USER_WINDOW_PROFILE_SQL)
+
+
+def test_only_rankings_with_many_partitions_shuffle_the_rows(spark, monkeypatch):
+    from pyspark.sql import Window, functions as F
+    from vitalis.operators import ordering
+    rows = [(f"{i:03d}", i % 3 if i % 11 else None, i * 7 % 150, f"u{i * 13 % 17:02d}") for i in range(300)]
+    df = spark.createDataFrame(rows, "id string, few int, many int, u string")
+    monkeypatch.setattr(ordering, "BROADCAST_ROW_LIMIT", 100)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = ordering.rank_columns(df, [("m", "many", ["u", "id"], "row_number"), ("r", "few", ["u"], "rank"),
+                                         ("d", "few", ["u"], "dense_rank")], unique_key="id", num_ranges=7)
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        found = sorted(tuple(r) for r in got.select("id", "m", "r", "d").collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert (plan.count("SortMergeJoin"), plan.count("BroadcastHashJoin")) == (1, 2)
+    w = Window.partitionBy("few").orderBy("u")
+    want = df.select("id", F.row_number().over(Window.partitionBy("many").orderBy("u", "id")), F.rank().over(w), F.dense_rank().over(w))
+    assert found == sorted(tuple(r) for r in want.collect())

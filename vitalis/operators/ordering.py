user_window_profile: one ranking with many partitions no longer makes all of them shuffle

Symptom: on large tables user_window_profile shuffles every record again for each of its four rankings.
Evidence: each ranking joins the records with its partitions' sizes, and all four gave up broadcasting once these tables together passed a million rows; nearly all of those rows belong to the ranking within steps, which has thousands of values in each range.
Fix: the smallest tables of sizes are broadcast as long as together they stay within the same limit; only the others are joined by shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1034 -> 1018 s, shuffle 3.63 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.19 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 285 -> 318 MB; at 6 GB of input CPU 3740 -> 3424 s, shuffle 21.01 -> 9.89 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 6.52 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 973 -> 856 MB; with hot keys, at 1 GB of input CPU 913 -> 1030 s, shuffle 3.35 -> 1.64 GB, spill 0.10 -> 0.00 GB, read 1.11 -> 1.15 GB, longest task 52 -> 60 s, peak JVM execution memory of a task 4396 -> 3792 MB.

@@ -134,11 +134,16 @@ def rank_columns(df: DataFrame, specs: Sequence[tuple[str, str, Sequence[str], s
     parts = parts.select("_tag", "_p", F.col(_PART).alias("_range"), F.sum("_n").over(whole).alias("_size"),
                          (F.coalesce(earlier, F.lit(0)) - F.col("_first") + 1).alias("_shift"))
     parts = written(parts, "range_sizes")
-    few = parts.count() <= BROADCAST_ROW_LIMIT
+    # The smallest tables of sizes are broadcast as long as all of these together stay within the limit.
+    held, few = 0, set()
+    for n, tag in sorted((row["count"], row["_tag"]) for row in parts.groupBy("_tag").count().collect()):
+        held += n
+        if held <= BROADCAST_ROW_LIMIT:
+            few.add(tag)
     for tag, (name, part, _, kind) in enumerate(specs):
         own = parts.filter(F.col("_tag") == tag).drop("_tag")
         same = (F.col(_PART) == F.col("_range")) & F.col(part).cast("string").eqNullSafe(F.col("_p"))
-        placed = placed.join(F.broadcast(own) if few else own, same).withColumn("_rank", F.col(f"_place{tag}") + F.col("_shift"))
+        placed = placed.join(F.broadcast(own) if tag in few else own, same).withColumn("_rank", F.col(f"_place{tag}") + F.col("_shift"))
         number = ntile_from_position("_rank", "_size", int(kind[6:])) if kind.startswith("ntile:") else F.col("_rank")
         placed = placed.withColumn(name, number).drop("_p", "_range", "_size", "_shift", "_rank", f"_place{tag}", f"_again{tag}")
     return placed.drop(_PART)
