@@ -93,3 +93,18 @@ def test_report_comes_out_sorted(spark, sf001):
     rows = jobs.health_score_report(spark, sf001).collect()
     keys = [(-1 if r.latest_health_score is None else r.latest_health_score) for r in rows]
     assert keys == sorted(keys, reverse=True)
+
+
+def test_report_per_user_works_out_its_windows_once(spark, sf001):
+    report = jobs.health_score_report_per_user(spark, sf001)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" in plan and "Window" not in plan
+
+
+def test_latest_score_is_the_last_record_s_even_if_it_has_none(spark):
+    one, two, sleep = dt.date(2025, 1, 1), dt.date(2025, 1, 2), decimal.Decimal("7.0")
+    df = _metrics(spark, [("M1", "U1", one, 1000, sleep, 60), ("M3", "U1", two, None, sleep, 60), ("M2", "U1", two, 4000, sleep, 60),
+                          ("M4", "none", one, 1000, sleep, 60), ("M4", "none", one, 1000, sleep, 60)])
+    got = [(r.record_id, r.latest_health_score, r.max_health_score, r.total_records_for_user)
+           for r in scoring.health_score_report_per_user(df.replace("none", None, ["user_id"])).collect()]
+    assert got == [("M4", 20, 20, 1), ("M1", None, 35, 3), ("M2", None, 35, 3), ("M3", None, 35, 3)]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vitalis.functions.expressions import avg_decimal6, avg_int, health_score
 from vitalis.plans.common import distinct_records
+from vitalis.session import written
 
 # The rolling mean covers a row and this many rows before it.
 _WINDOW_ROWS = 7
@@ -95,11 +96,11 @@ def with_int_mean_over(df: DataFrame, col: str, window, name: str) -> DataFrame:
 
 def _per_user_figures(trend: DataFrame) -> DataFrame:
     whole = _whole_user()
-    last = Window.partitionBy("user_id").orderBy(F.col("date").desc(), F.col("record_id").desc())
+    in_order = _by_user().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     figures = (trend
                .withColumn("_n", F.count(F.lit(1)).over(whole))
                .withColumn("_i", F.row_number().over(_by_user()))
-               .withColumn("latest_health_score", F.first("health_score").over(last))
+               .withColumn("latest_health_score", F.last("health_score").over(in_order))
                .withColumn("max_health_score", F.max("health_score").over(whole)))
     return with_int_mean_over(figures, "step_difference", whole, "avg_step_difference")
 
@@ -135,16 +136,20 @@ def health_score_report_per_user(metrics: DataFrame) -> DataFrame:
     Per record: the user's latest score, mean step difference (integer),
     maximum score and record count, and the truncated mean of the non-null
     steps over the record and the six before it.
+
+    The rows are written before they are sorted: a sort first samples its rows to find
+    ranges of equal size, and would work out every user's windows twice.
     """
     rows = _lag_arrays(_report_inputs(metrics))
     last = _WINDOW_ROWS - 1
     out = rows.withColumn("_tot", F.expr(f"element_at(_lv, 1) + element_at(_cv, {last + 1})")).withColumn(
         "_cnt", F.expr(f"element_at(_lc, 1) + element_at(_cc, {last + 1})"))
     rolling = F.expr("CAST(CASE WHEN _cnt > 0 THEN _tot div _cnt END AS INT)")
-    return (out.select("record_id", "user_id", "date", "latest_health_score", "avg_step_difference",
-                       "max_health_score", rolling.alias("seven_day_rolling_steps"),
-                       F.col("_n").cast("long").alias("total_records_for_user"))
-            .orderBy(F.col("latest_health_score").desc_nulls_last(), "user_id", "date", "record_id"))
+    report = out.select("record_id", "user_id", "date", "latest_health_score", "avg_step_difference",
+                        "max_health_score", rolling.alias("seven_day_rolling_steps"),
+                        F.col("_n").cast("long").alias("total_records_for_user"))
+    return written(report, "score_report").orderBy(
+        F.col("latest_health_score").desc_nulls_last(), "user_id", "date", "record_id")
 
 
 def health_score_report(metrics: DataFrame, num_partitions: int | None = None, chunk_rows: int = 64) -> DataFrame:
