@@ -162,3 +162,26 @@ def test_activity_is_worked_out_when_batches_have_doubled(spark, sf001, tmp_path
     _same(ss.read_activity(spark, out), kept)
     _same(ss.read_activity_quarantine(spark, out), aside)
     assert len(runs) <= 4
+
+
+@pytest.mark.parametrize("available_now, during", [(True, [0]), (False, [1, 2, 3])])
+def test_activity_is_not_worked_out_for_nobody(spark, sf001, tmp_path, monkeypatch, available_now, during):
+    cust, dev, geo = (read_table(spark, sf001, t) for t in ("customers", "devices", "geo_location"))
+    sessions = read_table(spark, sf001, "device_sessions")
+    landing, out, runs = str(tmp_path / "landing"), str(tmp_path / "out"), []
+    _land(sessions, [F.col("uploaded_at"), F.col("session_id")], landing, 5)
+    validate = ss.validate_activity
+    monkeypatch.setattr(ss, "validate_activity", lambda *a, **k: runs.append(1) or validate(*a, **k))
+    query = ss.start_engagement_stream(ss.session_stream(spark, landing, 1), cust, dev, geo, out, str(tmp_path / "ck"),
+                                       available_now=available_now)
+    if available_now:
+        query.awaitTermination()
+    else:
+        query.processAllAvailable()
+        query.stop()
+    assert len(runs) in during
+    kept, aside = engagement.user_device_activity(sessions, cust, dev, geo)
+    _same(ss.read_activity(spark, out), kept)
+    read = len(runs)
+    _same(ss.read_activity_quarantine(spark, out), aside)
+    assert len(runs) == read <= during[-1] + 1
